@@ -1,0 +1,293 @@
+"""Message topics: live in Kafka, or kept as Parquet files. Both give rows in the `MESSAGE` schema.
+
+A place in a topic is either an offset per partition or an instant. In each partition an instant stands for
+the lowest offset whose time is at or after it, or for the partition's end if there is none.
+"""
+
+import datetime as dt
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
+from typing import Literal
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from landfall.functions.columns import row_in_task
+from landfall.runtime import storage
+from landfall.runtime.frames import collect_control_rows, control_table
+from landfall.runtime.reporting import require, secrets_in
+from landfall.schemas import MESSAGE
+from landfall.sinks.streams import Trigger, query_id, stream_writer
+
+Offsets = Mapping[int, int]
+Place = Offsets | dt.datetime | None
+StreamStart = Offsets | Literal["earliest", "latest"]
+
+_KAFKA_EARLIEST = -2
+_KAFKA_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+_BYTES_DESERIALIZER = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+
+# Up to this many partitions, offset ranges become a predicate that Parquet can skip row groups with.
+MAX_PUSHED_RANGES = 64
+
+
+def offsets_from_json(saved: Mapping[str, int] | None) -> dict[int, int]:
+    return {int(partition): offset for partition, offset in (saved or {}).items()}
+
+
+def _epoch_millis(instant: dt.datetime) -> int:
+    return round(instant.timestamp() * 1000)
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A live topic, reached through Spark's Kafka connector.
+
+    :param options: further options of the connector, such as ``kafka.security.protocol``.
+    :param max_batch_messages: keeps a stream that has fallen behind from catching up in one huge batch.
+    :param max_task_messages: cuts a large partition into several tasks.
+    """
+
+    servers: str
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_batch_messages: int = 100_000_000
+    max_task_messages: int = 1_000_000
+
+    def __post_init__(self):
+        require(servers=self.servers, topic=self.name)
+
+    @property
+    def secrets(self) -> tuple[str, ...]:
+        return secrets_in(" ".join(f"{key}={value}" for key, value in self.options.items()))
+
+    def offsets_at(self, spark: SparkSession, instant: dt.datetime | None = None) -> dict[int, int]:
+        """Each partition's offset at an instant, or at its end. The brokers answer from their index."""
+        consumer = self._consumer(spark)
+        try:
+            partitions = self._partitions(spark, consumer)
+            offsets = {part.partition(): end for part, end in consumer.endOffsets(partitions).items()}
+            if instant is not None:
+                found = consumer.offsetsForTimes({part: _epoch_millis(instant) for part in partitions})
+                offsets |= {part.partition(): hit.offset() for part, hit in found.items() if hit is not None}
+            return offsets
+        finally:
+            consumer.close()
+
+    def read(self, spark: SparkSession, start: Place = None, end: Place = None) -> DataFrame:
+        """The messages from `start` (included) to `end` (excluded); by default all that are retained.
+
+        Given as offsets, `end` lists the partitions to read. Those missing from `start` begin at the earliest.
+        """
+        if start is None and end is None:
+            span = {"subscribe": self.name, "startingOffsets": "earliest", "endingOffsets": "latest"}
+        else:
+            start, end = resolve_span(self, spark, start, end)
+            span = {
+                "assign": json.dumps({self.name: sorted(end)}),
+                "startingOffsets": self._as_json({part: start.get(part, _KAFKA_EARLIEST) for part in end}),
+                "endingOffsets": self._as_json(end),
+            }
+        return self._load(spark.read, span)
+
+    def stream(self, spark: SparkSession, checkpoint: str, start: StreamStart = "latest") -> DataFrame:
+        """Live messages. `start` matters only while the checkpoint is new, and lost offsets are passed over."""
+        if not isinstance(start, str):
+            start = self._as_json({part: start.get(part, _KAFKA_EARLIEST) for part in self.offsets_at(spark)})
+        span = {
+            "subscribe": self.name,
+            "startingOffsets": start,
+            "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(self.max_batch_messages),
+        }
+        return self._load(spark.readStream, span)
+
+    def publish(self, payloads: DataFrame) -> None:
+        """Send the `value` of each row as a keyless message, at least once."""
+        payloads.select("value").write.format("kafka").options(**self._sink_options()).mode("append").save()
+
+    def publish_stream(self, payloads: DataFrame, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+        writer = stream_writer(payloads.select("value"), checkpoint, trigger)
+        return writer.format("kafka").options(**self._sink_options()).start()
+
+    def _client_options(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.servers}
+
+    def _sink_options(self) -> dict[str, str]:
+        return self._client_options() | {"topic": self.name}
+
+    def _as_json(self, offsets: Offsets) -> str:
+        return json.dumps({self.name: dict(offsets)})
+
+    def _load(self, reader, span: dict[str, str]) -> DataFrame:
+        options = {"maxRecordsPerPartition": str(self.max_task_messages), **span, **self._client_options()}
+        return reader.format("kafka").options(**options).load().select(*_KAFKA_COLUMNS).toDF(*MESSAGE.names)
+
+    def _consumer(self, spark: SparkSession):
+        settings = {"key.deserializer": _BYTES_DESERIALIZER, "value.deserializer": _BYTES_DESERIALIZER}
+        for key, value in self._client_options().items():
+            if key.startswith("kafka."):
+                settings[key.removeprefix("kafka.")] = value
+        return getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+
+    def _partitions(self, spark: SparkSession, consumer) -> list:
+        topic_partition = getattr(spark._jvm, "org.apache.kafka.common.TopicPartition")
+        return [topic_partition(self.name, info.partition()) for info in consumer.partitionsFor(self.name)]
+
+
+@dataclass(frozen=True)
+class FileTopic:
+    """A topic kept as the Parquet dataset ``<folder>/<name>.parquet``: an archive, or a lake without a broker.
+
+    One job at a time may publish to it.
+
+    :param max_batch_files: keeps a stream that has fallen behind from catching up in one huge batch.
+    """
+
+    folder: str
+    name: str
+    max_batch_files: int = 10_000
+
+    def __post_init__(self):
+        require(folder=self.folder, topic=self.name)
+
+    @property
+    def path(self) -> str:
+        return storage.join(self.folder, f"{self.name}.parquet")
+
+    def create(self, spark: SparkSession) -> "FileTopic":
+        """Make the topic exist, so that it can be read before its first message."""
+        storage.make_folder(spark, self.path)
+        return self
+
+    def offsets_at(self, spark: SparkSession, instant: dt.datetime | None = None) -> dict[int, int]:
+        """Each partition's offset at an instant, or at its end. Payloads are not read."""
+        return _offsets_at(self.read(spark), instant)
+
+    def read(self, spark: SparkSession, start: Place = None, end: Place = None) -> DataFrame:
+        """The messages from `start` (included) to `end` (excluded), as in `KafkaTopic.read`."""
+        messages = spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+        if start is None and end is None:
+            return messages
+        return _within(messages, *resolve_span(self, spark, start, end))
+
+    def stream(self, spark: SparkSession, checkpoint: str, start: StreamStart = "latest") -> DataFrame:
+        """Messages as their files appear. `start` matters only while the checkpoint is new.
+
+        Files that vanish before they are read are passed over, like offsets that a broker has let go.
+        """
+        offsets = first_start_offsets(self, spark, checkpoint, start)
+        reader = spark.readStream.schema(MESSAGE).options(
+            recursiveFileLookup=True,
+            ignoreMissingFiles=True,
+            maxFilesPerTrigger=self.max_batch_files,
+            maxFileAge="36500d",
+        )
+        return _within(reader.parquet(self.path), offsets)
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that already have their positions, as when mirroring another topic."""
+        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+
+    def publish(self, payloads: DataFrame) -> None:
+        """Add the `value` of each row as a keyless message."""
+        spark = payloads.sparkSession
+        self.append(self._positioned(payloads, self.create(spark).offsets_at(spark)))
+
+    def publish_stream(self, payloads: DataFrame, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+        """Publish each batch once: it has its own folder, and is skipped when replayed after finishing."""
+        spark = payloads.sparkSession
+        ends = self.create(spark).offsets_at(spark)
+
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            segment = storage.join(self.path, f"{query_id(spark, checkpoint)}-{batch_id}")
+            if not storage.exists(spark, storage.join(segment, "_SUCCESS")):
+                self._positioned(batch, ends).write.mode("overwrite").parquet(segment)
+                ends.update(_offsets_at(spark.read.schema(MESSAGE).parquet(segment)))
+
+        return stream_writer(payloads, checkpoint, trigger).foreachBatch(publish_batch).start()
+
+    def _positioned(self, payloads: DataFrame, ends: Offsets) -> DataFrame:
+        """Keyless messages may go to any partition. So each task continues one, and nothing is shuffled."""
+        partitions = payloads.sparkSession.sparkContext.defaultParallelism
+        next_offsets = F.from_json(F.lit(json.dumps([ends.get(part, 0) for part in range(partitions)])), "array<long>")
+        return payloads.coalesce(partitions).select(
+            F.lit(self.name).alias("topic"),
+            F.spark_partition_id().alias("msg_partition"),
+            (next_offsets[F.spark_partition_id()] + row_in_task()).alias("msg_offset"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("value").cast("binary").alias("msg_value"),
+            F.current_timestamp().alias("msg_ts"),
+            F.lit(0).alias("ts_type"),
+        )
+
+
+Topic = KafkaTopic | FileTopic
+
+
+def open_topic(address: str, name: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic on the brokers ``kafka://host:port,...``, or the one kept in a folder."""
+    require(address=address, topic=name)
+    if address.startswith("kafka://"):
+        return KafkaTopic(address.removeprefix("kafka://"), name, options or {})
+    return FileTopic(address, name)
+
+
+def resolve_span(topic: Topic, spark: SparkSession, start: Place, end: Place) -> tuple[Offsets, Offsets]:
+    """Both ends of a stretch as offsets. An end that lies before its start is moved up to it."""
+    start = topic.offsets_at(spark, start) if isinstance(start, dt.datetime) else dict(start or {})
+    end = end if isinstance(end, Mapping) else topic.offsets_at(spark, end)
+    return start, {part: max(offset, start.get(part, offset)) for part, offset in end.items()}
+
+
+def first_start_offsets(topic: Topic, spark: SparkSession, checkpoint: str, start: StreamStart) -> Offsets:
+    """What `start` meant when the checkpoint was new. Partitions that are not listed begin at the earliest."""
+
+    def resolve() -> dict[int, int]:
+        if isinstance(start, Mapping):
+            return dict(start)
+        if start not in ("earliest", "latest"):
+            raise ValueError(f"a stream starts at earliest, latest or offsets, not {start!r}")
+        return topic.offsets_at(spark) if start == "latest" else {}
+
+    return offsets_from_json(storage.remember(spark, storage.join(checkpoint, "start_offsets.json"), resolve))
+
+
+def _offsets_at(messages: DataFrame, instant: dt.datetime | None = None) -> dict[int, int]:
+    offset = F.max("msg_offset") + 1
+    if instant is not None:
+        offset = F.coalesce(F.min(F.when(F.col("msg_ts") >= instant, F.col("msg_offset"))), offset)
+    return dict(collect_control_rows(messages.groupBy("msg_partition").agg(offset), "topic partitions"))
+
+
+def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) -> DataFrame:
+    """Messages from `start` on; with an `end`, only those of its partitions that lie before it."""
+    if end is None and not start:
+        return messages
+    listed = sorted(start if end is None else end)
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    if len(listed) <= MAX_PUSHED_RANGES:
+        ranges = [_offset_range(part, start.get(part), end and end[part]) for part in listed]
+        return messages.where(reduce(or_, ranges, ~partition.isin(listed) if end is None else F.lit(False)))
+    bounds = control_table(
+        messages.sparkSession,
+        msg_partition=pa.array(listed, pa.int32()),
+        first=pa.array([start.get(part) for part in listed], pa.int64()),
+        stop=pa.array([end and end[part] for part in listed], pa.int64()),
+    )
+    inside = (F.col("first").isNull() | (offset >= F.col("first"))) & (F.col("stop").isNull() | (offset < F.col("stop")))
+    return messages.join(bounds, "msg_partition", "left" if end is None else "inner").where(inside).select(*MESSAGE.names)
+
+
+def _offset_range(partition: int, first: int | None, stop: int | None) -> Column:
+    terms = [f"msg_partition = {partition:d}"]
+    if first is not None:
+        terms.append(f"msg_offset >= {first:d}")
+    if stop is not None:
+        terms.append(f"msg_offset < {stop:d}")
+    return F.expr(" AND ".join(terms))
