@@ -5,9 +5,11 @@ Spark's parser stops after the first value, and may keep fields that it met befo
 if everything before it was well-formed, which tells broken text from a sound object with a mistyped field.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from landfall.functions.columns import bind
 
@@ -19,26 +21,32 @@ def _parse_framed(pieces: list[Column], element: DataType) -> Column:
     return F.from_json(F.concat(F.lit('{"items":'), *pieces, F.lit(',"closed":true}')), frame, _OPTIONS)
 
 
-def inspect_object(text: Column, shape: DataType) -> Column:
-    """Parse one JSON object into ``struct<record, mistyped>``.
+def _is_well_formed(frame: Column) -> Column:
+    """Inside a nested struct Spark takes a syntax error for a bad value, so troubled text is checked again."""
+    return frame["closed"] & (frame["trouble"].isNull() | F.json_object_keys(frame["trouble"]).isNotNull())
+
 
-    `record` is null unless the text is exactly one complete object in valid UTF-8. Keys match by exact case
-    and unknown ones are ignored. A value that does not fit its field becomes null and sets `mistyped`.
-    Bare ``NaN`` is allowed.
+def frame_object(text: Column, shape: DataType) -> Column:
+    """Parse text that should be one JSON object. Read the outcome with `record_in` and `is_mistyped`.
+
+    Keys match by exact case, unknown ones are ignored, and bare ``NaN`` is allowed.
     """
-    framed = _parse_framed([F.lit("["), F.try_validate_utf8(text), F.lit("]")], shape)
-    return bind(
-        framed,
-        lambda frame: F.struct(
-            F.when(frame["closed"] & (F.size(frame["items"]) == 1), frame["items"][0]).alias("record"),
-            frame["trouble"].isNotNull().alias("mistyped"),
-        ),
-    )
+    return _parse_framed([F.lit("["), F.try_validate_utf8(text), F.lit("]")], shape)
+
+
+def record_in(frame: Column) -> Column:
+    """The parsed object; null unless the text was exactly one complete object in valid UTF-8."""
+    return F.when(_is_well_formed(frame) & (F.size(frame["items"]) == 1), frame["items"][0])
+
+
+def is_mistyped(frame: Column) -> Column:
+    """Whether a value of a complete object did not fit its field, and so became null."""
+    return frame["trouble"].isNotNull()
 
 
 def parse_object(text: Column, shape: DataType) -> Column:
-    """The `record` of `inspect_object`."""
-    return inspect_object(text, shape)["record"]
+    """`frame_object` and `record_in` as one expression."""
+    return bind(frame_object(text, shape), record_in)
 
 
 def parse_object_array(text: Column, shape: DataType) -> Column:
@@ -46,7 +54,7 @@ def parse_object_array(text: Column, shape: DataType) -> Column:
     return bind(
         _parse_framed([text], shape),
         lambda frame: F.when(
-            frame["closed"] & F.forall(frame["items"], lambda item: item.isNotNull()), frame["items"]
+            _is_well_formed(frame) & F.forall(frame["items"], lambda item: item.isNotNull()), frame["items"]
         ),
     )
 
@@ -56,9 +64,22 @@ def parse_document(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\{"), parse_object(text, VariantType()))
 
 
-def field_at(document: Column, path: str) -> Column:
-    """The variant at a dotted path, or null if a key is absent or a parent is not an object."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def _nested(paths: Mapping[str, DataType]) -> StructType:
+    below: dict[str, dict[str, DataType]] = {}
+    for path, data_type in paths.items():
+        key, _, rest = path.partition(".")
+        below.setdefault(key, {})[rest] = data_type
+    if any("" in rests and len(rests) > 1 for rests in below.values()):
+        raise ValueError("a path cannot be picked together with one inside it")
+    return StructType([StructField(key, rests[""] if "" in rests else _nested(rests)) for key, rests in below.items()])
+
+
+def pick_fields(text: Column, paths: Mapping[str, DataType]) -> Column:
+    """Just the given dotted paths of a JSON object, as a nested struct. The rest is skipped, not converted.
+
+    A field is null if its key is absent or a parent is not an object. Pick it as a variant to learn its kind.
+    """
+    return parse_object(text, _nested(paths))
 
 
 def kind_of(value: Column) -> Column:
@@ -78,13 +99,11 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The value at `path` if it is a JSON string."""
-    value = field_at(document, path)
+def if_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string."""
     return F.when(kind_of(value) == "string", value.try_cast("string"))
 
 
-def number_at(document: Column, path: str) -> Column:
-    """The value at `path` if it is a JSON number. Quoted numbers are not."""
-    value = field_at(document, path)
+def if_number(value: Column) -> Column:
+    """A variant's value if it is a JSON number. Quoted numbers are not."""
     return F.when(kind_of(value).isin("integer", "double"), value.try_cast("double"))

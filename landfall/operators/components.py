@@ -1,30 +1,65 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins the neighbour that ranks first, and the edges are redrawn between the resulting
-groups. Fresh random ranks shrink any graph by a constant share per pass, so even a long chain takes only
-logarithmically many passes, each smaller than the one before. See Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020.
+In each pass every node joins the first-ranked node that it is known to reach, and the edges are redrawn between
+the resulting groups. Fresh random ranks shrink any graph by a constant share per pass, so even a long chain takes
+only logarithmically many passes, each smaller than the one before. See Bögeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020. Beyond that method, each task follows the chains among its own edges to
+their ends, which saves the long tail of small passes.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.skew import Lookup
 from landfall.runtime.workspace import materialize
 
+# Tasks carry the helpers below with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task looks at about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 1_000_000
+
+
+def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` numbered nodes, the lowest number that these edges connect it to."""
+    root = np.arange(size)
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
 
-def _leaders(edges: DataFrame, seed: int) -> Lookup:
-    """Per node, the one that ranks first among itself and its neighbours."""
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+def _candidates(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of some ranked edges, with its number of edges and the first-ranked node they lead it to."""
+    ends = np.concatenate([edges["a"], edges["b"]])
+    nodes, seen_at, node_of_end, degrees = np.unique(ends, return_index=True, return_inverse=True, return_counts=True)
+    by_rank = np.argsort(np.concatenate([edges["a_rank"], edges["b_rank"]])[seen_at])
+    root = _roots(*np.argsort(by_rank)[node_of_end].reshape(2, -1), len(nodes))
+    return pa.record_batch({"node": nodes[by_rank], "candidate": nodes[by_rank][root], "degree": degrees[by_rank]})
 
-    better = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("candidate"))
-    leaders = ends.groupBy("node").agg(
-        F.min_by("candidate", rank("candidate")).alias("leader"), F.count("*").alias("degree")
-    )
-    return Lookup(leaders, "node", "degree")
+
+def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> Lookup:
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield _candidates(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _candidates(pa.Table.from_batches(held))
+
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    nominations = ranked.mapInArrow(nominate, "node long, candidate long, degree long").groupBy("node")
+    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
+    return Lookup(nominations.agg(leader.alias("leader"), F.sum("degree").alias("degree")), "node", "degree")
 
 
 def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
@@ -36,15 +71,19 @@ def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return between.select(*ends).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` that occurs in the edges (`a`, `b`), a `component` label that is one of its members."""
-    passes = []
-    edges, remaining = materialize(edges, "edges")
-    while remaining:
-        passes.append(_leaders(edges, seed=len(passes)))
-        edges, remaining = materialize(_contracted(edges, passes[-1]), "edges")
-    labels = edges.toDF("node", "component")
-    for leaders in reversed(passes):
-        known = leaders.table.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = known.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+def _components(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    leaders = _leaders(edges, seed, edges_at_once)
+    followers = leaders.table.select("node", "leader")
+    remaining, count = materialize(_contracted(edges, leaders), "edges")
+    if count == 0:
+        return followers.withColumnRenamed("leader", "component")
+    merged = _components(remaining, seed + 1, edges_at_once).withColumnRenamed("node", "leader")
+    groups = followers.groupBy("leader").count().join(merged, "leader", "left")
+    labels = Lookup(groups.withColumn("component", F.coalesce("component", "leader")), "leader", "count")
+    return labels.attach(followers, spread=F.col("node")).select("node", "component")
+
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """For each `node` of the edges (`a`, `b`, both integers), a `component` label that is one of its members."""
+    stored, _ = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna(), "edges")
+    return _components(stored, 0, edges_at_once)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from landfall.functions.conversions import folded
-from landfall.functions.json_text import number_at, parse_document, string_at
+from landfall.functions.json_text import if_number, if_string, pick_fields
 from landfall.operators.components import connected_components
 from landfall.operators.rows import with_column_once
 from landfall.operators.skew import Lookup
-from landfall.runtime.workspace import materialize
 
 
 def phone_key(phone: Column) -> Column:
@@ -35,7 +35,7 @@ def duplicate_groups(contacts: DataFrame) -> DataFrame:
     linked = Lookup(per_key.where(F.col("holders") > 1), "key", "holders").attach(holders, spread=F.col("id"))
     links = linked.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b"))
 
-    members, _ = materialize(connected_components(links).withColumnRenamed("node", "id"), "members")
+    members = connected_components(links).withColumnRenamed("node", "id")
     per_group = members.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size"), F.count("*").alias("members")
     )
@@ -50,11 +50,11 @@ def coverage_by_country(brokers: DataFrame, installations: DataFrame) -> DataFra
 
     Both sources feed one aggregation, so no join is needed and unknown countries form a single group.
     """
-    parsed = with_column_once(installations, "parsed", parse_document(F.col("doc")))
-    plants = parsed.select(
-        string_at(F.col("parsed"), "location.country").alias("country"),
+    fields = pick_fields(F.col("doc"), {"location.country": VariantType(), "capacity_kw": VariantType()})
+    plants = with_column_once(installations, "plant", fields).select(
+        if_string(F.col("plant.location.country")).alias("country"),
         F.lit(False).alias("is_broker"),
-        number_at(F.col("parsed"), "capacity_kw").alias("capacity_kw"),
+        if_number(F.col("plant.capacity_kw")).alias("capacity_kw"),
     )
     both = plants.unionByName(brokers.select("country", F.lit(True).alias("is_broker")), allowMissingColumns=True)
     return both.groupBy(folded(F.col("country")).alias("country")).agg(

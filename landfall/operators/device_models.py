@@ -48,16 +48,16 @@ def anomaly_scores(messages: DataFrame) -> DataFrame:
     return known.select(*readings.columns, score.alias("score"), (score > ANOMALY_THRESHOLD).alias("anomalous"))
 
 
-def fill_humidity(messages: DataFrame, train_before: dt.datetime) -> DataFrame:
+def fill_humidity(messages: DataFrame, train_before: dt.datetime | None = None) -> DataFrame:
     """Predict each reading's humidity from its device and temperature, and use that where the value is lost.
 
-    The model is a least-squares line per device over the messages sent before `train_before`. A device with
-    fewer than two different temperatures among them gets the mean humidity of the whole fleet.
+    The model is a least-squares line per device over all messages, or those sent before `train_before`.
+    A device with fewer than two different temperatures among them gets the mean humidity of the whole fleet.
     """
     temperature, humidity = F.col("temperature"), F.col("humidity")
     usable = device_readings(messages, keep=[*POSITION, "msg_ts"]).where(temperature.between(*WORKING_TEMPERATURES))
     possible = F.when(humidity.between(*POSSIBLE_HUMIDITIES), humidity).alias("humidity")
-    early = (F.col("msg_ts") < train_before).alias("early")
+    early = (F.col("msg_ts") < train_before if train_before else F.lit(True)).alias("early")
     readings, _ = materialize(usable.select(*POSITION, "device_id", "temperature", possible, early), "humidities")
 
     y = F.when(F.col("early"), humidity)

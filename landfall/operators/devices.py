@@ -40,7 +40,8 @@ def lateness(messages: DataFrame) -> DataFrame:
     """Messages and devices per day sent and number of days since the day measured (null if unreadable)."""
     sent_day = utc_date(F.col("msg_ts"))
     days_late = F.datediff(sent_day, compact_date(F.col("timestamp")))
-    groups = device_readings(messages, keep=["msg_ts"]).groupBy(sent_day.alias("sent_day"), days_late.alias("days_late"))
+    readings = device_readings(messages, keep=["msg_ts"])
+    groups = readings.groupBy(sent_day.alias("sent_day"), days_late.alias("days_late"))
     return groups.agg(F.count("*").alias("messages"), F.count_distinct("device_id").alias("devices"))
 
 

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, StringType, StructType, VariantType
 
 from landfall.functions.columns import bind, column
 from landfall.functions.conversions import iso_instant, whole_number
-from landfall.functions.json_text import field_at, kind_of, parse_document
+from landfall.functions.json_text import if_string, kind_of, pick_fields
 from landfall.functions.json_tree import leaves_of, shape_fields, shape_of
 from landfall.operators.rows import with_column_once
 
@@ -77,13 +77,13 @@ def sampled_fields(documents: DataFrame, sample_size: int = 1000, seed: int = 0)
 
 
 def _problem(value: Column, declared: str) -> Column:
-    def judge(kind: Column) -> Column:
+    def problem_with(kind: Column) -> Column:
         fits = kind.isin(_FITTING_KINDS[declared])
         if declared == "instant":
             fits &= iso_instant(value.try_cast("string")).isNotNull()
         return F.when(kind == "null", "missing").when(~fits, "wrong_type")
 
-    return bind(kind_of(value), judge)
+    return bind(kind_of(value), problem_with)
 
 
 def check_documents(documents: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -94,15 +94,30 @@ def check_documents(documents: DataFrame, declared: Mapping[str, str]) -> DataFr
     """
     if unknown := set(declared.values()) - _FITTING_KINDS.keys():
         raise ValueError(f"unknown kinds: {', '.join(sorted(unknown))}")
-    parsed = with_column_once(documents, "parsed", parse_document(F.col("doc")))
+    parsed = with_column_once(documents, "parsed", pick_fields(F.col("doc"), dict.fromkeys(declared, VariantType())))
     verdicts = [
-        F.struct(F.lit(path).alias("field"), _problem(field_at(F.col("parsed"), path), kind).alias("problem"))
+        F.struct(F.lit(path).alias("field"), _problem(F.col(f"parsed.{path}"), kind).alias("problem"))
         for path, kind in declared.items()
     ]
     faults = F.filter(F.array(*verdicts), lambda verdict: verdict["problem"].isNotNull())
     return with_column_once(parsed, "faults", faults).drop("parsed")
 
 
+def catalog_rows(products: DataFrame) -> DataFrame:
+    """Product documents as catalog rows. Those without a textual `sku` are left out; other bad values are null."""
+    as_text = dict.fromkeys(["name", "category", "price_usd", "in_stock", "added_on"], StringType())
+    rows = with_column_once(products, "product", pick_fields(F.col("doc"), {"sku": VariantType(), **as_text})).select(
+        if_string(F.col("product.sku")).alias("sku"),
+        "object_id",
+        "product.name",
+        "product.category",
+        F.col("product.price_usd").try_cast("double").alias("price_usd"),
+        F.col("product.in_stock").try_cast("boolean").alias("in_stock"),
+        iso_instant(F.col("product.added_on")).alias("added_on"),
+    )
+    return rows.where(F.col("sku").isNotNull())
+
+
 def _text_at(schema: StructType, path: str) -> Column:
     keys = path.split(".")
     value: Column | None = None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import all_null, leaves
-from landfall.functions.json_text import inspect_object
+from landfall.functions.json_text import frame_object, is_mistyped, record_in
 from landfall.operators.rows import decode_value, expand_struct, flatten_structs, parse_json, with_column_once
 from landfall.schemas import READING
 
@@ -39,18 +39,18 @@ def check_messages(messages: DataFrame, schema: StructType = READING) -> DataFra
     * ``no_fields``: none of the declared fields has a value
     * ``ok``
     """
-    inspected = with_column_once(messages, "payload", inspect_object(F.col("msg_value").cast("string"), schema))
-    record = F.col("payload.record")
+    frame, record = F.col("frame"), F.col("record")
+    framed = with_column_once(messages, "frame", frame_object(F.col("msg_value").cast("string"), schema))
     status = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "no_value")
         .when(record.isNull(), "not_object")
-        .when(F.col("payload.mistyped"), "wrong_type")
+        .when(is_mistyped(frame), "wrong_type")
         .when(all_null(leaves(schema, record)), "no_fields")
         .otherwise("ok")
     )
-    return inspected.select(*messages.columns, "payload.record.*", status.alias("status"))
+    return framed.withColumn("record", record_in(frame)).select(*messages.columns, "record.*", status.alias("status"))
 
 
 def outbox_payloads(outbox: DataFrame) -> DataFrame:
     """Readings from the outbox under the field names of a sensor payload."""
-    return outbox.select("device_id", "temperature", "humidity", "location", F.col("day_text").alias("timestamp"))
+    return outbox.withColumnRenamed("day_text", "timestamp")

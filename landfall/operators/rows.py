@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import leaves
-from landfall.functions.json_text import parse_object
+from landfall.functions.json_text import frame_object, record_in
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Catalyst copies a projected expression into every later filter on it. It does not do so for the output
-    of a generator, so the value is produced by a generator of exactly one row.
+    of a generator, so the value is passed through a generator of exactly one row.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def decode_value(messages: DataFrame, column: str = "msg_value", alias: str = "value") -> DataFrame:
@@ -24,7 +24,8 @@ def decode_value(messages: DataFrame, column: str = "msg_value", alias: str = "v
 
 def parse_json(rows: DataFrame, schema: StructType, column: str = "value", alias: str = "data") -> DataFrame:
     """Add the JSON text of `column` as a struct. Bad input gives nulls; no row is dropped."""
-    return with_column_once(rows, alias, parse_object(F.col(column), schema))
+    framed = with_column_once(rows, alias, frame_object(F.col(column), schema))
+    return framed.withColumn(alias, record_in(F.col(alias)))
 
 
 def expand_struct(rows: DataFrame, column: str = "data") -> DataFrame:

@@ -51,11 +51,13 @@ def roll_up_sales(sales: DataFrame) -> DataFrame:
         folded(F.col("region")).alias("region"),
         folded(F.col("category")).alias("category"),
     )
-    finest = groups.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("total_sales").alias("sum"))
+    finest = groups.agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("total_sales").alias("takings")
+    )
     totals = finest.rollup("month", "region", "category").agg(
         F.lit(["category", "region", "month", "all"])[F.bit_count(F.grouping_id())].alias("level"),
         F.sum("lines").alias("line_count"),
         F.sum("units").alias("quantity"),
-        F.sum("sum").cast("decimal(22,2)").alias("total_sales"),
+        F.sum("takings").cast("decimal(22,2)").alias("total_sales"),
     )
     return totals.select("level", "month", "region", "category", "line_count", "quantity", "total_sales")

@@ -143,8 +143,10 @@ def _conformed(value: Column, actual: DataType, wanted: DataType) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows in a schema that `unite_schemas` made from theirs. Missing fields are null."""
-    values = _conformed_fields(column, rows.schema, schema)
     named = with_distinct_names(schema)
+    if rows.schema.toNullable() == named:
+        return rows
+    values = _conformed_fields(column, rows.schema, schema)
     return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, named)])
 
 

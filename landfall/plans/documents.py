@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.functions.conversions import iso_instant
-from landfall.functions.json_text import field_at, parse_document, string_at
-from landfall.operators.documents import check_documents
+from landfall.operators.documents import catalog_rows, check_documents
 from landfall.operators.latest import latest_per_key
-from landfall.operators.rows import tag_source, with_column_once
+from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name, unite_schemas
 from landfall.runtime.reporting import job, require
 from landfall.sinks.dated import DatedDataset, RunDate
@@ -72,25 +70,6 @@ def validate_collection(
     )
 
 
-def catalog_rows(products: DataFrame) -> DataFrame:
-    """Product documents as catalog rows. Those without a textual `sku` are left out; other bad values are null."""
-    product = F.col("product")
-
-    def text(path: str):
-        return field_at(product, path).try_cast("string")
-
-    rows = with_column_once(products, "product", parse_document(F.col("doc"))).select(
-        string_at(product, "sku").alias("sku"),
-        "object_id",
-        text("name").alias("name"),
-        text("category").alias("category"),
-        text("price_usd").try_cast("double").alias("price_usd"),
-        text("in_stock").try_cast("boolean").alias("in_stock"),
-        iso_instant(text("added_on")).alias("added_on"),
-    )
-    return rows.where(F.col("sku").isNotNull())
-
-
 @job
 def upsert_catalog(spark: SparkSession, products: DataFrame, target: str) -> StoredTable:
     """Merge product documents into the catalog, which keeps the most recently added one of each SKU.

@@ -39,11 +39,6 @@ class Sources:
     csv_path: str
     slices: RangeSlices | None = None
 
-    @property
-    def secrets(self) -> list[str]:
-        systems = (self.database, self.store, self.topic)
-        return [secret for system in systems for secret in getattr(system, "secrets", ())]
-
 
 @job
 def load_all_sources(spark: SparkSession, sources: Sources, lake: str, run_date: RunDate) -> DataFrame:

@@ -104,6 +104,8 @@ def write_history(
 
 
 @job
-def reconcile_snapshot(spark: SparkSession, database: Database, table: str, target: str, run_date: RunDate) -> DataFrame:
+def reconcile_snapshot(
+    spark: SparkSession, database: Database, table: str, target: str, run_date: RunDate
+) -> DataFrame:
     """Compare a landed snapshot with its source table, column by column."""
     return compare_columns(database.read(spark, table), DatedDataset(spark, target).read(run_date))

@@ -19,7 +19,8 @@ WITH {DOCUMENTS}, b AS (
     SELECT CASE WHEN json_type(doc, '$.location.country') = 'VARCHAR'
                 THEN nullif(lower(trim(doc ->> '$.location.country', ' ')), '') END AS country,
            count(*) AS installations,
-           sum(TRY_CAST(doc ->> 'capacity_kw' AS DOUBLE)) FILTER (json_type(doc, 'capacity_kw') <> 'VARCHAR') AS capacity_kw
+           sum(TRY_CAST(doc ->> 'capacity_kw' AS DOUBLE)) FILTER (json_type(doc, 'capacity_kw') <> 'VARCHAR')
+               AS capacity_kw
     FROM docs WHERE collection = 'installations' GROUP BY 1
 )
 SELECT coalesce(b.country, i.country) AS country, coalesce(brokers, 0) AS brokers,

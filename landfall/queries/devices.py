@@ -17,7 +17,8 @@ def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICE_DAILY_SUMMARY_SQL = f"""
 WITH {READINGS}, once AS (
     SELECT DISTINCT msg_value, device_id, {READING_DAY} AS reading_day,
-           CASE WHEN isfinite(temperature) THEN temperature END AS t, CASE WHEN isfinite(humidity) THEN humidity END AS h
+           CASE WHEN isfinite(temperature) THEN temperature END AS t,
+           CASE WHEN isfinite(humidity) THEN humidity END AS h
     FROM readings
 )
 SELECT device_id, reading_day, count(*) AS readings,

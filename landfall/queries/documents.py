@@ -1,5 +1,7 @@
 """Landing and examining the installation and product collections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from landfall.operators.union import union_by_name
 from landfall.plans.documents import merge_collections, upsert_catalog, validate_collection
 from landfall.queries.exports import COLLECTIONS, RUN_DATE
 from landfall.queries.shared_sql import json_object
+from landfall.runtime.frames import run_together
 from landfall.runtime.workspace import new_workspace
 from landfall.schemas import DECLARED_FIELDS
 from landfall.sinks.files import PARQUET
@@ -150,7 +153,8 @@ COLLECTION_FLATTEN_SQL = f"""
 WITH RECURSIVE {DOCUMENTS}, {_nodes_sql("'[' || child.key || ']'")}
 SELECT collection, object_id, path,
        CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
-            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(json_type(node)) END AS kind,
+            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(node)) END AS kind,
        CASE WHEN kind IN ('string', 'boolean') THEN node ->> '$' END AS text_value,
        CASE WHEN kind = 'number' THEN TRY_CAST(node AS DOUBLE) END AS number_value
 FROM nodes
@@ -167,7 +171,7 @@ def collection_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         output = validate_collection(spark, store.documents(spark, name), DECLARED_FIELDS[name], target, RUN_DATE)
         return output.quarantined().select(F.lit(name).alias("collection"), "object_id", F.inline("faults"))
 
-    return union_by_name(*map(faults, COLLECTIONS))
+    return union_by_name(*run_together(spark, {name: partial(faults, name) for name in COLLECTIONS}).values())
 
 
 _DECLARED_ROWS = ", ".join(

@@ -20,7 +20,8 @@ cells AS (
 _AMOUNT = "-?[0-9]+([.][0-9]{1,2})?"
 _CHECKED = f"""{SALES_CELLS}, typed AS (
     SELECT file_name, line_no, c,
-           CASE WHEN regexp_full_match(c[1], '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') THEN TRY_CAST(c[1] AS DATE) END AS date,
+           CASE WHEN regexp_full_match(c[1], '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]')
+                THEN TRY_CAST(c[1] AS DATE) END AS date,
            c[2] AS product, c[3] AS category,
            CASE WHEN regexp_full_match(c[4], '-?[0-9]+') THEN TRY_CAST(c[4] AS INTEGER) END AS quantity,
            CASE WHEN regexp_full_match(c[5], '{_AMOUNT}') THEN TRY_CAST(c[5] AS DECIMAL(12, 2)) END AS unit_price,
@@ -31,7 +32,8 @@ _CHECKED = f"""{SALES_CELLS}, typed AS (
     SELECT * EXCLUDE (c),
            CASE WHEN len(c) <> 8 THEN 'cell_count'
                 WHEN c[1] IS NOT NULL AND date IS NULL OR c[4] IS NOT NULL AND quantity IS NULL
-                  OR c[5] IS NOT NULL AND unit_price IS NULL OR c[6] IS NOT NULL AND total_sales IS NULL THEN 'bad_value'
+                  OR c[5] IS NOT NULL AND unit_price IS NULL OR c[6] IS NOT NULL AND total_sales IS NULL
+                THEN 'bad_value'
                 WHEN quantity * CAST(unit_price AS DECIMAL(24, 2)) <> total_sales THEN 'wrong_total'
                 ELSE 'ok' END AS status
     FROM typed

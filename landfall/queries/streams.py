@@ -118,7 +118,8 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DEVICE_SESSIONS_SQL = f"""
 WITH {READINGS}, starts AS (
-    SELECT device_id, msg_ts, msg_ts > lag(msg_ts) OVER (PARTITION BY device_id ORDER BY msg_ts) + INTERVAL 3 HOUR AS new
+    SELECT device_id, msg_ts,
+           msg_ts > lag(msg_ts) OVER (PARTITION BY device_id ORDER BY msg_ts) + INTERVAL 3 HOUR AS new
     FROM readings WHERE device_id IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (new) OVER (PARTITION BY device_id ORDER BY msg_ts) AS session FROM starts

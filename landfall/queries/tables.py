@@ -22,13 +22,16 @@ from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import EXACT_JSON_LINES, PARQUET
 from landfall.sources.tables import ExportedDatabase, RangeSlices
 
-_VALUES = "name, email, phone, country, joined_at"
+_TEXT_COLUMNS = ("name", "email", "phone", "country")
+_VALUE_COLUMNS = (*_TEXT_COLUMNS, "joined_at")
+_VALUES = ", ".join(_VALUE_COLUMNS)
 _BROKER = "id, name, email, phone, country, make_timestamp(epoch_us(joined_at)) AS joined_at"
 
 
 def _pulls_by_date(spark: SparkSession, data_dir: str) -> dict[dt.date, DataFrame]:
     pulls = read_table(spark, data_dir, "broker_pulls")
-    return {day: pulls.where(F.col("pulled_on") == day).drop("pulled_on") for day in distinct_values(pulls, "pulled_on")}
+    days = distinct_values(pulls, "pulled_on")
+    return {day: pulls.where(F.col("pulled_on") == day).drop("pulled_on") for day in days}
 
 
 def _landed_pulls(spark: SparkSession, data_dir: str) -> DatedDataset:
@@ -149,7 +152,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_snapshots(previous, read_table(spark, data_dir, "brokers"), "id")
 
 
-_DIFFERING = ", ".join(f"CASE WHEN t.{name} IS DISTINCT FROM p.{name} THEN '{name}' END" for name in _VALUES.split(", "))
+_DIFFERING = ", ".join(f"CASE WHEN t.{name} IS DISTINCT FROM p.{name} THEN '{name}' END" for name in _VALUE_COLUMNS)
 SNAPSHOT_DIFF_SQL = f"""
 WITH t AS (SELECT {_BROKER} FROM brokers),
 p AS (SELECT {_BROKER} FROM broker_pulls WHERE pulled_on = (SELECT max(pulled_on) FROM broker_pulls))
@@ -199,14 +202,15 @@ def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "broker_pulls"), by="pulled_on")
 
 
-_TEXT_MEASURES = "count(*) FILTER (ltrim({0}, ' ') = '') AS blank_count, CAST(max(length({0})) AS INTEGER) AS max_length"
+_TEXT_MEASURES = """
+    count(*) FILTER (ltrim({0}, ' ') = '') AS blank_count, CAST(max(length({0})) AS INTEGER) AS max_length"""
 SNAPSHOT_COLUMN_PROFILE_SQL = " UNION ALL BY NAME ".join(
     f"""
     SELECT pulled_on, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-           count(DISTINCT {name}) AS distinct_count, {"" if name in ("id", "joined_at") else _TEXT_MEASURES.format(name)}
+           count(DISTINCT {name}) AS distinct_count, {_TEXT_MEASURES.format(name) if name in _TEXT_COLUMNS else ""}
     FROM broker_pulls GROUP BY pulled_on
     """
-    for name in ("id", *_VALUES.split(", "))
+    for name in ("id", *_VALUE_COLUMNS)
 )
 
 

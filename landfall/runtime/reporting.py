@@ -5,15 +5,16 @@ import logging
 import re
 import time
 import traceback
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 log = logging.getLogger("landfall")
 
 MASK = "***"
 _PASSWORD_IN_ADDRESS = re.compile(r"://[^/:@\s]*:([^/\s]+)@")
 _SECRET_PARAMETER = re.compile(r"(?i)(?:password|pwd|secret|token)[\w.]*=(\"[^\"]*\"|[^&;\s]+)")
+_secrets: set[str] = set()
 
 
 class MissingSetting(ValueError):
@@ -31,22 +32,28 @@ def require(**settings) -> None:
         raise MissingSetting(f"missing settings: {', '.join(missing)}")
 
 
-def secrets_in(text: str) -> tuple[str, ...]:
-    """The credentials that a connection string carries, as ``user:password@`` or as a parameter."""
+def secrets_in(text: str, options: Mapping[str, str] | None = None) -> tuple[str, ...]:
+    """The credentials that a connection string and its options carry, as ``user:password@`` or by name."""
+    text = " ".join([text, *(f"{key}={value}" for key, value in (options or {}).items())])
     found = _PASSWORD_IN_ADDRESS.findall(text) + _SECRET_PARAMETER.findall(text)
     return tuple(secret.strip('"') for secret in found)
 
 
-def mask(text: str, secrets: Iterable[str] = ()) -> str:
-    """Hide the given secrets, also where URL-encoded, and anything else that looks like a credential."""
-    known = {secret for secret in (*secrets, *secrets_in(text)) if secret}
-    for secret in sorted(known | {quote(secret, safe="") for secret in known}, key=len, reverse=True):
+def keep_secret(*secrets: str) -> None:
+    """Have these values hidden in every failure that this process reports from now on."""
+    for secret in filter(None, secrets):
+        _secrets.update({secret, quote(secret, safe=""), unquote(secret)})
+
+
+def mask(text: str) -> str:
+    """Hide the known secrets, and anything else that looks like a credential."""
+    for secret in sorted(_secrets | set(filter(None, secrets_in(text))), key=len, reverse=True):
         text = text.replace(secret, MASK)
     return text
 
 
 @contextmanager
-def reported(name: str, secrets: Iterable[str] = ()) -> Iterator[None]:
+def reported(name: str) -> Iterator[None]:
     """Log a failure of the enclosed work and raise it as `JobFailed`.
 
     Connectors like to quote their connection string, so the original error is not chained.
@@ -56,20 +63,18 @@ def reported(name: str, secrets: Iterable[str] = ()) -> Iterator[None]:
     except (JobFailed, MissingSetting):
         raise
     except Exception as error:
-        secrets = tuple(secrets)
-        log.error("%s failed\n%s", name, mask(traceback.format_exc(), secrets))
-        summary = mask(f"{type(error).__name__}: {error}", secrets).split("\n\tat ")[0]
+        log.error("%s failed\n%s", name, mask(traceback.format_exc()))
+        summary = mask(f"{type(error).__name__}: {error}").split("\n\tat ")[0]
         raise JobFailed(f"{name} failed: {summary}") from None
 
 
 def job(function: Callable) -> Callable:
-    """Make a function a job: its run is logged, and failures hide the `secrets` of its arguments."""
+    """Make a function a job: its duration is logged, and a failure is `reported`."""
 
     @functools.wraps(function)
     def run(*args, **kwargs):
-        holders = [value for value in (*args, *kwargs.values()) if hasattr(type(value), "secrets")]
         started = time.monotonic()
-        with reported(function.__name__, [secret for holder in holders for secret in holder.secrets]):
+        with reported(function.__name__):
             result = function(*args, **kwargs)
         log.info("%s returned after %.1f s", function.__name__, time.monotonic() - started)
         return result

@@ -1,10 +1,10 @@
 """Datasets kept as one full snapshot per run date."""
 
 import datetime as dt
-import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,10 @@ class Snapshot:
     schema: StructType
     rows: int
 
+    @property
+    def day(self) -> dt.date:
+        return dt.date.fromisoformat(self.run_date)
+
 
 class DatedDataset:
     """Snapshots under ``<path>/run_date=yyyyMMdd``. A rerun replaces its own date and touches no other.
@@ -97,6 +101,10 @@ class DatedDataset:
             raise FileNotFoundError(f"no finished snapshot in {dated_folder(self.path, run_date)}")
         return self._read([snapshot])
 
+    def read_each(self) -> dict[dt.date, DataFrame]:
+        """Every snapshot as a table of its own, by date."""
+        return {snapshot.day: self._read([snapshot]).drop(RUN_DATE.name) for snapshot in self.snapshots()}
+
     def read_all(self) -> DataFrame:
         """All dates as one table, even if their schemas drifted. A filter on `run_date` prunes folders."""
         return self._read(self.snapshots())
@@ -120,13 +128,19 @@ class DatedDataset:
     def _read(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         if not snapshots:
             return empty_table(self.spark, StructType([*self._schema, RUN_DATE]))
-        alike: dict[tuple[str, str], list[str]] = {}
-        for snapshot in snapshots:
-            alike.setdefault((snapshot.format, snapshot.schema.json()), []).append(snapshot.path)
-        scans = [
-            read_files(
-                self.spark, paths, file_format, StructType.fromJson(json.loads(schema)), [RUN_DATE], basePath=self.path
-            )
-            for (file_format, schema), paths in alike.items()
-        ]
-        return scans[0] if len(scans) == 1 else union_by_name(*scans)
+        alike = groupby(snapshots, lambda snapshot: (snapshot.format, snapshot.schema))
+        return union_by_name(*(self._scan(list(run)) for _, run in alike))
+
+    def _scan(self, alike: Sequence[Snapshot]) -> DataFrame:
+        file_format, schema = alike[0].format, alike[0].schema
+        if RUN_DATE.name not in map(str.lower, schema.names):
+            paths = [snapshot.path for snapshot in alike]
+            return read_files(self.spark, paths, file_format, schema, [RUN_DATE], basePath=self.path)
+        # The folder's date would hide the table's own column of that name.
+        scans = (
+            read_files(self.spark, [snapshot.path], file_format, schema)
+            .withColumnRenamed(RUN_DATE.name, f"source_{RUN_DATE.name}")
+            .withColumn(RUN_DATE.name, F.lit(snapshot.run_date))
+            for snapshot in alike
+        )
+        return union_by_name(*scans)

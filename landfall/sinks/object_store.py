@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from landfall.runtime.reporting import MASK, require
+from landfall.runtime.reporting import MASK, keep_secret, require
 
 MIB = 1024 * 1024
 _SMALLEST_PART = 5 * MIB
@@ -33,10 +33,7 @@ class ObjectStore:
         require(endpoint=self.endpoint, access_key=self.access_key, secret_key=self.secret_key)
         if self.part_bytes < _SMALLEST_PART:
             raise ValueError("the parts of a multipart upload are at least 5 MiB")
-
-    @property
-    def secrets(self) -> tuple[str, ...]:
-        return self.access_key, self.secret_key
+        keep_secret(self.access_key, self.secret_key)
 
     def hadoop_settings(self) -> dict[str, str]:
         settings = {

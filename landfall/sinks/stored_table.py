@@ -75,6 +75,10 @@ class StoredTable:
         self._own_folders.append(folder)
         self._discard_superseded()
 
+    def advance(self, mark: Any) -> None:
+        """Save a new mark for the same rows."""
+        self._journal.append(self._journal.latest | {"mark": mark})
+
     def _write(self, rows: DataFrame, folder: storage.OwnFolder) -> dict[str, str]:
         if self._day_column is None:
             rows.write.parquet(folder.path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from landfall.operators.document_schemas import infer_schema, parse_documents, storable
 from landfall.runtime import storage
-from landfall.runtime.reporting import require, secrets_in
+from landfall.runtime.reporting import keep_secret, require, secrets_in
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,7 @@ class MongoDatabase:
 
     def __post_init__(self):
         require(uri=self.uri, database=self.database)
-
-    @property
-    def secrets(self) -> tuple[str, ...]:
-        return secrets_in(self.uri)
+        keep_secret(*secrets_in(self.uri, self.options))
 
     def count(self, spark: SparkSession, collection: str) -> int:
         return self.read(spark, collection, StructType().add("_id", "string")).count()

@@ -1,16 +1,22 @@
 """CSV files, and JSON files that earlier runs left in the lake."""
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.conversions import compact_date, utc_date
 from landfall.runtime import storage
+from landfall.runtime.frames import control_table
 from landfall.runtime.reporting import require
 from landfall.runtime.workspace import materialize
 
 # A quote inside a quoted cell is doubled, as in RFC 4180, and a backslash is plain text.
 _CSV_OPTIONS = {"escape": '"', "recursiveFileLookup": "true"}
+_SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -18,10 +24,12 @@ def _decoded(uri_text: Column) -> Column:
     return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
 
 
-def _path_below(spark: SparkSession, root: str) -> Column:
-    """The path of a row's file below `root`, or its name if `root` is that file."""
-    below = F.substring("_metadata.file_path", len(storage.uri(spark, root)) + 2, 2**31 - 1)
-    return _decoded(F.when(below != "", below).otherwise(F.col("_metadata.file_name")))
+def _path_below(spark: SparkSession, root: str, file_uri: Column) -> Column:
+    """The path of a file below `root`, or its name if `root` is that file."""
+    path = _decoded(F.regexp_replace(file_uri, _SCHEME_AND_HOST, ""))
+    root_path = unquote(re.sub(_SCHEME_AND_HOST, "", storage.uri(spark, root)))
+    below = F.substr(path, F.lit(len(root_path) + 2))
+    return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1))
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | None = None) -> DataFrame:
@@ -54,7 +62,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     scanned = spark.read.option("recursiveFileLookup", True).text(str(path))
     lines, _ = materialize(
         scanned.select(
-            _path_below(spark, path).alias("file_name"),
+            _path_below(spark, path, F.col("_metadata.file_path")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -72,15 +80,25 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root`, one per row, as `file_path`, `landed_on` and `body`.
 
     `landed_on` is the first yyyyMMdd folder or file name in the path, or else the day the file was written.
-    A file is held in memory whole, which suits the many small files that need tidying. Spark's listing leaves
-    out files of zero bytes.
+    A file is held in memory whole, which suits the many small files that need tidying.
     """
     require(root=root)
-    files = spark.read.option("recursiveFileLookup", True).text(str(root), wholetext=True)
-    file_path = _path_below(spark, root)
-    named_day = compact_date(F.regexp_extract(file_path, r"(?:^|[/=])(\d{8})(?:[./]|$)", 1))
-    return files.select(
-        file_path.alias("file_path"),
-        F.coalesce(named_day, utc_date(F.col("_metadata.file_modification_time"))).alias("landed_on"),
+    scanned = spark.read.option("recursiveFileLookup", True).text(str(root), wholetext=True)
+    filled = scanned.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("written"),
         F.col("value").alias("body"),
     )
+    files = filled.unionByName(_empty_files(spark, root).withColumn("body", F.lit("")), allowMissingColumns=True)
+    named_day = compact_date(F.regexp_extract("file_path", r"(?:^|[/=])(\d{8})(?:[./]|$)", 1))
+    return files.withColumn("file_path", _path_below(spark, root, F.col("uri"))).select(
+        "file_path", F.coalesce(named_day, utc_date(F.col("written"))).alias("landed_on"), "body"
+    )
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `uri` of each file of zero bytes. Spark lists these, but leaves them out of every scan."""
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
+    listed = control_table(spark, uri=pa.array(scanned.inputFiles(), pa.string()))
+    same_file = _path_below(spark, root, F.col("uri")) == _path_below(spark, root, F.col("file_path"))
+    return listed.join(scanned.select("_metadata.file_path"), same_file, "left_anti")

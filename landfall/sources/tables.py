@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.runtime import storage
-from landfall.runtime.reporting import require, secrets_in
+from landfall.runtime.reporting import keep_secret, require, secrets_in
 
 SliceBound = int | dt.date | dt.datetime
 
@@ -54,6 +54,11 @@ class RangeSlices:
         return F.size(F.filter(F.array(*map(F.lit, self.cut_points())), lambda cut: value >= cut))
 
 
+def _as_literal(bound: SliceBound) -> str:
+    """JDBC takes a database's times for those of this machine's zone, so an instant is spelled in that zone."""
+    return str(bound.astimezone().replace(tzinfo=None) if isinstance(bound, dt.datetime) and bound.tzinfo else bound)
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A live database. Filters and column choices are pushed down to it.
@@ -68,10 +73,7 @@ class JdbcDatabase:
 
     def __post_init__(self):
         require(url=self.url, user=self.user, password=self.password)
-
-    @property
-    def secrets(self) -> tuple[str, ...]:
-        return self.password, *secrets_in(self.url)
+        keep_secret(self.password, *secrets_in(self.url, self.options))
 
     def connection_options(self) -> dict[str, str]:
         dialect = _MYSQL_OPTIONS if self.url.startswith("jdbc:mysql:") else {}
@@ -87,8 +89,8 @@ class JdbcDatabase:
         if slices and slices.bounded:
             options |= {
                 "partitionColumn": slices.column,
-                "lowerBound": str(slices.lower),
-                "upperBound": str(slices.upper),
+                "lowerBound": _as_literal(slices.lower),
+                "upperBound": _as_literal(slices.upper),
                 "numPartitions": str(slices.count),
             }
         return spark.read.format("jdbc").options(**options).load()

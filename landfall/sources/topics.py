@@ -8,19 +8,17 @@ import datetime as dt
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.columns import row_in_task
 from landfall.runtime import storage
 from landfall.runtime.frames import collect_control_rows, control_table
-from landfall.runtime.reporting import require, secrets_in
+from landfall.runtime.reporting import keep_secret, require, secrets_in
 from landfall.schemas import MESSAGE
 from landfall.sinks.streams import Trigger, query_id, stream_writer
 
@@ -28,6 +26,7 @@ Offsets = Mapping[int, int]
 Place = Offsets | dt.datetime | None
 StreamStart = Offsets | Literal["earliest", "latest"]
 
+_LOWEST_OFFSET, _HIGHEST_OFFSET = -(2**63), 2**63 - 1
 _KAFKA_EARLIEST = -2
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 _BYTES_DESERIALIZER = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
@@ -61,10 +60,7 @@ class KafkaTopic:
 
     def __post_init__(self):
         require(servers=self.servers, topic=self.name)
-
-    @property
-    def secrets(self) -> tuple[str, ...]:
-        return secrets_in(" ".join(f"{key}={value}" for key, value in self.options.items()))
+        keep_secret(*secrets_in(self.servers, self.options))
 
     def offsets_at(self, spark: SparkSession, instant: dt.datetime | None = None) -> dict[int, int]:
         """Each partition's offset at an instant, or at its end. The brokers answer from their index."""
@@ -172,8 +168,8 @@ class FileTopic:
     def read(self, spark: SparkSession, start: Place = None, end: Place = None) -> DataFrame:
         """The messages from `start` (included) to `end` (excluded), as in `KafkaTopic.read`."""
         messages = spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
-        if start is None and end is None:
-            return messages
+        if end is None and not isinstance(start, dt.datetime):
+            return _within(messages, start or {})
         return _within(messages, *resolve_span(self, spark, start, end))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: StreamStart = "latest") -> DataFrame:
@@ -269,25 +265,15 @@ def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) ->
     """Messages from `start` on; with an `end`, only those of its partitions that lie before it."""
     if end is None and not start:
         return messages
-    listed = sorted(start if end is None else end)
-    partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    if len(listed) <= MAX_PUSHED_RANGES:
-        ranges = [_offset_range(part, start.get(part), end and end[part]) for part in listed]
-        return messages.where(reduce(or_, ranges, ~partition.isin(listed) if end is None else F.lit(False)))
-    bounds = control_table(
-        messages.sparkSession,
-        msg_partition=pa.array(listed, pa.int32()),
-        first=pa.array([start.get(part) for part in listed], pa.int64()),
-        stop=pa.array([end and end[part] for part in listed], pa.int64()),
-    )
-    inside = (F.col("first").isNull() | (offset >= F.col("first"))) & (F.col("stop").isNull() | (offset < F.col("stop")))
-    return messages.join(bounds, "msg_partition", "left" if end is None else "inner").where(inside).select(*MESSAGE.names)
-
-
-def _offset_range(partition: int, first: int | None, stop: int | None) -> Column:
-    terms = [f"msg_partition = {partition:d}"]
-    if first is not None:
-        terms.append(f"msg_offset >= {first:d}")
-    if stop is not None:
-        terms.append(f"msg_offset < {stop:d}")
-    return F.expr(" AND ".join(terms))
+    ranges = [
+        (part, start.get(part, _LOWEST_OFFSET), _HIGHEST_OFFSET if end is None else end[part] - 1)
+        for part in sorted(start if end is None else end)
+    ]
+    if len(ranges) <= MAX_PUSHED_RANGES:
+        terms = [f"msg_partition = {part:d} AND msg_offset BETWEEN {low:d} AND {high:d}" for part, low, high in ranges]
+        unlisted = ~F.col("msg_partition").isin(list(start)) if end is None else F.lit(False)
+        return messages.where(F.expr(" OR ".join(terms) or "false") | unlisted)
+    parts, lows, highs = zip(*ranges)
+    bounds = control_table(messages.sparkSession, msg_partition=pa.array(parts, pa.int32()), low=lows, high=highs)
+    bounded = messages.join(bounds, "msg_partition", "left" if end is None else "inner")
+    return bounded.where("low IS NULL OR msg_offset BETWEEN low AND high").select(*MESSAGE.names)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from landfall.functions.conversions import utc_date, utc_hour
 from landfall.operators.hourly import DEVICE_FIGURES, with_means
 from landfall.operators.payloads import device_readings
 from landfall.runtime import storage
-from landfall.runtime.frames import cached, collect_control_rows
+from landfall.runtime.frames import cached
 from landfall.runtime.reporting import job, require
 from landfall.schemas import MESSAGE
 from landfall.sinks.stored_table import StoredTable
@@ -46,35 +46,47 @@ def close_hours(
     messages = topic.stream(spark, checkpoint, start)
     messages = messages.withColumn("ahead", F.col("msg_ts") > F.current_timestamp() + CLOCK_TOLERANCE)
     windows = _updated_windows(messages.where(~F.col("ahead")), delay_millis)
-    both = windows.select(F.struct("*").alias("window")).unionByName(
-        messages.select(F.struct("*").alias("message")), allowMissingColumns=True
-    )
+    both = windows.unionByName(messages, allowMissingColumns=True)
     table = StoredTable(spark, storage.join(target, "windows"), day_column="day").create(windows.schema)
     storage.make_folder(spark, storage.join(target, "diverted"))
 
     def merge(batch: DataFrame, mark: dict) -> None:
         with cached(batch):
-            updates = batch.where(F.col("window").isNotNull()).select("window.*")
-            spans = updates.groupBy("day").agg(F.min(F.unix_millis("hour_start")), F.max(F.unix_millis("last_sent")))
-            days, first_hours, last_sent = list(zip(*collect_control_rows(spans, "days"))) or ([], [], [])
-            diverted = _diverted(batch.where(F.col("message").isNotNull()).select("message.*"), min(first_hours, default=None))
-            diverted.write.mode("overwrite").parquet(storage.join(target, "diverted", f"batch={mark['batch']}"))
+            found = _overview(batch)
+            if found.messages:
+                diverted = _diverted(batch.where("msg_ts IS NOT NULL").select(messages.columns), found.first_hour)
+                diverted.write.mode("overwrite").parquet(storage.join(target, "diverted", f"batch={mark['batch']}"))
 
             # Spark acts on a watermark one batch after it was reached, so only then are its hours final.
             reached = (table.mark or {}).get("watermark", 0)
-            progress = {"closed_before": reached, "watermark": max([reached, *(t - delay_millis for t in last_sent)])}
-            untouched = table.read(days).join(updates, ["device_id", "hour_start"], "left_anti")
-            table.replace(untouched.unionByName(updates), mark | progress, days)
+            mark |= {"closed_before": reached, "watermark": max(reached, (found.last_sent or 0) - delay_millis)}
+            if found.days:
+                updates = batch.where("hour_start IS NOT NULL").select(windows.columns)
+                untouched = table.read(found.days).join(updates, ["device_id", "hour_start"], "left_anti")
+                table.replace(untouched.unionByName(updates), mark, found.days)
+            else:
+                table.advance(mark)
 
     return stream_to_table(both, table, merge, checkpoint, trigger, output_mode="update")
 
 
+def _overview(batch: DataFrame) -> Row:
+    """A batch's number of messages, and the days, first hour and newest message of its windows, in milliseconds."""
+    return batch.agg(
+        F.count("msg_ts").alias("messages"),
+        F.collect_set("day").alias("days"),
+        F.unix_millis(F.min("hour_start")).alias("first_hour"),
+        F.unix_millis(F.max("last_sent")).alias("last_sent"),
+    ).first()
+
+
 def _updated_windows(messages: DataFrame, delay_millis: int) -> DataFrame:
     values = DEVICE_FIGURES.per_message(messages).withWatermark("msg_ts", f"{delay_millis} milliseconds")
     totals = values.groupBy("device_id", F.window("msg_ts", "1 hour")).agg(
         *DEVICE_FIGURES.totals(), F.max("msg_ts").alias("last_sent")
     )
-    return totals.withColumns({"hour_start": F.col("window.start"), "day": utc_date(F.col("window.start"))}).drop("window")
+    hour_start = F.col("window.start")
+    return totals.withColumns({"hour_start": hour_start, "day": utc_date(hour_start)}).drop("window")
 
 
 def _diverted(messages: DataFrame, first_open_hour_millis: int | None) -> DataFrame:

@@ -75,7 +75,8 @@ def ingest_topic_twice(
     for name in outputs:
         layout, live_pace = TWIN_OUTPUTS[name]
         folders = storage.join(target, name), storage.join(checkpoint, name)
-        queries[name] = ingest_topic(spark, topic, *folders, run_date, start, layout=layout, trigger=trigger or live_pace)
+        pace = trigger or live_pace
+        queries[name] = ingest_topic(spark, topic, *folders, run_date, start, layout=layout, trigger=pace)
     return queries
 
 
@@ -98,8 +99,8 @@ def backfill_then_stream(
     history = IncrementalDataset(spark, storage.join(target, "backfill"))
     if history.mark is None:
         history = load_new_messages(spark, topic, history.path, run_date, until=handover)
-    start = offsets_from_json(history.mark)
-    return ingest_topic(spark, topic, storage.join(target, "stream"), checkpoint, None, start, POSITION, trigger=trigger)
+    live, start = storage.join(target, "stream"), offsets_from_json(history.mark)
+    return ingest_topic(spark, topic, live, checkpoint, start=start, keep=POSITION, trigger=trigger)
 
 
 def read_backfill_and_stream(spark: SparkSession, target: str) -> DataFrame:
