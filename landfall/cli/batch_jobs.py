@@ -8,6 +8,8 @@ from landfall.operators.payloads import outbox_payloads
 from landfall.plans import csv_files, documents, full_load, lake, tables, topics
 from landfall.schemas import DECLARED_FIELDS
 from landfall.sinks.dated import DatedDataset
+from landfall.sinks.incremental import IncrementalDataset
+from landfall.sinks.screened import ScreenedOutput
 from landfall.sources.documents import ExportedCollections
 from landfall.sources.files import read_lake_files, read_lines
 
@@ -17,7 +19,7 @@ COMMANDS = Commands()
 @COMMANDS.add(*DATABASE, "table", *SLICES, *DATED, *LAYOUT)
 def snapshot_table(spark, args):
     """Land a whole table as a dated snapshot."""
-    layout, slices = options.layout(args), options.slices(args)
+    layout, slices = options.layout(args), options.slices(spark, args)
     tables.snapshot_table(spark, args.database, args.table, args.target, run_date(args), layout, slices)
 
 
@@ -31,7 +33,8 @@ def snapshot_database(spark, args):
 @COMMANDS.add(*DATABASE, "table", "key", *SLICES, *DATED)
 def load_new_rows(spark, args):
     """Append the rows whose auto-increment key is above the saved mark."""
-    rows = args.database.read(spark, args.table, options.slices(args))
+    mark = IncrementalDataset(spark, args.target).mark if args.split_column == args.key else None
+    rows = args.database.read(spark, args.table, options.slices(spark, args, above=mark))
     tables.load_new_rows(spark, rows, args.key, args.target, run_date(args))
 
 
@@ -103,10 +106,17 @@ def screen_messages(spark, args):
     topics.screen_messages(spark, args.topic, args.target, run_date(args), options.payload_schema(args))
 
 
+@COMMANDS.add("source", *DATED)
+def repair_quarantine(spark, args):
+    """Land the readings that can be recovered from what screen-messages set aside on the run date."""
+    topics.repair_quarantine(spark, ScreenedOutput(spark, args.source, run_date(args)), args.target, run_date(args))
+
+
 @COMMANDS.add(*DATABASE, "table", *SLICES, *TOPIC)
 def publish_table(spark, args):
     """Publish each row of a table as a JSON message. A column day_text is sent as timestamp."""
-    topics.publish_rows(outbox_payloads(args.database.read(spark, args.table, options.slices(args))), args.topic)
+    rows = args.database.read(spark, args.table, options.slices(spark, args))
+    topics.publish_rows(outbox_payloads(rows), args.topic)
 
 
 @COMMANDS.add("source", "rows")
@@ -130,8 +140,9 @@ def load_sales(spark, args):
 @COMMANDS.add(*DATABASE, "table", *SLICES, *DOCUMENTS, "collections", *TOPIC, "source", *DATED)
 def load_all(spark, args):
     """Land a table, collections, a topic and CSV files under one date, resuming after a failure."""
+    slices = options.slices(spark, args)
     sources = full_load.Sources(
-        args.database, args.table, args.documents, args.collections, args.topic, args.source, options.slices(args)
+        args.database, args.table, args.documents, args.collections, args.topic, args.source, slices
     )
     full_load.load_all_sources(spark, sources, args.target, run_date(args)).show()
 

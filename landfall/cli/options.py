@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.schemas import READING
-from landfall.sinks.dated import run_date_text
+from landfall.sinks.dated import DatedDataset, run_date_text
 from landfall.sinks.files import FORMATS, Layout
 from landfall.sinks.streams import UNTIL_CAUGHT_UP, Trigger, every
 from landfall.sources.documents import open_document_store
-from landfall.sources.tables import RangeSlices, open_database
+from landfall.sources.slices import Slices, balanced_slices, even_slices
+from landfall.sources.tables import open_database
 from landfall.sources.topics import offsets_from_json, open_topic
 
 PASSWORD_VARIABLE = "LANDFALL_DB_PASSWORD"
@@ -71,6 +72,7 @@ OPTIONS: dict[str, dict] = {
     "split-column": {"help": "read in parallel slices of this integer, date or timestamp column"},
     "slices": {"type": int, "default": 8, "help": "the number of slices, and so of connections (default: 8)"},
     "bounds": {"type": slice_bound, "nargs": 2, "default": (), "help": "the range to slice; by default looked up"},
+    "balance-on": {"metavar": "DATASET", "help": "cut slices that this dataset's latest snapshot fills equally"},
     "documents": {"type": setting, "required": True, "help": "a mongodb:// URI, a folder of exports, or env:NAME"},
     "documents-database": {"help": "the name of the MongoDB database"},
     "mongo-option": _connector_options("MongoDB"),
@@ -103,7 +105,7 @@ OPTIONS: dict[str, dict] = {
 }
 
 DATABASE = ("database", "user", "jdbc-option")
-SLICES = ("split-column", "slices", "bounds")
+SLICES = ("split-column", "slices", "bounds", "balance-on")
 DOCUMENTS = ("documents", "documents-database", "mongo-option")
 TOPIC = ("messages", "topic", "kafka-option")
 DATED = ("target", "run-date")
@@ -152,15 +154,24 @@ def open_systems(args: Namespace) -> None:
 
 
 def run_date(args: Namespace) -> str:
-    return args.run_date or run_date_text(dt.datetime.now(dt.timezone.utc))
+    return getattr(args, "run_date", None) or run_date_text(dt.datetime.now(dt.timezone.utc))
 
 
 def layout(args: Namespace) -> Layout:
     return Layout(args.format, args.files, args.microseconds)
 
 
-def slices(args: Namespace) -> RangeSlices | None:
-    return RangeSlices(args.split_column, args.slices, *args.bounds) if args.split_column else None
+def slices(spark: SparkSession, args: Namespace, above: int | None = None) -> Slices | None:
+    """The slices asked for. If only values `above` some mark will be read, bounds that are looked up start there."""
+    if not args.split_column:
+        return None
+    if args.balance_on:
+        earlier = DatedDataset(spark, args.balance_on).read_as_of(run_date(args))
+        return balanced_slices(args.split_column, args.slices, earlier)
+    lower, upper = args.bounds or args.database.value_range(spark, args.table, args.split_column)
+    if not args.bounds and None not in (above, upper):
+        lower = min(above, upper)
+    return even_slices(args.split_column, args.slices, lower, upper)
 
 
 def payload_schema(args: Namespace) -> StructType:

@@ -7,7 +7,7 @@ from landfall.operators import contacts, device_models, devices, documents, regi
 from landfall.operators.lake_files import audit_files
 from landfall.operators.profiling import profile_columns
 from landfall.operators.rows import tag_source
-from landfall.operators.sales import roll_up_sales
+from landfall.operators.sales import file_report, roll_up_sales
 from landfall.operators.snapshots import diff_snapshots
 from landfall.plans.tables import reconcile_snapshot
 from landfall.schemas import READING
@@ -15,7 +15,7 @@ from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import PARQUET
 from landfall.sinks.screened import ScreenedOutput
 from landfall.sources.documents import ExportedCollections
-from landfall.sources.files import read_lake_files
+from landfall.sources.files import read_lake_files, read_lines
 
 COMMANDS = Commands()
 
@@ -34,6 +34,7 @@ _COLLECTION_REPORTS = {
     "fields": documents.field_inventory,
     "sampled-fields": documents.sampled_fields,
     "leaves": documents.flatten_documents,
+    "copies": documents.copied_documents,
 }
 
 
@@ -59,6 +60,13 @@ def report_topic(spark, args):
     _deliver(_TOPIC_REPORTS[args.name](args.topic.read(spark, args.start, args.end)), args)
 
 
+@_report(*TOPIC, "source", "format", format={"choices": ("json", "parquet")})
+def audit_landing(spark, args):
+    """Find the offsets of a topic that a folder of landed messages lacks or repeats."""
+    positions = spark.read.schema("msg_partition int, msg_offset long").format(args.format).load(args.source)
+    _deliver(topic_health.landing_faults(args.topic.read(spark), positions), args)
+
+
 @_report("name", "exports", "collection", name={"choices": _COLLECTION_REPORTS})
 def report_collection(spark, args):
     """Report on the documents of an exported collection."""
@@ -110,6 +118,12 @@ def country_coverage(spark, args):
     _deliver(contacts.coverage_by_country(args.database.read(spark, args.table), installations), args)
 
 
+@_report("source")
+def check_sales_files(spark, args):
+    """List sales CSV files with their header check, bad lines, totals and repeats."""
+    _deliver(file_report(read_lines(spark, args.source)), args)
+
+
 @_report("source")
 def total_sales(spark, args):
     """Total the sales that load-sales accepted on the run date, by month, region and category."""

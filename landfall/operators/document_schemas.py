@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from landfall.functions.json_text import parse_document, parse_object
 from landfall.operators.rows import with_column_once
 from landfall.operators.union import rewrite_type, with_distinct_names
-from landfall.runtime.session import setting
+from landfall.runtime.session import overriding
 
 _ID = StructField("_id", StringType())
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
@@ -36,7 +36,7 @@ def infer_schema(documents: DataFrame) -> StructType:
     Whole and fractional numbers unite as double and other clashes as text. A field that is always null keeps
     the null type, so that another collection can still decide it.
     """
-    with setting(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with overriding(documents.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         described = documents.agg(F.schema_of_variant_agg(parse_document(F.col("doc")))).first()[0]
     if not described.startswith("OBJECT"):
         return StructType([_ID])

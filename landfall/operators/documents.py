@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, StringType, StructType, VariantType
 
-from landfall.functions.columns import bind, column
+from landfall.functions.columns import bind, column, digest
 from landfall.functions.conversions import iso_instant, whole_number
-from landfall.functions.json_text import if_string, kind_of, pick_fields
+from landfall.functions.json_text import if_string, kind_of, parse_document, pick_fields
 from landfall.functions.json_tree import leaves_of, shape_fields, shape_of
 from landfall.operators.rows import with_column_once
 
@@ -76,6 +76,20 @@ def sampled_fields(documents: DataFrame, sample_size: int = 1000, seed: int = 0)
     return fields.agg(F.lit(sampled).cast("long").alias("sampled"), (F.sum("documents") / sampled).alias("share"))
 
 
+def copied_documents(documents: DataFrame) -> DataFrame:
+    """Per `collection`, each content that stands under several ids: the lowest, the highest and their number.
+
+    Contents are compared as values, so key order, spacing and the spelling of numbers do not matter.
+    """
+    fields = F.map_filter(parse_document(F.col("doc")).cast("map<string, variant>"), lambda key, _: key != "_id")
+    content = digest(F.coalesce(F.to_json(fields), F.col("doc")))
+    groups = documents.select("collection", "object_id", content.alias("content")).groupBy("collection", "content")
+    found = groups.agg(
+        F.min("object_id").alias("first_id"), F.max("object_id").alias("last_id"), F.count("*").alias("copies")
+    )
+    return found.where(F.col("copies") > 1).drop("content")
+
+
 def _problem(value: Column, declared: str) -> Column:
     def problem_with(kind: Column) -> Column:
         fits = kind.isin(_FITTING_KINDS[declared])

@@ -8,9 +8,14 @@ from landfall.functions.csv_text import split_cells
 from landfall.operators.rows import with_column_once
 from landfall.schemas import SALES_TYPES
 
+STATUSES = ("ok", "cell_count", "bad_value", "wrong_total")
 _CONVERSIONS = {"date": iso_date, "int": digits, "decimal(12,2)": amount, "string": lambda text: text}
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
+
+
 def _cell(index: int) -> Column:
     return F.nullif(F.trim(F.get("cells", index)), F.lit(""))
 
@@ -26,8 +31,7 @@ def check_sales_lines(lines: DataFrame) -> DataFrame:
     * ``wrong_total``: quantity times unit price is not the total
     * ``ok``
     """
-    data = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
-    cells = with_column_once(data, "cells", split_cells(F.col("line_text")))
+    cells = with_column_once(_data_lines(lines), "cells", split_cells(F.col("line_text")))
     values = [_CONVERSIONS[kind](_cell(index)).alias(name) for index, (name, kind) in enumerate(SALES_TYPES.items())]
     typed = with_column_once(cells, "sale", F.struct(*values))
     sale = F.col("sale")
@@ -41,6 +45,26 @@ def check_sales_lines(lines: DataFrame) -> DataFrame:
     return typed.select("file_name", "line_no", "line_text", "sale.*", status.alias("status"))
 
 
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per file: whether its header is right, its data lines by status, their accepted total, and its repeats.
+
+    `repeated_lines` counts lines whose text already stood higher up or in a file whose name sorts earlier.
+    It approaches `data_lines` when an export is delivered twice.
+    """
+    header_ok = (F.col("line_text") == ",".join(SALES_TYPES)).alias("header_ok")
+    headers = lines.where(F.col("line_no") == 1).select("file_name", header_ok)
+    counts = {"data_lines": F.count("*")} | {status: F.count_if(F.col("status") == status) for status in STATUSES}
+    by_file = check_sales_lines(lines).groupBy("file_name")
+    totals = by_file.agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.sum(F.when(F.col("status") == "ok", F.col("total_sales"))).alias("accepted_sales"),
+    )
+    originals = _data_lines(lines).groupBy("line_text").agg(F.min("file_name").alias("file_name"))
+    files = headers.join(totals, "file_name", "full").join(originals.groupBy("file_name").count(), "file_name", "left")
+    files = files.fillna(0, [*counts, "count"]).fillna(False, ["header_ok"])
+    return files.withColumn("repeated_lines", F.col("data_lines") - F.col("count")).drop("count")
+
+
 def roll_up_sales(sales: DataFrame) -> DataFrame:
     """Totals of dated sales by month, region and category, and at each coarser `level` up to ``all``.
 

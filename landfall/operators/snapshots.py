@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.operators.union import conform, unite_schemas
-from landfall.runtime.frames import control_table
+from landfall.runtime.frames import join_control_table
 
 _TRACKING = ("first_seen", "last_seen", "deleted")
 
@@ -83,12 +83,9 @@ def version_history(snapshots: DataFrame, key: str, date_column: str, dates: lis
     :param dates: all snapshot dates, including those on which the table was empty.
     """
     dates = sorted(dates)
-    calendar = control_table(
-        snapshots.sparkSession,
-        _day=pa.array(dates, pa.date32()),
-        _next_day=pa.array([*dates, None][1:], pa.date32()),
-    )
-    rows = _packed(snapshots.withColumnRenamed(date_column, "_day"), key, "_row", "_day").join(calendar, "_day")
+    calendar = {"_day": pa.array(dates, pa.date32()), "_next_day": pa.array([*dates, None][1:], pa.date32())}
+    packed = _packed(snapshots.withColumnRenamed(date_column, "_day"), key, "_row", "_day")
+    rows = join_control_table(packed, "_day", "inner", **calendar)
     in_time = Window.partitionBy(column(key)).orderBy("_day")
     continues = (F.lag("_next_day").over(in_time) == F.col("_day")) & (F.lag("_row").over(in_time) == F.col("_row"))
     numbered = rows.withColumn("_starts", F.when(continues, 0).otherwise(1)).withColumn(

@@ -1,22 +1,26 @@
-"""What a topic's messages tell about the feed itself: lost offsets, drifting payloads, traffic."""
+"""What a topic's messages tell about the feed itself: lost offsets, faulty landings, drifting payloads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.json_tree import shape_fields, shape_of
+from landfall.schemas import POSITION
 
 OFFSETS_PER_BLOCK = 2**16
 
 
+def _block(offsets_per_block: int) -> Column:
+    return F.call_function("div", F.col("msg_offset"), F.lit(offsets_per_block)).alias("block")
+
+
 def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The runs of offsets missing between neighbouring messages, with the times of those neighbours.
 
     One partition can hold much of a topic, so it is never sorted whole. Gaps are found inside fixed blocks of
     offsets, and between blocks from just the first and last message of each.
     """
-    block = F.call_function("div", F.col("msg_offset"), F.lit(offsets_per_block)).alias("block")
-    positions = messages.select("msg_partition", block, "msg_offset", "msg_ts")
+    positions = messages.select("msg_partition", _block(offsets_per_block), "msg_offset", "msg_ts")
 
     in_block = Window.partitionBy("msg_partition", "block").orderBy("msg_offset")
     inside = positions.select(
@@ -54,6 +58,23 @@ def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK)
     )
 
 
+def landing_faults(messages: DataFrame, landed: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+    """Where retained messages are ``missing`` from the landed rows or ``repeated`` in them.
+
+    There is a row per partition, `problem` and block of offsets, with the span to replay or clean up. Landed
+    rows that the topic has since let go are no fault, unless they are repeated.
+    """
+    both = messages.select(*POSITION, F.lit(0).alias("copy")).union(landed.select(*POSITION, F.lit(1)))
+    faulty = both.groupBy(*POSITION).agg(F.sum("copy").alias("copies")).where(F.col("copies") != 1)
+    problem = F.when(F.col("copies") == 0, "missing").otherwise("repeated").alias("problem")
+    spans = faulty.groupBy("msg_partition", problem, _block(offsets_per_block)).agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages"),
+    )
+    return spans.drop("block")
+
+
 def _paths(schema: StructType) -> list[str]:
     paths = []
     for field in schema:

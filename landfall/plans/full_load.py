@@ -19,7 +19,8 @@ from landfall.runtime.reporting import MissingSetting, job, log, require
 from landfall.sinks.dated import DatedDataset, RunDate, dated_folder, run_date_text
 from landfall.sinks.files import Layout
 from landfall.sources.documents import DocumentStore
-from landfall.sources.tables import Database, RangeSlices
+from landfall.sources.slices import Slices
+from landfall.sources.tables import Database
 from landfall.sources.topics import Topic
 
 _COUNTS = ("rows_read", "rows_landed", "empty_rows")
@@ -37,7 +38,7 @@ class Sources:
     collections: Sequence[str]
     topic: Topic
     csv_path: str
-    slices: RangeSlices | None = None
+    slices: Slices | None = None
 
 
 @job

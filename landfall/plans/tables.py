@@ -18,7 +18,8 @@ from landfall.sinks.dated import DatedDataset, RunDate, run_date_text
 from landfall.sinks.files import EXACT_JSON_LINES, JSON_LINES, Layout
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.stored_table import StoredTable
-from landfall.sources.tables import Database, RangeSlices
+from landfall.sources.slices import Slices
+from landfall.sources.tables import Database
 
 
 @job
@@ -29,7 +30,7 @@ def snapshot_table(
     target: str,
     run_date: RunDate,
     layout: Layout = JSON_LINES,
-    slices: RangeSlices | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Land every row and column of a table as the snapshot of `run_date`, and return it as read back."""
     require(table=table, target=target)
@@ -46,7 +47,7 @@ def snapshot_database(
     target: str,
     run_date: RunDate,
     layout: Layout = JSON_LINES,
-    slices: Mapping[str, RangeSlices] | None = None,
+    slices: Mapping[str, Slices] | None = None,
 ) -> DataFrame:
     """Land each table as the dataset ``<target>/<table>``, and report the landed rows and nulls per column."""
     require(tables=tables, target=target)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.payloads import check_messages, parse_messages
+from landfall.operators.repair import repair_messages
 from landfall.operators.rows import to_json_rows
 from landfall.runtime import storage
 from landfall.runtime.reporting import job, require
@@ -110,6 +111,15 @@ def screen_messages(
     )
 
 
+@job
+def repair_quarantine(spark: SparkSession, screened: ScreenedOutput, target: str, run_date: RunDate) -> DataFrame:
+    """Land the readings that can be recovered from a quarantine, and return them. The quarantine stays as it is."""
+    require(target=target)
+    dataset = DatedDataset(spark, target)
+    dataset.write(repair_messages(screened.quarantined()), run_date, PARQUET)
+    return dataset.read(run_date)
+
+
 @job
 def publish_rows(rows: DataFrame, topic: Topic) -> None:
     """Send each row as one keyless UTF-8 JSON message, null fields left out."""

@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.documents import field_inventory, flatten_documents, sampled_fields, typed_field
+from landfall.operators.documents import (
+    copied_documents,
+    field_inventory,
+    flatten_documents,
+    sampled_fields,
+    typed_field,
+)
 from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name
 from landfall.plans.documents import merge_collections, upsert_catalog, validate_collection
@@ -162,6 +168,21 @@ WHERE path IS NOT NULL AND (kind NOT IN ('object', 'array') OR CAST(node AS VARC
 """
 
 
+def collection_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that were inserted again under a new id, and so count twice in every total."""
+    return copied_documents(union_by_name(*_tagged_documents(spark, data_dir)))
+
+
+COLLECTION_COPIES_SQL = f"""
+WITH {DOCUMENTS}, contents AS (
+    SELECT collection, object_id, list((path, kind, text_value, number_value) ORDER BY path) AS content
+    FROM docs LEFT JOIN ({COLLECTION_FLATTEN_SQL}) USING (collection, object_id) GROUP BY ALL
+)
+SELECT collection, min(object_id) AS first_id, max(object_id) AS last_id, count(*) AS copies
+FROM contents GROUP BY collection, content HAVING copies > 1
+"""
+
+
 def collection_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared field that a document lacks or has in the wrong type, read from the quarantine."""
     store = ExportedCollections(data_dir)
@@ -196,10 +217,10 @@ WHERE NOT CASE kind WHEN 'string' THEN actual = 'VARCHAR'
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog, one current row per SKU, after all products were merged in two batches."""
-    first, second = ExportedCollections(data_dir).documents(spark, "products").randomSplit([0.5, 0.5], seed=0)
-    target = new_workspace(spark, "catalog")
-    upsert_catalog(spark, first, target)
-    return upsert_catalog(spark, second, target).read()
+    products, target = ExportedCollections(data_dir).documents(spark, "products"), new_workspace(spark, "catalog")
+    in_first_batch = F.xxhash64("object_id") < 0
+    upsert_catalog(spark, products.where(in_first_batch), target)
+    return upsert_catalog(spark, products.where(~in_first_batch), target).read()
 
 
 PRODUCT_CATALOG_UPSERT_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.sales import check_sales_lines, roll_up_sales
+from landfall.operators.sales import check_sales_lines, file_report, roll_up_sales
 from landfall.plans.csv_files import load_sales
 from landfall.queries.exports import RUN_DATE, read_table
 from landfall.runtime.workspace import new_workspace
@@ -49,6 +49,28 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_TYPED_LOAD_SQL = f"WITH {_CHECKED} SELECT * FROM checked"
 
 
+def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A control line per export, to hand back to whoever delivered a wrong header, bad lines or repeats."""
+    return file_report(read_table(spark, data_dir, "sales_csv_lines"))
+
+
+CSV_FILE_REPORT_SQL = f"""
+WITH {_CHECKED}, lines AS (
+    SELECT *, count(status) OVER (PARTITION BY line_text ORDER BY file_name, line_no) AS occurrence
+    FROM sales_csv_lines LEFT JOIN checked USING (file_name, line_no)
+)
+SELECT file_name,
+       bool_or(line_no = 1 AND line_text = 'date,product,category,quantity,unit_price,total_sales,customer_id,region')
+           AS header_ok,
+       count(status) AS data_lines, count(*) FILTER (status = 'ok') AS ok,
+       count(*) FILTER (status = 'cell_count') AS cell_count, count(*) FILTER (status = 'bad_value') AS bad_value,
+       count(*) FILTER (status = 'wrong_total') AS wrong_total,
+       CAST(sum(total_sales) FILTER (status = 'ok') AS DECIMAL(22, 2)) AS accepted_sales,
+       count(status) FILTER (occurrence > 1) AS repeated_lines
+FROM lines GROUP BY file_name
+"""
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound sales lines totalled by month, region and category, with subtotals."""
     checked = check_sales_lines(read_table(spark, data_dir, "sales_csv_lines"))

@@ -20,7 +20,8 @@ from landfall.runtime.frames import distinct_values, empty_table
 from landfall.runtime.workspace import new_workspace
 from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import EXACT_JSON_LINES, PARQUET
-from landfall.sources.tables import ExportedDatabase, RangeSlices
+from landfall.sources.slices import balanced_slices, even_slices
+from landfall.sources.tables import ExportedDatabase
 
 _TEXT_COLUMNS = ("name", "email", "phone", "country")
 _VALUE_COLUMNS = (*_TEXT_COLUMNS, "joined_at")
@@ -34,6 +35,11 @@ def _pulls_by_date(spark: SparkSession, data_dir: str) -> dict[dt.date, DataFram
     return {day: pulls.where(F.col("pulled_on") == day).drop("pulled_on") for day in days}
 
 
+def _newest_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    pulls = read_table(spark, data_dir, "broker_pulls")
+    return pulls.where(F.col("pulled_on") == pulls.agg(F.max("pulled_on")).first()[0]).drop("pulled_on")
+
+
 def _landed_pulls(spark: SparkSession, data_dir: str) -> DatedDataset:
     pulls = read_table(spark, data_dir, "broker_pulls")
     dataset = DatedDataset(spark, new_workspace(spark, "brokers"), pulls.drop("pulled_on").schema)
@@ -61,7 +67,7 @@ TABLE_SNAPSHOT_PARQUET_SQL = "SELECT *, '20250308' AS run_date FROM lineitem"
 
 def table_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker with its slice, when sign-up times from 2022 to 2025 are cut into eight."""
-    slices = RangeSlices("joined_at", 8, utc_midnight("2022-01-01"), utc_midnight("2025-01-01"))
+    slices = even_slices("joined_at", 8, utc_midnight("2022-01-01"), utc_midnight("2025-01-01"))
     return ExportedDatabase(data_dir).read_labelled(spark, "brokers", slices)
 
 
@@ -70,6 +76,13 @@ SELECT *, CAST(least(7, greatest(0, date_diff('day', DATE '2022-01-01', joined_a
 FROM (SELECT {_BROKER} FROM brokers)
 """
 
+
+def table_balanced_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broker with its slice, when sign-up times are cut where the newest pull has equally many."""
+    slices = balanced_slices("joined_at", 8, _newest_pull(spark, data_dir))
+    return ExportedDatabase(data_dir).read_labelled(spark, "brokers", slices)
+
+
 _DATABASE_TABLES = ("customer", "orders", "lineitem", "embeddings")
 
 
@@ -146,10 +159,7 @@ FROM runs JOIN marks USING (turn) WHERE mark IS NULL OR id > mark
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that lead from the newest pull to today's broker table."""
-    pulls = read_table(spark, data_dir, "broker_pulls")
-    newest = pulls.agg(F.max("pulled_on")).first()[0]
-    previous = pulls.where(F.col("pulled_on") == newest).drop("pulled_on")
-    return diff_snapshots(previous, read_table(spark, data_dir, "brokers"), "id")
+    return diff_snapshots(_newest_pull(spark, data_dir), read_table(spark, data_dir, "brokers"), "id")
 
 
 _DIFFERING = ", ".join(f"CASE WHEN t.{name} IS DISTINCT FROM p.{name} THEN '{name}' END" for name in _VALUE_COLUMNS)

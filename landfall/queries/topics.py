@@ -13,11 +13,12 @@ from landfall.plans.topics import (
     backfill_topic,
     load_new_messages,
     publish_rows,
+    repair_quarantine,
     replay_range,
     screen_messages,
 )
 from landfall.queries.exports import RUN_DATE, SENSOR_TOPIC, read_table, recorded_topic, utc_midnight
-from landfall.queries.shared_sql import IS_EMPTY_READING, READING_COLUMNS, READINGS, reached
+from landfall.queries.shared_sql import IS_EMPTY_READING, READING_COLUMNS, READINGS, json_object, reached
 from landfall.runtime.workspace import new_workspace
 from landfall.schemas import POSITION, READING, READING_VALUES
 from landfall.sources.topics import FileTopic, Topic
@@ -114,6 +115,40 @@ FROM readings
 """
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings won back from quarantined messages that were mistyped, wrapped in an array or cut off."""
+    screened = screen_messages(spark, recorded_topic(data_dir), new_workspace(spark, "screened"), RUN_DATE)
+    return flatten_structs(repair_quarantine(spark, screened, new_workspace(spark, "repaired"), RUN_DATE))
+
+
+QUARANTINE_REPAIR_SQL = f"""
+WITH damaged AS (
+    SELECT *, try(decode(msg_value)) AS text, regexp_extract(text, '(?s)^(.*),', 1) AS intact,
+           intact || '}}' AS closed_once, intact || '}}}}' AS closed_twice
+    FROM iot_messages JOIN ({MESSAGE_QUARANTINE_SQL}) USING (msg_partition, msg_offset)
+), records AS (
+    SELECT *, 0 AS record_no, 'retyped' AS repair, text AS record FROM damaged WHERE status = 'wrong_type'
+    UNION ALL
+    SELECT *, generate_subscripts(text ->> '$[*]', 1) - 1, 'unwrapped', unnest(text ->> '$[*]')
+    FROM damaged WHERE text LIKE '[%' AND json_valid(text)
+    UNION ALL
+    SELECT *, 0, 'completed', coalesce({json_object("closed_once")}, {json_object("closed_twice")})
+    FROM damaged WHERE status = 'not_object'
+)
+SELECT msg_partition, msg_offset, CAST(record_no AS INTEGER) AS record_no, repair,
+       CASE WHEN TRY_CAST(record ->> 'device_id' AS INTEGER) = TRY_CAST(record ->> 'device_id' AS DOUBLE)
+            THEN TRY_CAST(record ->> 'device_id' AS INTEGER) END AS device_id,
+       TRY_CAST(record ->> 'temperature' AS DOUBLE) AS temperature,
+       TRY_CAST(record ->> 'humidity' AS DOUBLE) AS humidity, record ->> 'timestamp' AS "timestamp",
+       TRY_CAST(coalesce(record ->> '$.location.lat', regexp_extract(record ->> 'location', '(.*);', 1)) AS DOUBLE)
+           AS lat,
+       TRY_CAST(coalesce(record ->> '$.location.lon', regexp_extract(record ->> 'location', ';(.*)', 1)) AS DOUBLE)
+           AS lon,
+       '20250308' AS run_date
+FROM records WHERE NOT {IS_EMPTY_READING}
+"""
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the topic, which a stream that tolerates loss passes over silently."""
     return offset_gaps(recorded_topic(data_dir).read(spark))

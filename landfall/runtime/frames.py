@@ -33,10 +33,15 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 
 
 def control_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    """Control data as a table whose size Spark knows, so it is broadcast only while it is small."""
     return spark.createDataFrame(pa.table(columns))
 
 
+def join_control_table(rows: DataFrame, key: str, how: str, **columns: Sequence) -> DataFrame:
+    """Join control data onto rows. Its few keys would make a shuffle lopsided, so it is broadcast while small."""
+    table = control_table(rows.sparkSession, **columns)
+    return rows.join(F.broadcast(table) if len(columns[key]) <= MAX_CONTROL_ROWS else table, key, how)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 

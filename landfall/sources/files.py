@@ -15,7 +15,8 @@ from landfall.runtime.reporting import require
 from landfall.runtime.workspace import materialize
 
 # A quote inside a quoted cell is doubled, as in RFC 4180, and a backslash is plain text.
-_CSV_OPTIONS = {"escape": '"', "recursiveFileLookup": "true"}
+# Spark fails a whole read on one line with more cells than its limit, which is 20,480 by default.
+_CSV_OPTIONS = {"escape": '"', "maxColumns": "500000", "recursiveFileLookup": "true"}
 _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
 

@@ -1,64 +1,20 @@
 """Relational tables: live over JDBC, or exported as Parquet."""
 
-import datetime as dt
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.runtime import storage
 from landfall.runtime.reporting import keep_secret, require, secrets_in
-
-SliceBound = int | dt.date | dt.datetime
+from landfall.sources.slices import Slices
 
 # MySQL's connector ignores the fetch size and buffers the whole result unless it is told to use a cursor.
 _MYSQL_OPTIONS = {"driver": "com.mysql.cj.jdbc.Driver", "useCursorFetch": "true"}
 
 
-@dataclass(frozen=True)
-class RangeSlices:
-    """Even slices of the range of an integer, date or timestamp column.
-
-    The bounds only size the slices and never filter: the first slice also takes nulls and everything below,
-    the last everything above. Bounds that are left out are looked up in the table.
-    """
-
-    column: str
-    count: int
-    lower: SliceBound | None = None
-    upper: SliceBound | None = None
-
-    def __post_init__(self):
-        require(column=self.column)
-        if self.count < 1:
-            raise ValueError("there must be at least one slice")
-        if self.bounded and self.lower > self.upper:
-            raise ValueError("the lower bound lies above the upper bound")
-
-    @property
-    def bounded(self) -> bool:
-        return self.lower is not None and self.upper is not None
-
-    def within(self, lowest: SliceBound | None, highest: SliceBound | None) -> "RangeSlices":
-        return replace(self, lower=lowest, upper=highest)
-
-    def cut_points(self) -> list[SliceBound]:
-        if not self.bounded:
-            return []
-        return [self.lower + (self.upper - self.lower) * step // self.count for step in range(1, self.count)]
-
-    def slice_number(self) -> Column:
-        value = column(self.column)
-        return F.size(F.filter(F.array(*map(F.lit, self.cut_points())), lambda cut: value >= cut))
-
-
-def _as_literal(bound: SliceBound) -> str:
-    """JDBC takes a database's times for those of this machine's zone, so an instant is spelled in that zone."""
-    return str(bound.astimezone().replace(tzinfo=None) if isinstance(bound, dt.datetime) and bound.tzinfo else bound)
-
-
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A live database. Filters and column choices are pushed down to it.
@@ -77,32 +33,29 @@ class JdbcDatabase:
 
     def connection_options(self) -> dict[str, str]:
         dialect = _MYSQL_OPTIONS if self.url.startswith("jdbc:mysql:") else {}
-        login = {"url": self.url, "user": self.user, "password": self.password}
-        return {"fetchsize": "10000", **dialect, **self.options, **login}
+        return {"fetchsize": "10000", **dialect, **self.options, "user": self.user, "password": self.password}
 
-    def read(self, spark: SparkSession, table: str, slices: RangeSlices | None = None) -> DataFrame:
-        """A whole table in its own schema, over one connection per slice, or a single one without slices."""
+    def read(self, spark: SparkSession, table: str, slices: Slices | None = None) -> DataFrame:
+        """A whole table in its own schema, over one connection per slice, or a single one without slices.
+
+        Each slice is a transaction of its own. Slice a table that is in use by a column that never changes.
+        """
         require(table=table)
-        options = self.connection_options() | {"dbtable": table}
-        if slices and not slices.bounded:
-            slices = slices.within(*self._value_range(spark, table, slices.column))
-        if slices and slices.bounded:
-            options |= {
-                "partitionColumn": slices.column,
-                "lowerBound": _as_literal(slices.lower),
-                "upperBound": _as_literal(slices.upper),
-                "numPartitions": str(slices.count),
-            }
-        return spark.read.format("jdbc").options(**options).load()
-
-    def read_labelled(self, spark: SparkSession, table: str, slices: RangeSlices) -> DataFrame:
+        conditions = slices and slices.conditions(self._quoted(spark, slices.column))
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self.connection_options())
+
+    def read_labelled(self, spark: SparkSession, table: str, slices: Slices) -> DataFrame:
         """Like `read`, with each row's `slice_no`, which shows how evenly the slices are filled."""
         return self.read(spark, table, slices).withColumn("slice_no", F.spark_partition_id())
 
-    def _value_range(self, spark: SparkSession, table: str, name: str) -> tuple:
-        quoted = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(name)
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
-        return tuple(spark.read.format("jdbc").options(**self.connection_options(), query=query).load().first())
+    def value_range(self, spark: SparkSession, table: str, name: str) -> tuple:
+        """A column's lowest and highest value, which the database finds itself."""
+        quoted = self._quoted(spark, name)
+        extremes = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) extremes"
+        return tuple(self.read(spark, extremes).first())
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(name)
 
 
 @dataclass(frozen=True)
@@ -114,17 +67,18 @@ class ExportedDatabase:
     def __post_init__(self):
         require(folder=self.folder)
 
-    def read(self, spark: SparkSession, table: str, slices: RangeSlices | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, slices: Slices | None = None) -> DataFrame:
         """A whole table. Files are read in parallel as they are, so `slices` makes no difference."""
         require(table=table)
         return spark.read.parquet(storage.join(self.folder, f"{table}.parquet"))
 
-    def read_labelled(self, spark: SparkSession, table: str, slices: RangeSlices) -> DataFrame:
+    def read_labelled(self, spark: SparkSession, table: str, slices: Slices) -> DataFrame:
         """Like `read`, with each row's `slice_no`. One scan serves all slices."""
-        rows = self.read(spark, table)
-        if not slices.bounded:
-            slices = slices.within(*rows.agg(F.min(column(slices.column)), F.max(column(slices.column))).first())
-        return rows.withColumn("slice_no", slices.slice_number())
+        return self.read(spark, table).withColumn("slice_no", slices.number())
+
+    def value_range(self, spark: SparkSession, table: str, name: str) -> tuple:
+        """A column's lowest and highest value."""
+        return tuple(self.read(spark, table).agg(F.min(column(name)), F.max(column(name))).first())
 
 
 Database = JdbcDatabase | ExportedDatabase

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.columns import row_in_task
 from landfall.runtime import storage
-from landfall.runtime.frames import collect_control_rows, control_table
+from landfall.runtime.frames import collect_control_rows, join_control_table
 from landfall.runtime.reporting import keep_secret, require, secrets_in
 from landfall.schemas import MESSAGE
 from landfall.sinks.streams import Trigger, query_id, stream_writer
@@ -40,7 +40,7 @@ def offsets_from_json(saved: Mapping[str, int] | None) -> dict[int, int]:
 
 
 def _epoch_millis(instant: dt.datetime) -> int:
-    return round(instant.timestamp() * 1000)
+    return (instant.astimezone() - dt.datetime.fromtimestamp(0, dt.timezone.utc)) // dt.timedelta(milliseconds=1)
 
 
 @dataclass(frozen=True)
@@ -274,6 +274,6 @@ def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) ->
         unlisted = ~F.col("msg_partition").isin(list(start)) if end is None else F.lit(False)
         return messages.where(F.expr(" OR ".join(terms) or "false") | unlisted)
     parts, lows, highs = zip(*ranges)
-    bounds = control_table(messages.sparkSession, msg_partition=pa.array(parts, pa.int32()), low=lows, high=highs)
-    bounded = messages.join(bounds, "msg_partition", "left" if end is None else "inner")
+    bounds = {"msg_partition": pa.array(parts, pa.int32()), "low": lows, "high": highs}
+    bounded = join_control_table(messages, "msg_partition", "left" if end is None else "inner", **bounds)
     return bounded.where("low IS NULL OR msg_offset BETWEEN low AND high").select(*MESSAGE.names)

@@ -12,6 +12,7 @@ from landfall.operators.devices import range_alerts
 from landfall.operators.payloads import parse_messages
 from landfall.operators.rows import decode_value
 from landfall.runtime.reporting import job, require
+from landfall.runtime.session import STATE_ON_DISK, overriding
 from landfall.sinks.files import PARQUET
 from landfall.sinks.streams import Trigger, stream_to_files
 from landfall.sources.topics import StreamStart, Topic
@@ -42,14 +43,15 @@ def drop_resends(
 ) -> StreamingQuery:
     """Append each distinct `payload` that names a device once, however often and however late it is resent.
 
-    Spark's state store keeps a 32-byte digest per payload, for good. Use its RocksDB provider, as
-    `build_session` does, so that the state lives on disk and a batch costs only its own lookups.
+    Spark's state store keeps a 32-byte digest per payload, for good. That state is always kept on disk, where
+    a batch costs only its own lookups however long the history.
     """
     require(target=target, checkpoint=checkpoint)
     payloads = _without_nearby_copies(topic.stream(spark, checkpoint, start))
     unseen = payloads.withColumn("digest", digest(F.col("msg_value"))).dropDuplicates(["digest"])
     readings = parse_messages(decode_value(unseen, alias="payload"), keep=["payload"])
-    return stream_to_files(readings.where(F.col("device_id").isNotNull()), target, checkpoint, PARQUET, trigger=trigger)
+    with overriding(spark, STATE_ON_DISK):
+        return stream_to_files(readings.where("device_id IS NOT NULL"), target, checkpoint, PARQUET, trigger=trigger)
 
 
 @job

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Duser.timezone=UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",

@@ -69,7 +69,7 @@ def test_from_snapshots_to_history(spark, run, tmp_path, out):
     run(f"snapshot-table {DATABASE} --target {{here}}/out --run-date 20250301 --split-column id --files 1")
     export(tmp_path, "people", PEOPLE, [(1, "a@post.example", "6", "Sud")])
     assert "|update|phone|" in run(f"diff-table {DATABASE} --key id --source {{here}}/out")
-    run(f"snapshot-table {DATABASE} {DATED} --format parquet")
+    run(f"snapshot-table {DATABASE} {DATED} --format parquet --split-column id --balance-on {{here}}/out")
 
     assert "b@post.example" in run("read-as-of --source {here}/out --run-date 20250307")
     assert "|email|1|1|0|" in run(f"reconcile-table {DATABASE} --source {{here}}/out --run-date 20250308")
@@ -83,7 +83,7 @@ def test_from_snapshots_to_history(spark, run, tmp_path, out):
 def test_other_table_commands(spark, run, tmp_path):
     assert "|people|country|2|1|20250308|" in run(f"snapshot-database --database {{here}} --tables people {DATED}")
     for _ in range(2):
-        run(f"load-new-rows {DATABASE} --key id --target {{here}}/new")
+        run(f"load-new-rows {DATABASE} --key id --split-column id --target {{here}}/new")
     assert len(json_lines(tmp_path / "new")) == 2
     run(f"publish-table {DATABASE} --messages {{here}} --topic outgoing")
     assert FileTopic(str(tmp_path), "outgoing").read(spark).count() == 2
@@ -111,6 +111,9 @@ def test_topic_commands(spark, run, tmp_path, out):
     assert len(json_lines(tmp_path / "new")) == 2
     run(f"screen-messages {TOPIC} --target {{here}}/screened --run-date 20250308")
     assert values(ScreenedOutput(spark, tmp_path / "screened", "20250308").quarantined(), "msg_offset") == [5]
+    run("repair-quarantine --source {here}/screened --target {here}/repaired --run-date 20250308")
+    assert DatedDataset(spark, tmp_path / "repaired").snapshot("20250308").rows == 0
+    assert "|0|missing|5|5|1|" in run(f"audit-landing {TOPIC} --source {{here}}/new")
     run(f"report-topic --name offset-gaps {TOPIC} --target {{here}}/gaps")
     assert values(DatedDataset(spark, tmp_path / "gaps").read_all(), "missing") == [3]
 
@@ -131,6 +134,7 @@ def test_csv_commands(run, tmp_path):
     assert "|Fuse|Parts|2|1.50|" in run("preview-csv --source {here}/csv/march.csv --rows 1")
     run("land-csv --source {here}/csv --target {here}/raw")
     assert len(json_lines(tmp_path / "raw")) == 2
+    assert "|march.csv|true|2|1|1|" in run("check-sales-files --source {here}/csv")
     run(f"load-sales --source {{here}}/csv {DATED}")
     assert "|category|2024-03|coast|parts|1|2|3.00|" in run("total-sales --source {here}/out --run-date 20250308")
 

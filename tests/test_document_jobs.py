@@ -6,7 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.documents import field_inventory, flatten_documents, sampled_fields, typed_field
+from landfall.operators.documents import (
+    copied_documents,
+    field_inventory,
+    flatten_documents,
+    sampled_fields,
+    typed_field,
+)
 from landfall.plans import documents as jobs
 from landfall.runtime.reporting import JobFailed, MissingSetting
 from landfall.schemas import DECLARED_FIELDS
@@ -135,6 +141,17 @@ def test_flattening_gives_no_row_for_an_empty_or_unreadable_document(spark):
     ]
 
 
+def test_copies_are_equal_in_value_whatever_their_spelling(spark):
+    documents = [
+        '{"a": 1.50, "b": {"x": [1, 2], "y": null}}',
+        '{"a": 1.5, "b": {"x": [2, 1], "y": null}}',
+        '{"_id": "own", "b":{"y":null,"x":[1,2]},"a":1.5}',
+        '{"a": "1.5", "b": {"x": [1, 2], "y": null}}',
+        *["{broken", "{broken otherwise"],
+    ]
+    assert rows(copied_documents(_documents(spark, documents))) == [("things", "id0", "id2", 2)]
+
+
 def test_a_small_collection_is_sampled_whole(spark):
     documents = [{"a": {"b": None}, "list": [{"hidden": 1}]}, {"a": 1}, {}, "broken"]
     assert rows(sampled_fields(_documents(spark, documents)).drop("collection")) == [

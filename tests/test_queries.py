@@ -3,6 +3,7 @@
 import pytest
 
 from landfall.queries import contacts, devices, documents, lake, sales, streams, tables, topics
+from tests.building import values
 from tests.comparing import assert_matches_sql
 
 STATED = [
@@ -24,3 +25,12 @@ def test_published_payloads_hold_exactly_the_outbox(spark, data_dir):
                day_text AS "timestamp", location.lat, location.lon
         FROM outbox_readings"""
     assert_matches_sql(topics.topic_publish(spark, data_dir).drop("msg_value"), data_dir, outbox)
+
+
+def test_the_balanced_scan_reads_every_broker_in_slices_of_similar_size(spark, data_dir):
+    scanned = tables.table_balanced_scan(spark, data_dir)
+    every_broker = f"SELECT * EXCLUDE (slice_no) FROM ({tables.TABLE_RANGE_SCAN_SQL})"
+    assert_matches_sql(scanned.drop("slice_no"), data_dir, every_broker)
+    sizes = values(scanned.groupBy("slice_no").count(), "count")
+    assert len(sizes) == 8
+    assert max(sizes) <= 1.3 * sum(sizes) / 8

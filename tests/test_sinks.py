@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.runtime.session import setting
+from landfall.runtime.session import overriding
 from landfall.sinks import stored_table
 from landfall.sinks.dated import DatedDataset, run_date_text
 from landfall.sinks.files import FORMATS, JSON_ARRAYS, PARQUET, Layout, write_files
@@ -46,9 +46,9 @@ def test_json_leaves_out_nulls_and_by_default_cuts_to_milliseconds(spark, target
 
 @pytest.mark.parametrize(("count", "num_files", "files"), [(25, None, 3), (25, 1, 1), (1, None, None), (2, 5, None)])
 def test_each_array_file_is_valid_json_whatever_the_batches(spark, target, count, num_files, files):
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
-        with setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
-            write_files(spark.range(count, numPartitions=3), target, Layout("json_array", num_files))
+    small_pieces = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.files.maxRecordsPerFile": "2"}
+    with overriding(spark, small_pieces):
+        write_files(spark.range(count, numPartitions=3), target, Layout("json_array", num_files))
     arrays = [json.loads(path.read_text()) for path in data_files(target)]
     assert sorted(record["id"] for array in arrays for record in array) == list(range(count))
     assert files in (None, len(arrays))
@@ -184,6 +184,6 @@ def test_screened_rows_end_up_in_one_part_and_a_rerun_replaces_both(spark, targe
 
     output = screen((1, True), (2, False), (3, None))
     assert (rows(output.accepted()), rows(output.quarantined())) == ([(1,)], [(2, "text"), (3, "text")])
-    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         output = screen((4, True))
     assert (rows(output.accepted()), rows(output.quarantined())) == ([(4,)], [])

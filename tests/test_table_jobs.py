@@ -12,7 +12,8 @@ from landfall.operators.snapshots import apply_changes, diff_snapshots
 from landfall.plans.tables import load_new_rows, snapshot_database, snapshot_table, upsert_snapshots, write_history
 from landfall.runtime.reporting import JobFailed, MissingSetting
 from landfall.sinks.stored_table import StoredTable
-from landfall.sources.tables import ExportedDatabase, JdbcDatabase, RangeSlices, open_database
+from landfall.sources.slices import balanced_slices, even_slices
+from landfall.sources.tables import ExportedDatabase, JdbcDatabase, open_database
 from tests.building import at, export, failing_where, json_lines, plan, rows, table, values
 
 PEOPLE_SCHEMA = "id long, name string, joined_at timestamp"
@@ -30,8 +31,7 @@ DAYS = [dt.date(2025, 2, day) for day in (1, 2, 5, 6, 20, 21)]
 def database(spark) -> JdbcDatabase:
     # The login is made up; the embedded database accepts any.
     database = open_database("jdbc:derby:memory:landing;create=true", "app", "made-up-password")
-    writer = table(spark, PEOPLE_SCHEMA, PEOPLE).write.format("jdbc").options(**database.connection_options())
-    writer.option("dbtable", "people").save()
+    table(spark, PEOPLE_SCHEMA, PEOPLE).write.jdbc(database.url, "people", properties=database.connection_options())
     return database
 
 
@@ -43,7 +43,7 @@ def test_a_database_table_lands_unchanged(spark, database, target):
 
 
 def test_slices_lose_no_row_to_nulls_or_bounds_and_agree_between_database_and_files(spark, database, tmp_path):
-    slices = RangeSlices("joined_at", 4, at(0), at(8))
+    slices = even_slices("joined_at", 4, at(0), at(8))
     expected = [(1, 0), (2, 0), (3, 3)]
     expected += [(10 + hour, hour // 2) for hour in range(8)] + [(100 + copy, 1) for copy in range(5)]
     exports = ExportedDatabase(export(tmp_path, "people", PEOPLE_SCHEMA, PEOPLE))
@@ -53,13 +53,28 @@ def test_slices_lose_no_row_to_nulls_or_bounds_and_agree_between_database_and_fi
 
 
 @pytest.mark.parametrize(("column", "count"), [("id", 2), ("joined_at", 3), ("id", 1)])
-def test_missing_bounds_are_looked_up(spark, database, tmp_path, column, count):
+def test_bounds_can_be_looked_up(spark, database, tmp_path, column, count):
     for source in (database, ExportedDatabase(export(tmp_path, "people", PEOPLE_SCHEMA, PEOPLE))):
-        labelled = source.read_labelled(spark, "people", RangeSlices(column, count))
+        slices = even_slices(column, count, *source.value_range(spark, "people", column))
+        labelled = source.read_labelled(spark, "people", slices)
         assert rows(labelled.drop("slice_no")) == PEOPLE
         assert set(values(labelled, "slice_no")) == set(range(count))
 
 
+def test_balanced_slices_share_bunched_values_out_evenly(spark, database):
+    slices = balanced_slices("id", 4, table(spark, PEOPLE_SCHEMA, PEOPLE))
+    labelled = database.read_labelled(spark, "people", slices)
+    assert rows(labelled.drop("slice_no")) == PEOPLE
+    assert values(labelled.groupBy("slice_no").count(), "count") == [3, 4, 4, 5]
+    assert balanced_slices("id", 4, table(spark, PEOPLE_SCHEMA, [])).cuts == ()
+    assert balanced_slices("id", 4, table(spark, PEOPLE_SCHEMA, [(7,)] * 9)).cuts == (7,)
+
+
+def test_a_filter_applies_to_every_slice(spark, database):
+    sliced = database.read(spark, "people", even_slices("joined_at", 3, at(0), at(8)))
+    assert values(sliced.where(F.col("id") > 102), "id") == [103, 104]
+
+
 def test_filters_and_column_choices_reach_the_database(spark, database):
     scan = plan(database.read(spark, "people").where(F.col("id") > 100).select("id"))
     assert "GreaterThan(id,100)" in scan

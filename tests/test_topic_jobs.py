@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from landfall.operators.topic_health import offset_gaps, payload_fields
+from landfall.operators.topic_health import landing_faults, offset_gaps, payload_fields
 from landfall.plans import topics as jobs
 from landfall.runtime.reporting import JobFailed
 from landfall.schemas import MESSAGE, POSITION, READING
@@ -102,6 +102,37 @@ def test_the_quarantine_keeps_position_reason_and_raw_bytes(spark, tmp_path, tar
     ]
 
 
+def test_known_mistakes_are_repaired_and_half_written_numbers_are_not_believed(spark, tmp_path, target):
+    payloads = [
+        '{"device_id": "7", "temperature": "21.5", "location": "1.5;-2"}',
+        '[{"device_id": 1}, {"device_id": 2.0}]',
+        '{"device_id": 3, "temperature": 2',
+        '{"device_id": 4.5, "location": {"lat": 8, "lon": 12',
+        *['{"device_id": 5}', '{"device_id": 12', '{"temperature": "warm"}', "reset, again", b"\xff,", None],
+    ]
+    topic = send(tmp_path, [message(offset, payload) for offset, payload in enumerate(payloads)])
+    screened = jobs.screen_messages(spark, topic, str(tmp_path / "screened"), "20250308")
+    repaired = jobs.repair_quarantine(spark, screened, target, "20250308")
+    assert rows(repaired, "msg_offset", "record_no", "repair", "device_id", "temperature", "location.*") == [
+        (0, 0, "retyped", 7, 21.5, 1.5, -2.0),
+        (1, 0, "unwrapped", 1, None, None, None),
+        (1, 1, "unwrapped", 2, None, None, None),
+        (2, 0, "completed", 3, None, None, None),
+        (3, 0, "completed", None, None, 8.0, None),
+    ]
+
+
+def test_a_landing_audit_tells_missing_from_repeated_and_expired(spark):
+    topic = messages(spark, [message(offset, None) for offset in (5, 6, 8, 9, 10, 11)])
+    landed = table(spark, "msg_partition int, msg_offset long", [(0, offset) for offset in (1, 2, 2, 9, 11, 11, 11)])
+    assert rows(landing_faults(topic, landed, offsets_per_block=10).drop("msg_partition")) == [
+        ("missing", 5, 8, 3),
+        ("missing", 10, 10, 1),
+        ("repeated", 2, 2, 1),
+        ("repeated", 11, 11, 1),
+    ]
+
+
 def test_published_rows_become_keyless_json_at_unbroken_offsets(spark, tmp_path):
     topic = topics.open_topic(str(tmp_path), "outgoing")
     schema = "device_id long, temperature double, location struct<lat: double, lon: double>, timestamp string"
