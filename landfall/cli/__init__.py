@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -44,7 +43,7 @@ def _session(name: str, store: ObjectStore | None) -> Iterator[SparkSession]:
 def _object_store(endpoint: str | None) -> ObjectStore | None:
     if endpoint is None:
         return None
-    store = ObjectStore(endpoint, os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY"))
+    store = ObjectStore.with_keys_from_environment(endpoint)
     log.info("object store settings: %s", store.loggable_settings())
     return store
 

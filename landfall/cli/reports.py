@@ -14,6 +14,7 @@ from landfall.schemas import READING
 from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import PARQUET
 from landfall.sinks.screened import ScreenedOutput
+from landfall.sinks.stored_table import StoredTable
 from landfall.sources.documents import ExportedCollections
 from landfall.sources.files import read_lake_files, read_lines
 
@@ -86,6 +87,19 @@ def read_as_of(spark, args):
     _deliver(_in_force(spark, args), args)
 
 
+@_report("source")
+def read_table(spark, args):
+    """Read the current state of a merged table."""
+    _deliver(StoredTable(spark, args.source).read(), args)
+
+
+@COMMANDS.add("source")
+def list_superseded(spark, args):
+    """Print the folders of a merged table that its current state no longer needs."""
+    for folder in StoredTable(spark, args.source).superseded_folders():
+        print(folder)
+
+
 @_report("source")
 def profile_snapshots(spark, args):
     """Profile every column of every dated snapshot of a dataset."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.columns import leaves
+from landfall.functions import columns
 from landfall.functions.json_text import frame_object, record_in
 
 
@@ -30,12 +30,12 @@ def parse_json(rows: DataFrame, schema: StructType, column: str = "value", alias
 
 def expand_struct(rows: DataFrame, column: str = "data") -> DataFrame:
     """Replace a struct by its fields, one level deep."""
-    return rows.select(*[name for name in rows.columns if name != column], f"{column}.*")
+    return rows.select(*[columns.column(name) for name in rows.columns if name != column], f"{column}.*")
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Replace every struct, in place and at any depth, by its fields."""
-    return rows.select(*leaves(rows.schema))
+    return rows.select(*columns.leaves(rows.schema))
 
 
 def tag_source(rows: DataFrame, name: str, column: str = "source") -> DataFrame:

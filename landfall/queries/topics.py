@@ -198,6 +198,14 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_readings(spark, topic, payloads.schema)
 
 
+# The result without `msg_value`, in which numbers can be spelled in several ways.
+PUBLISHED_VALUES_SQL = """
+SELECT 'iot_data' AS topic, CAST(NULL AS VARCHAR) AS msg_key,
+       device_id, temperature, humidity, day_text AS "timestamp", location.lat, location.lon
+FROM outbox_readings
+"""
+
+
 def publish_backfill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading, with how often it left the outbox and how often a backfill then landed it.
 

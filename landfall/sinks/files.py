@@ -19,6 +19,9 @@ _MICROSECOND_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Spark's text writer always names its files .txt. The CSV writer takes an extension, and passes a line through
+# unchanged if its separator and quote are control characters, which JSON text never holds.
+_VERBATIM_LINES = {"extension": "json", "sep": "\x01", "quote": "\x02", "maxRecordsPerFile": "0"}
 
 
 @dataclass(frozen=True)
@@ -63,15 +66,15 @@ def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, mode: s
     if layout.format != "json_array":
         rows.write.mode(mode).format(layout.format).options(**layout.options).save(path)
         return row_count()
-    _write_text(_array_lines(to_json_rows(rows, options=layout.options)), path, mode)
+    _write_lines(_array_lines(to_json_rows(rows, options=layout.options)), path, mode)
     if row_count() == 0:
         # A source without any partition runs no task that could open an array.
-        _write_text(rows.sparkSession.range(1, numPartitions=1).select(F.lit("[\n]")), path, "overwrite")
+        _write_lines(rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")), path, "overwrite")
     return row_count()
 
 
-def _write_text(lines: DataFrame, path: str, mode: str) -> None:
-    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+def _write_lines(lines: DataFrame, path: str, mode: str) -> None:
+    lines.write.mode(mode).options(**_VERBATIM_LINES).csv(path)
 
 
 def _array_lines(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ class ScreenedOutput:
     """The folders ``check_outcome=accepted`` and ``check_outcome=quarantined`` of one run date.
 
     Both come from a single write. So the input is read and checked once, every row ends up in exactly one
-    of them, and a rerun replaces them together.
+    of them, and a rerun replaces them together. In Parquet each part also has the other's columns, all null.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_date: RunDate):

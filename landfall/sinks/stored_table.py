@@ -1,6 +1,7 @@
 """Parquet tables that are changed by merging, all or nothing."""
 
 import datetime as dt
+import re
 from collections import deque
 from collections.abc import Collection
 from typing import Any
@@ -24,7 +25,8 @@ class StoredTable:
     A merge that fails leaves the previous state readable, and a `mark` saved with each state tells what has
     been merged. With a `day_column` the table is kept per day, and a merge rewrites only the days it changes.
 
-    A long run removes the superseded folders that it wrote itself. Those of earlier runs are left alone.
+    A long run removes the superseded folders that it wrote itself. Those of earlier runs are left alone, and
+    `superseded_folders` lists them.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
@@ -48,6 +50,10 @@ class StoredTable:
     def _parts(self) -> dict[str, str]:
         return self._journal.latest["parts"] if self._journal.latest else {}
 
+    @property
+    def _folders_in_use(self) -> set[str]:
+        return {place.split("/")[0] for place in self._parts.values()}
+
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table exist, without rows, unless it does already."""
         if self._journal.latest is None:
@@ -79,6 +85,12 @@ class StoredTable:
         """Save a new mark for the same rows."""
         self._journal.append(self._journal.latest | {"mark": mark})
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier states and failed merges, which may be deleted once no reader is using them."""
+        matches = (re.fullmatch(r"state(\d+)-\w+", name) for name in storage.list_names(self.spark, self.path))
+        older = {match[0] for match in matches if match and int(match[1]) <= self._journal.length}
+        return [storage.join(self.path, name) for name in sorted(older - self._folders_in_use)]
+
     def _write(self, rows: DataFrame, folder: storage.OwnFolder) -> dict[str, str]:
         if self._day_column is None:
             rows.write.parquet(folder.path)
@@ -89,7 +101,7 @@ class StoredTable:
         return {name.removeprefix("_day="): storage.join(folder.name, name) for name in names}
 
     def _discard_superseded(self) -> None:
-        self._recently_used.append({place.split("/")[0] for place in self._parts.values()})
+        self._recently_used.append(self._folders_in_use)
         in_use = set().union(*self._recently_used)
         for folder in self._own_folders:
             if folder.name not in in_use:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from typing import Literal
 
 import pyarrow as pa
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,7 +130,10 @@ class KafkaTopic:
         for key, value in self._client_options().items():
             if key.startswith("kafka."):
                 settings[key.removeprefix("kafka.")] = value
-        return getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+        consumer = getattr(spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")
+        if not isinstance(consumer, JavaClass):
+            raise MissingSetting("Spark was started without the package spark-sql-kafka-0-10")
+        return consumer(settings)
 
     def _partitions(self, spark: SparkSession, consumer) -> list:
         topic_partition = getattr(spark._jvm, "org.apache.kafka.common.TopicPartition")

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "landfall tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Duser.timezone=UTC",
             "spark.ui.enabled": "false",

@@ -75,7 +75,9 @@ def test_from_snapshots_to_history(spark, run, tmp_path, out):
     assert "|email|1|1|0|" in run(f"reconcile-table {DATABASE} --source {{here}}/out --run-date 20250308")
     assert "|20250301|country|2|1|1|0|3|" in run("profile-snapshots --source {here}/out")
     run("upsert-snapshots --source {here}/out --key id --target {here}/current")
-    assert rows(StoredTable(spark, tmp_path / "current").read(), "id", "deleted") == [(1, False), (2, True)]
+    assert "|2|b@post.example|5|NULL|2025-03-01|2025-03-01|true|" in run("read-table --source {here}/current")
+    (superseded,) = run("list-superseded --source {here}/current").split()
+    assert "/state1-" in superseded
     run("write-history --source {here}/out --key id --target {here}/history")
     assert values(StoredTable(spark, tmp_path / "history").read(), "valid_to") == [None, *[dt.date(2025, 3, 8)] * 2]
 

@@ -10,16 +10,15 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from landfall.plans.documents import merge_collections
-from landfall.plans.tables import snapshot_table
 from landfall.plans.topics import backfill_topic, publish_rows
 from landfall.runtime.reporting import MissingSetting
 from landfall.schemas import MESSAGE
-from landfall.sinks.object_store import ObjectStore
+from landfall.sinks.object_store import ObjectStore, rehearsal_session
 from landfall.sources.documents import open_document_store
-from landfall.sources.tables import ExportedDatabase
 from landfall.sources.topics import KafkaTopic, open_topic
-from landfall.streaming.ingest import publish_stream
-from tests.building import at, export, json_lines, rows, table
+from landfall.streaming.ingest import ingest_topic, publish_stream
+from tests.building import at, json_lines, message, rows, send, table
+from tests.streaming import catch_up
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -140,17 +139,13 @@ def test_object_store_settings():
         ObjectStore("store.example", "made-up-access", None)
 
 
-def test_jobs_work_on_a_bucket_address(spark, tmp_path):
-    """Hadoop's view file system stands in for the bucket, so no path is ever taken for a local one."""
+def test_batch_and_streaming_jobs_work_on_bucket_addresses(spark, tmp_path):
     bucket = tmp_path / "bucket"
-    bucket.mkdir()
-    session = spark.newSession()
-    session.conf.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
-    session.conf.set("fs.viewfs.mounttable.tested.link./raw", bucket.as_uri())
-    session.conf.set("mapreduce.outputcommitter.factory.scheme.s3a", "")
+    session = rehearsal_session(spark, "tested", "raw", str(bucket))
     ObjectStore("https://store.example", "made-up-access", "made-up-secret").connect(session)
-
-    exports = ExportedDatabase(export(tmp_path, "people", "id int", [(1,)]))
-    assert rows(snapshot_table(session, exports, "people", "s3a://tested/raw/people", "20250308")) == [(1, "20250308")]
-    assert json_lines(bucket / "people" / "run_date=20250308") == [{"id": 1}]
     assert session._jsparkSession.sessionState().newHadoopConf().get("fs.s3a.endpoint") == "https://store.example"
+
+    topic = send(tmp_path, [message(0, {"device_id": 1})])
+    assert rows(backfill_topic(session, topic, "s3a://tested/raw/backfill", "20250308"), "device_id") == [(1,)]
+    catch_up(ingest_topic, session, topic, "s3a://tested/raw/live", "s3a://tested/raw/checkpoint", start="earliest")
+    assert json_lines(bucket / "live" / "run_date=20250301") == [{"device_id": 1}]

@@ -7,10 +7,10 @@ from tests.building import values
 from tests.comparing import assert_matches_sql
 
 STATED = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in (tables, documents, topics, sales, lake, streams, devices, contacts)
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
 ]
 
 
@@ -20,17 +20,12 @@ def test_result_equals_its_sql(spark, data_dir, query, sql):
 
 
 def test_published_payloads_hold_exactly_the_outbox(spark, data_dir):
-    outbox = """
-        SELECT 'iot_data' AS topic, CAST(NULL AS VARCHAR) AS msg_key, device_id, temperature, humidity,
-               day_text AS "timestamp", location.lat, location.lon
-        FROM outbox_readings"""
-    assert_matches_sql(topics.topic_publish(spark, data_dir).drop("msg_value"), data_dir, outbox)
+    assert_matches_sql(topics.topic_publish(spark, data_dir).drop("msg_value"), data_dir, topics.PUBLISHED_VALUES_SQL)
 
 
 def test_the_balanced_scan_reads_every_broker_in_slices_of_similar_size(spark, data_dir):
     scanned = tables.table_balanced_scan(spark, data_dir)
-    every_broker = f"SELECT * EXCLUDE (slice_no) FROM ({tables.TABLE_RANGE_SCAN_SQL})"
-    assert_matches_sql(scanned.drop("slice_no"), data_dir, every_broker)
+    assert_matches_sql(scanned.drop("slice_no"), data_dir, tables.EVERY_BROKER_SQL)
     sizes = values(scanned.groupBy("slice_no").count(), "count")
     assert len(sizes) == 8
     assert max(sizes) <= 1.3 * sum(sizes) / 8
