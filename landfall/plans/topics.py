@@ -19,7 +19,7 @@ from landfall.sinks.dated import DatedDataset, RunDate
 from landfall.sinks.files import EXACT_JSON_LINES, JSON_ARRAYS, PARQUET, Layout, read_files, write_files
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.screened import ScreenedOutput
-from landfall.sources.topics import Place, Topic, offsets_from_json, resolve_span
+from landfall.sources.topics import Place, Topic, offsets_from_json
 
 
 @job
@@ -89,7 +89,7 @@ def load_new_messages(
     """Append the messages from where the last run stopped up to `until`, or to the topic's current end."""
     require(target=target)
     dataset = IncrementalDataset(spark, target, layout)
-    start, end = resolve_span(topic, spark, offsets_from_json(dataset.mark), until)
+    start, end = topic.span(spark, offsets_from_json(dataset.mark), until)
     readings = parse_messages(topic.read(spark, start, end), schema, keep=POSITION)
     dataset.append(readings, run_date, lambda _: {**start, **end})
     return dataset

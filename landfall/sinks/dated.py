@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.columns import column
 from landfall.operators.union import union_by_name
 from landfall.runtime import storage
 from landfall.runtime.frames import collect_control_rows, empty_table
-from landfall.sinks.files import JSON_LINES, Layout, read_files, write_files
+from landfall.sinks.files import JSON_LINES, Layout, folder_writer, read_files, write_files
 
 RunDate = dt.date | str
 
@@ -68,18 +69,20 @@ class DatedDataset:
         row_count = write_files(rows, dated_folder(self.path, run_date), layout, mode="overwrite")
         return self._finish(run_date, layout, rows.schema, row_count)
 
-    def write_many(self, rows: DataFrame, date_column: str, layout: Layout = JSON_LINES) -> list[Snapshot]:
-        """Land the snapshot of every date in `date_column` in a single write, oldest first in the result."""
-        if layout.format == "json_array" or layout.num_files:
-            raise ValueError("several dates at once are written as JSON Lines or Parquet, without num_files")
+    def write_many(self, rows: DataFrame, date_column: str, layout: Layout = JSON_LINES) -> None:
+        """Land the snapshot of every date in `date_column`. All dates that are new land in a single write."""
         counts = dict(collect_control_rows(rows.groupBy(date_column).count(), "run dates"))
         if None in counts:
             raise ValueError(f"{counts[None]} rows have no {date_column}")
-        dated = rows.withColumn(RUN_DATE.name, F.date_format(date_column, "yyyyMMdd")).drop(date_column)
-        writer = dated.write.partitionBy(RUN_DATE.name).format(layout.format).options(**layout.options)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        schema = rows.drop(date_column).schema
-        return [self._finish(day, layout, schema, row_count) for day, row_count in sorted(counts.items())]
+        day, present = column(date_column), set(self._folder_dates())
+        reruns = [run_date for run_date in counts if run_date_text(run_date) in present]
+        new = rows.where(~day.isin(reruns)).withColumn(date_column, F.date_format(day, "yyyyMMdd"))
+        folder_writer(new.withColumnRenamed(date_column, RUN_DATE.name), layout, RUN_DATE.name).save(self.path)
+        for run_date, row_count in counts.items():
+            if run_date in reruns:
+                self.write(rows.where(day == run_date).drop(date_column), run_date, layout)
+            else:
+                self._finish(run_date, layout, rows.drop(date_column).schema, row_count)
 
     def snapshot(self, run_date: RunDate) -> Snapshot | None:
         """The finished snapshot of a date, if there is one."""

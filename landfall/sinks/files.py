@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -50,6 +50,11 @@ class Layout:
             return {}
         return _JSON_OPTIONS | (_MICROSECOND_OPTIONS if self.microseconds else {})
 
+    def require_plain(self) -> None:
+        """Refuse what only `write_files` can do."""
+        if self.format == "json_array" or self.num_files:
+            raise ValueError("this output is written as JSON Lines or Parquet, without num_files")
+
 
 JSON_LINES = Layout("json")
 EXACT_JSON_LINES = Layout("json", microseconds=True)
@@ -73,6 +78,13 @@ def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, mode: s
     return row_count()
 
 
+def folder_writer(rows: DataFrame, layout: Layout, *folder_columns: str, mode: str = "append") -> DataFrameWriter:
+    """A writer into a subfolder per value of the given columns. An overwrite replaces all subfolders."""
+    layout.require_plain()
+    writer = rows.write.partitionBy(*folder_columns).format(layout.format).options(**layout.options)
+    return writer.mode(mode).option("partitionOverwriteMode", "static")
+
+
 def _write_lines(lines: DataFrame, path: str, mode: str) -> None:
     lines.write.mode(mode).options(**_VERBATIM_LINES).csv(path)
 

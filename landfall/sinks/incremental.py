@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from landfall.operators.union import unite_schemas
 from landfall.runtime import storage
 from landfall.sinks.dated import RUN_DATE, RunDate, run_date_text
-from landfall.sinks.files import EXACT_JSON_LINES, Layout, read_files
+from landfall.sinks.files import EXACT_JSON_LINES, Layout, folder_writer, read_files
 from landfall.sinks.journal import Journal
 
 _RUN_NO = StructField("run_no", IntegerType())
@@ -24,8 +24,6 @@ class IncrementalDataset:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = EXACT_JSON_LINES):
-        if layout.format == "json_array" or layout.num_files:
-            raise ValueError("increments are written as JSON Lines or Parquet, without num_files")
         self.spark = spark
         self.path = str(path)
         self._layout = layout
@@ -44,8 +42,7 @@ class IncrementalDataset:
         run_no = self._journal.length + 1
         folder = storage.join(self.path, f"{_RUN_NO.name}={run_no}")
         dated = rows.withColumn(RUN_DATE.name, F.lit(run_date_text(run_date)))
-        writer = dated.write.partitionBy(RUN_DATE.name).format(file_format).options(**self._layout.options)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
+        folder_writer(dated, self._layout, RUN_DATE.name, mode="overwrite").save(folder)
         mark = next_mark(read_files(self.spark, [folder], file_format, rows.schema, [RUN_DATE]))
         schema = unite_schemas([StructType.fromJson(latest["schema"]), rows.schema]) if latest else rows.schema
         self._journal.append({"mark": mark, "format": file_format, "schema": schema.jsonValue()})

@@ -25,8 +25,8 @@ _WITHOUT_CONNECTOR = {
 class ObjectStore:
     """A store behind a custom endpoint, reached with static keys through ``s3a://bucket/...`` paths.
 
-    Spark needs the ``hadoop-aws`` package, and the bucket must exist. TLS is on unless the endpoint starts
-    with ``http://``.
+    Spark needs the ``spark-hadoop-cloud`` package, and the bucket must exist. TLS is on unless the endpoint
+    starts with ``http://``.
 
     :param bucket: confine the settings to one bucket, so that other S3 paths keep theirs.
     """

@@ -10,7 +10,7 @@ from landfall.functions.columns import column
 from landfall.runtime import storage
 from landfall.runtime.frames import empty_table
 from landfall.sinks.dated import RunDate, dated_folder
-from landfall.sinks.files import PARQUET, Layout
+from landfall.sinks.files import PARQUET, Layout, folder_writer
 
 _OUTCOME = "check_outcome"
 _RECEIPT = "_screened.json"
@@ -41,8 +41,6 @@ class ScreenedOutput:
         A `folder_column` gives each of its values a subfolder with few files. Adaptive execution splits the
         rows of a large value among tasks.
         """
-        if layout.format == "json_array" or layout.num_files:
-            raise ValueError("screened rows are written as JSON Lines or Parquet, without num_files")
         passed = F.coalesce(passed, F.lit(False))
         values = {name: F.when(passed, column(name)) for name in accepted_columns}
         for name in quarantined_columns:
@@ -53,8 +51,7 @@ class ScreenedOutput:
         if folder_column:
             folders.append(folder_column)
             routed = routed.hint("rebalance", *folders)
-        writer = routed.write.partitionBy(*folders).format(layout.format).options(**layout.options)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        folder_writer(routed, layout, *folders, mode="overwrite").save(self.path)
         receipt = {
             "format": layout.format,
             "accepted": StructType([rows.schema[name] for name in accepted_columns]).jsonValue(),

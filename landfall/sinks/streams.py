@@ -46,8 +46,7 @@ def stream_to_files(
     Spark keeps its record of finished batches in `path`. So a path and a checkpoint belong together for good,
     and dates go into subfolders through `partition_by`.
     """
-    if layout.format == "json_array" or layout.num_files:
-        raise ValueError("streams are written as JSON Lines or Parquet, without num_files")
+    layout.require_plain()
     _register_output(rows, path, checkpoint, layout)
     writer = stream_writer(rows, checkpoint, trigger).format(layout.format).options(**layout.options)
     return (writer.partitionBy(*partition_by) if partition_by else writer).start(str(path))

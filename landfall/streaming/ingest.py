@@ -20,7 +20,7 @@ from landfall.sinks.files import EXACT_JSON_LINES, PARQUET, Layout
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.streams import Trigger, every, read_stream_output, stream_to_files
 from landfall.sources.files import stream_csv
-from landfall.sources.topics import StreamStart, Topic, first_start_offsets, offsets_from_json
+from landfall.sources.topics import StreamStart, Topic, offsets_from_json
 
 # Each output's layout and live pace. Parquet waits for more rows, because tiny Parquet files are wasteful.
 TWIN_OUTPUTS = {"json": (EXACT_JSON_LINES, None), "parquet": (PARQUET, every(30))}
@@ -70,7 +70,7 @@ def ingest_topic_twice(
     hold the same messages even if they first start at different moments.
     """
     require(target=target, checkpoint=checkpoint)
-    start = first_start_offsets(topic, spark, checkpoint, start)
+    start = topic.first_start(spark, checkpoint, start)
     queries = {}
     for name in outputs:
         layout, live_pace = TWIN_OUTPUTS[name]

@@ -102,6 +102,11 @@ def test_a_kafka_stream_skips_the_backlog_and_tolerates_lost_offsets(spark, kafk
     assert json.loads(from_offsets["startingOffsets"]) == {"readings": {"0": -2, "1": 7}}
 
 
+def test_a_missing_kafka_package_is_named(spark):
+    with pytest.raises(MissingSetting, match="spark-sql-kafka"):
+        open_topic("kafka://broker.example:9092", "readings").offsets_at(spark)
+
+
 def test_publishing_to_kafka_names_brokers_and_topic(spark, kafka, connector, checkpoint):
     publish_rows(spark.range(1), kafka)
     publish_stream(spark.readStream.format("rate").load(), kafka, checkpoint)

@@ -7,13 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.operators.rows import flatten_structs
+from landfall.queries.exports import recorded_topic
+from landfall.queries.topics import TOPIC_BACKFILL_SQL
 from landfall.runtime.reporting import JobFailed
-from landfall.schemas import POSITION, SALES_TYPES
+from landfall.schemas import POSITION, READING_VALUES, SALES_TYPES
 from landfall.sinks.streams import UNTIL_CAUGHT_UP, read_stream_output
 from landfall.sources.topics import FileTopic
 from landfall.streaming import ingest
 from landfall.streaming.filters import alert_on_ranges, drop_resends
 from tests.building import arrow_table, at, json_lines, message, rows, send, values
+from tests.comparing import assert_matches_sql
 from tests.streaming import catch_up, forget_last_commit
 
 
@@ -41,6 +45,12 @@ def test_only_a_first_start_skips_the_backlog(spark, tmp_path, target, checkpoin
     ]
 
 
+def test_the_stream_lands_what_a_backfill_does(spark, data_dir, target, checkpoint):
+    catch_up(ingest.ingest_topic, spark, recorded_topic(data_dir), target, checkpoint, "20250308", start="earliest")
+    landed = flatten_structs(read_stream_output(spark, target)).select(*READING_VALUES, "run_date")
+    assert_matches_sql(landed, data_dir, TOPIC_BACKFILL_SQL)
+
+
 def test_an_output_without_batches_reads_as_empty(spark, tmp_path, target, checkpoint):
     catch_up(ingest.ingest_topic, spark, send(tmp_path), target, checkpoint)
     assert read_stream_output(spark, target).count() == 0

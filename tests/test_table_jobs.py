@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
@@ -11,6 +12,7 @@ from landfall.operators.profiling import compare_columns, compare_rows, profile_
 from landfall.operators.snapshots import apply_changes, diff_snapshots
 from landfall.plans.tables import load_new_rows, snapshot_database, snapshot_table, upsert_snapshots, write_history
 from landfall.runtime.reporting import JobFailed, MissingSetting
+from landfall.sinks.files import JSON_LINES, PARQUET
 from landfall.sinks.stored_table import StoredTable
 from landfall.sources.slices import balanced_slices, even_slices
 from landfall.sources.tables import ExportedDatabase, JdbcDatabase, open_database
@@ -42,6 +44,16 @@ def test_a_database_table_lands_unchanged(spark, database, target):
     assert {"id": 1, "name": PEOPLE[0][1]} in json_lines(target)
 
 
+@pytest.mark.parametrize("layout", [JSON_LINES, PARQUET], ids=["json", "parquet"])
+def test_sql_types_survive_the_landing(spark, database, target, layout):
+    prices = [(1, "Fuse ", Decimal("99.90"), DAYS[0], True)]
+    writer = table(spark, "id int, name string, price decimal(8,2), since date, listed boolean", prices).write
+    writer.option("createTableColumnTypes", "name VARCHAR(100)")
+    writer.jdbc(database.url, f"prices_{layout.format}", properties=database.connection_options())
+    landed = snapshot_table(spark, database, f"prices_{layout.format}", target, "20250308", layout)
+    assert rows(landed.drop("run_date")) == prices
+
+
 def test_slices_lose_no_row_to_nulls_or_bounds_and_agree_between_database_and_files(spark, database, tmp_path):
     slices = even_slices("joined_at", 4, at(0), at(8))
     expected = [(1, 0), (2, 0), (3, 3)]

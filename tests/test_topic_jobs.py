@@ -49,7 +49,7 @@ def test_an_instant_stands_for_the_first_offset_at_or_after_it(spark, tmp_path):
 
 @pytest.mark.parametrize("pushed_ranges", [64, 1], ids=["as a predicate", "as a join"])
 def test_only_offsets_decide_what_a_stretch_holds(spark, tmp_path, monkeypatch, pushed_ranges):
-    monkeypatch.setattr(topics, "MAX_PUSHED_RANGES", pushed_ranges)
+    monkeypatch.setattr(topics.files, "MAX_PUSHED_RANGES", pushed_ranges)
     topic = send(tmp_path, SPREAD)
 
     def stretch(start, end):
