@@ -10,6 +10,7 @@ from landfall.operators.rows import tag_source
 from landfall.operators.sales import file_report, roll_up_sales
 from landfall.operators.snapshots import diff_snapshots
 from landfall.plans.tables import reconcile_snapshot
+from landfall.queries.catalog import READY_MADE
 from landfall.schemas import READING
 from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import PARQUET
@@ -142,3 +143,9 @@ def check_sales_files(spark, args):
 def total_sales(spark, args):
     """Total the sales that load-sales accepted on the run date, by month, region and category."""
     _deliver(roll_up_sales(ScreenedOutput(spark, args.source, run_date(args)).accepted()), args)
+
+
+@_report("name", "exports", name={"choices": READY_MADE, "metavar": "RUN", "help": "one of: %(choices)s"})
+def run_on_exports(spark, args):
+    """Try a job on a folder of sample exports, through one of the ready-made runs."""
+    _deliver(READY_MADE[args.name](spark, args.exports), args)

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kolkata",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -141,6 +141,10 @@ def test_csv_commands(run, tmp_path):
     assert "|category|2024-03|coast|parts|1|2|3.00|" in run("total-sales --source {here}/out --run-date 20250308")
 
 
+def test_a_ready_made_run(run, data_dir):
+    assert "|slice_no|" in run(f"run-on-exports --name table_range_scan --exports {shlex.quote(data_dir)}")
+
+
 def test_loading_everything(run):
     sources = f"{DATABASE} --documents {{here}} --collections things {TOPIC} --source {{here}}/csv"
     assert "|readings|20250308|3|3|1|" in run(f"load-all {sources} {DATED}")

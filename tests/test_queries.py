@@ -1,22 +1,20 @@
 """Each ready-made run against the SQL that states its result."""
 
+import inspect
+
 import pytest
 
-from landfall.queries import contacts, devices, documents, lake, sales, streams, tables, topics
+from landfall.queries import tables, topics
+from landfall.queries.catalog import READY_MADE
 from tests.building import values
 from tests.comparing import assert_matches_sql
 
-STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (tables, documents, topics, sales, lake, streams, devices, contacts)
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
-]
+SQL = {name: getattr(inspect.getmodule(run), f"{name.upper()}_SQL", None) for name, run in READY_MADE.items()}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_result_equals_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("name", [name for name in SQL if SQL[name]])
+def test_result_equals_its_sql(spark, data_dir, name):
+    assert_matches_sql(READY_MADE[name](spark, data_dir), data_dir, SQL[name])
 
 
 def test_published_payloads_hold_exactly_the_outbox(spark, data_dir):
