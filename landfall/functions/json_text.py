@@ -13,12 +13,18 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 
 from landfall.functions.columns import bind
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
+# Options for writing JSON that does not depend on the session, and for keeping all digits of a time.
+WRITE_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC"}
+EXACT_WRITE_OPTIONS = WRITE_OPTIONS | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
 def _parse_framed(pieces: list[Column], element: DataType) -> Column:
     frame = StructType().add("items", ArrayType(element)).add("closed", BooleanType()).add("trouble", StringType())
-    return F.from_json(F.concat(F.lit('{"items":'), *pieces, F.lit(',"closed":true}')), frame, _OPTIONS)
+    return F.from_json(F.concat(F.lit('{"items":'), *pieces, F.lit(',"closed":true}')), frame, _PARSE_OPTIONS)
 
 
 def _is_well_formed(frame: Column) -> Column:

@@ -2,12 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DecimalType,
     DoubleType,
+    MapType,
     NullType,
     StringType,
     StructField,
@@ -15,6 +17,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from landfall.functions.columns import column
+from landfall.functions.conversions import iso_instant, whole_number
 from landfall.functions.json_text import parse_document, parse_object
 from landfall.operators.rows import with_column_once
 from landfall.operators.union import rewrite_type, with_distinct_names
@@ -22,6 +26,11 @@ from landfall.runtime.session import overriding
 
 _ID = StructField("_id", StringType())
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
+_FROM_TEXT = {
+    "timestamp": iso_instant,
+    "int": whole_number,
+    "array<string>": lambda text: F.from_json(text, "array<string>"),
+}
 
 
 def _plain_type(data_type: DataType) -> DataType:
@@ -63,3 +72,35 @@ def parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     named = StructType(with_distinct_names(StructType([_ID, *fields])).fields[1:])
     parsed = with_column_once(documents, "fields", parse_object(F.col("doc"), fields).cast(named))
     return parsed.select(F.col("object_id").alias(_ID.name), "fields.*")
+
+
+def _as_text(value: Column, data_type: DataType) -> Column:
+    """A value as a document would spell it. A whole number that was widened to a double loses its ``.0``."""
+    if isinstance(data_type, (StructType, ArrayType, MapType)):
+        return F.to_json(value)
+    if isinstance(data_type, DoubleType):
+        return F.coalesce(F.when(value == F.rint(value), value.try_cast("long").cast("string")), value.cast("string"))
+    return value.cast("string")
+
+
+def _text_at(keys: list[str], data_type: DataType, value: Column | None = None) -> Column:
+    if not keys:
+        return _as_text(value, data_type)
+    key = keys[0]
+    if isinstance(data_type, StructType) and key in data_type.names:
+        return _text_at(keys[1:], data_type[key].dataType, column(key) if value is None else value[key])
+    if isinstance(data_type, StringType):
+        # An object that clashed with another type was kept as its JSON.
+        return F.get_json_object(value, ".".join(["$", *keys]))
+    return F.lit(None).cast("string")
+
+
+def typed_field(schema: StructType, path: str, wanted: str = "string") -> Column:
+    """The field at a dotted path as the `wanted` type, whatever type inference gave it or its parents.
+
+    This gives consumers stable columns over a drifting schema: an absent field, or a value that cannot be
+    converted, is null. The column is named after the path's last key.
+    """
+    keys = path.split(".")
+    convert = _FROM_TEXT.get(wanted, lambda text: text.try_cast(wanted))
+    return convert(_text_at(keys, schema)).alias(keys[-1])

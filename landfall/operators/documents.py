@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, StringType, StructType, VariantType
+from pyspark.sql.types import StringType, VariantType
 
-from landfall.functions.columns import bind, column, digest
-from landfall.functions.conversions import iso_instant, whole_number
+from landfall.functions.columns import bind, digest
+from landfall.functions.conversions import iso_instant
 from landfall.functions.json_text import if_string, kind_of, parse_document, pick_fields
 from landfall.functions.json_tree import leaves_of, shape_fields, shape_of
 from landfall.operators.rows import with_column_once
@@ -22,11 +22,6 @@ _FITTING_KINDS = {
     "object": ["object"],
     "array": ["array"],
 }
-_FROM_TEXT = {
-    "timestamp": iso_instant,
-    "int": whole_number,
-    "array<string>": lambda text: F.from_json(text, "array<string>"),
-}
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
@@ -65,12 +60,12 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 def sampled_fields(documents: DataFrame, sample_size: int = 1000, seed: int = 0) -> DataFrame:
     """The paths in a uniform sample of one `collection`, with the `share` of the `sampled` documents having each.
 
-    The sample is the documents with the lowest hash of their id, so a retried task draws the same ones.
+    The sample is the documents with the lowest hashes, so a retried task draws the same ones.
     A generous threshold on the hash comes first, so that only a few times the sample is ever ranked.
     """
     total = documents.count()
     sampled = min(sample_size, total)
-    draw = F.xxhash64(F.lit(seed), "object_id") / 2.0**64 + 0.5
+    draw = F.xxhash64(F.lit(seed), "object_id", "doc") / 2.0**64 + 0.5
     sample = documents.where(draw <= (2 * sample_size + 100) / max(total, 1)).orderBy(draw).limit(sample_size)
     fields = _fields(sample, enter_arrays=False).groupBy("collection", "path")
     return fields.agg(F.lit(sampled).cast("long").alias("sampled"), (F.sum("documents") / sampled).alias("share"))
@@ -130,29 +125,3 @@ def catalog_rows(products: DataFrame) -> DataFrame:
         iso_instant(F.col("product.added_on")).alias("added_on"),
     )
     return rows.where(F.col("sku").isNotNull())
-
-
-def _text_at(schema: StructType, path: str) -> Column:
-    keys = path.split(".")
-    value: Column | None = None
-    data_type: DataType = schema
-    while keys and isinstance(data_type, StructType) and keys[0] in data_type.names:
-        key = keys.pop(0)
-        value, data_type = column(key) if value is None else value[key], data_type[key].dataType
-    if isinstance(data_type, (StructType, ArrayType, MapType, NullType)):
-        return F.lit(None).cast("string") if keys or data_type == NullType() else F.to_json(value)
-    if keys:
-        return F.get_json_object(value.cast("string"), ".".join(["$", *keys]))
-    if isinstance(data_type, DoubleType):
-        return F.coalesce(F.when(value == F.rint(value), value.try_cast("long").cast("string")), value.cast("string"))
-    return value.cast("string")
-
-
-def typed_field(schema: StructType, path: str, wanted: str = "string") -> Column:
-    """The field at a dotted path as the `wanted` type, whatever type inference gave it or its parents.
-
-    This gives consumers stable columns over a drifting schema: an absent field, or a value that cannot be
-    converted, is null. The column is named after the path's last key.
-    """
-    convert = _FROM_TEXT.get(wanted, lambda text: text.try_cast(wanted))
-    return convert(_text_at(schema, path)).alias(path.rpartition(".")[2])

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, TimestampType
 
 from landfall.functions.columns import column
-
-_WHOLE_TIMESTAMPS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from landfall.functions.json_text import EXACT_WRITE_OPTIONS
 
 
 def _as_text(field: StructField) -> Column:
@@ -20,7 +16,7 @@ def _as_text(field: StructField) -> Column:
     if isinstance(field.dataType, BinaryType):
         return F.hex(value)
     if isinstance(field.dataType, (StructType, ArrayType, MapType)):
-        return F.to_json(value, _WHOLE_TIMESTAMPS)
+        return F.to_json(value, EXACT_WRITE_OPTIONS)
     return value.cast("string")
 
 

@@ -1,11 +1,13 @@
 """Row-by-row building blocks of the landing jobs. None of them shuffles, and all work on streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions import columns
-from landfall.functions.json_text import frame_object, record_in
+from landfall.functions.json_text import EXACT_WRITE_OPTIONS, frame_object, record_in
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -43,10 +45,9 @@ def tag_source(rows: DataFrame, name: str, column: str = "source") -> DataFrame:
     return rows.withColumn(column, F.lit(name))
 
 
-def to_json_rows(rows: DataFrame, column: str = "value", options: dict[str, str] | None = None) -> DataFrame:
+def to_json_rows(rows: DataFrame, column: str = "value", options: Mapping[str, str] = EXACT_WRITE_OPTIONS) -> DataFrame:
     """Each row as one JSON object, nesting kept and null fields left out."""
-    settings = {"ignoreNullFields": "true", "timeZone": "UTC", **(options or {})}
-    return rows.select(F.to_json(F.struct("*"), settings).alias(column))
+    return rows.select(F.to_json(F.struct("*"), options).alias(column))
 
 
 def preview(rows: DataFrame, count: int = 20) -> DataFrame:

@@ -123,4 +123,4 @@ def repair_quarantine(spark: SparkSession, screened: ScreenedOutput, target: str
 @job
 def publish_rows(rows: DataFrame, topic: Topic) -> None:
     """Send each row as one keyless UTF-8 JSON message, null fields left out."""
-    topic.publish(to_json_rows(rows, options=EXACT_JSON_LINES.options))
+    topic.publish(to_json_rows(rows))

@@ -5,13 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.documents import (
-    copied_documents,
-    field_inventory,
-    flatten_documents,
-    sampled_fields,
-    typed_field,
-)
+from landfall.operators.document_schemas import typed_field
+from landfall.operators.documents import copied_documents, field_inventory, flatten_documents, sampled_fields
 from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name
 from landfall.plans.documents import merge_collections, upsert_catalog, validate_collection

@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.json_text import EXACT_WRITE_OPTIONS, WRITE_OPTIONS
 from landfall.operators.rows import to_json_rows, with_column_once
 from landfall.runtime.frames import counted
 
 FORMATS = ("json", "json_array", "parquet")
 
-_JSON_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC"}
-_MICROSECOND_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 # Spark's text writer always names its files .txt. The CSV writer takes an extension, and passes a line through
 # unchanged if its separator and quote are control characters, which JSON text never holds.
 _VERBATIM_LINES = {"extension": "json", "sep": "\x01", "quote": "\x02", "maxRecordsPerFile": "0"}
@@ -48,7 +44,7 @@ class Layout:
     def options(self) -> dict[str, str]:
         if self.format == "parquet":
             return {}
-        return _JSON_OPTIONS | (_MICROSECOND_OPTIONS if self.microseconds else {})
+        return EXACT_WRITE_OPTIONS if self.microseconds else WRITE_OPTIONS
 
     def require_plain(self) -> None:
         """Refuse what only `write_files` can do."""

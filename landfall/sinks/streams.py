@@ -1,5 +1,6 @@
 """Checkpointed outputs for streams."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +61,17 @@ def _register_output(rows: DataFrame, path: str, checkpoint: str, layout: Layout
     """
     spark = rows.sparkSession
     journal = Journal(spark, path)
-    resumed = storage.exists(spark, storage.join(checkpoint, "metadata"))
-    if resumed and not journal.latest:
+    known = journal.latest
+    pairing = storage.remember(spark, storage.join(checkpoint, "pairing.json"), lambda: uuid.uuid4().hex)
+    if not known and storage.exists(spark, storage.join(checkpoint, "metadata")):
         raise ValueError(f"the checkpoint {checkpoint} belongs to another output than {path}")
-    if not resumed and storage.list_names(spark, storage.join(path, "_spark_metadata")):
+    if known and known["pairing"] != pairing:
         raise ValueError(f"the output {path} belongs to another checkpoint than {checkpoint}")
-    earlier = [StructType.fromJson(journal.latest["schema"])] if journal.latest else []
-    entry = {"format": layout.format, "schema": unite_schemas([*earlier, rows.schema]).jsonValue()}
-    if journal.latest and journal.latest["format"] != layout.format:
-        raise ValueError(f"{path} holds {journal.latest['format']} files, not {layout.format}")
-    if entry != journal.latest:
+    if known and known["format"] != layout.format:
+        raise ValueError(f"{path} holds {known['format']} files, not {layout.format}")
+    schemas = [StructType.fromJson(known["schema"]), rows.schema] if known else [rows.schema]
+    entry = {"pairing": pairing, "format": layout.format, "schema": unite_schemas(schemas).jsonValue()}
+    if entry != known:
         journal.append(entry)
 
 

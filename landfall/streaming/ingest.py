@@ -129,4 +129,4 @@ def ingest_csv_drops(
 def publish_stream(rows: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
     """Send each arriving row as one keyless UTF-8 JSON message, null fields left out."""
     require(checkpoint=checkpoint)
-    return topic.publish_stream(to_json_rows(rows, options=EXACT_JSON_LINES.options), checkpoint, trigger)
+    return topic.publish_stream(to_json_rows(rows), checkpoint, trigger)

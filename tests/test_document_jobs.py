@@ -6,13 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.documents import (
-    copied_documents,
-    field_inventory,
-    flatten_documents,
-    sampled_fields,
-    typed_field,
-)
+from landfall.operators.document_schemas import typed_field
+from landfall.operators.documents import copied_documents, field_inventory, flatten_documents, sampled_fields
 from landfall.plans import documents as jobs
 from landfall.runtime.reporting import JobFailed, MissingSetting
 from landfall.schemas import DECLARED_FIELDS

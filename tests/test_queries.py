@@ -4,10 +4,11 @@ import inspect
 
 import pytest
 
-from landfall.queries import tables, topics
+from landfall.queries import documents, tables, topics
 from landfall.queries.catalog import READY_MADE
-from tests.building import values
-from tests.comparing import assert_matches_sql
+from landfall.queries.exports import COLLECTIONS, read_table
+from tests.building import rows, values
+from tests.comparing import assert_matches_sql, run_sql
 
 SQL = {name: getattr(inspect.getmodule(run), f"{name.upper()}_SQL", None) for name, run in READY_MADE.items()}
 
@@ -21,6 +22,20 @@ def test_published_payloads_hold_exactly_the_outbox(spark, data_dir):
     assert_matches_sql(topics.topic_publish(spark, data_dir).drop("msg_value"), data_dir, topics.PUBLISHED_VALUES_SQL)
 
 
+def test_sampled_shares_are_close_to_those_of_the_whole_collections(spark, data_dir):
+    sizes = {name: read_table(spark, data_dir, name).count() for name in COLLECTIONS}
+    exact = {
+        (field["collection"], field["path"]): field["documents"] / sizes[field["collection"]]
+        for field in run_sql(data_dir, documents.COLLECTION_SCHEMA_INFERENCE_SQL).to_pylist()
+        if "[]" not in field["path"]
+    }
+    sample = rows(documents.sampled_schema_inference(spark, data_dir))
+    assert {key for key, share in exact.items() if share >= 0.02} <= {row[:2] for row in sample}
+    for collection, path, sampled, share in sample:
+        assert sampled == min(1000, sizes[collection])
+        assert share == pytest.approx(exact[collection, path], abs=0.08)
+
+
 def test_the_balanced_scan_reads_every_broker_in_slices_of_similar_size(spark, data_dir):
     scanned = tables.table_balanced_scan(spark, data_dir)
     assert_matches_sql(scanned.drop("slice_no"), data_dir, tables.EVERY_BROKER_SQL)

@@ -82,6 +82,9 @@ def test_an_output_and_a_checkpoint_cannot_be_paired_anew(spark, tmp_path, targe
         ingest.ingest_topic(spark, topic, f"{target}-next-day", checkpoint)
     with pytest.raises(JobFailed, match="another checkpoint"):
         ingest.ingest_topic(spark, topic, target, f"{checkpoint}-fresh")
+    catch_up(ingest.ingest_topic, spark, topic, f"{target}-other", f"{checkpoint}-other")
+    with pytest.raises(JobFailed, match="another checkpoint"):
+        ingest.ingest_topic(spark, topic, target, f"{checkpoint}-other")
 
 
 def test_twin_outputs_hold_the_same_rows_though_one_starts_later(spark, tmp_path, target, checkpoint):
