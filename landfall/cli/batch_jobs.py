@@ -8,7 +8,6 @@ from landfall.operators.payloads import outbox_payloads
 from landfall.plans import csv_files, documents, full_load, lake, tables, topics
 from landfall.schemas import DECLARED_FIELDS
 from landfall.sinks.dated import DatedDataset
-from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.screened import ScreenedOutput
 from landfall.sources.documents import ExportedCollections
 from landfall.sources.files import read_lake_files, read_lines
@@ -30,12 +29,10 @@ def snapshot_database(spark, args):
     tables.snapshot_database(spark, args.database, args.tables, args.target, run_date(args), layout).show(args.rows)
 
 
-@COMMANDS.add(*DATABASE, "table", "key", *SLICES, *DATED)
+@COMMANDS.add(*DATABASE, "table", "key", *DATED)
 def load_new_rows(spark, args):
     """Append the rows whose auto-increment key is above the saved mark."""
-    mark = IncrementalDataset(spark, args.target).mark if args.split_column == args.key else None
-    rows = args.database.read(spark, args.table, options.slices(spark, args, above=mark))
-    tables.load_new_rows(spark, rows, args.key, args.target, run_date(args))
+    tables.load_table_increment(spark, args.database, args.table, args.key, args.target, run_date(args), args.slices)
 
 
 @COMMANDS.add("source", "key", "target")

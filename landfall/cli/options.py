@@ -16,7 +16,7 @@ from landfall.sinks.files import FORMATS, Layout
 from landfall.sinks.streams import UNTIL_CAUGHT_UP, Trigger, every
 from landfall.sources.documents import open_document_store
 from landfall.sources.slices import Slices, balanced_slices, even_slices
-from landfall.sources.tables import open_database
+from landfall.sources.tables import DEFAULT_CONNECTIONS, open_database
 from landfall.sources.topics import offsets_from_json, open_topic
 
 PASSWORD_VARIABLE = "LANDFALL_DB_PASSWORD"
@@ -69,8 +69,8 @@ OPTIONS: dict[str, dict] = {
     "table": {"required": True},
     "tables": {"nargs": "+", "required": True},
     "key": {"required": True, "help": "the column that identifies a row"},
-    "split-column": {"help": "read in parallel slices of this integer, date or timestamp column"},
-    "slices": {"type": int, "default": 8, "help": "the number of slices, and so of connections (default: 8)"},
+    "slices": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "connections per table (default: %(default)s)"},
+    "split-column": {"help": "the integer, date or timestamp column to slice by; by default the primary key"},
     "bounds": {"type": slice_bound, "nargs": 2, "default": (), "help": "the range to slice; by default looked up"},
     "balance-on": {"metavar": "DATASET", "help": "cut slices that this dataset's latest snapshot fills equally"},
     "documents": {"type": setting, "required": True, "help": "a mongodb:// URI, a folder of exports, or env:NAME"},
@@ -104,8 +104,8 @@ OPTIONS: dict[str, dict] = {
     "store-endpoint": {"help": "the URL of an S3-compatible store; keys: AWS_ACCESS_KEY_ID, AWS_SECRET_ACCESS_KEY"},
 }
 
-DATABASE = ("database", "user", "jdbc-option")
-SLICES = ("split-column", "slices", "bounds", "balance-on")
+DATABASE = ("database", "user", "jdbc-option", "slices")
+SLICES = ("split-column", "bounds", "balance-on")
 DOCUMENTS = ("documents", "documents-database", "mongo-option")
 TOPIC = ("messages", "topic", "kafka-option")
 DATED = ("target", "run-date")
@@ -146,7 +146,7 @@ def open_systems(args: Namespace) -> None:
     """Replace the addresses in `args` by the systems they name. This checks their settings before Spark starts."""
     if "database" in args:
         password = os.environ.get(PASSWORD_VARIABLE)
-        args.database = open_database(args.database, args.user, password, dict(args.jdbc_option))
+        args.database = open_database(args.database, args.user, password, dict(args.jdbc_option), args.slices)
     if "documents" in args:
         args.documents = open_document_store(args.documents, args.documents_database, dict(args.mongo_option))
     if "messages" in args:
@@ -161,16 +161,13 @@ def layout(args: Namespace) -> Layout:
     return Layout(args.format, args.files, args.microseconds)
 
 
-def slices(spark: SparkSession, args: Namespace, above: int | None = None) -> Slices | None:
-    """The slices asked for. If only values `above` some mark will be read, bounds that are looked up start there."""
+def slices(spark: SparkSession, args: Namespace) -> Slices | None:
     if not args.split_column:
         return None
     if args.balance_on:
         earlier = DatedDataset(spark, args.balance_on).read_as_of(run_date(args))
         return balanced_slices(args.split_column, args.slices, earlier)
     lower, upper = args.bounds or args.database.value_range(spark, args.table, args.split_column)
-    if not args.bounds and None not in (above, upper):
-        lower = min(above, upper)
     return even_slices(args.split_column, args.slices, lower, upper)
 
 

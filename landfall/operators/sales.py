@@ -17,7 +17,11 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _cell(index: int) -> Column:
-    return F.nullif(F.trim(F.get("cells", index)), F.lit(""))
+    return F.get("cells", index)
+
+
+def _trimmed(cell: Column) -> Column:
+    return F.when(F.trim(cell) != "", F.trim(cell))
 
 
 def check_sales_lines(lines: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def check_sales_lines(lines: DataFrame) -> DataFrame:
     * ``wrong_total``: quantity times unit price is not the total
     * ``ok``
     """
-    cells = with_column_once(_data_lines(lines), "cells", split_cells(F.col("line_text")))
+    cells = with_column_once(_data_lines(lines), "cells", F.transform(split_cells(F.col("line_text")), _trimmed))
     values = [_CONVERSIONS[kind](_cell(index)).alias(name) for index, (name, kind) in enumerate(SALES_TYPES.items())]
     typed = with_column_once(cells, "sale", F.struct(*values))
     sale = F.col("sale")

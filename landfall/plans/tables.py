@@ -18,8 +18,8 @@ from landfall.sinks.dated import DatedDataset, RunDate, run_date_text
 from landfall.sinks.files import EXACT_JSON_LINES, JSON_LINES, Layout
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.stored_table import StoredTable
-from landfall.sources.slices import Slices
-from landfall.sources.tables import Database
+from landfall.sources.slices import Slices, even_slices
+from landfall.sources.tables import DEFAULT_CONNECTIONS, Database
 
 
 @job
@@ -81,6 +81,26 @@ def load_new_rows(
     return dataset
 
 
+@job
+def load_table_increment(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    key: str,
+    target: str,
+    run_date: RunDate,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> IncrementalDataset:
+    """`load_new_rows` from a database, with all connections sharing the keys above the mark."""
+    require(table=table, key=key, target=target)
+    mark = IncrementalDataset(spark, target).mark
+    lower, upper = database.value_range(spark, table, key)
+    if mark is not None and upper is not None:
+        lower = min(mark, upper)
+    rows = database.read(spark, table, even_slices(key, connections, lower, upper))
+    return load_new_rows(spark, rows, key, target, run_date)
+
+
 @job
 def upsert_snapshots(spark: SparkSession, snapshots: Mapping[dt.date, DataFrame], key: str, target: str) -> StoredTable:
     """Merge dated snapshots, oldest first, into a current table, resuming after the last date merged."""

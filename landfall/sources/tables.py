@@ -1,31 +1,41 @@
 """Relational tables: live over JDBC, or exported as Parquet."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from landfall.functions.columns import column
 from landfall.runtime import storage
-from landfall.runtime.reporting import keep_secret, require, secrets_in
-from landfall.sources.slices import Slices
+from landfall.runtime.reporting import keep_secret, log, require, secrets_in
+from landfall.sources.slices import Slices, even_slices
+
+DEFAULT_CONNECTIONS = 8
 
 # MySQL's connector ignores the fetch size and buffers the whole result unless it is told to use a cursor.
 _MYSQL_OPTIONS = {"driver": "com.mysql.cj.jdbc.Driver", "useCursorFetch": "true"}
 
 
+def _is_whole(data_type: DataType) -> bool:
+    return isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0)
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A live database. Filters and column choices are pushed down to it.
 
     :param options: further options of Spark's JDBC source. They win over the defaults.
+    :param connections: the number of slices for a table that is read without slices of its own.
     """
 
     url: str = field(repr=False)
     user: str
     password: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = DEFAULT_CONNECTIONS
 
     def __post_init__(self):
         require(url=self.url, user=self.user, password=self.password)
@@ -36,13 +46,14 @@ class JdbcDatabase:
         return {"fetchsize": "10000", **dialect, **self.options, "user": self.user, "password": self.password}
 
     def read(self, spark: SparkSession, table: str, slices: Slices | None = None) -> DataFrame:
-        """A whole table in its own schema, over one connection per slice, or a single one without slices.
+        """A whole table in its own schema, over one connection per slice.
 
-        Each slice is a transaction of its own. Slice a table that is in use by a column that never changes.
+        By default the slices are even ones of the table's integer primary key; without such a key there is one.
+        Each slice is a transaction of its own, so slice a table that is in use by a column that never changes.
         """
         require(table=table)
-        conditions = slices and slices.conditions(self._quoted(spark, slices.column))
-        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self.connection_options())
+        slices = slices or self._key_slices(spark, table)
+        return self._scan(spark, table, slices and slices.conditions(self._quoted(spark, slices.column)))
 
     def read_labelled(self, spark: SparkSession, table: str, slices: Slices) -> DataFrame:
         """Like `read`, with each row's `slice_no`, which shows how evenly the slices are filled."""
@@ -52,7 +63,33 @@ class JdbcDatabase:
         """A column's lowest and highest value, which the database finds itself."""
         quoted = self._quoted(spark, name)
         extremes = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) extremes"
-        return tuple(self.read(spark, extremes).first())
+        return tuple(self._scan(spark, extremes).first())
+
+    def _scan(self, spark: SparkSession, table: str, conditions: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self.connection_options())
+
+    def _key_slices(self, spark: SparkSession, table: str) -> Slices | None:
+        schema = self._scan(spark, table).schema
+        is_query = table.lstrip().startswith("(")
+        key = None if is_query else self._leading_key_column(spark, table)
+        if key not in schema.names or not _is_whole(schema[key].dataType):
+            log.warning("%s has no integer primary key, so it is read over a single connection", table)
+            return None
+        bounds = (bound if bound is None else int(bound) for bound in self.value_range(spark, table, key))
+        return even_slices(key, self.connections, *bounds)
+
+    def _leading_key_column(self, spark: SparkSession, table: str) -> str | None:
+        """Spark does not tell a table's primary key, so the database's catalogue is asked directly."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self.connection_options())
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            probe = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            place = probe.getCatalogName(1) or None, probe.getSchemaName(1) or None, probe.getTableName(1)
+            keys = connection.getMetaData().getPrimaryKeys(*place)
+            while keys.next():
+                if keys.getInt("KEY_SEQ") == 1:
+                    return keys.getString("COLUMN_NAME")
+        return None
 
     def _quoted(self, spark: SparkSession, name: str) -> str:
         return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(name)
@@ -85,10 +122,14 @@ Database = JdbcDatabase | ExportedDatabase
 
 
 def open_database(
-    address: str, user: str | None = None, password: str | None = None, options: Mapping[str, str] | None = None
+    address: str,
+    user: str | None = None,
+    password: str | None = None,
+    options: Mapping[str, str] | None = None,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> Database:
     """The database at a ``jdbc:`` URL, or the exports in a folder."""
     require(address=address)
     if address.startswith("jdbc:"):
-        return JdbcDatabase(address, user, password, options or {})
+        return JdbcDatabase(address, user, password, options or {}, connections)
     return ExportedDatabase(address)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from contextlib import closing
 from decimal import Decimal
 from itertools import groupby
 
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from landfall.operators.profiling import compare_columns, compare_rows, profile_columns
 from landfall.operators.snapshots import apply_changes, diff_snapshots
-from landfall.plans.tables import load_new_rows, snapshot_database, snapshot_table, upsert_snapshots, write_history
+from landfall.plans.tables import (
+    load_new_rows,
+    load_table_increment,
+    snapshot_database,
+    snapshot_table,
+    upsert_snapshots,
+    write_history,
+)
 from landfall.runtime.reporting import JobFailed, MissingSetting
 from landfall.sinks.files import JSON_LINES, PARQUET
 from landfall.sinks.stored_table import StoredTable
@@ -54,6 +62,40 @@ def test_sql_types_survive_the_landing(spark, database, target, layout):
     assert rows(landed.drop("run_date")) == prices
 
 
+def _execute(spark, database, *statements: str) -> None:
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, database.user, database.password)
+    with closing(connection):
+        for statement in statements:
+            connection.createStatement().execute(statement)
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "connections"),
+    [("by_number", "id, code", 8), ("by_decimal", "amount", 8), ("by_text", "code, id", 1)],
+)
+def test_a_table_is_sliced_by_its_primary_key_if_that_is_a_whole_number(spark, database, name, key, connections):
+    columns = "code VARCHAR(5) NOT NULL, id INT NOT NULL, amount DECIMAL(20) NOT NULL"
+    _execute(spark, database, f"CREATE TABLE {name} ({columns}, PRIMARY KEY ({key}))")
+    assert rows(database.read(spark, name)) == []
+    _execute(spark, database, f"INSERT INTO {name} VALUES ('a', -3, 1), ('b', 0, 2), ('c', 900, 5)")
+    scanned = database.read(spark, f"app.{name}")
+    assert rows(scanned) == [("a", -3, 1), ("b", 0, 2), ("c", 900, 5)]
+    assert f"numPartitions={connections}" in plan(scanned)
+
+
+def test_a_query_can_stand_for_a_table(spark, database):
+    assert rows(database.read(spark, "(SELECT COUNT(*) AS total FROM people) counted")) == [(len(PEOPLE),)]
+
+
+def test_a_growing_database_table_is_loaded_in_increments(spark, database, target):
+    _execute(spark, database, "CREATE TABLE growing (id INT PRIMARY KEY)")
+    changes = ["DELETE FROM growing", "INSERT INTO growing VALUES 1, 2", "INSERT INTO growing VALUES 3, 50"]
+    for day, change in zip(DAYS, [*changes, "DELETE FROM growing WHERE id = 50"]):
+        _execute(spark, database, change)
+        dataset = load_table_increment(spark, database, "growing", "ID", target, day)
+    assert rows(dataset.read(), "ID", "run_no") == [(1, 2), (2, 2), (3, 3), (50, 3)]
+
+
 def test_slices_lose_no_row_to_nulls_or_bounds_and_agree_between_database_and_files(spark, database, tmp_path):
     slices = even_slices("joined_at", 4, at(0), at(8))
     expected = [(1, 0), (2, 0), (3, 3)]
