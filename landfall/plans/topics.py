@@ -72,7 +72,7 @@ def replay_range(
     require(target=target)
     folder = storage.join(target, f"range={_place_label(start, 'earliest')}-{_place_label(end, 'latest')}")
     readings = parse_messages(topic.read(spark, start, end), schema, keep=[*POSITION, "msg_ts"])
-    write_files(readings, folder, EXACT_JSON_LINES, mode="overwrite")
+    write_files(readings, folder, EXACT_JSON_LINES, replace=True)
     return read_files(spark, [folder], EXACT_JSON_LINES.format, readings.schema)
 
 

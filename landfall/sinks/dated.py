@@ -66,7 +66,7 @@ class DatedDataset:
 
     def write(self, rows: DataFrame, run_date: RunDate, layout: Layout = JSON_LINES) -> Snapshot:
         """Land `rows` as the snapshot of a date. Without rows, the date's snapshot becomes empty."""
-        row_count = write_files(rows, dated_folder(self.path, run_date), layout, mode="overwrite")
+        row_count = write_files(rows, dated_folder(self.path, run_date), layout, replace=True)
         return self._finish(run_date, layout, rows.schema, row_count)
 
     def write_many(self, rows: DataFrame, date_column: str, layout: Layout = JSON_LINES) -> None:

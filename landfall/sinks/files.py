@@ -1,24 +1,18 @@
 """The file layouts of the lake: JSON Lines, JSON arrays and Parquet."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.json_text import EXACT_WRITE_OPTIONS, WRITE_OPTIONS
-from landfall.operators.rows import to_json_rows, with_column_once
+from landfall.operators.rows import to_json_rows
 from landfall.runtime.frames import counted
+from landfall.sinks.json_arrays import read_arrays, write_arrays, write_empty_array
 
 FORMATS = ("json", "json_array", "parquet")
 
-# Spark's text writer always names its files .txt. The CSV writer takes an extension, and passes a line through
-# unchanged if its separator and quote are control characters, which JSON text never holds.
-_VERBATIM_LINES = {"extension": "json", "sep": "\x01", "quote": "\x02", "maxRecordsPerFile": "0"}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -26,7 +20,7 @@ class Layout:
 
     :param format: ``json`` (one object per line), ``json_array`` (each file one array) or ``parquet``.
         JSON leaves null fields out.
-    :param num_files: shuffle into this many files. By default each task writes its own, without a shuffle.
+    :param num_files: shuffle into this many files. By default tasks write their own, without a shuffle.
     :param microseconds: keep whole timestamps in JSON, which by default cuts them to milliseconds.
     """
 
@@ -58,8 +52,9 @@ JSON_ARRAYS = Layout("json_array")
 PARQUET = Layout("parquet")
 
 
-def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, mode: str = "errorifexists") -> int:
-    """Write rows to a folder in one of Spark's save modes, and return how many there were."""
+def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, replace: bool = False) -> int:
+    """Write rows to a folder, which must be new unless it is to be replaced, and return how many there were."""
+    mode = "overwrite" if replace else "errorifexists"
     if layout.num_files:
         # Unlike coalesce, this keeps the scan and the parsing spread over the cluster.
         rows = rows.repartition(layout.num_files)
@@ -67,10 +62,10 @@ def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, mode: s
     if layout.format != "json_array":
         rows.write.mode(mode).format(layout.format).options(**layout.options).save(path)
         return row_count()
-    _write_lines(_array_lines(to_json_rows(rows, options=layout.options)), path, mode)
+    write_arrays(to_json_rows(rows, options=layout.options), path, mode, one_per_task=bool(layout.num_files))
     if row_count() == 0:
         # A source without any partition runs no task that could open an array.
-        _write_lines(rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]")), path, "overwrite")
+        write_empty_array(rows.sparkSession, path)
     return row_count()
 
 
@@ -81,28 +76,6 @@ def folder_writer(rows: DataFrame, layout: Layout, *folder_columns: str, mode: s
     return writer.mode(mode).option("partitionOverwriteMode", "static")
 
 
-def _write_lines(lines: DataFrame, path: str, mode: str) -> None:
-    lines.write.mode(mode).options(**_VERBATIM_LINES).csv(path)
-
-
-def _array_lines(records: DataFrame) -> DataFrame:
-    """Frame each task's records as one JSON array, a record to a line, holding only one batch in memory."""
-
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def lines(values: pa.Array) -> pa.RecordBatch:
-            return pa.record_batch([values], names=["value"])
-
-        yield lines(pa.array(["["]))
-        last = pa.array([], pa.string())
-        for batch in batches:
-            pending = pa.concat_arrays([last, batch.column(0).cast(pa.string())])
-            yield lines(pc.binary_join_element_wise(pending[:-1], ",", ""))
-            last = pending[-1:]
-        yield lines(pa.concat_arrays([last, pa.array(["]"])]))
-
-    return records.mapInArrow(frame, "value string")
-
-
 def read_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -113,10 +86,6 @@ def read_files(
 ) -> DataFrame:
     """Read back what `write_files` wrote. `partitions` are the columns that stand in folder names."""
     reader = spark.read.options(**options)
-    if file_format != "json_array":
-        return reader.schema(StructType([*schema, *partitions])).format(file_format).load(list(paths))
-    # Reading by line lets Spark split a large array among tasks, which its multi-line reader cannot.
-    lines = reader.schema(StructType([StructField("value", StringType()), *partitions])).text(list(paths))
-    record = F.from_json(F.rtrim("value", F.lit(",")), schema)
-    records = with_column_once(lines.where(F.col("value").startswith("{")), "record", record)
-    return records.select("record.*", *[field.name for field in partitions])
+    if file_format == "json_array":
+        return read_arrays(reader, paths, schema, partitions)
+    return reader.schema(StructType([*schema, *partitions])).format(file_format).load(list(paths))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.runtime.session import overriding
-from landfall.sinks import stored_table
+from landfall.sinks import json_arrays, stored_table
 from landfall.sinks.dated import DatedDataset, run_date_text
 from landfall.sinks.files import FORMATS, JSON_ARRAYS, PARQUET, Layout, write_files
 from landfall.sinks.incremental import IncrementalDataset
@@ -54,6 +54,17 @@ def test_each_array_file_is_valid_json_whatever_the_batches(spark, target, count
     assert files in (None, len(arrays))
 
 
+@pytest.mark.parametrize(("count", "num_files", "sizes"), [(12, None, [6, 6]), (13, None, [6, 6, 1]), (13, 1, [13])])
+@pytest.mark.parametrize("batch_size", ["3", "4", "100"])
+def test_a_task_starts_a_new_array_when_one_is_full(spark, target, monkeypatch, count, num_files, sizes, batch_size):
+    monkeypatch.setattr(json_arrays, "RECORDS_PER_FILE", 6)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        write_files(spark.range(count, numPartitions=1), target, Layout("json_array", num_files))
+    arrays = [json.loads(path.read_text()) for path in data_files(target)]
+    assert list(map(len, arrays)) == sizes
+    assert sorted(record["id"] for array in arrays for record in array) == list(range(count))
+
+
 @pytest.mark.parametrize("condition", ["false", "id < 0"])
 def test_no_rows_land_as_one_empty_array(spark, target, condition):
     dataset = DatedDataset(spark, target)
