@@ -166,7 +166,8 @@ def slices(spark: SparkSession, args: Namespace) -> Slices | None:
         return None
     if args.balance_on:
         earlier = DatedDataset(spark, args.balance_on).read_as_of(run_date(args))
-        return balanced_slices(args.split_column, args.slices, earlier)
+        if args.split_column in earlier.columns:
+            return balanced_slices(args.split_column, args.slices, earlier)
     lower, upper = args.bounds or args.database.value_range(spark, args.table, args.split_column)
     return even_slices(args.split_column, args.slices, lower, upper)
 

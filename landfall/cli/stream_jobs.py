@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.cli.options import DATED, PACE, TOPIC, Commands, payload_schema, run_date, trigger
 from landfall.operators.hourly import DEVICE_FIGURES, INGEST_HEALTH
 from landfall.operators.payloads import outbox_payloads
+from landfall.schemas import OUTBOX
 from landfall.sinks.files import Layout
+from landfall.sources.files import watch
 from landfall.streaming import cutoff, filters, ingest, live_tables
 
 COMMANDS = Commands()
@@ -72,7 +74,7 @@ def stream_csv(spark, args):
 @COMMANDS.add("source", *TOPIC, *PACE)
 def stream_publish(spark, args):
     """Publish the readings of Parquet files as they appear in an outbox folder."""
-    arriving = spark.readStream.schema(spark.read.parquet(args.source).schema).parquet(args.source)
+    arriving = watch(spark, OUTBOX).parquet(args.source)
     _await_all(ingest.publish_stream(outbox_payloads(arriving), args.topic, args.checkpoint, trigger(args)))
 
 

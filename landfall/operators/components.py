@@ -40,9 +40,12 @@ def _candidates(edges: pa.Table) -> pa.RecordBatch:
     """Each node of some ranked edges, with its number of edges and the first-ranked node they lead it to."""
     ends = np.concatenate([edges["a"], edges["b"]])
     nodes, seen_at, node_of_end, degrees = np.unique(ends, return_index=True, return_inverse=True, return_counts=True)
-    by_rank = np.argsort(np.concatenate([edges["a_rank"], edges["b_rank"]])[seen_at])
-    root = _roots(*np.argsort(by_rank)[node_of_end].reshape(2, -1), len(nodes))
-    return pa.record_batch({"node": nodes[by_rank], "candidate": nodes[by_rank][root], "degree": degrees[by_rank]})
+    ranks = np.concatenate([edges["a_rank"], edges["b_rank"]])[seen_at]
+    by_rank = np.argsort(ranks)
+    number_by_rank = np.argsort(by_rank)
+    left, right = number_by_rank[node_of_end].reshape(2, -1)
+    nodes, degrees = nodes[by_rank], degrees[by_rank]
+    return pa.record_batch({"node": nodes, "candidate": nodes[_roots(left, right, len(nodes))], "degree": degrees})
 
 
 def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> Lookup:

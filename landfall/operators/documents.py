@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
@@ -11,6 +12,7 @@ from landfall.functions.conversions import iso_instant
 from landfall.functions.json_text import if_string, kind_of, parse_document, pick_fields
 from landfall.functions.json_tree import leaves_of, shape_fields, shape_of
 from landfall.operators.rows import with_column_once
+from landfall.runtime.frames import collect_control_rows, join_control_table
 
 # The JSON kinds that satisfy each declared kind.
 _FITTING_KINDS = {
@@ -58,17 +60,26 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
 
 def sampled_fields(documents: DataFrame, sample_size: int = 1000, seed: int = 0) -> DataFrame:
-    """The paths in a uniform sample of one `collection`, with the `share` of the `sampled` documents having each.
+    """The paths in a uniform sample of each `collection`, with the `share` of the `sampled` documents having each.
 
     The sample is the documents with the lowest hashes, so a retried task draws the same ones.
     A generous threshold on the hash comes first, so that only a few times the sample is ever ranked.
     """
-    total = documents.count()
-    sampled = min(sample_size, total)
+    counts = collect_control_rows(documents.groupBy("collection").count(), "collections")
+    sizes = {
+        "collection": pa.array([name for name, _ in counts], pa.string()),
+        "size": pa.array([size for _, size in counts], pa.int64()),
+    }
     draw = F.xxhash64(F.lit(seed), "object_id", "doc") / 2.0**64 + 0.5
-    sample = documents.where(draw <= (2 * sample_size + 100) / max(total, 1)).orderBy(draw).limit(sample_size)
-    fields = _fields(sample, enter_arrays=False).groupBy("collection", "path")
-    return fields.agg(F.lit(sampled).cast("long").alias("sampled"), (F.sum("documents") / sampled).alias("share"))
+    promising = draw * F.col("size") <= 2 * sample_size + 100
+    rank = F.row_number().over(Window.partitionBy("collection").orderBy(draw))
+    ranked = join_control_table(documents, "collection", "inner", **sizes).where(promising).withColumn("rank", rank)
+    fields = _fields(ranked.where(F.col("rank") <= sample_size), enter_arrays=False)
+    paths = fields.groupBy("collection", "path").agg(F.sum("documents").alias("documents"))
+    sampled = F.least("size", F.lit(sample_size))
+    return join_control_table(paths, "collection", "inner", **sizes).select(
+        "collection", "path", sampled.alias("sampled"), (F.col("documents") / sampled).alias("share")
+    )
 
 
 def copied_documents(documents: DataFrame) -> DataFrame:

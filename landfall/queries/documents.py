@@ -63,10 +63,10 @@ nodes AS (
 )"""
 
 
-def _tagged_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ExportedCollections(data_dir)
     tagged = (tag_source(store.documents(spark, name), name, "collection") for name in COLLECTIONS)
-    return [documents.select("collection", "object_id", "doc") for documents in tagged]
+    return union_by_name(*tagged).select("collection", "object_id", "doc")
 
 
 def collection_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ FROM docs
 
 def collection_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of each collection, with how many documents have it and where its types clash."""
-    return field_inventory(union_by_name(*_tagged_documents(spark, data_dir)))
+    return field_inventory(_all_documents(spark, data_dir))
 
 
 COLLECTION_SCHEMA_INFERENCE_SQL = f"""
@@ -142,12 +142,12 @@ FROM paths
 
 def sampled_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that a random sample of 1,000 documents per collection reveals, with their shares."""
-    return union_by_name(*map(sampled_fields, _tagged_documents(spark, data_dir)))
+    return sampled_fields(_all_documents(spark, data_dir))
 
 
 def collection_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf value of every document, as one long table that plain SQL can query."""
-    return flatten_documents(union_by_name(*_tagged_documents(spark, data_dir)))
+    return flatten_documents(_all_documents(spark, data_dir))
 
 
 COLLECTION_FLATTEN_SQL = f"""
@@ -165,7 +165,7 @@ WHERE path IS NOT NULL AND (kind NOT IN ('object', 'array') OR CAST(node AS VARC
 
 def collection_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were inserted again under a new id, and so count twice in every total."""
-    return copied_documents(union_by_name(*_tagged_documents(spark, data_dir)))
+    return copied_documents(_all_documents(spark, data_dir))
 
 
 COLLECTION_COPIES_SQL = f"""

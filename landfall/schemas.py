@@ -22,6 +22,16 @@ READING = (
 )
 READING_VALUES = ("device_id", "temperature", "humidity", "timestamp", "lat", "lon")
 
+# A reading that waits to be published. Its `day_text` is sent as the payload's `timestamp`.
+OUTBOX = (
+    StructType()
+    .add("device_id", LongType())
+    .add(READING["temperature"])
+    .add(READING["humidity"])
+    .add(READING["location"])
+    .add("day_text", StringType())
+)
+
 # What a working sensor can report, both ends included.
 SENSOR_RANGES = {
     "temperature": (20.0, 30.0),

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from landfall.functions.conversions import compact_date, utc_date
@@ -19,6 +20,18 @@ from landfall.runtime.workspace import materialize
 _CSV_OPTIONS = {"escape": '"', "maxColumns": "500000", "recursiveFileLookup": "true"}
 _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
+# Keeps a stream that has fallen behind from catching up in one huge batch.
+MAX_BATCH_FILES = 10_000
+
+
+def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of the files that appear, whole, below a folder.
+
+    Spark would ignore a file that is a week older than the newest, as copies that keep their times can be.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_BATCH_FILES, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
 
 def _decoded(uri_text: Column) -> Column:
     """Spark reports file names in URI form, where a plus sign stands for itself."""
@@ -42,14 +55,10 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema: Struct
     return spark.read.options(**_CSV_OPTIONS).csv(str(path), schema=schema, header=header)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, max_batch_files: int = 10_000) -> DataFrame:
-    """The rows of CSV files as they appear below a folder, with their `file_name`. Files must appear whole.
-
-    Spark would ignore a file that is a week older than the newest, as copies that keep their times can be.
-    """
+def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of CSV files as they appear below a folder, with their `file_name`."""
     require(folder=folder)
-    options = _CSV_OPTIONS | {"header": "true", "maxFilesPerTrigger": str(max_batch_files), "maxFileAge": "36500d"}
-    rows = spark.readStream.schema(schema).options(**options).csv(str(folder))
+    rows = watch(spark, schema).options(**_CSV_OPTIONS).csv(str(folder), header=True)
     return rows.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "*")
 
 

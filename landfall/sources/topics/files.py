@@ -15,6 +15,7 @@ from landfall.runtime.frames import collect_control_rows, join_control_table
 from landfall.runtime.reporting import require
 from landfall.schemas import MESSAGE
 from landfall.sinks.streams import Trigger, query_id, stream_writer
+from landfall.sources.files import watch
 from landfall.sources.topics.base import Offsets, Place, StreamStart, Topic
 
 # Up to this many partitions, offset ranges become a predicate that Parquet can skip row groups with.
@@ -27,13 +28,10 @@ class FileTopic(Topic):
     """A topic kept as the Parquet dataset ``<folder>/<name>.parquet``: an archive, or a lake without a broker.
 
     A stream sees messages as their files appear. One job at a time may publish.
-
-    :param max_batch_files: keeps a stream that has fallen behind from catching up in one huge batch.
     """
 
     folder: str
     name: str
-    max_batch_files: int = 10_000
 
     def __post_init__(self):
         require(folder=self.folder, topic=self.name)
@@ -58,13 +56,7 @@ class FileTopic(Topic):
 
     def stream(self, spark: SparkSession, checkpoint: str, start: StreamStart = "latest") -> DataFrame:
         offsets = self.first_start(spark, checkpoint, start)
-        reader = spark.readStream.schema(MESSAGE).options(
-            recursiveFileLookup=True,
-            ignoreMissingFiles=True,
-            maxFilesPerTrigger=self.max_batch_files,
-            maxFileAge="36500d",
-        )
-        return _within(reader.parquet(self.path), offsets)
+        return _within(watch(spark, MESSAGE).option("ignoreMissingFiles", True).parquet(self.path), offsets)
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their positions, as when mirroring another topic."""

@@ -66,10 +66,11 @@ def test_a_missing_setting_or_a_failure_ends_with_status_1(run, monkeypatch, cap
 
 
 def test_from_snapshots_to_history(spark, run, tmp_path, out):
-    run(f"snapshot-table {DATABASE} --target {{here}}/out --run-date 20250301 --split-column id --files 1")
+    snapshot = f"snapshot-table {DATABASE} --split-column id --balance-on {{here}}/out --target {{here}}/out"
+    run(f"{snapshot} --run-date 20250301 --files 1")
     export(tmp_path, "people", PEOPLE, [(1, "a@post.example", "6", "Sud")])
     assert "|update|phone|" in run(f"diff-table {DATABASE} --key id --source {{here}}/out")
-    run(f"snapshot-table {DATABASE} {DATED} --format parquet --split-column id --balance-on {{here}}/out")
+    run(f"{snapshot} --run-date 20250308 --format parquet")
 
     assert "b@post.example" in run("read-as-of --source {here}/out --run-date 20250307")
     assert "|email|1|1|0|" in run(f"reconcile-table {DATABASE} --source {{here}}/out --run-date 20250308")
@@ -120,6 +121,14 @@ def test_topic_commands(spark, run, tmp_path, out):
     assert values(DatedDataset(spark, tmp_path / "gaps").read_all(), "missing") == [3]
 
 
+@pytest.mark.parametrize(
+    ("name", "line"),
+    [("payload-fields", "|temperature|double|2|"), ("filled-humidity", "|35.0|NULL|65.0|"), ("regions", "|cluster|")],
+)
+def test_topic_reports(run, name, line):
+    assert line in run(f"report-topic --name {name} {TOPIC}")
+
+
 def test_the_lake_commands_understand_what_the_landing_commands_write(spark, run, tmp_path, out):
     run(f"backfill-topic {TOPIC} --target {{here}}/lake/backfills --run-date 20250302 --files 1")
     run(f"stream-topic {TOPIC} --first-start earliest {STREAM.replace('/out', '/lake/live')}")
