@@ -86,6 +86,7 @@ def copied_documents(documents: DataFrame) -> DataFrame:
     """Per `collection`, each content that stands under several ids: the lowest, the highest and their number.
 
     Contents are compared as values, so key order, spacing and the spelling of numbers do not matter.
+    Documents that cannot be read are copies only if their text is the same.
     """
     fields = F.map_filter(parse_document(F.col("doc")).cast("map<string, variant>"), lambda key, _: key != "_id")
     content = digest(F.coalesce(F.to_json(fields), F.col("doc")))

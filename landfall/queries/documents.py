@@ -39,7 +39,8 @@ _MERGED_FIELDS = {
 
 DOCUMENTS = f"""
 docs AS (
-    SELECT collection, object_id, CAST(coalesce({json_object("doc")}, '{{}}') AS JSON) AS doc
+    SELECT collection, object_id, CAST(coalesce({json_object("doc")}, '{{}}') AS JSON) AS doc,
+           CASE WHEN {json_object("doc")} IS NULL THEN doc END AS unreadable
     FROM (SELECT 'installations' AS collection, * FROM installations UNION ALL SELECT 'products', * FROM products)
 )"""
 
@@ -170,11 +171,11 @@ def collection_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLLECTION_COPIES_SQL = f"""
 WITH {DOCUMENTS}, contents AS (
-    SELECT collection, object_id, list((path, kind, text_value, number_value) ORDER BY path) AS content
+    SELECT collection, object_id, unreadable, list((path, kind, text_value, number_value) ORDER BY path) AS content
     FROM docs LEFT JOIN ({COLLECTION_FLATTEN_SQL}) USING (collection, object_id) GROUP BY ALL
 )
 SELECT collection, min(object_id) AS first_id, max(object_id) AS last_id, count(*) AS copies
-FROM contents GROUP BY collection, content HAVING copies > 1
+FROM contents GROUP BY collection, unreadable, content HAVING copies > 1
 """
 
 

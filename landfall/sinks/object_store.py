@@ -51,6 +51,7 @@ class ObjectStore:
         return cls(endpoint, os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY"), bucket)
 
     def hadoop_settings(self) -> dict[str, str]:
+        """The S3A connector's settings for address, login, patience and uploads."""
         settings = {
             "endpoint": self.endpoint,
             "path.style.access": "true",
