@@ -1 +1 @@
-"""Batch jobs. Each joins a source, operators and a sink, and is safe to run again after a failure."""
+"""Batch jobs. Each joins a source, operators and a sink. All but those that publish can be repeated safely."""
