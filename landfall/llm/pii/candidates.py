@@ -5,12 +5,16 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable
+from itertools import accumulate, compress, pairwise, product
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from landfall.llm.pii.patterns import KINDS, Span, digits_of, is_card, is_ip, is_phone
 
-# Every base pattern and every generator needs one of these, so a text without any is passed over.
-TRIGGER = r"(?i)[0-9@]|[\[(]at[\])]| dot |(?:pass|pwd|secret|token|key)\w*[\"']? ?[:=]"
+# Personal data of every kind shows one of these signs, so a text or a line without any is passed over.
+TRIGGER = r"(?i)[0-9@]|[\[(](?:at|dot)[\])]| dot |(?:pass|pwd|secret|token|key)\w*[\"']? ?[:=]"
 CONTEXT_CHARS = 40
 
 # Words that announce a kind of personal data, and words that announce harmless numbers and codes.
@@ -132,11 +136,18 @@ def _context_features(text: str, span: Span) -> list[float]:
     ]
 
 
+def _suspect_lines(text: str) -> list[tuple[int, int]]:
+    """The bounds of the lines worth searching. No generator reaches across a line break."""
+    lines = text.split("\n")
+    suspect = pc.match_substring_regex(pa.array(lines), TRIGGER).to_pylist() if len(lines) > 1 else [True]
+    return list(compress(pairwise(accumulate((len(line) + 1 for line in lines), initial=0)), suspect))
+
+
 def propose(text: str) -> list[Candidate]:
     """Every generator's proposals, with `N_FEATURES` features each."""
     candidates = []
-    for generator in GENERATORS:
-        for found in generator.pattern.finditer(text):
+    for line, generator in product(_suspect_lines(text), GENERATORS):
+        for found in generator.pattern.finditer(text, *line):
             span = Span(generator.kind, *found.span(1))
             candidates.append(Candidate(span, _format_features(found[1], generator) + _context_features(text, span)))
     return candidates
