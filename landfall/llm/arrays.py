@@ -79,19 +79,24 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_objects(values: pa.Array) -> list:
+    """Strings or binaries as Python objects, about ten times as fast as ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive texts that hold about `size` values each."""
     cuts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(offsets) - 1]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(offsets_of(pc.binary_length(texts).to_numpy()))
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    return slices(offsets_of(pc.binary_length(texts).to_numpy()), size)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of `text`."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text`."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:

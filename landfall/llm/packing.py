@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import offsets_of, owners, ranges, small_batches
+from landfall.llm.arrays import offsets_of, owners, ranges
 from landfall.llm.corpus import doc_id, settle, whole_row, whole_text
 from landfall.llm.tokenizing import ByteTokenizer, id_bytes
 from landfall.llm.totals import block_of, hash_share, with_total_before
@@ -78,14 +78,13 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteTokenizer, max_length: int, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, offsets = tokenizer.encode(batch["text"], end_id)
+        for doc_ids, ids, offsets in tokenizer.encode_documents(batches, end_id):
             counts = (np.diff(offsets) + max_length - 1) // max_length
             document, starts = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * max_length
             bounds = np.append(offsets[document] + starts, len(ids))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(document),
+                    "doc_id": doc_ids.take(document),
                     "start": starts,
                     "length": np.diff(bounds),
                     "doc_tokens": np.diff(offsets)[document],
@@ -127,7 +126,7 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
 def build_sequences(packed: DataFrame, max_length: int, pad_id: int) -> DataFrame:
     """One row per `sequence_id`: the `doc_ids` and `lengths` of its pieces, and `ids` padded to `max_length`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
-    ids = F.rpad(F.reduce("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right)), 4 * max_length,
-                 F.lit(pad_id.to_bytes(4, "little")))
+    joined = F.reduce("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
+    ids = F.rpad(joined, 4 * max_length, F.lit(pad_id.to_bytes(4, "little")))
     columns = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"), ids.alias("ids")
     return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", *columns)

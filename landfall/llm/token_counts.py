@@ -9,6 +9,7 @@ frequencies are shuffled. Which half a pre-token falls into changes the cost, ne
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import digest
-from landfall.llm.arrays import as_lists, owners, per_text, small_batches, sums
+from landfall.llm.arrays import as_lists, as_objects, owners, per_text, small_batches, sums
 from landfall.llm.corpus import doc_id, settle, whole_text
 from landfall.llm.tokenizing import ByteTokenizer
 from landfall.operators.skew import Lookup
@@ -30,7 +31,7 @@ SHORT_BYTES = 31
 def _piece_count(tokenizer: ByteTokenizer) -> Column:
     @F.arrow_udf("long")
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array([len(tokenizer.pieces(pre_token)) for pre_token in pre_tokens.to_pylist()], pa.int64())
+        return pa.array([len(tokenizer.pieces(pre_token)) for pre_token in as_objects(pre_tokens)], pa.int64())
 
     return count_pieces("pre_token").alias("pieces")
 
@@ -50,7 +51,7 @@ def _common_pieces(docs: DataFrame, tokenizer: ByteTokenizer, limit: int) -> dic
     totals = tallies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
     common = totals.orderBy(F.desc("uses")).limit(limit).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     table = common.select("pre_token", _piece_count(tokenizer)).toArrow()
-    return dict(zip(table["pre_token"].to_pylist(), table["pieces"].to_pylist()))
+    return dict(zip(as_objects(table["pre_token"]), table["pieces"].to_numpy().tolist()))
 
 
 def _join_common(docs: DataFrame, tokenizer: ByteTokenizer, max_common: int) -> Column:
@@ -61,8 +62,7 @@ def _join_common(docs: DataFrame, tokenizer: ByteTokenizer, max_common: int) ->
         pre_tokens, offsets = tokenizer.split(texts)
         pairs, frequencies = np.unique(owners(offsets) << 32 | pre_tokens.indices.to_numpy(), return_counts=True)
         which, offsets = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(offsets)))
-        known = common.value
-        pieces = np.array([known.get(pre_token, 0) for pre_token in pre_tokens.dictionary.to_pylist()], np.int64)[which]
+        pieces = np.fromiter(map(common.value.get, as_objects(pre_tokens.dictionary), repeat(0)), np.int64)[which]
         rare = np.flatnonzero(pieces == 0)
         columns = [pre_tokens.dictionary.take(which[rare]).cast(pa.binary()), frequencies[rare]]
         rest = as_lists(pa.StructArray.from_arrays(columns, ["pre_token", "frequency"]), np.searchsorted(rare, offsets))

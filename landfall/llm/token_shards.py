@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landfall.llm.arrays import offsets_of, small_batches
+from landfall.llm.arrays import offsets_of
 from landfall.llm.corpus import doc_id, whole_text
 from landfall.llm.grammar import Grammar, compress
 from landfall.llm.tokenizing import ByteTokenizer, id_bytes
@@ -53,9 +53,8 @@ def _shard_contents(
 ) -> Iterator[tuple[list, list, np.ndarray]]:
     """Runs of whole documents that just reach `shard_tokens`: their `doc_id`s, their lengths and their ids."""
     names, encoded, held = [], [], 0
-    for batch in small_batches(batches):
-        ids, offsets = tokenizer.encode(batch["text"], end_id)
-        for name, document in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
+    for doc_ids, ids, offsets in tokenizer.encode_documents(batches, end_id):
+        for name, document in zip(doc_ids.to_pylist(), np.split(ids, offsets[1:-1])):
             names.append(name)
             encoded.append(document)
             held += len(document)

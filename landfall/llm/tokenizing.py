@@ -10,20 +10,23 @@ import json
 import os
 import re
 from array import array
-from itertools import islice
+from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from landfall.llm.arrays import flat_bytes, offsets_of, ranges
+from landfall.llm.arrays import as_objects, flat_bytes, offsets_of, ranges, small_batches
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A worker remembers the ids of this many pre-tokens of at most this length: some 70 MB.
 MAX_REMEMBERED = 600_000
 MAX_REMEMBERED_BYTES = 64
+# The more text is encoded at once, the smaller the share of its pre-tokens that are distinct.
+ENCODED_AT_ONCE = 2**22
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 # The endings that form a pre-token with a leading apostrophe.
@@ -66,13 +69,20 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their offsets."""
         pre_tokens, offsets = self.split(texts)
-        encoded = self._remembered_ids(pre_tokens.dictionary.to_pylist())
+        encoded = self._remembered_ids(as_objects(pre_tokens.dictionary))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         which = pre_tokens.indices.to_numpy()
         ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(offsets_of(lengths)[which], lengths[which])]
         offsets = offsets_of(lengths[which])[offsets]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def encode_documents(
+        self, batches: Iterator[pa.RecordBatch], end_id: int
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For a few megabytes of documents at a time: their `doc_id`s, and the ids and offsets of their `text`s."""
+        for batch in small_batches(batches, ENCODED_AT_ONCE):
+            yield batch["doc_id"], *self.encode(batch["text"], end_id)
+
     def pieces(self, pre_token: bytes) -> list[int]:
         """The ids of one pre-token."""
         if pre_token in self._special:
@@ -83,9 +93,7 @@ class ByteTokenizer:
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts as bytes, and their offsets. A special string is one pre-token."""
         data, offsets = flat_bytes(texts)
-        longest_first = sorted(self._special, key=len, reverse=True)
-        found = re.finditer(b"|".join(map(re.escape, longest_first)), data.data) if longest_first else ()
-        specials = np.array([match.span() for match in found], np.int64)
+        specials = self._special_spans(data, offsets)
         walls = np.zeros(len(data) + 1, bool)
         walls[offsets] = walls[specials.ravel()] = True
         cuts = _cuts(data, self._kinds(data), walls)
@@ -96,6 +104,11 @@ class ByteTokenizer:
         pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         return pre_tokens.dictionary_encode(), np.searchsorted(bounds, offsets)
 
+    def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        pattern = re.compile(b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True))))
+        texts = pairwise(offsets.tolist()) if self._special else ()
+        return np.array([found.span() for text in texts for found in pattern.finditer(data.data, *text)], np.int64)
+
     def _remembered_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
         memo = self._shared.value["ids"]
         if len(memo) > MAX_REMEMBERED:
