@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 
 from landfall.llm.pii.patterns import KINDS, Span, digits_of, is_card, is_ip, is_phone
 
+# How the keys of some well-known services begin.
+KEY_PREFIXES = "AKIA|AIza|ghp_|sk-|xox[bp]-"
 # Personal data of every kind shows one of these signs, so a text or a line without any is passed over.
-TRIGGER = r"(?i)[0-9@]|[\[(](?:at|dot)[\])]| dot |(?:pass|pwd|secret|token|key)\w*[\"']? ?[:=]"
+TRIGGER = rf"{KEY_PREFIXES}|(?i)[0-9@]|[\[(](?:at|dot)[\])]| dot |(?:pass|pwd|secret|token|key)\w*[\"']? ?[:=]"
 CONTEXT_CHARS = 40
 
 # Words that announce a kind of personal data, and words that announce harmless numbers and codes.
@@ -82,14 +84,15 @@ GENERATORS = tuple(
         ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _is_iban),
         ("national_id", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])", _is_national_id),
         ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([\w+/-]{20,}+=*)", _mixes_letters_and_others),
+        ("secret", rf"(?a)\b((?:{KEY_PREFIXES})[\w-]{{16,}}+)", _mixes_letters_and_others),
         (
             "secret",
-            r"(?ai)(?:pass|pwd|secret|token|key)\w{0,16}[\"']? ?[:=] ?[\"']?([^\s\"',;]{6,}+)",
+            r"(?ai)(?:pass|pwd|secret|token|key)\w{0,16}[\"']? ?[:=] ?[\"']?([^\s\"',;]{5,}[^\s\"',;.])",
             _mixes_letters_and_others,
         ),
     )
 )
-N_FEATURES = len(KINDS) + 17
+N_FEATURES = len(KINDS) + 20
 
 
 class Candidate(NamedTuple):
@@ -112,7 +115,9 @@ def _format_features(value: str, generator: Generator) -> list[float]:
         len(re.findall(r"[^\W_]+", value)),
         _entropy(value),
         "(" in value or "[" in value,
+        value.count("(") != value.count(")"),
         "-" in value,
+        "." in value,
         "/" in value,
         "@" in value or " dot " in value,
     ]
@@ -131,6 +136,7 @@ def _context_features(text: str, span: Span) -> list[float]:
         _nearness(earlier[::-1], _CUE_SETS["harmless"]),
         _nearness(later, _CUE_SETS[span.kind]),
         bool(re.search(r"(?:\w|[0-9][.:/-])\Z", before)),
+        bool(re.search(r"\+[0-9]{1,3} ?\(?\Z", before)),
         bool(re.match(r"\w|[.:/-][0-9]", after)),
         bool(re.search(r"[:=] ?[\"']?\Z", before)),
     ]

@@ -17,6 +17,7 @@ ALPHABETS = {
     "#": string.digits,
     "N": "2345678",
     "x": string.digits + "abcdef",
+    "L": string.ascii_uppercase,
     "U": string.digits + string.ascii_uppercase,
     "*": string.digits + string.ascii_letters,
 }
@@ -28,7 +29,7 @@ EVIDENT = {
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (N##) N##-####", "0N ## ## ## ##", "0N# ########"),
     "account": ("DE## #### #### #### #### ##", "FR#########################", "GB## UUUU #### #### #### ##"),
     "national_id": ("N##-N#-N###",),
-    "secret": ("AKIA#" + "U" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31),
+    "secret": ("AKIA" + "U" * 16, "AKIA" + "L" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
 }
 # Forms that are personal only if the words before say so.
 AMBIGUOUS = {
@@ -54,7 +55,7 @@ def _filled(form: str, chance: random.Random) -> str:
     def fill(found: re.Match) -> str:
         return _word(chance) if found[0] == "W" else chance.choice(ALPHABETS[found[0]])
 
-    return re.sub(r"[#NxU*W]", fill, form)
+    return re.sub(r"[#NxLU*W]", fill, form)
 
 
 def _with_check_digits(kind: str, value: str) -> str:
@@ -67,8 +68,8 @@ def _with_check_digits(kind: str, value: str) -> str:
 
 
 def _prose(chance: random.Random) -> str:
-    words = (chance.choice([_word(chance), chance.choice(FILLER.split())]) for _ in range(chance.randint(0, 8)))
-    return " ".join(words)
+    forms = chance.choices(["W", None, "####"], [5, 5, 1], k=chance.randint(0, 8))
+    return " ".join(_filled(form, chance) if form else chance.choice(FILLER.split()) for form in forms)
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
