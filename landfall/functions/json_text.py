@@ -1,15 +1,27 @@
 """Strict JSON parsing in a single pass.
 
 Spark's parser stops after the first value, and may keep fields that it met before a syntax error. So
-``{"a": 1} junk`` would pass for sound. Here the text is set inside a frame whose last field is reached only
-if everything before it was well-formed, which tells broken text from a sound object with a mistyped field.
+``{"a": 1} junk`` would pass for sound. Here the text is set inside a frame, as the first value of a map whose second
+key is a random seal. No text can spell the seal, so the map has just those two keys only if the text was one
+well-formed value. That tells broken text from a sound object with a mistyped field.
 """
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from landfall.functions.columns import bind
 
@@ -21,48 +33,111 @@ EXACT_WRITE_OPTIONS = WRITE_OPTIONS | {
 }
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
 
+_SEAL = secrets.token_hex(8)
+_FLOATING = (DoubleType, FloatType)
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d+IN-]++|"(?:[^"\\]++|\\.)*+")*+)([\w.+-]++)'
+# How Spark writes a fractional number that it finds in a text field.
+_RESPELLED_NUMBER = r'\A(-?\d++\.\d++(E-?\d++)?|"-?Infinity"|"NaN")\z'
 
-def _parse_framed(pieces: list[Column], element: DataType) -> Column:
-    frame = StructType().add("items", ArrayType(element)).add("closed", BooleanType()).add("trouble", StringType())
-    return F.from_json(F.concat(F.lit('{"items":'), *pieces, F.lit(',"closed":true}')), frame, _PARSE_OPTIONS)
 
+def _frame(text: Column, shape: DataType) -> Column:
+    frame = StructType().add(_SEAL, MapType(StringType(), shape)).add("trouble", StringType())
+    framed = F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), F.try_validate_utf8(text), F.lit(f',"{_SEAL}":null}}}}'))
+    return F.from_json(framed, frame, _PARSE_OPTIONS)
 
-def _is_well_formed(frame: Column) -> Column:
+
+def _value_in(frame: Column) -> Column:
     """Inside a nested struct Spark takes a syntax error for a bad value, so troubled text is checked again."""
-    return frame["closed"] & (frame["trouble"].isNull() | F.json_object_keys(frame["trouble"]).isNotNull())
+    sealed = F.map_keys(frame[_SEAL]) == F.lit(["text", _SEAL])
+    well_formed = frame["trouble"].isNull() | F.json_object_keys(frame["trouble"]).isNotNull()
+    return F.when(sealed & well_formed, frame[_SEAL]["text"])
 
 
-def frame_object(text: Column, shape: DataType) -> Column:
-    """Parse text that should be one JSON object. Read the outcome with `record_in` and `is_mistyped`.
+def parse_object(text: Column, shape: DataType) -> Column:
+    """The text in the given shape; null unless it is exactly one complete JSON object in valid UTF-8.
 
-    Keys match by exact case, unknown ones are ignored, and bare ``NaN`` is allowed.
+    Keys match by exact case, unknown ones are ignored, a mistyped field is null, and bare ``NaN`` is allowed.
     """
-    return _parse_framed([F.lit("["), F.try_validate_utf8(text), F.lit("]")], shape)
+    return bind(_frame(text, shape), _value_in)
 
 
-def record_in(frame: Column) -> Column:
-    """The parsed object; null unless the text was exactly one complete object in valid UTF-8."""
-    return F.when(_is_well_formed(frame) & (F.size(frame["items"]) == 1), frame["items"][0])
+def only_objects(items: Column) -> Column:
+    """A parsed array, or null if one of its items is null."""
+    return bind(items, lambda found: F.when(F.forall(found, lambda item: item.isNotNull()), found))
 
 
-def is_mistyped(frame: Column) -> Column:
-    """Whether a value of a complete object did not fit its field, and so became null."""
-    return frame["trouble"].isNotNull()
+def parse_object_array(text: Column, shape: DataType) -> Column:
+    """Parse a JSON array of objects. The result is null if it is broken or holds anything but objects."""
+    return only_objects(parse_object(text, ArrayType(shape)))
 
 
-def parse_object(text: Column, shape: DataType) -> Column:
-    """`frame_object` and `record_in` as one expression."""
-    return bind(frame_object(text, shape), record_in)
+def _count_leaves(value: Column, shape: DataType, kinds: tuple, test: Callable[[Column], Column]) -> Column:
+    """How many of the values at any depth are of one of the `kinds` of types and pass the test."""
+    if isinstance(shape, StructType):
+        counts = [_count_leaves(value[field.name], field.dataType, kinds, test) for field in shape]
+        return sum(counts, F.lit(0))
+    if isinstance(shape, MapType):
+        return _count_leaves(F.map_values(value), ArrayType(shape.valueType), kinds, test)
+    if isinstance(shape, ArrayType):
+        total = F.aggregate(value, F.lit(0), lambda n, item: n + _count_leaves(item, shape.elementType, kinds, test))
+        return F.coalesce(total, F.lit(0))
+    return F.when(test(value), 1).otherwise(0) if isinstance(shape, kinds) else F.lit(0)
 
 
-def parse_object_array(text: Column, shape: DataType) -> Column:
-    """Parse a JSON array of objects. The result is null if it is broken or holds anything but objects."""
-    return bind(
-        _parse_framed([text], shape),
-        lambda frame: F.when(
-            _is_well_formed(frame) & F.forall(frame["items"], lambda item: item.isNotNull()), frame["items"]
-        ),
-    )
+def _as_written(value: Column, marked: Column, shape: DataType) -> Column:
+    """A parsed value, corrected by its own JSON text `marked`, in which each number is a string behind the seal."""
+    if isinstance(shape, ArrayType):
+        items = F.from_json(marked, "array<string>")
+        return F.zip_with(value, items, lambda item, text: _as_written(item, text, shape.elementType))
+    if isinstance(shape, MapType):
+
+        def entries(texts: Column) -> Column:
+            return F.transform_values(value, lambda key, item: _as_written(item, texts[key], shape.valueType))
+
+        return bind(F.from_json(marked, "map<string, string>"), entries)
+    if isinstance(shape, StructType):
+
+        def fields(texts: Column) -> Column:
+            return F.struct(*(_as_written(value[f.name], texts[f.name], f.dataType).alias(f.name) for f in shape))
+
+        as_texts = StructType([StructField(name, StringType()) for name in shape.names])
+        return F.when(value.isNotNull(), bind(F.from_json(marked, as_texts), fields))
+    if isinstance(shape, _FLOATING):
+        return F.when(~_is_infinite(value) | marked.startswith(_SEAL), value)
+    if isinstance(shape, StringType):
+        return F.when(marked.startswith(_SEAL), F.substr(marked, F.lit(len(_SEAL) + 1))).otherwise(value)
+    return value
+
+
+def _is_infinite(number: Column) -> Column:
+    return F.abs(number) == float("inf")
+
+
+def parse_payload(text: Column, shape: DataType) -> Column:
+    """Like `parse_object`, as a struct of the `value` and whether a `mistyped` field became null.
+
+    It also mends two habits of Spark's parser: it takes the string ``"Infinity"`` for a number, and respells a
+    fractional number that stands in a text field. Only a text with such a value is parsed again.
+    """
+
+    def infinities(value: Column) -> Column:
+        return _count_leaves(value, shape, _FLOATING, _is_infinite)
+
+    def outcome(value: Column, mistyped: Column) -> Column:
+        return F.struct(value.alias("value"), mistyped.alias("mistyped"))
+
+    def review(frame: Column) -> Column:
+        found, troubled = frame[_SEAL]["text"], frame["trouble"].isNotNull()
+        respelled = _count_leaves(found, shape, (StringType,), lambda string: string.rlike(_RESPELLED_NUMBER))
+        marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+        corrected = bind(
+            _as_written(_value_in(frame), marked, shape),
+            lambda value: outcome(value, troubled | (infinities(value) < infinities(found))),
+        )
+        return F.when(infinities(found) + respelled > 0, corrected).otherwise(outcome(_value_in(frame), troubled))
+
+    return bind(_frame(text, shape), review)
 
 
 def parse_document(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import all_null, leaves
-from landfall.functions.json_text import frame_object, is_mistyped, record_in
+from landfall.functions.json_text import parse_payload
 from landfall.operators.rows import decode_value, expand_struct, flatten_structs, parse_json, with_column_once
 from landfall.schemas import READING
 
@@ -39,16 +39,16 @@ def check_messages(messages: DataFrame, schema: StructType = READING) -> DataFra
     * ``no_fields``: none of the declared fields has a value
     * ``ok``
     """
-    frame, record = F.col("frame"), F.col("record")
-    framed = with_column_once(messages, "frame", frame_object(F.col("msg_value").cast("string"), schema))
+    record = F.col("payload.value")
+    parsed = with_column_once(messages, "payload", parse_payload(F.col("msg_value").cast("string"), schema))
     status = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "no_value")
         .when(record.isNull(), "not_object")
-        .when(is_mistyped(frame), "wrong_type")
+        .when(F.col("payload.mistyped"), "wrong_type")
         .when(all_null(leaves(schema, record)), "no_fields")
         .otherwise("ok")
     )
-    return framed.withColumn("record", record_in(frame)).select(*messages.columns, "record.*", status.alias("status"))
+    return parsed.select(*messages.columns, "payload.value.*", status.alias("status"))
 
 
 def outbox_payloads(outbox: DataFrame) -> DataFrame:

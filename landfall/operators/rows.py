@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions import columns
-from landfall.functions.json_text import EXACT_WRITE_OPTIONS, frame_object, record_in
+from landfall.functions.json_text import EXACT_WRITE_OPTIONS, parse_payload
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -26,8 +26,7 @@ def decode_value(messages: DataFrame, column: str = "msg_value", alias: str = "v
 
 def parse_json(rows: DataFrame, schema: StructType, column: str = "value", alias: str = "data") -> DataFrame:
     """Add the JSON text of `column` as a struct. Bad input gives nulls; no row is dropped."""
-    framed = with_column_once(rows, alias, frame_object(F.col(column), schema))
-    return framed.withColumn(alias, record_in(F.col(alias)))
+    return with_column_once(rows, alias, parse_payload(F.col(column), schema)["value"])
 
 
 def expand_struct(rows: DataFrame, column: str = "data") -> DataFrame:

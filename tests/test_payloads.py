@@ -19,6 +19,20 @@ CASES = [
     ('{"temperature": NaN, "humidity": "NaN"}', {"temperature": "NaN", "humidity": "NaN"}, "ok"),
     ('{"timestamp": 20250301}', {"timestamp": "20250301"}, "ok"),
     ('{"timestamp": {"day": [1]}}', {"timestamp": '{"day":[1]}'}, "ok"),
+    ('{"timestamp": 20250301.50, "note": "1 \\" 2"}', {"timestamp": "20250301.50"}, "ok"),
+    ('{"timestamp": 2E+999, "humidity": NaN}', {"timestamp": "2E+999", "humidity": "NaN"}, "ok"),
+    ('{"timestamp": "1.50", "location": {"lat": -1.5}}', {"timestamp": "1.50", "location": {"lat": -1.5}}, "ok"),
+    ('{"temperature": 1e999, "timestamp": "Infinity"}', {"temperature": "Infinity", "timestamp": "Infinity"}, "ok"),
+    ('{"temperature": "Infinity", "humidity": "-INF", "device_id": 1}', {"device_id": 1}, "wrong_type"),
+    ('{"location": {"lat": "\\u0049nfinity", "lon": -1e999}}', {"location": {"lon": "-Infinity"}}, "wrong_type"),
+    ('{"device_id":2}],"x":[1', {}, "not_object"),
+    ('{"device_id":1}],"closed":true} junk', {}, "not_object"),
+    ('{"device_id":1},"x":{}', {}, "not_object"),
+    ('{"device_id":1},"text":{"device_id":2}', {}, "not_object"),
+    ('{"device_id":1},"x":1', {}, "not_object"),
+    ('{"device_id":1}},"x":{"y":1', {}, "not_object"),
+    ('{"device_id":1}}} junk', {}, "not_object"),
+    ('7,"x":{"device_id":1}', {}, "not_object"),
     ('{"device_id": 1, "device_id": 2}', {"device_id": 2}, "ok"),
     ('{"device_id": 1, "items": [], "closed": false, "trouble": "x"}', {"device_id": 1}, "ok"),
     ('{"device_id": "7", "humidity": 1}', {"humidity": 1.0}, "wrong_type"),
@@ -70,6 +84,12 @@ def test_any_schema_can_be_declared(spark):
     ]
 
 
+def test_numbers_keep_their_kind_and_spelling_inside_lists_and_maps(spark):
+    schema = StructType.fromDDL("levels array<double>, labels map<string,string>")
+    sent = messages(spark, [message(0, '{"levels": [1.5, "Infinity", null], "labels": {"a": 1.50, "b": "x"}}')])
+    assert rows(parse_messages(sent, schema)) == [([1.5, None, None], [("a", "1.50"), ("b", "x")])]
+
+
 def test_expanding_opens_one_level_and_flattening_all(spark):
     nested = table(spark, "data struct<a: int, b: struct<c: int>>, n int", [({"a": 1, "b": {"c": 2}}, 0), (None, 1)])
     assert rows(expand_struct(nested)) == [(0, 1, {"c": 2}), (1, None, None)]
