@@ -1,4 +1,4 @@
-"""Splitting CSV lines where the number of cells matters, which Spark's reader hides by padding."""
+"""The one rule by which CSV lines are split. Spark's own reader would split inside quotes that do not open a cell."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ _CELL = r'(?s),((?:[^,"]++|"[^"]*+"?)*+)'
 
 
 def _unquoted(cell: Column) -> Column:
-    cell = F.trim(cell)
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
     inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inside).otherwise(cell)
 
 
-def split_cells(line: Column) -> Column:
-    """A line's cells as an array, without enclosing quotes. Lines without a quote take a faster path."""
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(F.split(line, ","))
+def split_cells(line: Column, padded_quotes: bool = True) -> Column:
+    """A line's cells as an array, without enclosing quotes. Lines without a quote take a faster path.
+
+    :param padded_quotes: whether quotes enclose a cell also if spaces stand around them. If not, no space is lost.
+    """
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    unquoted = F.transform(cells, lambda cell: _unquoted(F.trim(cell) if padded_quotes else cell))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

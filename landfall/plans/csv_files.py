@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.rows import preview
 from landfall.operators.sales import check_sales_lines
+from landfall.runtime import storage
 from landfall.runtime.reporting import job, require
 from landfall.schemas import SALES_TYPES
 from landfall.sinks.dated import DatedDataset, RunDate
@@ -15,9 +16,10 @@ from landfall.sources.files import read_csv
 
 @job
 def preview_csv(spark: SparkSession, path: str, count: int = 20) -> DataFrame:
-    """Print and return `count` rows of CSV files, every column as text."""
-    rows = preview(read_csv(spark, path), count)
-    rows.show(count)
+    """Print in full, and return, the same `count` rows of CSV files, every column as text."""
+    chosen = preview(read_csv(spark, path), count)
+    rows = spark.createDataFrame(chosen.toArrow(), chosen.schema)
+    rows.show(count, truncate=False)
     return rows
 
 
@@ -25,6 +27,7 @@ def preview_csv(spark: SparkSession, path: str, count: int = 20) -> DataFrame:
 def land_csv(spark: SparkSession, path: str, target: str, run_date: RunDate, layout: Layout = JSON_LINES) -> DataFrame:
     """Land every row of CSV files, unconverted, as the snapshot of `run_date`, and return it as read back."""
     require(path=path, target=target)
+    storage.require_reachable(spark, target=target)
     dataset = DatedDataset(spark, target)
     dataset.write(read_csv(spark, path), run_date, layout)
     return dataset.read(run_date)
@@ -33,7 +36,7 @@ def land_csv(spark: SparkSession, path: str, target: str, run_date: RunDate, lay
 @job
 def load_sales(spark: SparkSession, lines: DataFrame, target: str, run_date: RunDate) -> ScreenedOutput:
     """Load numbered sales lines into a typed table, and quarantine the bad ones with their text and reason."""
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     return ScreenedOutput(spark, target, run_date).write(
         check_sales_lines(lines),
         passed=F.col("status") == "ok",

@@ -1,36 +1,42 @@
 """CSV files, and JSON files that earlier runs left in the lake."""
 
+import datetime as dt
 import re
+import secrets
+from collections import Counter
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.conversions import compact_date, utc_date
+from landfall.functions.csv_text import split_cells
+from landfall.operators.rows import with_column_once
+from landfall.operators.skew import Lookup
 from landfall.runtime import storage
-from landfall.runtime.frames import control_table
 from landfall.runtime.reporting import require
 from landfall.runtime.workspace import materialize
 
-# A quote inside a quoted cell is doubled, as in RFC 4180, and a backslash is plain text.
-# Spark fails a whole read on one line with more cells than its limit, which is 20,480 by default.
-_CSV_OPTIONS = {"escape": '"', "maxColumns": "500000", "recursiveFileLookup": "true"}
+# With a separator and a quote that never occur, Spark's CSV reader drops headers and blank lines but splits nothing.
+_UNSPLIT = {"sep": f"\x01{secrets.token_hex(8)}", "quote": "\uffff", "recursiveFileLookup": "true"}
+_LINE = StructType().add("line", "string")
 _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
 # Keeps a stream that has fallen behind from catching up in one huge batch.
 MAX_BATCH_FILES = 10_000
+FOR_GOOD = dt.timedelta(days=36_500)
 
 
-def watch(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader of the files that appear, whole, below a folder.
+def watch(spark: SparkSession, schema: StructType, remember_for: dt.timedelta = FOR_GOOD) -> DataStreamReader:
+    """A reader of the files that appear, whole, below a folder. Names that start with ``_`` or ``.`` are unfinished.
 
-    Spark would ignore a file that is a week older than the newest, as copies that keep their times can be.
+    :param remember_for: files this much older than the newest are forgotten, which bounds the stream's memory. One
+        that arrives with so old a time, as a copy may, is ignored.
     """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_BATCH_FILES, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
+    options = {"maxFilesPerTrigger": MAX_BATCH_FILES, "maxFileAge": f"{remember_for.total_seconds():.0f}s"}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -38,28 +44,59 @@ def _decoded(uri_text: Column) -> Column:
     return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
 
 
-def _path_below(spark: SparkSession, root: str, file_uri: Column) -> Column:
+def _path_below(spark: SparkSession, root: str, address: Column) -> Column:
     """The path of a file below `root`, or its name if `root` is that file."""
-    path = _decoded(F.regexp_replace(file_uri, _SCHEME_AND_HOST, ""))
+    path = F.regexp_replace(address, _SCHEME_AND_HOST, "")
     root_path = unquote(re.sub(_SCHEME_AND_HOST, "", storage.uri(spark, root)))
     below = F.substr(path, F.lit(len(root_path) + 2))
     return F.when(below != "", below).otherwise(F.substring_index(path, "/", -1))
 
 
+def _cells() -> Column:
+    return split_cells(F.col("line"), padded_quotes=False)
+
+
+def _csv_rows(lines: DataFrame, schema: StructType, *beside: str) -> DataFrame:
+    cells = (F.nullif(F.get("cells", place), F.lit("")) for place in range(len(schema)))
+    values = [cell.try_cast(field.dataType).alias(field.name) for cell, field in zip(cells, schema)]
+    return with_column_once(lines, "cells", _cells()).select(*beside, *values)
+
+
+def _text_columns(names: list[str]) -> StructType:
+    """As in Spark, an empty name becomes ``_c`` and its position, and a repeated one gets its position appended."""
+    uses = Counter(name.lower() for name in names)
+    unique = (name if name and uses[name.lower()] == 1 else f"{name or '_c'}{n}" for n, name in enumerate(names))
+    return StructType([StructField(name, StringType()) for name in unique])
+
+
 def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | None = None) -> DataFrame:
     """A CSV file, or all files below a folder. Without a schema, the header names the columns and all are text.
 
     Nothing is trimmed. Empty cells are null, short rows are padded, extra cells and blank lines are dropped.
     """
     require(path=path)
-    return spark.read.options(**_CSV_OPTIONS).csv(str(path), schema=schema, header=header)
-
-
-def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of CSV files as they appear below a folder, with their `file_name`."""
+    reader = spark.read.schema(_LINE).options(**_UNSPLIT)
+    if schema is None:
+        first = reader.csv(str(path), header=False).select(_cells()).first()
+        if first is None:
+            raise ValueError(f"there is no line in {path} to take the columns from")
+        schema = _text_columns([name if header else "" for name in first[0]])
+    return _csv_rows(reader.csv(str(path), header=header), schema)
+
+
+def stream_csv(
+    spark: SparkSession, folder: str, schema: StructType, remember_for: dt.timedelta = FOR_GOOD
+) -> DataFrame:
+    """The rows of CSV files as they appear below a folder, with their `file_name`.
+
+    A file may also come in parts, as a folder ``file_name=NAME`` such as Spark writes. It can then have any name,
+    even one that `watch` would take for unfinished.
+    """
     require(folder=folder)
-    rows = watch(spark, schema).options(**_CSV_OPTIONS).csv(str(folder), header=True)
-    return rows.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "*")
+    lines = watch(spark, _LINE, remember_for).options(**_UNSPLIT).csv(str(folder), header=True)
+    delivery = _decoded(F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1))
+    name = _decoded(F.when(delivery != "", delivery).otherwise(F.col("_metadata.file_name")))
+    return _csv_rows(lines.withColumn("file_name", name), schema, "file_name")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +109,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     scanned = spark.read.option("recursiveFileLookup", True).text(str(path))
     lines, _ = materialize(
         scanned.select(
-            _path_below(spark, path, F.col("_metadata.file_path")).alias("file_name"),
+            _path_below(spark, path, _decoded(F.col("_metadata.file_path"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -86,29 +123,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, ["file_name", "block"]).select("file_name", line_no, "line_text")
 
 
+def _lake_file(spark: SparkSession, root: str, address: Column, written: Column) -> list[Column]:
+    """`file_path`, and `landed_on`: the first yyyyMMdd folder or file name in it, or else the day it was written."""
+    path = _path_below(spark, root, address)
+    named_day = compact_date(F.regexp_extract(path, r"(?:^|[/=])(\d{8})(?:[./]|$)", 1))
+    return [path.alias("file_path"), F.coalesce(named_day, utc_date(written)).alias("landed_on")]
+
+
 def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files below `root`, one per row, as `file_path`, `landed_on` and `body`.
+    """The JSON files below `root` as `file_path`, `landed_on`, `layout`, the file's `size_bytes`, and `body`.
 
-    `landed_on` is the first yyyyMMdd folder or file name in the path, or else the day the file was written.
-    A file is held in memory whole, which suits the many small files that need tidying.
+    A JSON Lines file gives a row per line, and many tasks may share it. A file that starts with ``[`` is one array,
+    sound or damaged as a whole, so it gives one row and must fit in a task's memory. An empty file gives none.
     """
     require(root=root)
-    scanned = spark.read.option("recursiveFileLookup", True).text(str(root), wholetext=True)
-    filled = scanned.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("written"),
-        F.col("value").alias("body"),
+    scanned = spark.read.option("recursiveFileLookup", True).text(str(root), lineSep="\n")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = scanned.select("_metadata", F.col("_metadata.file_path").alias("uri"), F.col("value").alias("body"))
+    heads = lines.where("_metadata.file_block_start = 0").select("*", place)
+    files = heads.groupBy("uri", "_metadata.file_modification_time", "_metadata.file_size").agg(
+        F.min_by(F.col("body").startswith("["), "place").alias("is_array"),
+        (F.col("file_size") / F.avg(F.octet_length("body") + 1)).alias("lines"),
     )
-    files = filled.unionByName(_empty_files(spark, root).withColumn("body", F.lit("")), allowMissingColumns=True)
-    named_day = compact_date(F.regexp_extract("file_path", r"(?:^|[/=])(\d{8})(?:[./]|$)", 1))
-    return files.withColumn("file_path", _path_below(spark, root, F.col("uri"))).select(
-        "file_path", F.coalesce(named_day, utc_date(F.col("written"))).alias("landed_on"), "body"
+    facts = files.select(
+        "uri",
+        "lines",
+        *_lake_file(spark, root, _decoded(F.col("uri")), F.col("file_modification_time")),
+        F.when(F.col("is_array"), "array").otherwise("lines").alias("layout"),
+        F.col("file_size").alias("size_bytes"),
     )
+    described = Lookup(facts, "uri", "lines").attach(lines.select("uri", place, "body"), spread=F.col("place"))
+    file = ["file_path", "landed_on", "layout", "size_bytes"]
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "body")))["body"], "\n").alias("body")
+    arrays = described.where("layout = 'array'").groupBy(*file).agg(whole)
+    return described.where("layout = 'lines'").select(*file, "body").unionByName(arrays)
+
 
+def list_lake_files(spark: SparkSession, root: str) -> DataFrame:
+    """`file_path` and `landed_on` of every file below `root`, the latter only if the path tells it.
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `uri` of each file of zero bytes. Spark lists these, but leaves them out of every scan."""
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    listed = control_table(spark, uri=pa.array(scanned.inputFiles(), pa.string()))
-    same_file = _path_below(spark, root, F.col("uri")) == _path_below(spark, root, F.col("file_path"))
-    return listed.join(scanned.select("_metadata.file_path"), same_file, "left_anti")
+    Spark's own scans leave out files of zero bytes. Hadoop's input format does not, and lets tasks give the names.
+    """
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    settings.set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
+    settings.set("mapreduce.input.fileinputformat.split.maxsize", str(2**30))
+    names = "org.apache.spark.input.StreamInputFormat", "java.lang.String", "org.apache.spark.input.PortableDataStream"
+    unopened = spark._jsc.newAPIHadoopFile(str(root), *map(jvm.Class.forName, names), settings)
+    addresses = spark._jsparkSession.createDataset(unopened.keys().rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    unknown = F.lit(None).cast("timestamp")
+    return DataFrame(addresses.toDF(), spark).select(*_lake_file(spark, root, F.col("value"), unknown))

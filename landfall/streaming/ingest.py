@@ -19,7 +19,7 @@ from landfall.sinks.dated import RunDate, run_date_text
 from landfall.sinks.files import EXACT_JSON_LINES, PARQUET, Layout
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.streams import Trigger, every, read_stream_output, stream_to_files
-from landfall.sources.files import stream_csv
+from landfall.sources.files import FOR_GOOD, stream_csv
 from landfall.sources.topics import StreamStart, Topic, offsets_from_json
 
 # Each output's layout and live pace. Parquet waits for more rows, because tiny Parquet files are wasteful.
@@ -46,7 +46,7 @@ def ingest_topic(
     :param start: where a first start begins; by default it skips the backlog. A restart always resumes.
     :param keep: envelope columns to land beside the payload.
     """
-    require(target=target, checkpoint=checkpoint)
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
     day = F.date_format(utc_date(F.col("msg_ts")), "yyyyMMdd") if run_date is None else F.lit(run_date_text(run_date))
     messages = topic.stream(spark, checkpoint, start).withColumn("run_date", day)
     readings = parse_messages(messages, schema, keep=[*keep, "run_date"])
@@ -69,7 +69,7 @@ def ingest_topic_twice(
     Name a single one in `outputs` to restart it alone. The starting offsets are fixed once for both, so they
     hold the same messages even if they first start at different moments.
     """
-    require(target=target, checkpoint=checkpoint)
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
     start = topic.first_start(spark, checkpoint, start)
     queries = {}
     for name in outputs:
@@ -95,7 +95,7 @@ def backfill_then_stream(
     The stream starts at the very offsets that the backfill saved, so there is neither gap nor overlap.
     The backfill ends at `handover`, or at the topic's current end, and is not repeated on a restart.
     """
-    require(target=target, checkpoint=checkpoint)
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
     history = IncrementalDataset(spark, storage.join(target, "backfill"))
     if history.mark is None:
         history = load_new_messages(spark, topic, history.path, run_date, until=handover)
@@ -119,10 +119,11 @@ def ingest_csv_drops(
     schema: StructType = SALES_TEXT,
     layout: Layout = EXACT_JSON_LINES,
     trigger: Trigger = None,
+    remember_for: dt.timedelta = FOR_GOOD,
 ) -> StreamingQuery:
-    """Watch a folder and append the rows of each new CSV file, once, with the file's name."""
-    require(target=target, checkpoint=checkpoint)
-    return stream_to_files(stream_csv(spark, folder, schema), target, checkpoint, layout, trigger=trigger)
+    """Watch a folder and append the rows of each new CSV file, once, with the file's name; see `watch`."""
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
+    return stream_to_files(stream_csv(spark, folder, schema, remember_for), target, checkpoint, layout, trigger=trigger)
 
 
 @job
