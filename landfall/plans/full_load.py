@@ -17,7 +17,7 @@ from landfall.runtime import storage
 from landfall.runtime.frames import control_table, run_together
 from landfall.runtime.reporting import MissingSetting, job, log, require
 from landfall.sinks.dated import DatedDataset, RunDate, dated_folder, run_date_text
-from landfall.sinks.files import Layout
+from landfall.sinks.files import JSON_LINES, ONE_JSON_FILE
 from landfall.sources.documents import DocumentStore
 from landfall.sources.slices import Slices
 from landfall.sources.tables import Database
@@ -54,16 +54,17 @@ def load_all_sources(spark: SparkSession, sources: Sources, lake: str, run_date:
     counts = run_together(spark, steps)
     columns = {name: pa.array([found[name] for found in counts.values()], pa.int64()) for name in _COUNTS}
     manifest = DatedDataset(spark, storage.join(lake, "manifest"))
-    manifest.write(control_table(spark, dataset=list(counts), **columns), run_date, Layout("json", num_files=1))
+    manifest.write(control_table(spark, dataset=list(counts), **columns), run_date, ONE_JSON_FILE)
     return manifest.read(run_date).select("dataset", "run_date", *_COUNTS)
 
 
 def _checked_loads(spark: SparkSession, sources: Sources, lake: str) -> dict[str, Callable]:
     require(lake=lake, **{name: value for name, value in vars(sources).items() if name != "slices"})
+    storage.require_reachable(spark, lake=lake)
     if not storage.exists(spark, sources.csv_path):
         raise MissingSetting(f"there are no CSV files at {sources.csv_path}")
     others = {
-        "collections": partial(merge_collections, spark, sources.store, sources.collections),
+        "collections": partial(merge_collections, spark, sources.store, sources.collections, layout=JSON_LINES),
         "readings": partial(backfill_topic, spark, sources.topic),
         "sales": partial(land_csv, spark, sources.csv_path),
     }

@@ -3,12 +3,20 @@
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from landfall.runtime.reporting import MissingSetting, mask, require
+
+# Beside a dataset's folders: the reruns under way, and what finished ones have replaced. Readers skip such names.
+STAGED, SUPERSEDED = "_staged", "_superseded"
+
 
 def join(root: str, *parts: str) -> str:
     """Join path segments without disturbing a scheme such as ``s3a://``."""
@@ -40,6 +48,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def require_reachable(spark: SparkSession, **folders: str) -> None:
+    """Fail unless each folder exists or could be made: its store answers, and has its bucket. Nothing is written."""
+    require(**folders)
+    for name, folder in folders.items():
+        try:
+            file_system, nearest = _resolve(spark, folder)
+            nearest = file_system.makeQualified(nearest)
+            while not (nearest.isRoot() or file_system.exists(nearest)):
+                nearest = nearest.getParent()
+            if nearest.isRoot():
+                # An object store reports the root as present whether or not the bucket is.
+                file_system.listStatusIterator(nearest).hasNext()
+            problem = None if file_system.getFileStatus(nearest).isDirectory() else f"{nearest} is a file"
+        except (Py4JJavaError, PySparkException) as error:
+            problem = getattr(error, "java_exception", error)
+        if problem is not None:
+            raise MissingSetting(mask(f"the {name} {folder} cannot be reached: {problem}"))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -87,6 +114,43 @@ def remember(spark: SparkSession, path: str, compute: Callable[[], Any]) -> Any:
     return read_json(spark, path)
 
 
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, new_path = _resolve(spark, destination)
+    if not (file_system.mkdirs(new_path.getParent()) and file_system.rename(_hadoop_path(spark, source), new_path)):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write to, which is `folder` once the block has ended without an error.
+
+    What was there before stays readable until then. It is not deleted, but set aside below `SUPERSEDED`.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    hadoop_path = _hadoop_path(spark, folder)
+    parent = hadoop_path.getParent().toString() or "."
+    staged = OwnFolder(spark, join(parent, STAGED), hadoop_path.getName())
+    try:
+        yield staged.path
+    except BaseException:
+        staged.discard()
+        raise
+    set_aside = join(parent, SUPERSEDED, staged.name)
+    _move(spark, folder, set_aside)
+    try:
+        _move(spark, staged.path, folder)
+    except BaseException:
+        _move(spark, set_aside, folder)
+        raise
+
+
+def replaced_folders(spark: SparkSession, parent: str) -> list[str]:
+    """What `replacing` has set aside below a dataset. No reader looks there, so these may be deleted."""
+    return [join(parent, SUPERSEDED, name) for name in list_names(spark, join(parent, SUPERSEDED))]
+
+
 class OwnFolder:
     """A folder under a new, random name. It holds only what this run writes, so this run may remove it."""
 

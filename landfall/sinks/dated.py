@@ -65,9 +65,10 @@ class DatedDataset:
         self._schema = schema or StructType()
 
     def write(self, rows: DataFrame, run_date: RunDate, layout: Layout = JSON_LINES) -> Snapshot:
-        """Land `rows` as the snapshot of a date. Without rows, the date's snapshot becomes empty."""
-        row_count = write_files(rows, dated_folder(self.path, run_date), layout, replace=True)
-        return self._finish(run_date, layout, rows.schema, row_count)
+        """Land `rows` as the snapshot of a date. No rows empty it, and a failure leaves it as it was."""
+        with storage.replacing(self.spark, dated_folder(self.path, run_date)) as folder:
+            self._finish(folder, layout, rows.schema, write_files(rows, folder, layout))
+        return self.snapshot(run_date)
 
     def write_many(self, rows: DataFrame, date_column: str, layout: Layout = JSON_LINES) -> None:
         """Land the snapshot of every date in `date_column`. All dates that are new land in a single write."""
@@ -82,7 +83,7 @@ class DatedDataset:
             if run_date in reruns:
                 self.write(rows.where(day == run_date).drop(date_column), run_date, layout)
             else:
-                self._finish(run_date, layout, rows.drop(date_column).schema, row_count)
+                self._finish(dated_folder(self.path, run_date), layout, rows.drop(date_column).schema, row_count)
 
     def snapshot(self, run_date: RunDate) -> Snapshot | None:
         """The finished snapshot of a date, if there is one."""
@@ -122,11 +123,9 @@ class DatedDataset:
         matches = (re.fullmatch(r"run_date=([0-9]{8})", name) for name in storage.list_names(self.spark, self.path))
         return [match[1] for match in matches if match]
 
-    def _finish(self, run_date: RunDate, layout: Layout, schema: StructType, row_count: int) -> Snapshot:
-        folder = dated_folder(self.path, run_date)
+    def _finish(self, folder: str, layout: Layout, schema: StructType, row_count: int) -> None:
         receipt = {"format": layout.format, "schema": schema.jsonValue(), "rows": row_count}
         storage.create_json(self.spark, storage.join(folder, _RECEIPT), receipt)
-        return Snapshot(folder, run_date_text(run_date), layout.format, schema, row_count)
 
     def _read(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         if not snapshots:

@@ -47,22 +47,22 @@ class Layout:
 
 
 JSON_LINES = Layout("json")
+ONE_JSON_FILE = Layout("json", num_files=1)
 EXACT_JSON_LINES = Layout("json", microseconds=True)
 JSON_ARRAYS = Layout("json_array")
 PARQUET = Layout("parquet")
 
 
-def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES, replace: bool = False) -> int:
-    """Write rows to a folder, which must be new unless it is to be replaced, and return how many there were."""
-    mode = "overwrite" if replace else "errorifexists"
+def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES) -> int:
+    """Write rows to a new folder, and return how many there were. To overwrite one, see `storage.replacing`."""
     if layout.num_files:
         # Unlike coalesce, this keeps the scan and the parsing spread over the cluster.
         rows = rows.repartition(layout.num_files)
     rows, row_count = counted(rows)
     if layout.format != "json_array":
-        rows.write.mode(mode).format(layout.format).options(**layout.options).save(path)
+        rows.write.format(layout.format).options(**layout.options).save(path)
         return row_count()
-    write_arrays(to_json_rows(rows, options=layout.options), path, mode, one_per_task=bool(layout.num_files))
+    write_arrays(to_json_rows(rows, options=layout.options), path, one_per_task=bool(layout.num_files))
     if row_count() == 0:
         # A source without any partition runs no task that could open an array.
         write_empty_array(rows.sparkSession, path)

@@ -20,7 +20,7 @@ _VERBATIM_LINES = {"extension": "json", "sep": "\x01", "quote": "\x02"}
 _BRACKET_LINES = 2
 
 
-def write_arrays(records: DataFrame, path: str, mode: str, one_per_task: bool) -> None:
+def write_arrays(records: DataFrame, path: str, one_per_task: bool) -> None:
     """Write a column of JSON objects. Each task frames its own arrays, holding only one batch in memory."""
     per_file = sys.maxsize - _BRACKET_LINES if one_per_task else RECORDS_PER_FILE
 
@@ -43,7 +43,7 @@ def write_arrays(records: DataFrame, path: str, mode: str, one_per_task: bool) -
                 held, waiting, room = ready[-1:], waiting[taken:], room - taken
         yield lines(held, pa.array(["]"]))
 
-    writer = records.mapInArrow(frame, "line string").write.mode(mode).options(**_VERBATIM_LINES)
+    writer = records.mapInArrow(frame, "line string").write.options(**_VERBATIM_LINES)
     writer.option("maxRecordsPerFile", per_file + _BRACKET_LINES).csv(path)
 
 

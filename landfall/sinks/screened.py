@@ -20,7 +20,7 @@ class ScreenedOutput:
     """The folders ``check_outcome=accepted`` and ``check_outcome=quarantined`` of one run date.
 
     Both come from a single write. So the input is read and checked once, every row ends up in exactly one
-    of them, and a rerun replaces them together. In Parquet each part also has the other's columns, all null.
+    of them, and a rerun replaces both or neither. In Parquet each part also has the other's columns, all null.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_date: RunDate):
@@ -51,13 +51,14 @@ class ScreenedOutput:
         if folder_column:
             folders.append(folder_column)
             routed = routed.hint("rebalance", *folders)
-        folder_writer(routed, layout, *folders, mode="overwrite").save(self.path)
         receipt = {
             "format": layout.format,
             "accepted": StructType([rows.schema[name] for name in accepted_columns]).jsonValue(),
             "quarantined": StructType([rows.schema[name] for name in quarantined_columns]).jsonValue(),
         }
-        storage.create_json(self.spark, storage.join(self.path, _RECEIPT), receipt)
+        with storage.replacing(self.spark, self.path) as folder:
+            folder_writer(routed, layout, *folders).save(folder)
+            storage.create_json(self.spark, storage.join(folder, _RECEIPT), receipt)
         return self
 
     def accepted(self) -> DataFrame:

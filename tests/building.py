@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.runtime.storage import SUPERSEDED
 from landfall.schemas import MESSAGE
 from landfall.sources.topics import FileTopic
 
@@ -93,7 +94,8 @@ def failing_where(rows_: DataFrame, condition: Column) -> DataFrame:
 
 
 def data_files(folder: str | Path) -> list[Path]:
-    return sorted(Path(folder).rglob("part-*"))
+    """The files that readers see, which those set aside by a rerun are not."""
+    return sorted(path for path in Path(folder).rglob("part-*") if SUPERSEDED not in path.relative_to(folder).parts)
 
 
 def json_lines(folder: str | Path) -> list[dict]:
