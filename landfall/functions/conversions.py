@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _ISO_INSTANT = rf"{_ISO_DATE}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
-_MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -40,10 +40,21 @@ def amount(text: Column) -> Column:
     return F.when(_matches(text, r"-?\d+(\.\d{1,2})?"), text.try_cast("decimal(12,2)"))
 
 
+def number(text: Column) -> Column:
+    """A double in decimal or scientific notation, NaN or an infinity. Java's ``1f`` and ``0x1p3`` are refused."""
+    spelling = r" *([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity) *"
+    return F.when(_matches(text, spelling), text.try_cast("double"))
+
+
+def truth_value(text: Column) -> Column:
+    """A boolean written as true or false, in any case."""
+    return F.when(folded(text).isin("true", "false"), text.try_cast("boolean"))
+
+
 def whole_number(text: Column) -> Column:
     """A 32-bit integer in any spelling, such as ``3`` or ``3.0``. A fraction is not cut off but refused."""
-    number = text.try_cast("double")
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    value = number(text)
+    return F.when(value == F.rint(value), value.try_cast("int"))
 
 
 def folded(text: Column) -> Column:
@@ -64,9 +75,9 @@ def period_number(instant: Column, micros: int) -> Column:
 
 def utc_hour(instant: Column) -> Column:
     """The start of an instant's UTC hour, whatever the session's time zone."""
-    return F.timestamp_micros(period_number(instant, _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
+    return F.timestamp_micros(period_number(instant, MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
 def utc_date(instant: Column) -> Column:
     """An instant's UTC date, whatever the session's time zone."""
-    return F.date_from_unix_date(period_number(instant, 24 * _MICROS_PER_HOUR).cast("int"))
+    return F.date_from_unix_date(period_number(instant, 24 * MICROS_PER_HOUR).cast("int"))

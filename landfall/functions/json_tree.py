@@ -1,7 +1,7 @@
 """Walking JSON objects of unknown shape and depth.
 
 Spark's expressions cannot recurse, so this is done in Python over Arrow batches. Text that is not a JSON
-object counts as ``{}``.
+object counts as ``{}``. An object that is nested too deeply to be read, thousands of levels, fails the job.
 """
 
 import json
@@ -29,11 +29,20 @@ _LEAVES = pa.list_(
     pa.struct({"path": pa.string(), "kind": pa.string(), "text_value": pa.string(), "number_value": pa.float64()})
 )
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# Each skips to the next well-formed value of its kind. At anything ill-formed they stop, and leave the rest as it is.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)-?(?:0|[1-9]\d*+)(?:(\.)\d++)?(?:([eE])[+-]?\d++)?(?![\d.eE+-])'
+
 
 def _load(text: str | None, decoder: json.JSONDecoder) -> dict:
     try:
         document = decoder.decode(text or "{}")
-    except (ValueError, RecursionError):
+    except ValueError:
+        return {}
+    except RecursionError:
+        if text.lstrip().startswith("{"):
+            raise ValueError("a document is nested too deeply to be read") from None
         return {}
     return document if type(document) is dict else {}
 
@@ -68,11 +77,20 @@ def _leaf(path: str, value: object) -> tuple:
     return _utf8(path), _KINDS[type(value)], text, None
 
 
+def skeleton_of(text: Column) -> Column:
+    """JSON text with one fixed value in place of all strings, of all whole and of all fractional numbers.
+
+    It has the same shape, and is as valid or broken as it was. Millions of documents share a few skeletons, so group
+    by this first, and only those few have to cross into Python for `shape_of`.
+    """
+    without_strings = F.regexp_replace(F.try_validate_utf8(text), _NEXT_STRING_VALUE, '$1""')
+    return F.regexp_replace(without_strings, _NEXT_NUMBER, r"$1\1$2\0$3\0")
+
+
 def shape_of(text: Column, enter_arrays: bool) -> Column:
     """An object's paths and their kinds, without the values, as canonical text.
 
-    Millions of documents share a few shapes, so group by this before opening it with `shape_fields`.
-    If arrays are entered, their elements share the path ``name[]``.
+    Open it with `shape_fields`. If arrays are entered, their elements share the path ``name[]``.
     """
     position = "[]" if enter_arrays else None
 

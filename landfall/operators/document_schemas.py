@@ -1,6 +1,9 @@
 """Finding the nested schema of JSON documents, and reading them in it."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +20,22 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from landfall.functions.columns import column
-from landfall.functions.conversions import iso_instant, whole_number
-from landfall.functions.json_text import parse_document, parse_object
+from landfall.functions.columns import bind, column
+from landfall.functions.conversions import iso_instant, number, truth_value, whole_number
+from landfall.functions.json_text import kind_of, parse_document, parse_object, pick_fields
 from landfall.operators.rows import with_column_once
 from landfall.operators.union import rewrite_type, with_distinct_names
-from landfall.runtime.session import overriding
 
+# The session setting under which a document that repeats a key is not skipped by `infer_schemas`.
+REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+KINDS_COLUMN = "_json_kinds"
 _ID = StructField("_id", StringType())
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
 _FROM_TEXT = {
     "timestamp": iso_instant,
     "int": whole_number,
+    "double": number,
+    "boolean": truth_value,
     "array<string>": lambda text: F.from_json(text, "array<string>"),
 }
 
@@ -39,14 +46,17 @@ def _plain_type(data_type: DataType) -> DataType:
     return DoubleType() if isinstance(data_type, DecimalType) else data_type
 
 
-def infer_schema(documents: DataFrame) -> StructType:
-    """The schema that holds `_id` and every field of every `doc`, found in one aggregation.
+def infer_schemas(documents: DataFrame) -> dict[str, StructType]:
+    """For each `collection`, the schema that holds `_id` and every field of every `doc`, found in one aggregation.
 
     Whole and fractional numbers unite as double and other clashes as text. A field that is always null keeps
     the null type, so that another collection can still decide it.
     """
-    with overriding(documents.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        described = documents.agg(F.schema_of_variant_agg(parse_document(F.col("doc")))).first()[0]
+    found = documents.groupBy("collection").agg(F.schema_of_variant_agg(parse_document(F.col("doc"))))
+    return {collection: _from_description(described) for collection, described in found.collect()}
+
+
+def _from_description(described: str) -> StructType:
     if not described.startswith("OBJECT"):
         return StructType([_ID])
     found = DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described))
@@ -63,15 +73,26 @@ def storable(schema: StructType) -> StructType:
     return StructType([StructField(field.name, rewrite_type(field.dataType, rule)) for field in schema])
 
 
-def parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
+def _kinds(paths: Sequence[str]) -> Column:
+    def by_path(picked: Column) -> Column:
+        kinds = [kind_of(reduce(getitem, path.split("."), picked)) for path in paths]
+        return F.map_from_arrays(F.lit(list(paths)), F.array(*kinds))
+
+    return bind(pick_fields(F.col("doc"), dict.fromkeys(paths, VariantType())), by_path).alias(KINDS_COLUMN)
+
+
+def parse_documents(documents: DataFrame, schema: StructType, kinds_of: Sequence[str] = ()) -> DataFrame:
     """Documents as nested rows, `_id` first. An unreadable one keeps its id and is null otherwise.
 
     A text field takes any value: a string unchanged, anything else as its JSON.
+
+    :param kinds_of: dotted paths whose JSON kind is kept in the map `KINDS_COLUMN`. It tells the number 12 from the
+        string "12" also where a clash has made text of both.
     """
     fields = storable(StructType([field for field in schema if field.name != _ID.name]))
     named = StructType(with_distinct_names(StructType([_ID, *fields])).fields[1:])
     parsed = with_column_once(documents, "fields", parse_object(F.col("doc"), fields).cast(named))
-    return parsed.select(F.col("object_id").alias(_ID.name), "fields.*")
+    return parsed.select(F.col("object_id").alias(_ID.name), "fields.*", *([_kinds(kinds_of)] if kinds_of else []))
 
 
 def _as_text(value: Column, data_type: DataType) -> Column:

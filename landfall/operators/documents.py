@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from landfall.functions.columns import bind, digest
-from landfall.functions.conversions import iso_instant
+from landfall.functions.conversions import iso_instant, number, truth_value
 from landfall.functions.json_text import if_string, kind_of, parse_document, pick_fields
-from landfall.functions.json_tree import leaves_of, shape_fields, shape_of
+from landfall.functions.json_tree import leaves_of, shape_fields, shape_of, skeleton_of
 from landfall.operators.rows import with_column_once
 from landfall.runtime.frames import collect_control_rows, join_control_table
 
@@ -33,10 +33,10 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
 
 
 def _fields(documents: DataFrame, enter_arrays: bool) -> DataFrame:
-    """Per collection, shape and `path`: its `kinds` and the number of `documents` of that shape."""
-    shapes = documents.select("collection", shape_of(F.col("doc"), enter_arrays).alias("shape"))
-    counts = shapes.groupBy("collection", "shape").agg(F.count("*").alias("documents"))
-    return counts.select("collection", "documents", F.explode(shape_fields(F.col("shape"))).alias("path", "kinds"))
+    """Per collection, skeleton and `path`: its `kinds` and the number of `documents` with that skeleton."""
+    alike = documents.groupBy("collection", skeleton_of(F.col("doc")).alias("skeleton"))
+    fields = F.explode(shape_fields(shape_of(F.col("skeleton"), enter_arrays))).alias("path", "kinds")
+    return alike.agg(F.count("*").alias("documents")).select("collection", "documents", fields)
 
 
 def field_inventory(documents: DataFrame) -> DataFrame:
@@ -132,8 +132,8 @@ def catalog_rows(products: DataFrame) -> DataFrame:
         "object_id",
         "product.name",
         "product.category",
-        F.col("product.price_usd").try_cast("double").alias("price_usd"),
-        F.col("product.in_stock").try_cast("boolean").alias("in_stock"),
+        number(F.col("product.price_usd")).alias("price_usd"),
+        truth_value(F.col("product.in_stock")).alias("in_stock"),
         iso_instant(F.col("product.added_on")).alias("added_on"),
     )
     return rows.where(F.col("sku").isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.functions.conversions import whole_number
+from landfall.functions.conversions import number, whole_number
 from landfall.functions.json_text import parse_object, parse_object_array
 from landfall.operators.payloads import is_empty
 from landfall.schemas import POSITION, READING
@@ -12,12 +12,17 @@ from landfall.schemas import POSITION, READING
 _AS_TEXT = StructType([StructField(name, StringType()) for name in READING.names])
 
 
+def _measured(text: Column) -> Column:
+    """A number that a sensor could have meant, which an infinity is not."""
+    return F.when(~text.contains("Infinity"), number(text))
+
+
 def _location(text: Column) -> Column:
     """From an object, or from a pair written as ``lat;lon``."""
 
     def coordinate(key: str, place: int) -> Column:
         in_pair = F.regexp_extract(text, r"\A([^;]*);([^;]*)\z", place)
-        return F.coalesce(F.get_json_object(text, f"$.{key}"), in_pair).try_cast("double").alias(key)
+        return _measured(F.coalesce(F.get_json_object(text, f"$.{key}"), in_pair)).alias(key)
 
     return F.struct(coordinate("lat", 1), coordinate("lon", 2))
 
@@ -49,8 +54,8 @@ def repair_messages(quarantined: DataFrame) -> DataFrame:
         "record_no",
         "repair",
         whole_number(record["device_id"]).alias("device_id"),
-        record["temperature"].try_cast("double").alias("temperature"),
-        record["humidity"].try_cast("double").alias("humidity"),
+        _measured(record["temperature"]).alias("temperature"),
+        _measured(record["humidity"]).alias("humidity"),
         record["timestamp"].alias("timestamp"),
         _location(record["location"]).alias("location"),
     )

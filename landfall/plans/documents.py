@@ -1,7 +1,6 @@
 """Jobs that land document collections."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +10,27 @@ from landfall.operators.documents import catalog_rows, check_documents
 from landfall.operators.latest import latest_per_key
 from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name, unite_schemas
+from landfall.runtime import storage
 from landfall.runtime.reporting import job, require
 from landfall.sinks.dated import DatedDataset, RunDate
-from landfall.sinks.files import JSON_LINES, Layout
+from landfall.sinks.files import ONE_JSON_FILE, Layout
 from landfall.sinks.screened import ScreenedOutput
 from landfall.sinks.stored_table import StoredTable
 from landfall.sources.documents import DocumentStore
 
-# Merged collections land as one JSON file up to this many documents, a few hundred megabytes.
-MAX_SINGLE_FILE_DOCUMENTS = 1_000_000
 _TAG = StructType([StructField("source", StringType())])
 
 
-def read_united(spark: SparkSession, store: DocumentStore, collections: Sequence[str]) -> DataFrame:
+def read_united(
+    spark: SparkSession, store: DocumentStore, collections: Sequence[str], kinds_of: Sequence[str] = ()
+) -> DataFrame:
     """All documents of the collections under one schema, each tagged with its collection as `source`.
 
     The schemas are united before any document is parsed. A value is thus converted once, from its original
     spelling: 3 becomes the text "3", and not "3.0" by way of its own collection's double.
     """
-    schema = unite_schemas([*(store.schema(spark, name) for name in collections), _TAG])
-    return union_by_name(*(tag_source(store.read(spark, name, schema), name) for name in collections))
+    schema = unite_schemas([store.schema(spark, *collections), _TAG])
+    return union_by_name(*(tag_source(store.read(spark, name, schema, kinds_of), name) for name in collections))
 
 
 @job
@@ -40,19 +40,19 @@ def merge_collections(
     collections: Sequence[str],
     target: str,
     run_date: RunDate,
-    layout: Layout = JSON_LINES,
+    layout: Layout = ONE_JSON_FILE,
+    kinds_of: Sequence[str] = (),
 ) -> DataFrame:
     """Land the united collections as the snapshot of `run_date`, and return it as read back.
 
-    JSON lands as a single file unless the layout says otherwise or there are more than
-    `MAX_SINGLE_FILE_DOCUMENTS`. Beyond that every task writes its own, since one would take too long.
+    :param layout: by default one file, which one task must write. For large collections choose a layout without
+        `num_files`, such as `JSON_LINES`: each task then writes its own file, and nothing is shuffled.
+    :param kinds_of: dotted paths whose JSON kind is landed too; see `parse_documents`.
     """
     require(collections=collections, target=target)
-    if layout.format != "parquet" and layout.num_files is None:
-        if sum(store.count(spark, name) for name in collections) <= MAX_SINGLE_FILE_DOCUMENTS:
-            layout = replace(layout, num_files=1)
+    storage.require_reachable(spark, target=target)
     dataset = DatedDataset(spark, target)
-    dataset.write(read_united(spark, store, collections), run_date, layout)
+    dataset.write(read_united(spark, store, collections, kinds_of), run_date, layout)
     return dataset.read(run_date)
 
 
@@ -62,6 +62,7 @@ def validate_collection(
 ) -> ScreenedOutput:
     """Land the documents that have all `declared` fields, and quarantine the others with their `faults`."""
     require(declared=declared, target=target)
+    storage.require_reachable(spark, target=target)
     return ScreenedOutput(spark, target, run_date).write(
         check_documents(documents, declared),
         passed=F.size("faults") == 0,
@@ -76,7 +77,7 @@ def upsert_catalog(spark: SparkSession, products: DataFrame, target: str) -> Sto
 
     The winner depends only on the documents, so batches may come in any order and more than once.
     """
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     arrived = catalog_rows(products)
     table = StoredTable(spark, target).create(arrived.schema)
     table.replace(latest_per_key(table.read().unionByName(arrived), ["sku"], ["added_on", "object_id"]))

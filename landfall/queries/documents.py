@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.document_schemas import typed_field
+from landfall.operators.document_schemas import KINDS_COLUMN, typed_field
 from landfall.operators.documents import copied_documents, field_inventory, flatten_documents, sampled_fields
 from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name
@@ -15,7 +15,7 @@ from landfall.queries.shared_sql import json_object
 from landfall.runtime.frames import run_together
 from landfall.runtime.workspace import new_workspace
 from landfall.schemas import DECLARED_FIELDS
-from landfall.sinks.files import PARQUET
+from landfall.sinks.files import JSON_LINES, PARQUET
 from landfall.sources.documents import ExportedCollections
 
 # The fields of the merged collections that consumers rely on, and the type they expect of each.
@@ -51,6 +51,9 @@ def _instant_sql(text: str) -> str:
              THEN make_timestamp(epoch_us(TRY_CAST({text} AS TIMESTAMPTZ))) END"""
 
 
+_IN_STOCK_SQL = "CASE lower(trim(doc ->> 'in_stock')) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
 def _nodes_sql(position: str) -> str:
     return f"""
 nodes AS (
@@ -65,15 +68,13 @@ nodes AS (
 
 
 def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = ExportedCollections(data_dir)
-    tagged = (tag_source(store.documents(spark, name), name, "collection") for name in COLLECTIONS)
-    return union_by_name(*tagged).select("collection", "object_id", "doc")
+    return ExportedCollections(data_dir).tagged(spark, COLLECTIONS)
 
 
 def collection_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both collections tagged, united by field name and landed as JSON Lines, seen through their usual fields."""
+    """Both collections tagged, united by field name and landed in a file per task, seen through their usual fields."""
     target = new_workspace(spark, "collections")
-    landed = merge_collections(spark, ExportedCollections(data_dir), COLLECTIONS, target, RUN_DATE)
+    landed = merge_collections(spark, ExportedCollections(data_dir), COLLECTIONS, target, RUN_DATE, JSON_LINES)
     fields = [typed_field(landed.schema, path, wanted) for path, wanted in _MERGED_FIELDS.items()]
     return landed.select("_id", "source", *fields, "run_date")
 
@@ -84,7 +85,7 @@ SELECT object_id AS _id, collection AS source, doc ->> 'name' AS name, doc ->> '
        doc ->> '$.location.city' AS city, doc ->> '$.location.country' AS country, doc ->> 'status' AS status,
        {_instant_sql("doc ->> 'installed_at'")} AS installed_at,
        TRY_CAST(doc ->> 'capacity_kw' AS DOUBLE) AS capacity_kw, doc ->> 'sku' AS sku, doc ->> 'category' AS category,
-       TRY_CAST(doc ->> 'price_usd' AS DOUBLE) AS price_usd, TRY_CAST(doc ->> 'in_stock' AS BOOLEAN) AS in_stock,
+       TRY_CAST(doc ->> 'price_usd' AS DOUBLE) AS price_usd, {_IN_STOCK_SQL} AS in_stock,
        doc ->> '$.specs.voltage' AS voltage, doc ->> '$.specs.wattage' AS wattage,
        TRY_CAST(doc ->> '$.specs.warranty_years' AS INTEGER) AS warranty_years,
        {_instant_sql("doc ->> 'added_on'")} AS added_on, '20250308' AS run_date
@@ -94,13 +95,14 @@ FROM docs
 
 def collection_merge_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both collections landed as one Parquet table, seen through the fields whose types clash between them."""
-    target = new_workspace(spark, "collections")
-    landed = merge_collections(spark, ExportedCollections(data_dir), COLLECTIONS, target, RUN_DATE, PARQUET)
+    store, target = ExportedCollections(data_dir), new_workspace(spark, "collections")
+    landed = merge_collections(spark, store, COLLECTIONS, target, RUN_DATE, PARQUET, kinds_of=["specs.units"])
+    is_number = F.col(KINDS_COLUMN)["specs.units"].isin("integer", "double")
     return landed.select(
         "_id",
         "source",
         *[typed_field(landed.schema, path) for path in ("name", "rating", "serial", "contact", "specs.voltage")],
-        typed_field(landed.schema, "specs.units", "double"),
+        F.when(is_number, typed_field(landed.schema, "specs.units", "double")).alias("units"),
         F.array_join(typed_field(landed.schema, "tags", "array<string>"), ",").alias("tags"),
         "run_date",
     )
@@ -110,7 +112,8 @@ COLLECTION_MERGE_PARQUET_SQL = f"""
 WITH {DOCUMENTS}
 SELECT object_id AS _id, collection AS source, doc ->> 'name' AS name, doc ->> 'rating' AS rating,
        doc ->> 'serial' AS serial, doc ->> 'contact' AS contact, doc ->> '$.specs.voltage' AS voltage,
-       TRY_CAST(doc ->> '$.specs.units' AS DOUBLE) AS units,
+       CASE WHEN json_type(doc, '$.specs.units') <> 'VARCHAR' THEN TRY_CAST(doc ->> '$.specs.units' AS DOUBLE) END
+           AS units,
        CASE WHEN json_type(doc, 'tags') = 'ARRAY' THEN coalesce(array_to_string(doc ->> '$.tags[*]', ','), '') END
            AS tags,
        '20250308' AS run_date
@@ -222,7 +225,7 @@ def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_CATALOG_UPSERT_SQL = f"""
 WITH {DOCUMENTS}
 SELECT doc ->> 'sku' AS sku, object_id, doc ->> 'name' AS name, doc ->> 'category' AS category,
-       TRY_CAST(doc ->> 'price_usd' AS DOUBLE) AS price_usd, TRY_CAST(doc ->> 'in_stock' AS BOOLEAN) AS in_stock,
+       TRY_CAST(doc ->> 'price_usd' AS DOUBLE) AS price_usd, {_IN_STOCK_SQL} AS in_stock,
        {_instant_sql("doc ->> 'added_on'")} AS added_on
 FROM docs WHERE collection = 'products' AND json_type(doc, 'sku') = 'VARCHAR'
 QUALIFY row_number() OVER (PARTITION BY sku ORDER BY added_on DESC NULLS LAST, object_id DESC) = 1

@@ -1,22 +1,58 @@
 """Document collections: live in MongoDB, or exported as files."""
 
-from collections.abc import Mapping
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.operators.document_schemas import infer_schema, parse_documents, storable
+from landfall.operators.document_schemas import REPEATED_KEYS_ALLOWED, infer_schemas, parse_documents
+from landfall.operators.rows import tag_source
+from landfall.operators.union import union_by_name, unite_schemas
 from landfall.runtime import storage
 from landfall.runtime.reporting import keep_secret, require, secrets_in
+from landfall.runtime.session import session_with
+
+# How the connector's JSON wraps dates, ids and decimals, which exports hold as plain text.
+_WRAPPED_TEXT = r'\{"\$(?:date|oid|numberDecimal)": ?("[^"]*")\}'
+
+
+class DocumentStore(ABC):
+    """Collections of JSON documents without a fixed schema."""
+
+    @abstractmethod
+    def documents(self, spark: SparkSession, collection: str) -> DataFrame:
+        """A collection unparsed, as `object_id` and `doc`."""
+
+    def tagged(self, spark: SparkSession, collections: Sequence[str]) -> DataFrame:
+        """Several collections unparsed, as `collection`, `object_id` and `doc`."""
+        each = (tag_source(self.documents(spark, name), name, "collection") for name in collections)
+        return union_by_name(*each).select("collection", "object_id", "doc")
+
+    def schema(self, spark: SparkSession, *collections: str) -> StructType:
+        """The nested schema that unites the collections. All documents are looked at, so no rare field is missed."""
+        found = infer_schemas(self.tagged(session_with(spark, REPEATED_KEYS_ALLOWED), collections))
+        return unite_schemas([found.get(name, StructType().add("_id", "string")) for name in collections])
+
+    def read(
+        self, spark: SparkSession, collection: str, schema: StructType | None = None, kinds_of: Sequence[str] = ()
+    ) -> DataFrame:
+        """A whole collection as nested rows, in the given schema or else its own; see `parse_documents`."""
+        schema = self.schema(spark, collection) if schema is None else schema
+        return parse_documents(self.documents(spark, collection), schema, kinds_of)
 
 
 @dataclass(frozen=True)
-class MongoDatabase:
-    """A live database, read through the MongoDB Spark connector, which infers schemas from a sample.
+class MongoDatabase(DocumentStore):
+    """A live database, read through the MongoDB Spark connector.
+
+    The connector would infer a schema from a sample and drop the fields it had not seen. So it is asked for each
+    whole document as JSON text instead.
 
-    :param options: further options of the connector, such as ``sampleSize`` or ``partitioner``.
+    :param options: further options of the connector, such as ``partitioner`` or ``aggregation.pipeline`` in JSON.
     """
 
     uri: str = field(repr=False)
@@ -27,22 +63,18 @@ class MongoDatabase:
         require(uri=self.uri, database=self.database)
         keep_secret(*secrets_in(self.uri, self.options))
 
-    def count(self, spark: SparkSession, collection: str) -> int:
-        return self.read(spark, collection, StructType().add("_id", "string")).count()
-
-    def schema(self, spark: SparkSession, collection: str) -> StructType:
-        return self.read(spark, collection).schema
-
-    def read(self, spark: SparkSession, collection: str, schema: StructType | None = None) -> DataFrame:
-        """A whole collection as nested rows, in the given schema or else its own."""
+    def documents(self, spark: SparkSession, collection: str) -> DataFrame:
         require(collection=collection)
+        stages = json.loads(self.options.get("aggregation.pipeline", "[]"))
+        pipeline = [*(stages if isinstance(stages, list) else [stages]), {"$project": {"doc": "$$ROOT"}}]
         place = {"connection.uri": self.uri, "database": self.database, "collection": collection}
-        reader = spark.read.format("mongodb").options(**{**self.options, **place})
-        return (reader if schema is None else reader.schema(storable(schema))).load()
+        options = {**self.options, **place, "aggregation.pipeline": json.dumps(pipeline)}
+        found = spark.read.format("mongodb").options(**options).schema("_id string, doc string").load()
+        return found.select(F.col("_id").alias("object_id"), F.regexp_replace("doc", _WRAPPED_TEXT, "$1").alias("doc"))
 
 
 @dataclass(frozen=True)
-class ExportedCollections:
+class ExportedCollections(DocumentStore):
     """A folder with one dataset per collection.
 
     ``<collection>.parquet`` has a document's id in `object_id` and its other fields as JSON in `doc`.
@@ -55,7 +87,6 @@ class ExportedCollections:
         require(folder=self.folder)
 
     def documents(self, spark: SparkSession, collection: str) -> DataFrame:
-        """A collection unparsed, as `object_id` and `doc`."""
         require(collection=collection)
         lines = storage.join(self.folder, f"{collection}.json")
         if not storage.exists(spark, lines):
@@ -65,21 +96,6 @@ class ExportedCollections:
         documents = spark.read.text(lines).where(F.trim("value") != "")
         return documents.select(object_id.alias("object_id"), F.col("value").alias("doc"))
 
-    def count(self, spark: SparkSession, collection: str) -> int:
-        return self.documents(spark, collection).count()
-
-    def schema(self, spark: SparkSession, collection: str) -> StructType:
-        """The nested schema of all documents, so that no rare field is missed."""
-        return infer_schema(self.documents(spark, collection))
-
-    def read(self, spark: SparkSession, collection: str, schema: StructType | None = None) -> DataFrame:
-        """A whole collection as nested rows, in the given schema or else its own."""
-        documents = self.documents(spark, collection)
-        return parse_documents(documents, infer_schema(documents) if schema is None else schema)
-
-
-DocumentStore = MongoDatabase | ExportedCollections
-
 
 def open_document_store(
     address: str, database: str | None = None, options: Mapping[str, str] | None = None

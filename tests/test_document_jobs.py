@@ -6,15 +6,23 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.json_tree import shape_of, skeleton_of
 from landfall.operators.document_schemas import typed_field
-from landfall.operators.documents import copied_documents, field_inventory, flatten_documents, sampled_fields
+from landfall.operators.documents import (
+    catalog_rows,
+    copied_documents,
+    field_inventory,
+    flatten_documents,
+    sampled_fields,
+)
 from landfall.plans import documents as jobs
+from landfall.queries import documents as ready_made
 from landfall.runtime.reporting import JobFailed, MissingSetting
 from landfall.schemas import DECLARED_FIELDS
-from landfall.sinks.files import PARQUET
+from landfall.sinks.files import JSON_LINES, PARQUET
 from landfall.sinks.stored_table import StoredTable
 from landfall.sources.documents import ExportedCollections, open_document_store
-from tests.building import at, data_files, export_documents, failing_where, json_lines, rows, table
+from tests.building import at, data_files, evaluate, export_documents, failing_where, json_lines, rows, table
 
 
 def _store(folder, **collections) -> ExportedCollections:
@@ -49,13 +57,32 @@ def test_merged_collections_land_as_one_file_with_every_field_and_their_origin(s
     ]
 
 
-def test_large_collections_are_not_forced_through_one_task(spark, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(jobs, "MAX_SINGLE_FILE_DOCUMENTS", 3)
+def test_the_layout_alone_decides_the_number_of_files(spark, tmp_path, target):
     store = _store(tmp_path, left=[{"n": 1}] * 2, right=[{"n": 2}] * 2)
-    assert jobs.merge_collections(spark, store, ["left", "right"], target, "20250308").count() == 4
+    assert jobs.merge_collections(spark, store, ["left", "right"], target, "20250308", JSON_LINES).count() == 4
     assert len(data_files(target)) == 2
 
 
+def test_inference_leaves_the_session_of_other_jobs_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    assert _store(tmp_path, things=['{"twice": 1, "twice": 2}']).schema(spark, "things").names == ["_id", "twice"]
+
+
+def test_only_plain_spellings_become_numbers_and_truth_values(spark, tmp_path):
+    odd = {"sku": "A", "price_usd": "1f", "capacity_kw": "12d", "in_stock": "n", "specs": {"units": "12"}}
+    plain = {"sku": "B", "price_usd": "1.5", "capacity_kw": 12, "in_stock": False, "specs": {"units": 12}}
+    folder = _store(tmp_path, installations=[], products=[odd, plain]).folder
+    merged = ready_made.collection_merge(spark, folder)
+    assert rows(merged, "price_usd", "capacity_kw", "in_stock") == [(None, None, None), (1.5, 12.0, False)]
+    assert rows(ready_made.collection_merge_parquet(spark, folder), "_id", "units") == [("id0", None), ("id1", 12.0)]
+    assert rows(catalog_rows(_documents(spark, [odd, plain])), "price_usd", "in_stock") == [(None, None), (1.5, False)]
+
+
+def test_a_document_too_deep_to_read_fails_instead_of_vanishing(spark):
+    with pytest.raises(Exception, match="nested too deeply"):
+        flatten_documents(_documents(spark, ['{"a":' * 60_000 + "1" + "}" * 60_000])).count()
+
+
 @pytest.mark.parametrize("order", [["left", "right", "empty"], ["empty", "right", "left"]])
 def test_clashing_types_land_as_parquet_in_any_order(spark, tmp_path, target, order):
     store = _store(
@@ -126,6 +153,18 @@ def test_the_inventory_counts_a_document_once_per_path(spark):
     ]
 
 
+def test_a_skeleton_has_the_shape_and_the_faults_of_its_document(spark):
+    sound = '{"a1": -1.5e3, "b\\"2": ["x\\u00e9: \\"3", 0, 7E1, NaN], "c" : {"d": "", "e": true}, "f": -Infinity, "g": 2}'
+    chance, texts = random.Random(3), [sound]
+    for _ in range(1500):
+        place = chance.randrange(len(sound))
+        texts.append(sound[:place] + chance.choice(["", *'"\\:,01.e-+ \t']) + sound[place + chance.randint(0, 1) :])
+    shapes = evaluate(spark, lambda text: F.array(shape_of(text, True), shape_of(skeleton_of(text), True)), texts)
+    assert [text for text, (whole, reduced) in zip(texts, shapes) if whole != reduced] == []
+    alike = ['{"a": 1, "b": "x", "c": 0.5}', '{"a": -250, "b": "y: 7", "c": -31.25}']
+    assert len(set(evaluate(spark, skeleton_of, alike))) == 1
+
+
 def test_flattening_gives_no_row_for_an_empty_or_unreadable_document(spark):
     flat = flatten_documents(_documents(spark, [{"a": [{"b": " 7"}, 7, []], "ok": False}, {}, "{"]))
     assert rows(flat.drop("collection")) == [
