@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.json_tree import shape_fields, shape_of
+from landfall.functions.json_tree import shape_fields, shape_of, skeleton_of
 from landfall.schemas import POSITION
 
 OFFSETS_PER_BLOCK = 2**16
@@ -75,6 +75,35 @@ def landing_faults(messages: DataFrame, landed: DataFrame, offsets_per_block: in
     return spans.drop("block")
 
 
+def mended_landing(readings: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per position in the topic's `readings` or in `landed`, with its `copies` there and the `action` taken.
+
+    The topic's values win. A position that it no longer retains keeps those of its row with the last `landed_at`.
+    The action is the first that applies of ``added``, ``unretained``, ``corrected``, ``deduplicated`` and ``kept``.
+    """
+    values = F.struct(*readings.drop(*POSITION).columns)
+    sent = readings.select(*POSITION, values.alias("sent"))
+    both = sent.unionByName(landed.select(*POSITION, values.alias("copy"), "landed_at"), allowMissingColumns=True)
+    positions = both.groupBy(*POSITION).agg(
+        F.max("sent").alias("sent"),
+        F.count("copy").alias("copies"),
+        F.min("copy").alias("lowest"),
+        F.max("copy").alias("highest"),
+        F.max_by("copy", "landed_at").alias("last"),
+        F.max("landed_at").alias("landed_at"),
+    )
+    action = (
+        F.when(F.col("copies") == 0, "added")
+        .when(F.col("sent").isNull(), "unretained")
+        .when(F.expr("lowest <> sent OR highest <> sent"), "corrected")
+        .when(F.col("copies") > 1, "deduplicated")
+        .otherwise("kept")
+    )
+    landed_at = F.coalesce("landed_at", F.current_timestamp())
+    mended = positions.withColumns({"values": F.coalesce("sent", "last"), "action": action, "landed_at": landed_at})
+    return mended.select(*POSITION, "values.*", "copies", "action", "landed_at")
+
+
 def _paths(schema: StructType) -> list[str]:
     paths = []
     for field in schema:
@@ -86,11 +115,11 @@ def _paths(schema: StructType) -> list[str]:
 
 def payload_fields(messages: DataFrame, declared: StructType) -> DataFrame:
     """Each path and JSON type that payloads really have, how often and since when, and whether it is declared."""
-    shaped = messages.select(shape_of(F.col("msg_value").cast("string"), enter_arrays=False).alias("shape"), "msg_ts")
-    shapes = shaped.groupBy("shape").agg(
+    skeletons = messages.groupBy(skeleton_of(F.col("msg_value").cast("string")).alias("skeleton")).agg(
         F.count("*").alias("messages"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen")
     )
-    fields = shapes.select("*", F.explode(shape_fields(F.col("shape"))).alias("path", "kinds"))
+    shape = shape_of(F.col("skeleton"), enter_arrays=False)
+    fields = skeletons.select("*", F.explode(shape_fields(shape)).alias("path", "kinds"))
     typed = fields.withColumn("json_type", F.explode("kinds")).groupBy("path", "json_type")
     return typed.agg(
         F.sum("messages").alias("messages"),

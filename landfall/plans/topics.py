@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 from landfall.operators.payloads import check_messages, parse_messages
 from landfall.operators.repair import repair_messages
 from landfall.operators.rows import to_json_rows
+from landfall.operators.topic_health import mended_landing
 from landfall.runtime import storage
-from landfall.runtime.reporting import job, require
+from landfall.runtime.reporting import job
 from landfall.schemas import MESSAGE, POSITION, READING
 from landfall.sinks.dated import DatedDataset, RunDate
 from landfall.sinks.files import EXACT_JSON_LINES, JSON_ARRAYS, PARQUET, Layout, read_files, write_files
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.screened import ScreenedOutput
+from landfall.sinks.stored_table import StoredTable
 from landfall.sources.topics import Place, Topic, offsets_from_json
 
 
@@ -35,7 +37,7 @@ def backfill_topic(
 
     No position is saved, so every run reads the whole topic. A payload that cannot be read lands as ``{}``.
     """
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     dataset = DatedDataset(spark, target)
     dataset.write(parse_messages(topic.read(spark), schema), run_date, layout)
     return dataset.read(run_date)
@@ -46,7 +48,7 @@ def archive_topic(
     spark: SparkSession, topic: Topic, target: str, run_date: RunDate, schema: StructType = READING
 ) -> DataFrame:
     """Land a whole topic as Parquet, each message byte for byte beside its parsed payload, and return it."""
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     dataset = DatedDataset(spark, target)
     dataset.write(parse_messages(topic.read(spark), schema, keep=MESSAGE.names), run_date, PARQUET)
     return dataset.read(run_date)
@@ -69,10 +71,11 @@ def replay_range(
     The folder is named after the bounds, so a second replay of a range replaces the first. Adjacent ranges
     neither overlap nor leave a gap.
     """
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     folder = storage.join(target, f"range={_place_label(start, 'earliest')}-{_place_label(end, 'latest')}")
     readings = parse_messages(topic.read(spark, start, end), schema, keep=[*POSITION, "msg_ts"])
-    write_files(readings, folder, EXACT_JSON_LINES, replace=True)
+    with storage.replacing(spark, folder) as new_folder:
+        write_files(readings, new_folder, EXACT_JSON_LINES)
     return read_files(spark, [folder], EXACT_JSON_LINES.format, readings.schema)
 
 
@@ -87,7 +90,7 @@ def load_new_messages(
     schema: StructType = READING,
 ) -> IncrementalDataset:
     """Append the messages from where the last run stopped up to `until`, or to the topic's current end."""
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     dataset = IncrementalDataset(spark, target, layout)
     start, end = topic.span(spark, offsets_from_json(dataset.mark), until)
     readings = parse_messages(topic.read(spark, start, end), schema, keep=POSITION)
@@ -100,7 +103,7 @@ def screen_messages(
     spark: SparkSession, topic: Topic, target: str, run_date: RunDate, schema: StructType = READING
 ) -> ScreenedOutput:
     """Land the sound readings of a topic, and quarantine all other messages with their reason and raw bytes."""
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     checked = check_messages(topic.read(spark), schema).withColumn("value_bytes", F.octet_length("msg_value"))
     envelope = [*POSITION, "msg_ts", "value_bytes", "status"]
     return ScreenedOutput(spark, target, run_date).write(
@@ -114,12 +117,27 @@ def screen_messages(
 @job
 def repair_quarantine(spark: SparkSession, screened: ScreenedOutput, target: str, run_date: RunDate) -> DataFrame:
     """Land the readings that can be recovered from a quarantine, and return them. The quarantine stays as it is."""
-    require(target=target)
+    storage.require_reachable(spark, target=target)
     dataset = DatedDataset(spark, target)
     dataset.write(repair_messages(screened.quarantined()), run_date, PARQUET)
     return dataset.read(run_date)
 
 
+@job
+def repair_landing(spark: SparkSession, topic: Topic, target: str) -> StoredTable:
+    """Mend the stored table of landed readings at `target` from its topic; see `mended_landing`.
+
+    The table is replaced in one step, so a failed repair loses nothing and can be repeated.
+    """
+    storage.require_reachable(spark, target=target)
+    landing = StoredTable(spark, target)
+    readings = parse_messages(topic.read(spark), keep=POSITION).selectExpr(
+        *POSITION, "CAST(device_id AS BIGINT) AS device_id", "temperature", "humidity", "timestamp AS day_text"
+    )
+    landing.replace(mended_landing(readings, landing.read()), landing.mark)
+    return landing
+
+
 @job
 def publish_rows(rows: DataFrame, topic: Topic) -> None:
     """Send each row as one keyless UTF-8 JSON message, null fields left out."""

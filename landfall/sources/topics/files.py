@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,8 +19,8 @@ from landfall.sinks.streams import Trigger, query_id, stream_writer
 from landfall.sources.files import watch
 from landfall.sources.topics.base import Offsets, Place, StreamStart, Topic
 
-# Up to this many partitions, offset ranges become a predicate that Parquet can skip row groups with.
-MAX_PUSHED_RANGES = 64
+# The predicate that Parquet skips row groups with has this many terms. Partitions with similar offsets share one.
+PUSHED_TERMS = 32
 _LOWEST_OFFSET, _HIGHEST_OFFSET = -(2**63), 2**63 - 1
 
 
@@ -80,13 +81,13 @@ class FileTopic(Topic):
         return stream_writer(payloads, checkpoint, trigger).foreachBatch(publish_batch).start()
 
     def _positioned(self, payloads: DataFrame, ends: Offsets) -> DataFrame:
-        """Keyless messages may go to any partition. So each task continues one, and nothing is shuffled."""
-        partitions = payloads.sparkSession.sparkContext.defaultParallelism
-        next_offsets = F.from_json(F.lit(json.dumps([ends.get(part, 0) for part in range(partitions)])), "array<long>")
-        return payloads.coalesce(partitions).select(
+        """Keyless messages may go to any partition. So each task continues its own, and nothing is shuffled."""
+        known = [ends.get(part, 0) for part in range(max(ends, default=-1) + 1)]
+        next_offset = F.get(F.from_json(F.lit(json.dumps(known)), "array<long>"), F.spark_partition_id())
+        return payloads.select(
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().alias("msg_partition"),
-            (next_offsets[F.spark_partition_id()] + row_in_task()).alias("msg_offset"),
+            (F.coalesce(next_offset, F.lit(0)) + row_in_task()).alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("value").cast("binary").alias("msg_value"),
             F.current_timestamp().alias("msg_ts"),
@@ -101,19 +102,28 @@ def _offsets_at(messages: DataFrame, instant: dt.datetime | None = None) -> dict
     return dict(collect_control_rows(messages.groupBy("msg_partition").agg(offset), "topic partitions"))
 
 
+def _covering(ranges: list[tuple[int, int, int]]) -> str:
+    """A condition of at most `PUSHED_TERMS` terms that holds for every (partition, lowest, highest offset)."""
+    ranges = sorted((bounds for bounds in ranges if bounds[1] <= bounds[2]), key=lambda bounds: bounds[1:])
+    step, terms = math.ceil(len(ranges) / PUSHED_TERMS) or 1, []
+    for first in range(0, len(ranges), step):
+        parts, lows, highs = zip(*ranges[first : first + step])
+        listed = ", ".join(f"{part:d}" for part in parts)
+        terms.append(f"msg_partition IN ({listed}) AND msg_offset BETWEEN {min(lows):d} AND {max(highs):d}")
+    return " OR ".join(terms) or "false"
+
+
 def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) -> DataFrame:
     """Messages from `start` on; with an `end`, only those of its partitions that lie before it."""
-    if end is None and not start:
-        return messages
+    if not (start if end is None else end):
+        return messages.where(F.lit(end is None))
     ranges = [
         (part, start.get(part, _LOWEST_OFFSET), _HIGHEST_OFFSET if end is None else end[part] - 1)
         for part in sorted(start if end is None else end)
     ]
-    if len(ranges) <= MAX_PUSHED_RANGES:
-        terms = [f"msg_partition = {part:d} AND msg_offset BETWEEN {low:d} AND {high:d}" for part, low, high in ranges]
-        unlisted = ~F.col("msg_partition").isin(list(start)) if end is None else F.lit(False)
-        return messages.where(F.expr(" OR ".join(terms) or "false") | unlisted)
+    unlisted = ~F.expr(f"msg_partition IN ({', '.join(map(str, start))})") if end is None else F.lit(False)
+    scanned = messages.where(F.expr(_covering(ranges)) | unlisted)
     parts, lows, highs = zip(*ranges)
     bounds = {"msg_partition": pa.array(parts, pa.int32()), "low": lows, "high": highs}
-    bounded = join_control_table(messages, "msg_partition", "left" if end is None else "inner", **bounds)
+    bounded = join_control_table(scanned, "msg_partition", "left" if end is None else "inner", **bounds)
     return bounded.where("low IS NULL OR msg_offset BETWEEN low AND high").select(*MESSAGE.names)

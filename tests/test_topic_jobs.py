@@ -9,9 +9,11 @@ import pytest
 from landfall.operators.topic_health import landing_faults, offset_gaps, payload_fields
 from landfall.plans import topics as jobs
 from landfall.runtime.reporting import JobFailed
+from landfall.runtime.session import overriding
 from landfall.schemas import MESSAGE, POSITION, READING
 from landfall.sinks.files import Layout
 from landfall.sinks.journal import Journal
+from landfall.sinks.stored_table import StoredTable
 from landfall.sources import topics
 from tests.building import at, data_files, json_lines, message, messages, plan, rows, send, table, values
 
@@ -47,9 +49,9 @@ def test_an_instant_stands_for_the_first_offset_at_or_after_it(spark, tmp_path):
     assert topic.offsets_at(spark) == {0: 16, 1: BIG + 2, 2: 1}
 
 
-@pytest.mark.parametrize("pushed_ranges", [64, 1], ids=["as a predicate", "as a join"])
-def test_only_offsets_decide_what_a_stretch_holds(spark, tmp_path, monkeypatch, pushed_ranges):
-    monkeypatch.setattr(topics.files, "MAX_PUSHED_RANGES", pushed_ranges)
+@pytest.mark.parametrize("pushed_terms", [64, 1], ids=["a term each", "one term for all"])
+def test_only_offsets_decide_what_a_stretch_holds(spark, tmp_path, monkeypatch, pushed_terms):
+    monkeypatch.setattr(topics.files, "PUSHED_TERMS", pushed_terms)
     topic = send(tmp_path, SPREAD)
 
     def stretch(start, end):
@@ -67,6 +69,45 @@ def test_offset_ranges_reach_the_parquet_scan(spark, tmp_path):
     assert "PushedFilters: [Or(And(" in plan(send(tmp_path, SPREAD).read(spark, {0: 12}, {0: 99, 2: 1}))
 
 
+@pytest.mark.parametrize("end", [None, dict.fromkeys(range(200), 9000)])
+def test_offsets_reach_the_scan_with_200_partitions(spark, tmp_path, end):
+    start = {part: 1000 + part for part in range(200)}
+    topic = send(tmp_path, [message(start[part] - early, None, partition=part) for part in start for early in (0, 1)])
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        pushed = plan(topic.read(spark, start, end)).split("PushedFilters: ")[1].split("ReadSchema")[0]
+    assert "GreaterThanOrEqual(msg_offset,1000)" in pushed and "GreaterThanOrEqual(msg_offset,1196)" in pushed
+    assert rows(topic.read(spark, start, end), *POSITION) == list(start.items())
+
+
+def test_a_failed_replay_leaves_the_range_as_it_was(spark, tmp_path, target):
+    topic = send(tmp_path, SPREAD)
+    jobs.replay_range(spark, topic, None, None, target)
+    before = json_lines(target)
+    # This file is damaged on purpose.
+    (tmp_path / "sensors.parquet" / "damaged.parquet").write_text("not Parquet")
+    with pytest.raises(RuntimeError, match="replay_range failed"):
+        jobs.replay_range(spark, topic, None, None, target)
+    assert json_lines(target) == before != []
+
+
+def test_a_landing_is_mended_from_its_topic(spark, tmp_path, target):
+    topic = send(tmp_path, [*(message(n, '{"device_id": 1, "humidity": NaN}') for n in range(4)), message(4, None)])
+    schema = "msg_partition int, msg_offset long, landed_at timestamp, device_id long, temperature double, humidity double"
+    copies = [(1, 0, 1), (2, 0, 1), (2, 1, 1), (3, 0, None), (3, 1, 1), (4, 0, 1), (9, 1, 8), (9, 0, 7)]
+    landed = [(0, offset, at(hour), device, None, float("nan")) for offset, hour, device in copies]
+    StoredTable(spark, target).replace(table(spark, f"{schema}, day_text string", landed))
+    mended = rows(jobs.repair_landing(spark, topic, target).read(), "msg_offset", "device_id", "copies", "action")
+    assert mended == [
+        (0, 1, 0, "added"),
+        (1, 1, 1, "kept"),
+        (2, 1, 2, "deduplicated"),
+        (3, 1, 2, "corrected"),
+        (4, None, 1, "corrected"),
+        (9, 8, 2, "unretained"),
+    ]
+    assert rows(jobs.repair_landing(spark, topic, target).read(), "msg_offset", "device_id") == [m[:2] for m in mended]
+
+
 def test_a_replay_replaces_only_its_own_range(spark, tmp_path, target):
     topic = send(tmp_path, SPREAD)
     for start, end in [(at(1), at(3)), ({}, {2: 1}), (at(1), at(3)), ({}, {2: 1})]:
@@ -148,6 +189,12 @@ def test_published_rows_become_keyless_json_at_unbroken_offsets(spark, tmp_path)
     assert rows(published, *POSITION) == [(part, offset) for part in sorted(ends) for offset in range(ends[part])]
 
 
+def test_publishing_keeps_a_task_for_each_piece_of_its_input(spark, tmp_path):
+    topic = topics.open_topic(str(tmp_path), "outgoing")
+    jobs.publish_rows(spark.range(40, numPartitions=20), topic)
+    assert topic.offsets_at(spark) == dict.fromkeys(range(20), 2)
+
+
 @pytest.mark.parametrize("offsets_per_block", [1, 7, 2**16])
 def test_gaps_are_found_inside_and_between_blocks(spark, offsets_per_block):
     draw = random.Random(3)
