@@ -69,7 +69,7 @@ WHERE value NOT BETWEEN lowest AND highest
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes and unusable payloads per topic partition and hour."""
-    return StoredTable(spark, _catch_up(spark, data_dir, track_hours, figures=INGEST_HEALTH)).read().drop("day")
+    return StoredTable(spark, _catch_up(spark, data_dir, track_hours, figures=INGEST_HEALTH)).read()
 
 
 STREAM_INGEST_HEALTH_SQL = f"""

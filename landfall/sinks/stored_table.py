@@ -2,40 +2,70 @@
 
 import datetime as dt
 import re
-from collections import deque
+import time
 from collections.abc import Collection
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.conversions import MICROS_PER_HOUR, period_number
 from landfall.runtime import storage
 from landfall.runtime.frames import empty_table
 from landfall.sinks.journal import Journal
 
-# The files of this many recent states are kept, so that readers who began earlier can finish.
-KEPT_STATES = 10
+KEEP_SUPERSEDED_FOR = dt.timedelta(hours=1)
 _WHOLE = "all"
 
 
+@dataclass(frozen=True)
+class Division:
+    """How a table is cut into parts that are rewritten separately. A part is named ``<period>_<bucket>``.
+
+    :param key: the column whose hash picks one of the `buckets`.
+    :param time: the timestamp column that picks a period of so many `hours`; without it there is only one.
+    """
+
+    key: str
+    buckets: int = 1
+    time: str | None = None
+    hours: int = 24
+
+    def period(self, instant: Column) -> Column:
+        return period_number(instant, self.hours * MICROS_PER_HOUR)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+
+    def part(self) -> Column:
+        return F.concat_ws("_", self.period(F.col(self.time)) if self.time else F.lit(0), self.bucket())
+
+
 class StoredTable:
     """A table whose every state is written to a new folder and then named in a journal.
 
     A merge that fails leaves the previous state readable, and a `mark` saved with each state tells what has
-    been merged. With a `day_column` the table is kept per day, and a merge rewrites only the days it changes.
+    been merged. With a `division`, which must stay the same for good, a merge rewrites only the parts it changes.
 
-    A long run removes the superseded folders that it wrote itself. Those of earlier runs are left alone, and
-    `superseded_folders` lists them.
+    A long run removes the folders that it wrote itself once they have been superseded for `keep_for`, so readers
+    have that long to finish. Those of earlier runs are left alone, and `superseded_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        division: Division | None = None,
+        keep_for: dt.timedelta = KEEP_SUPERSEDED_FOR,
+    ):
         self.spark = spark
         self.path = str(path)
-        self._day_column = day_column
+        self.division = division
+        self._keep_for = keep_for
         self._journal = Journal(spark, self.path)
-        self._own_folders: list[storage.OwnFolder] = []
-        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_STATES)
+        self._last_used: dict[storage.OwnFolder, float] = {}
 
     @property
     def mark(self) -> Any:
@@ -43,16 +73,13 @@ class StoredTable:
         return self._journal.latest and self._journal.latest["mark"]
 
     @property
-    def days(self) -> list[dt.date]:
-        return sorted(dt.date.fromisoformat(day) for day in self._parts if day != _WHOLE)
-
-    @property
-    def _parts(self) -> dict[str, str]:
+    def parts(self) -> dict[str, str]:
+        """The folder of each part that has rows."""
         return self._journal.latest["parts"] if self._journal.latest else {}
 
     @property
     def _folders_in_use(self) -> set[str]:
-        return {place.split("/")[0] for place in self._parts.values()}
+        return {place.split("/")[0] for place in self.parts.values()}
 
     def create(self, schema: StructType) -> "StoredTable":
         """Make the table exist, without rows, unless it does already."""
@@ -60,26 +87,35 @@ class StoredTable:
             self._journal.append({"mark": None, "schema": schema.jsonValue(), "parts": {}})
         return self
 
-    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """The current state, or only the given days of it."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current state, or only the given parts of it."""
         if self._journal.latest is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(self._journal.latest["schema"])
-        wanted = self._parts.keys() if days is None else self._parts.keys() & {day.isoformat() for day in days}
-        folders = [storage.join(self.path, self._parts[part]) for part in sorted(wanted)]
+        wanted = self.parts.keys() if parts is None else self.parts.keys() & parts
+        folders = [storage.join(self.path, self.parts[part]) for part in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def replace(self, rows: DataFrame, mark: Any = None, days: Collection[dt.date] | None = None) -> None:
-        """Make `rows` the content of the whole table, or of the given days only."""
+    def replace(
+        self, rows: DataFrame, mark: Any = None, parts: Collection[str] | None = None, carried: DataFrame | None = None
+    ) -> None:
+        """Make `rows` the content of the whole table, or of the given parts only.
+
+        :param carried: further rows that were read from those parts unchanged, and so need no shuffle.
+        """
+        division = self.division and asdict(self.division)
+        if parts is not None and self.parts and self._journal.latest.get("division") != division:
+            raise ValueError(f"{self.path} was divided otherwise: {self._journal.latest.get('division')}")
         folder = storage.OwnFolder(self.spark, self.path, f"state{self._journal.length + 1}")
-        written = self._write(rows, folder)
-        replaced = self._parts.keys() if days is None else {day.isoformat() for day in days}
-        kept = {part: place for part, place in self._parts.items() if part not in replaced}
+        written = self._write(rows, carried, folder)
+        kept = {part: place for part, place in self.parts.items() if parts is not None and part not in parts}
         if overlap := kept.keys() & written.keys():
-            raise ValueError(f"rows fall on days that are not being replaced: {', '.join(sorted(overlap))}")
-        self._journal.append({"mark": mark, "schema": rows.schema.jsonValue(), "parts": kept | written})
-        self._own_folders.append(folder)
-        self._discard_superseded()
+            raise ValueError(f"rows fall into parts that are not being replaced: {', '.join(sorted(overlap))}")
+        used_until_now = self._folders_in_use
+        schema = rows.schema.jsonValue()
+        self._journal.append({"mark": mark, "schema": schema, "division": division, "parts": kept | written})
+        self._discard_expired(used_until_now)
+        self._last_used[folder] = time.monotonic()
 
     def advance(self, mark: Any) -> None:
         """Save a new mark for the same rows."""
@@ -91,19 +127,22 @@ class StoredTable:
         older = {match[0] for match in matches if match and int(match[1]) <= self._journal.length}
         return [storage.join(self.path, name) for name in sorted(older - self._folders_in_use)]
 
-    def _write(self, rows: DataFrame, folder: storage.OwnFolder) -> dict[str, str]:
-        if self._day_column is None:
-            rows.write.parquet(folder.path)
+    def _write(self, rows: DataFrame, carried: DataFrame | None, folder: storage.OwnFolder) -> dict[str, str]:
+        if self.division is None:
+            (rows if carried is None else rows.unionByName(carried)).write.parquet(folder.path)
             return {_WHOLE: folder.name}
-        by_day = rows.withColumn("_day", F.col(self._day_column)).hint("rebalance", "_day")
-        by_day.write.partitionBy("_day").parquet(folder.path)
-        names = [name for name in storage.list_names(self.spark, folder.path) if name.startswith("_day=")]
-        return {name.removeprefix("_day="): storage.join(folder.name, name) for name in names}
-
-    def _discard_superseded(self) -> None:
-        self._recently_used.append(self._folders_in_use)
-        in_use = set().union(*self._recently_used)
-        for folder in self._own_folders:
-            if folder.name not in in_use:
+        placed = rows.withColumn("_part", self.division.part()).hint("rebalance", "_part")
+        if carried is not None:
+            placed = placed.unionByName(carried.withColumn("_part", self.division.part()))
+        placed.write.partitionBy("_part").parquet(folder.path)
+        names = [name for name in storage.list_names(self.spark, folder.path) if name.startswith("_part=")]
+        return {name.removeprefix("_part="): storage.join(folder.name, name) for name in names}
+
+    def _discard_expired(self, used_until_now: set[str]) -> None:
+        now = time.monotonic()
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in used_until_now:
+                self._last_used[folder] = now
+            elif now - last_used >= self._keep_for.total_seconds():
                 folder.discard()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
+                del self._last_used[folder]

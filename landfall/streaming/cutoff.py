@@ -2,21 +2,22 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.functions.conversions import utc_date, utc_hour
+from landfall.functions.conversions import utc_hour
 from landfall.operators.hourly import DEVICE_FIGURES, with_means
 from landfall.operators.payloads import device_readings
 from landfall.runtime import storage
 from landfall.runtime.frames import cached
-from landfall.runtime.reporting import job, require
+from landfall.runtime.reporting import job
 from landfall.schemas import MESSAGE
-from landfall.sinks.stored_table import StoredTable
+from landfall.sinks.stored_table import KEEP_SUPERSEDED_FOR, StoredTable
 from landfall.sinks.streams import Trigger, stream_to_table
 from landfall.sources.topics import StreamStart, Topic
+from landfall.streaming.live_tables import HourlyTable
 
 # A sender's clock may run this far ahead. One further off would close every window early.
 CLOCK_TOLERANCE = dt.timedelta(minutes=10)
@@ -33,74 +34,48 @@ def close_hours(
     delay: dt.timedelta = dt.timedelta(hours=2),
     start: StreamStart = "earliest",
     trigger: Trigger = None,
+    buckets: int = 1,
+    keep_for: dt.timedelta = KEEP_SUPERSEDED_FOR,
 ) -> StreamingQuery:
     """Keep device figures per hour in ``<target>/windows``, closing an hour once the stream is `delay` past it.
 
-    A watermark bounds Spark's state to the open hours. Spark drops later messages silently, so each batch also
-    carries its raw messages: those from before the earliest hour that was updated are the dropped ones. They go
-    to ``<target>/diverted`` as ``late``, and messages from the future as ``ahead``. Every message that names
-    a device is thus either counted or diverted, once.
+    The only state is one watermark, saved with the table. Each batch is read once and split on it. Messages of
+    closed hours go to ``<target>/diverted`` as ``late``, and messages from the future as ``ahead``; the others are
+    merged into the open hours. Every message that names a device is thus either counted or diverted, once.
     """
-    require(target=target, checkpoint=checkpoint)
-    delay_millis = delay // dt.timedelta(milliseconds=1)
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
     messages = topic.stream(spark, checkpoint, start)
-    messages = messages.withColumn("ahead", F.col("msg_ts") > F.current_timestamp() + CLOCK_TOLERANCE)
-    windows = _updated_windows(messages.where(~F.col("ahead")), delay_millis)
-    both = windows.unionByName(messages, allowMissingColumns=True)
-    table = StoredTable(spark, storage.join(target, "windows"), day_column="day").create(windows.schema)
+    hours = HourlyTable(messages, storage.join(target, "windows"), DEVICE_FIGURES, buckets, keep_for)
     storage.make_folder(spark, storage.join(target, "diverted"))
 
     def merge(batch: DataFrame, mark: dict) -> None:
-        with cached(batch):
-            found = _overview(batch)
-            if found.messages:
-                diverted = _diverted(batch.where("msg_ts IS NOT NULL").select(messages.columns), found.first_hour)
-                diverted.write.mode("overwrite").parquet(storage.join(target, "diverted", f"batch={mark['batch']}"))
-
-            # Spark acts on a watermark one batch after it was reached, so only then are its hours final.
-            reached = (table.mark or {}).get("watermark", 0)
-            mark |= {"closed_before": reached, "watermark": max(reached, (found.last_sent or 0) - delay_millis)}
-            if found.days:
-                updates = batch.where("hour_start IS NOT NULL").select(windows.columns)
-                untouched = table.read(found.days).join(updates, ["device_id", "hour_start"], "left_anti")
-                table.replace(untouched.unionByName(updates), mark, found.days)
-            else:
-                table.advance(mark)
-
-    return stream_to_table(both, table, merge, checkpoint, trigger, output_mode="update")
-
-
-def _overview(batch: DataFrame) -> Row:
-    """A batch's number of messages, and the days, first hour and newest message of its windows, in milliseconds."""
-    return batch.agg(
-        F.count("msg_ts").alias("messages"),
-        F.collect_set("day").alias("days"),
-        F.unix_millis(F.min("hour_start")).alias("first_hour"),
-        F.unix_millis(F.max("last_sent")).alias("last_sent"),
-    ).first()
-
-
-def _updated_windows(messages: DataFrame, delay_millis: int) -> DataFrame:
-    values = DEVICE_FIGURES.per_message(messages).withWatermark("msg_ts", f"{delay_millis} milliseconds")
-    totals = values.groupBy("device_id", F.window("msg_ts", "1 hour")).agg(
-        *DEVICE_FIGURES.totals(), F.max("msg_ts").alias("last_sent")
-    )
-    hour_start = F.col("window.start")
-    return totals.withColumns({"hour_start": hour_start, "day": utc_date(hour_start)}).drop("window")
-
-
-def _diverted(messages: DataFrame, first_open_hour_millis: int | None) -> DataFrame:
-    if first_open_hour_millis is not None:
-        messages = messages.where(F.col("ahead") | (F.unix_millis("msg_ts") < first_open_hour_millis))
-    reason = F.when(F.col("ahead"), "ahead").otherwise("late").alias("reason")
-    return device_readings(messages, keep=messages.columns).select(*MESSAGE.names, "device_id", reason)
+        watermark = _watermark(hours.stored)
+        reason = F.when(F.col("ahead"), "ahead").when(_is_closed(utc_hour(F.col("msg_ts")), watermark), "late")
+        with cached(batch), cached(hours.per_message(batch.where(reason.isNull()))) as counted:
+            refused = batch.withColumn("reason", reason).where("reason IS NOT NULL")
+            diverted = device_readings(refused, keep=refused.columns).select(*MESSAGE.names, "device_id", "reason")
+            diverted.write.mode("overwrite").parquet(storage.join(target, "diverted", f"batch={mark['batch']}"))
+            last_sent = counted.agg(F.unix_millis(F.max("msg_ts"))).first()[0] or 0
+            reached = last_sent - delay // dt.timedelta(milliseconds=1)
+            hours.merge(counted, mark | {"watermark": max(watermark, reached)})
+
+    flagged = messages.withColumn("ahead", F.col("msg_ts") > F.current_timestamp() + CLOCK_TOLERANCE)
+    return stream_to_table(flagged, hours.stored, merge, checkpoint, trigger)
+
+
+def _watermark(table: StoredTable) -> int:
+    """In milliseconds since the epoch."""
+    return (table.mark or {}).get("watermark", 0)
+
+
+def _is_closed(hour_start: Column, watermark: int) -> Column:
+    return F.unix_millis(hour_start) + _HOUR_MILLIS <= watermark
 
 
 def read_windows(spark: SparkSession, target: str) -> DataFrame:
     """The figures of `close_hours`. Those marked `closed` will never change."""
     table = StoredTable(spark, storage.join(target, "windows"))
-    closed = F.unix_millis("hour_start") + _HOUR_MILLIS <= (table.mark or {}).get("closed_before", 0)
-    return with_means(table.read().withColumn("closed", closed), "closed")
+    return with_means(table.read().withColumn("closed", _is_closed(F.col("hour_start"), _watermark(table))), "closed")
 
 
 def read_diverted(spark: SparkSession, target: str) -> DataFrame:

@@ -1,27 +1,67 @@
 """Streams that keep a stored table current, counting every message however late it comes.
 
-Without a limit on lateness, Spark's own state would hold all history. So the stored table is the state: a batch
-is condensed and merged into just the days it touches.
+Without a limit on lateness, Spark's own state would hold all history. So the stored table is the state. A batch is
+condensed and merged with just the stored rows that it bears on, and only the parts that hold those are rewritten.
+More `buckets` make the parts, and so the cost of a small batch, smaller; they are fixed by the first start.
 """
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.conversions import utc_date, utc_hour
+from landfall.functions.conversions import utc_hour
 from landfall.operators.hourly import HourlyFigures
 from landfall.operators.latest import latest_per_key
 from landfall.operators.payloads import device_readings
 from landfall.operators.sessions import activity_spans, merge_sessions
-from landfall.runtime.frames import cached, distinct_values
-from landfall.runtime.reporting import job, require
+from landfall.operators.skew import MAX_BROADCAST_KEYS
+from landfall.runtime import storage
+from landfall.runtime.frames import cached, collect_control_rows, distinct_values
+from landfall.runtime.reporting import job
 from landfall.schemas import POSITION, READING_VALUES
-from landfall.sinks.stored_table import StoredTable
+from landfall.sinks.stored_table import KEEP_SUPERSEDED_FOR, Division, StoredTable
 from landfall.sinks.streams import Trigger, stream_to_table
 from landfall.sources.topics import StreamStart, Topic
 
+HOURS_PER_PART = 6
+
+
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
+
+
+def merge_by_key(
+    table: StoredTable, batch: DataFrame, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], mark: dict
+) -> None:
+    """Merge a batch into a table with one row per `key`. `condense` makes that row from all rows of a key."""
+    with cached(condense(batch)) as fresh:
+        touched = dict(collect_control_rows(fresh.groupBy(table.division.part()).count(), "parts"))
+        stored, keys = table.read(touched), _broadcast_if_few(fresh.select(*key), sum(touched.values()))
+        met, carried = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+        table.replace(condense(fresh.unionByName(met)), mark, touched, carried)
+
+
+class HourlyTable:
+    """A stored table of `figures` per key and UTC hour of sending, which begins at `hour_start`."""
+
+    def __init__(self, messages: DataFrame, path: str, figures: HourlyFigures, buckets: int, keep_for: dt.timedelta):
+        self._figures, self._key = figures, [figures.key, "hour_start"]
+        division = Division(figures.key, buckets, "hour_start", HOURS_PER_PART)
+        self.stored = StoredTable(messages.sparkSession, path, division, keep_for)
+        self.stored.create(self.totalled(self.per_message(messages)).schema)
+
+    def per_message(self, messages: DataFrame) -> DataFrame:
+        return self._figures.per_message(messages).withColumn("hour_start", utc_hour(F.col("msg_ts")))
+
+    def totalled(self, values: DataFrame) -> DataFrame:
+        return values.groupBy(*self._key).agg(*self._figures.totals())
+
+    def merge(self, values: DataFrame, mark: dict) -> None:
+        merge_by_key(self.stored, values, self._key, self.totalled, mark)
+
 
 @job
 def track_hours(
@@ -32,23 +72,14 @@ def track_hours(
     figures: HourlyFigures,
     start: StreamStart = "earliest",
     trigger: Trigger = None,
+    buckets: int = 1,
+    keep_for: dt.timedelta = KEEP_SUPERSEDED_FOR,
 ) -> StreamingQuery:
-    """Keep `figures` per key and UTC hour of sending, with `hour_start` and its `day`."""
-    require(target=target, checkpoint=checkpoint)
-    values = figures.per_message(topic.stream(spark, checkpoint, start))
-    values = values.withColumns({"hour_start": utc_hour(F.col("msg_ts")), "day": utc_date(F.col("msg_ts"))})
-
-    def totalled(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(figures.key, "hour_start", "day").agg(*figures.totals())
-
-    table = StoredTable(spark, target, day_column="day").create(totalled(values).schema)
-
-    def merge(batch: DataFrame, mark: dict) -> None:
-        with cached(totalled(batch)) as fresh:
-            days = distinct_values(fresh, "day")
-            table.replace(totalled(table.read(days).unionByName(fresh)), mark, days)
-
-    return stream_to_table(values, table, merge, checkpoint, trigger)
+    """Keep `figures` per key and UTC hour of sending, in parts of `HOURS_PER_PART` hours and one bucket of keys."""
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
+    messages = topic.stream(spark, checkpoint, start)
+    hours = HourlyTable(messages, target, figures, buckets, keep_for)
+    return stream_to_table(hours.per_message(messages), hours.stored, hours.merge, checkpoint, trigger)
 
 
 @job
@@ -59,15 +90,17 @@ def track_latest_readings(
     checkpoint: str,
     start: StreamStart = "earliest",
     trigger: Trigger = None,
+    buckets: int = 16,
+    keep_for: dt.timedelta = KEEP_SUPERSEDED_FOR,
 ) -> StreamingQuery:
     """Keep each device's most recently sent reading. A late message never replaces a newer one."""
-    require(target=target, checkpoint=checkpoint)
-    order = ["msg_ts", *POSITION]
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
+    key, order = ["device_id"], ["msg_ts", *POSITION]
     readings = device_readings(topic.stream(spark, checkpoint, start), keep=order).select(*READING_VALUES, *order)
-    table = StoredTable(spark, target).create(readings.schema)
+    table = StoredTable(spark, target, Division("device_id", buckets), keep_for).create(readings.schema)
 
     def merge(batch: DataFrame, mark: dict) -> None:
-        table.replace(latest_per_key(table.read().unionByName(batch), ["device_id"], order), mark)
+        merge_by_key(table, batch, key, lambda rows: latest_per_key(rows, key, order), mark)
 
     return stream_to_table(readings, table, merge, checkpoint, trigger)
 
@@ -81,29 +114,41 @@ def track_sessions(
     silence: dt.timedelta = dt.timedelta(hours=3),
     start: StreamStart = "earliest",
     trigger: Trigger = None,
+    buckets: int = 2,
+    keep_for: dt.timedelta = KEEP_SUPERSEDED_FOR,
 ) -> StreamingQuery:
     """Keep each device's periods of activity, which end after more than `silence` without a message.
 
-    A session is filed under `open_until`, the last day on which a message could still extend it. A batch
-    therefore reopens only the sessions filed from its own earliest day on, and a late message can join two.
+    A session is filed under its device's bucket and the day of `open_until`, the last moment at which a message
+    could still extend it. A batch looks through its own buckets from its earliest day on, and reopens only the
+    sessions that its messages come near. So a late message can join two, and leaves all others where they lie.
     """
-    require(target=target, checkpoint=checkpoint)
+    storage.require_reachable(spark, target=target, checkpoint=checkpoint)
     events = device_readings(topic.stream(spark, checkpoint, start), keep=["msg_ts"]).select("device_id", "msg_ts")
+    division = Division("device_id", buckets, "open_until")
+    open_until = F.timestamp_micros(F.unix_micros("session_end") + silence // dt.timedelta(microseconds=1))
+    comes_near = F.expr("device_id = device AND session_start <= reach AND since <= open_until")
 
     def spans_of(rows: DataFrame) -> DataFrame:
-        return activity_spans(rows, "device_id", "msg_ts", silence)
+        return activity_spans(rows, "device_id", "msg_ts", silence).withColumn("open_until", open_until)
 
-    def filed(sessions: DataFrame) -> DataFrame:
-        last_chance = F.timestamp_micros(F.unix_micros("session_end") + silence // dt.timedelta(microseconds=1))
-        return sessions.withColumn("open_until", utc_date(last_chance))
+    table = StoredTable(spark, target, division, keep_for).create(spans_of(events).schema)
 
-    table = StoredTable(spark, target, day_column="open_until").create(filed(spans_of(events)).schema)
+    def parts_since(first_days: dict[int, int]) -> list[str]:
+        places = {part: tuple(map(int, part.split("_"))) for part in table.parts}
+        return [part for part, (day, bucket) in places.items() if bucket in first_days and day >= first_days[bucket]]
 
     def merge(batch: DataFrame, mark: dict) -> None:
         with cached(spans_of(batch)) as fresh:
-            earliest = fresh.agg(utc_date(F.min("session_start"))).first()[0]
-            days = [day for day in table.days if earliest and day >= earliest]
-            spans = table.read(days).drop("open_until").unionByName(fresh)
-            table.replace(filed(merge_sessions(spans, "device_id", silence)), mark, days)
+            by_bucket = fresh.groupBy(division.bucket()).agg(division.period(F.min("session_start")), F.count("*"))
+            touched = collect_control_rows(by_bucket, "buckets")
+            spans = fresh.selectExpr("device_id AS device", "session_start AS since", "open_until AS reach")
+            spans = _broadcast_if_few(spans, sum(count for *_, count in touched))
+            within_reach = table.read(parts_since({bucket: day for bucket, day, _ in touched}))
+            with cached(within_reach.join(spans, comes_near, "left_semi")) as reopened:
+                merged = merge_sessions(fresh.unionByName(reopened), "device_id", silence)
+                merged = merged.withColumn("open_until", open_until)
+                parts = distinct_values(merged.unionByName(reopened).select(division.part().alias("part")), "part")
+                table.replace(merged, mark, parts, carried=table.read(parts).join(spans, comes_near, "left_anti"))
 
     return stream_to_table(events, table, merge, checkpoint, trigger)

@@ -19,12 +19,7 @@ from tests.comparing import assert_matches_sql, run_sql
 from tests.streaming import catch_up, forget_last_commit
 
 TRACKED = {
-    "health": (
-        track_hours,
-        {"figures": INGEST_HEALTH},
-        lambda kept: kept.drop("day"),
-        streams.STREAM_INGEST_HEALTH_SQL,
-    ),
+    "health": (track_hours, {"figures": INGEST_HEALTH}, lambda kept: kept, streams.STREAM_INGEST_HEALTH_SQL),
     "hours": (track_hours, {"figures": DEVICE_FIGURES}, with_means, streams.STREAM_DEVICE_HOURLY_SQL),
     "latest": (track_latest_readings, {}, lambda kept: kept, streams.STREAM_DEVICE_LATEST_SQL),
     "sessions": (track_sessions, {}, lambda kept: kept.drop("open_until"), streams.STREAM_DEVICE_SESSIONS_SQL),
@@ -45,14 +40,20 @@ def test_arrival_order_restarts_and_replayed_batches_do_not_matter(spark, data_d
     assert_matches_sql(view(StoredTable(spark, target).read()), data_dir, sql)
 
 
-def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, target, checkpoint):
-    def files_of_first_day(*hours):
-        catch_up(track_hours, spark, send(tmp_path, readings(*hours)), target, checkpoint, DEVICE_FIGURES)
-        return StoredTable(spark, target).read([at(0).date()]).inputFiles()
+@pytest.mark.parametrize("name", ["hours", "latest", "sessions"])
+def test_one_late_message_rewrites_only_its_own_part(spark, tmp_path, target, checkpoint, name):
+    start_job, settings, *_ = TRACKED[name]
 
-    first = files_of_first_day(1, 25)
-    assert files_of_first_day(26, 50) == first
-    assert files_of_first_day(1.5) != first
+    def parts_after(wave):
+        catch_up(start_job, spark, send(tmp_path, wave), target, checkpoint, buckets=4, **settings)
+        return StoredTable(spark, target).parts
+
+    before = parts_after([sent for device in range(12) for sent in readings(1, 25, 49, device=device)])
+    count = StoredTable(spark, target).read().count()
+    after = parts_after(readings(1.5))
+    assert after.keys() == before.keys() and len(after) >= 4
+    assert len(after.items() - before.items()) == 1
+    assert StoredTable(spark, target).read().count() == count
 
 
 def test_a_table_refuses_a_new_checkpoint_that_would_count_everything_again(spark, tmp_path, target, checkpoint):
@@ -116,7 +117,8 @@ def test_closed_hours_never_change_and_what_they_miss_is_diverted(spark, tmp_pat
         (1, at(next_century), 0, 1, False),
         (2, at(0), 0, 1, True),
     ]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert query.lastProgress["stateOperators"] == []
+    assert [source["numInputRows"] for source in query.lastProgress["sources"]] == [2]
 
 
 def test_every_message_is_either_counted_or_diverted(spark, data_dir, tmp_path, target, checkpoint):

@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.runtime import storage
 from landfall.runtime.session import overriding
-from landfall.sinks import json_arrays, stored_table
+from landfall.sinks import json_arrays
 from landfall.sinks.dated import DatedDataset, run_date_text
 from landfall.sinks.files import FORMATS, JSON_ARRAYS, PARQUET, Layout, write_files
 from landfall.sinks.incremental import IncrementalDataset
 from landfall.sinks.journal import Journal
 from landfall.sinks.screened import ScreenedOutput
-from landfall.sinks.stored_table import StoredTable
+from landfall.sinks.stored_table import Division, StoredTable
 from tests.building import at, data_files, failing_where, json_lines, rows, table, values
 
 MONDAY, TUESDAY, WEDNESDAY = (dt.date(2025, 3, day) for day in (3, 4, 5))
@@ -164,28 +165,58 @@ def test_a_failed_merge_leaves_the_previous_state_readable(spark, target):
     assert (reopened.mark, values(reopened.read(), "id")) == ("first", [0, 1])
 
 
-def test_a_table_kept_per_day_rewrites_only_the_days_given(spark, target):
-    def days(*pairs):
-        return table(spark, "id int, day date", pairs)
+def test_a_divided_table_rewrites_only_the_parts_given(spark, target):
+    def hours(*pairs):
+        return table(spark, "id int, time timestamp", [(number, at(hour)) for number, hour in pairs])
 
-    stored = StoredTable(spark, target, day_column="day")
-    stored.replace(days((1, MONDAY), (2, TUESDAY)))
-    monday_files = stored.read([MONDAY]).inputFiles()
-    stored.replace(days((3, WEDNESDAY)), days=[TUESDAY])
-    assert rows(StoredTable(spark, target).read()) == [(1, MONDAY), (3, WEDNESDAY)]
-    assert stored.read([MONDAY]).inputFiles() == monday_files
-    with pytest.raises(ValueError, match="2025-03-03"):
-        stored.replace(days((4, MONDAY)), days=[WEDNESDAY])
+    stored = StoredTable(spark, target, Division("id", time="time"))
+    stored.replace(hours((1, 0), (2, 24)))
+    first, second = sorted(stored.parts)
+    first_files = stored.read([first]).inputFiles()
+    stored.replace(hours((3, 48)), parts=[second])
+    assert rows(StoredTable(spark, target).read()) == [(1, at(0)), (3, at(48))]
+    assert stored.read([first]).inputFiles() == first_files
+    with pytest.raises(ValueError, match=first):
+        stored.replace(hours((4, 1)), parts=[second])
+    with pytest.raises(ValueError, match="divided otherwise"):
+        StoredTable(spark, target, Division("id", buckets=2)).replace(hours((4, 1)), parts=[first])
 
 
-def test_a_long_run_removes_only_its_own_superseded_states(spark, target, monkeypatch):
-    monkeypatch.setattr(stored_table, "KEPT_STATES", 2)
+@pytest.mark.parametrize(("minutes", "left"), [(0, [1, 12, 13]), (60, range(1, 14))])
+def test_a_long_run_removes_only_its_own_expired_states(spark, target, minutes, left):
     StoredTable(spark, target).replace(spark.range(1))
-    stored = StoredTable(spark, target)
-    for size in (2, 3, 4):
-        stored.replace(spark.range(size))
-    assert sorted(path.name.split("-")[0] for path in Path(target).glob("state*")) == ["state1", "state3", "state4"]
-    assert stored.read().count() == 4
+    stored = StoredTable(spark, target, keep_for=dt.timedelta(minutes=minutes))
+    for size in range(2, 14):
+        stored.replace(spark.range(size, numPartitions=1))
+    assert {path.name.split("-")[0] for path in Path(target).glob("state*")} == {f"state{n}" for n in left}
+    assert stored.read().count() == 13
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_failed_rerun_leaves_the_earlier_snapshot(spark, target, file_format):
+    dataset = DatedDataset(spark, target)
+    dataset.write(spark.range(1), MONDAY)
+    dataset.write(spark.range(2), TUESDAY, Layout(file_format))
+    before = data_files(target)
+    with pytest.raises(Exception, match="not true"):
+        dataset.write(failing_where(spark.range(9), F.col("id") == 7), TUESDAY, Layout(file_format))
+    assert rows(dataset.read_as_of(TUESDAY)) == [(0, "20250304"), (1, "20250304")]
+    assert data_files(target) == before
+
+
+def test_a_rerun_sets_the_earlier_snapshot_aside_where_no_reader_looks(spark, target):
+    for size in (3, 1):
+        DatedDataset(spark, target).write(spark.range(size), MONDAY)
+    (earlier,) = storage.replaced_folders(spark, target)
+    assert len(json_lines(earlier)) == 3
+    assert spark.read.json(target).count() == 1
+
+
+def test_a_failed_rerun_leaves_both_screened_parts(spark, target):
+    output = ScreenedOutput(spark, target, MONDAY).write(spark.range(2), F.col("id") == 0, ["id"], ["id"])
+    with pytest.raises(Exception, match="not true"):
+        output.write(failing_where(spark.range(9), F.col("id") == 7), F.lit(True), ["id"], ["id"])
+    assert (rows(output.accepted()), rows(output.quarantined())) == ([(0,)], [(1,)])
 
 
 def test_screened_rows_end_up_in_one_part_and_a_rerun_replaces_both(spark, target):
