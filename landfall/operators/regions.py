@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from landfall.operators.latest import latest_per_key
 from landfall.operators.payloads import device_readings
-from landfall.runtime.reporting import log
 from landfall.runtime.workspace import materialize
 from landfall.schemas import POSITION, SENSOR_RANGES
 
 EARTH_RADIUS_KM = 6371.0
 # Regions have settled once no centre is further than this from the mean direction of its devices.
 SETTLED_KM = 10.0
-MAX_SETTLING_PASSES = 200
+MAX_SETTLING_PASSES = 1000
 _AXES = ("x", "y", "z")
 
 
@@ -70,8 +69,7 @@ def _settled(places: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
         if len(used) == count and np.linalg.norm(means - used, axis=1).max() * EARTH_RADIUS_KM <= SETTLED_KM:
             return centres
         centres = means
-    log.warning("service regions still moved after %d passes", MAX_SETTLING_PASSES)
-    return centres
+    raise RuntimeError(f"the service regions had not settled after {MAX_SETTLING_PASSES} passes")
 
 
 def service_regions(positions: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
