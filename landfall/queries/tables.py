@@ -1,8 +1,6 @@
 """Landing relational tables, and what their repeated snapshots tell."""
 
 import datetime as dt
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +16,10 @@ from landfall.plans.tables import (
     write_history,
 )
 from landfall.queries.exports import RUN_DATE, read_table, utc_midnight
-from landfall.runtime import storage
 from landfall.runtime.frames import distinct_values, empty_table
 from landfall.runtime.workspace import new_workspace
 from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import EXACT_JSON_LINES, PARQUET
-from landfall.sinks.object_store import ObjectStore, rehearsal_session
 from landfall.sources.slices import balanced_slices, even_slices
 from landfall.sources.tables import ExportedDatabase
 
@@ -60,26 +56,6 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_SNAPSHOT_SQL = f"SELECT {_BROKER}, '20250308' AS run_date FROM brokers"
 
 
-def object_store_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker snapshot, landed in the bucket LANDFALL_STORE_BUCKET of the store at LANDFALL_STORE_ENDPOINT.
-
-    Where the environment names no bucket, the landing is rehearsed on one that is kept in the shared folder.
-    """
-    prefix = f"landfall-{uuid.uuid4().hex}"
-    if bucket := os.environ.get("LANDFALL_STORE_BUCKET"):
-        ObjectStore.with_keys_from_environment(os.environ.get("LANDFALL_STORE_ENDPOINT"), bucket).connect(spark)
-        session, kept_in = spark, f"s3a://{bucket}/{prefix}"
-    else:
-        bucket, kept_in = prefix, new_workspace(spark, "bucket")
-        session = rehearsal_session(spark, bucket, prefix, kept_in)
-    target = f"s3a://{bucket}/{prefix}/brokers"
-    snapshot_table(session, ExportedDatabase(data_dir), "brokers", target, RUN_DATE, EXACT_JSON_LINES)
-    return DatedDataset(spark, storage.join(kept_in, "brokers")).read(RUN_DATE)
-
-
-OBJECT_STORE_LANDING_SQL = TABLE_SNAPSHOT_SQL
-
-
 def table_snapshot_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines, landed as a dated Parquet snapshot that keeps every type and digit."""
     target = new_workspace(spark, "lineitem")

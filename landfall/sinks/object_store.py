@@ -5,21 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from landfall.runtime import storage
-from landfall.runtime.reporting import MASK, keep_secret, require
+from landfall.runtime.reporting import MASK, keep_secret, log, require
 
 MIB = 1024 * 1024
 _SMALLEST_PART = 5 * MIB
 
-# General replacements for the classes that Hadoop and Spark would load for an s3a:// path.
-_WITHOUT_CONNECTOR = {
-    "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
-    "mapreduce.outputcommitter.factory.scheme.s3a": "",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -78,19 +68,6 @@ class ObjectStore:
 
     def connect(self, spark: SparkSession) -> None:
         """Apply the settings to a running session, before it first touches the bucket."""
+        log.info("object store settings: %s", self.loggable_settings())
         for key, value in self.hadoop_settings().items():
             spark.conf.set(key, value)
-
-
-def rehearsal_session(spark: SparkSession, bucket: str, prefix: str, folder: str) -> SparkSession:
-    """A new session in which ``s3a://<bucket>/<prefix>`` is kept in `folder`, by Hadoop's view file system.
-
-    This lets jobs be tried on bucket addresses without a store or its connector. Hadoop remembers a bucket for
-    as long as the JVM lives, so choose a name that no real bucket of this application has.
-    """
-    storage.make_folder(spark, folder)
-    session = spark.newSession()
-    mount = {f"fs.viewfs.mounttable.{bucket}.link./{prefix}": storage.uri(spark, folder)}
-    for key, value in (_WITHOUT_CONNECTOR | mount).items():
-        session.conf.set(key, value)
-    return session

@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from landfall.plans.documents import merge_collections
 from landfall.plans.topics import backfill_topic, publish_rows
 from landfall.runtime.reporting import MissingSetting
+from landfall.runtime.session import session_with
 from landfall.schemas import MESSAGE
-from landfall.sinks.object_store import ObjectStore, rehearsal_session
+from landfall.sinks.object_store import ObjectStore
 from landfall.sources.documents import open_document_store
 from landfall.sources.topics import KafkaTopic, open_topic
 from landfall.streaming.ingest import ingest_topic, publish_stream
-from tests.building import at, json_lines, message, rows, send, table
-from tests.streaming import catch_up
+from tests.building import at, rows, table
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -115,17 +115,40 @@ def test_publishing_to_kafka_names_brokers_and_topic(spark, kafka, connector, ch
     ] * 2
 
 
-def test_mongodb_collections_are_merged_through_the_connector(spark, connector, target):
-    connector.answer = table(spark, StructType.fromDDL("_id string, name string"), [("a1", "Mill")])
-    store = open_document_store("mongodb://app:made-up-password@db.example", "shop", {"sampleSize": "5000"})
+def test_mongodb_collections_are_merged_in_the_schema_of_all_their_documents(spark, connector, target):
+    usual = [(f"a{n}", '{"_id": {"$oid": "a1"}, "name": "Mill"}') for n in range(2000)]
+    rare = ("b", '{"permit": {"since": {"$date": "2024-08-30T09:15:00Z"}}}')
+    connector.answer = table(spark, StructType.fromDDL("_id string, doc string"), [*usual, rare])
+    options = {"aggregation.pipeline": '{"$match": {"live": true}}'}
+    store = open_document_store("mongodb://app:made-up-password@db.example", "shop", options)
     landed = merge_collections(spark, store, ["plants", "products"], target, "20250308")
-    assert rows(landed.drop("run_date")) == [("a1", "Mill", "plants"), ("a1", "Mill", "products")]
-    assert {(use["database"], use["collection"], use["sampleSize"]) for use in connector.uses} == {
-        ("shop", "plants", "5000"),
-        ("shop", "products", "5000"),
+    assert landed.where("name = 'Mill'").count() == 4000
+    assert rows(landed.where("_id = 'b'"), "source", "permit.since") == [
+        ("plants", "2024-08-30T09:15:00Z"),
+        ("products", "2024-08-30T09:15:00Z"),
+    ]
+    whole_documents = '[{"$match": {"live": true}}, {"$project": {"doc": "$$ROOT"}}]'
+    assert {(use["database"], use["collection"], use["aggregation.pipeline"]) for use in connector.uses} == {
+        ("shop", "plants", whole_documents),
+        ("shop", "products", whole_documents),
     }
 
 
+@pytest.mark.parametrize("lake", ["{file}", "{file}/below", "s3a://app:made-up-secret@bucket/raw", "nowhere://lake"])
+def test_a_target_that_cannot_be_reached_stops_a_job_before_it_reads(spark, connector, kafka, tmp_path, lake):
+    (tmp_path / "file").touch()
+    lake, store = lake.format(file=tmp_path / "file"), open_document_store("mongodb://db.example", "shop")
+    for start in (
+        lambda: merge_collections(spark, store, ["plants"], lake, "20250308"),
+        lambda: backfill_topic(spark, kafka, lake, "20250308"),
+        lambda: ingest_topic(spark, kafka, lake, str(tmp_path / "checkpoint")),
+    ):
+        with pytest.raises(MissingSetting, match="cannot be reached") as refused:
+            start()
+        assert "made-up" not in str(refused.value)
+    assert (connector.uses, list(tmp_path.iterdir())) == ([], [tmp_path / "file"])
+
+
 def test_object_store_settings():
     store = ObjectStore("http://store.example:9000", "made-up-access", "made-up-secret")
     assert store.session_settings().items() >= {
@@ -144,13 +167,24 @@ def test_object_store_settings():
         ObjectStore("store.example", "made-up-access", None)
 
 
-def test_batch_and_streaming_jobs_work_on_bucket_addresses(spark, tmp_path):
-    bucket = tmp_path / "bucket"
-    session = rehearsal_session(spark, "tested", "raw", str(bucket))
-    ObjectStore("https://store.example", "made-up-access", "made-up-secret").connect(session)
-    assert session._jsparkSession.sessionState().newHadoopConf().get("fs.s3a.endpoint") == "https://store.example"
-
-    topic = send(tmp_path, [message(0, {"device_id": 1})])
-    assert rows(backfill_topic(session, topic, "s3a://tested/raw/backfill", "20250308"), "device_id") == [(1,)]
-    catch_up(ingest_topic, session, topic, "s3a://tested/raw/live", "s3a://tested/raw/checkpoint", start="earliest")
-    assert json_lines(bucket / "live" / "run_date=20250301") == [{"device_id": 1}]
+def test_connecting_applies_every_setting_and_logs_no_key(spark, caplog):
+    session = session_with(spark, {})
+    with caplog.at_level("INFO", "landfall"):
+        ObjectStore("https://store.example", "made-up-access", "made-up-secret").connect(session)
+    applied = session._jsparkSession.sessionState().newHadoopConf()
+    expected = {
+        "endpoint": "https://store.example",
+        "path.style.access": "true",
+        "connection.ssl.enabled": "true",
+        "aws.credentials.provider": "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider",
+        "access.key": "made-up-access",
+        "secret.key": "made-up-secret",
+        "attempts.maximum": "5",
+        "connection.establish.timeout": "5000",
+        "connection.timeout": "10000",
+        "fast.upload.buffer": "bytebuffer",
+        "multipart.size": "104857600",
+        "multipart.threshold": "104857600",
+    }
+    assert {key: applied.get(f"fs.s3a.{key}") for key in expected} == expected
+    assert "store.example" in caplog.text and "made-up" not in caplog.text
