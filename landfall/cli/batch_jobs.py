@@ -1,5 +1,7 @@
 """Commands that run a batch job once."""
 
+from dataclasses import replace
+
 from landfall.cli import options
 from landfall.cli.options import DATABASE, DATED, DOCUMENTS, LAYOUT, SLICES, TOPIC, Commands, run_date
 from landfall.functions.columns import column
@@ -11,6 +13,7 @@ from landfall.sinks.dated import DatedDataset
 from landfall.sinks.screened import ScreenedOutput
 from landfall.sources.documents import ExportedCollections
 from landfall.sources.files import read_lake_files, read_lines
+from landfall.sources.slices import even_slices
 
 COMMANDS = Commands()
 
@@ -22,11 +25,15 @@ def snapshot_table(spark, args):
     tables.snapshot_table(spark, args.database, args.table, args.target, run_date(args), layout, slices)
 
 
-@COMMANDS.add(*DATABASE, "tables", *DATED, *LAYOUT, "rows", rows={"default": 1000})
+@COMMANDS.add(*DATABASE, "tables", "split-columns", *DATED, *LAYOUT, "rows", rows={"default": 1000})
 def snapshot_database(spark, args):
     """Land several tables, and print the rows and nulls that arrived in each column."""
-    layout = options.layout(args)
-    tables.snapshot_database(spark, args.database, args.tables, args.target, run_date(args), layout).show(args.rows)
+    slices = {
+        table: even_slices(name, args.slices, *args.database.value_range(spark, table, name))
+        for table, name in args.split_columns
+    }
+    landing = args.target, run_date(args), options.layout(args)
+    tables.snapshot_database(spark, args.database, args.tables, *landing, slices).show(args.rows)
 
 
 @COMMANDS.add(*DATABASE, "table", "key", *DATED)
@@ -50,10 +57,12 @@ def write_history(spark, args):
     tables.write_history(spark, snapshots, args.key, "run_date", dates, args.target)
 
 
-@COMMANDS.add(*DOCUMENTS, "collections", *DATED, *LAYOUT)
+@COMMANDS.add(*DOCUMENTS, "collections", *DATED, *LAYOUT, "file-per-task", files={"help": "by default one for JSON"})
 def merge_collections(spark, args):
     """Tag collections with their origin, unite them and land them as a dated snapshot."""
     layout = options.layout(args)
+    if not (args.files or args.file_per_task or args.format == "parquet"):
+        layout = replace(layout, num_files=1)
     documents.merge_collections(spark, args.documents, args.collections, args.target, run_date(args), layout)
 
 
@@ -109,6 +118,12 @@ def repair_quarantine(spark, args):
     topics.repair_quarantine(spark, ScreenedOutput(spark, args.source, run_date(args)), args.target, run_date(args))
 
 
+@COMMANDS.add(*TOPIC, "target")
+def repair_landing(spark, args):
+    """Mend a merged table of landed readings from its topic: fill holes, drop repeats, correct values."""
+    topics.repair_landing(spark, args.topic, args.target).read().groupBy("action").count().show()
+
+
 @COMMANDS.add(*DATABASE, "table", *SLICES, *TOPIC)
 def publish_table(spark, args):
     """Publish each row of a table as a JSON message. A column day_text is sent as timestamp."""

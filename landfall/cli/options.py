@@ -15,6 +15,7 @@ from landfall.sinks.dated import DatedDataset, run_date_text
 from landfall.sinks.files import FORMATS, Layout
 from landfall.sinks.streams import UNTIL_CAUGHT_UP, Trigger, every
 from landfall.sources.documents import open_document_store
+from landfall.sources.files import FOR_GOOD
 from landfall.sources.slices import Slices, balanced_slices, even_slices
 from landfall.sources.tables import DEFAULT_CONNECTIONS, open_database
 from landfall.sources.topics import offsets_from_json, open_topic
@@ -71,6 +72,7 @@ OPTIONS: dict[str, dict] = {
     "key": {"required": True, "help": "the column that identifies a row"},
     "slices": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "connections per table (default: %(default)s)"},
     "split-column": {"help": "the integer, date or timestamp column to slice by; by default the primary key"},
+    "split-columns": {"type": key_value, "nargs": "+", "default": [], "metavar": "TABLE=COLUMN"},
     "bounds": {"type": slice_bound, "nargs": 2, "default": (), "help": "the range to slice; by default looked up"},
     "balance-on": {"metavar": "DATASET", "help": "cut slices that this dataset's latest snapshot fills equally"},
     "documents": {"type": setting, "required": True, "help": "a mongodb:// URI, a folder of exports, or env:NAME"},
@@ -94,11 +96,16 @@ OPTIONS: dict[str, dict] = {
     "run-date": {"type": run_date_text, "help": "yyyyMMdd; by default today in UTC"},
     "format": {"choices": FORMATS, "default": "json", "help": "default: %(default)s"},
     "files": {"type": int, "help": "write this many files instead of one per task"},
+    "file-per-task": {"action": "store_true", "help": "let each task write a file, as large collections need"},
     "microseconds": {"action": "store_true", "help": "do not cut timestamps in JSON to milliseconds"},
     "checkpoint": {"required": True, "help": "a shared folder that belongs to this stream and target"},
     "every": {"type": int, "metavar": "SECONDS", "help": "the pause between batches"},
     "until-caught-up": {"action": "store_true", "help": "stop at the present end instead of running on"},
     "outputs": {"nargs": "+", "choices": ("json", "parquet"), "default": ("json", "parquet")},
+    "keep-positions": {"action": "store_true", "help": "land each message's partition and offset, for audits"},
+    "remember-days": {"type": int, "default": FOR_GOOD.days, "help": "forget files this much older than the newest"},
+    "buckets": {"type": int, "help": "cut the table into this many parts by key; fixed by the first start"},
+    "keep-minutes": {"type": float, "default": 60, "help": "how long readers may use a superseded state (default: 60)"},
     "hours": {"type": float},
     "name": {"required": True},
     "store-endpoint": {"help": "the URL of an S3-compatible store; keys: AWS_ACCESS_KEY_ID, AWS_SECRET_ACCESS_KEY"},

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 
 from landfall.cli.options import DATABASE, DATED, TOPIC, Commands, run_date
 from landfall.operators import contacts, device_models, devices, documents, regions, topic_health
-from landfall.operators.lake_files import audit_files
 from landfall.operators.profiling import profile_columns
 from landfall.operators.rows import tag_source
 from landfall.operators.sales import file_report, roll_up_sales
 from landfall.operators.snapshots import diff_snapshots
+from landfall.plans import lake
 from landfall.plans.tables import reconcile_snapshot
 from landfall.queries.catalog import READY_MADE
+from landfall.runtime import storage
 from landfall.schemas import READING
 from landfall.sinks.dated import DatedDataset
 from landfall.sinks.files import PARQUET
 from landfall.sinks.screened import ScreenedOutput
 from landfall.sinks.stored_table import StoredTable
 from landfall.sources.documents import ExportedCollections
-from landfall.sources.files import read_lake_files, read_lines
+from landfall.sources.files import read_lines
 
 COMMANDS = Commands()
 
@@ -66,6 +67,8 @@ def report_topic(spark, args):
 def audit_landing(spark, args):
     """Find the offsets of a topic that a folder of landed messages lacks or repeats."""
     positions = spark.read.schema("msg_partition int, msg_offset long").format(args.format).load(args.source)
+    if not positions.where("msg_partition IS NULL OR msg_offset IS NULL").isEmpty():
+        raise ValueError(f"{args.source} has rows without a position; use archive-topic or --keep-positions")
     _deliver(topic_health.landing_faults(args.topic.read(spark), positions), args)
 
 
@@ -79,7 +82,7 @@ def report_collection(spark, args):
 @_report("source")
 def audit_lake(spark, args):
     """List JSON files with their sizes, records and damage."""
-    _deliver(audit_files(read_lake_files(spark, args.source)), args)
+    _deliver(lake.audit_lake(spark, args.source), args)
 
 
 @_report("source")
@@ -96,8 +99,8 @@ def read_table(spark, args):
 
 @COMMANDS.add("source")
 def list_superseded(spark, args):
-    """Print the folders of a merged table that its current state no longer needs."""
-    for folder in StoredTable(spark, args.source).superseded_folders():
+    """Print the folders that a merged table no longer needs, or that reruns of a dataset have set aside."""
+    for folder in StoredTable(spark, args.source).superseded_folders() + storage.replaced_folders(spark, args.source):
         print(folder)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.cli.options import DATED, PACE, TOPIC, Commands, payload_schema, run_date, trigger
 from landfall.operators.hourly import DEVICE_FIGURES, INGEST_HEALTH
 from landfall.operators.payloads import outbox_payloads
-from landfall.schemas import OUTBOX
+from landfall.schemas import OUTBOX, POSITION
 from landfall.sinks.files import Layout
 from landfall.sources.files import watch
 from landfall.streaming import cutoff, filters, ingest, live_tables
@@ -15,6 +15,7 @@ from landfall.streaming import cutoff, filters, ingest, live_tables
 COMMANDS = Commands()
 
 _ON_TOPIC = (*TOPIC, "first-start", "target", *PACE)
+_LIVE_TABLE = (*_ON_TOPIC, "buckets", "keep-minutes")
 _FROM_LATEST = {"default": "latest"}
 _BY_DAY_SENT = {"help": "yyyyMMdd; by default each message goes under the UTC date on which it was sent"}
 
@@ -34,11 +35,17 @@ def _follow_topic(start_job, spark, args, **settings) -> None:
     _await_all(start_job(spark, args.topic, args.target, args.checkpoint, **settings))
 
 
+def _keep_table(start_job, spark, args, **settings) -> None:
+    buckets = {"buckets": args.buckets} if args.buckets else {}
+    _follow_topic(start_job, spark, args, keep_for=dt.timedelta(minutes=args.keep_minutes), **buckets, **settings)
+
+
 @COMMANDS.add(
     *_ON_TOPIC,
     "payload-schema",
     "run-date",
     "format",
+    "keep-positions",
     first_start=_FROM_LATEST,
     run_date=_BY_DAY_SENT,
     format={"choices": ("json", "parquet")},
@@ -46,7 +53,8 @@ def _follow_topic(start_job, spark, args, **settings) -> None:
 def stream_topic(spark, args):
     """Parse a live topic and append it to the lake."""
     layout, schema = Layout(args.format, microseconds=True), payload_schema(args)
-    _follow_topic(ingest.ingest_topic, spark, args, run_date=args.run_date, layout=layout, schema=schema)
+    keep = POSITION if args.keep_positions else ()
+    _follow_topic(ingest.ingest_topic, spark, args, run_date=args.run_date, keep=keep, layout=layout, schema=schema)
 
 
 @COMMANDS.add(*_ON_TOPIC, "outputs", "run-date", first_start=_FROM_LATEST, run_date=_BY_DAY_SENT)
@@ -65,10 +73,11 @@ def backfill_then_stream(spark, args):
     _await_all(ingest.backfill_then_stream(spark, args.topic, *folders, run_date(args), args.until, trigger(args)))
 
 
-@COMMANDS.add("source", "target", *PACE)
+@COMMANDS.add("source", "remember-days", "target", *PACE)
 def stream_csv(spark, args):
     """Land each sales CSV file that appears in a folder, once."""
-    _await_all(ingest.ingest_csv_drops(spark, args.source, args.target, args.checkpoint, trigger=trigger(args)))
+    settings = {"trigger": trigger(args), "remember_for": dt.timedelta(days=args.remember_days)}
+    _await_all(ingest.ingest_csv_drops(spark, args.source, args.target, args.checkpoint, **settings))
 
 
 @COMMANDS.add("source", *TOPIC, *PACE)
@@ -90,31 +99,31 @@ def alert_on_ranges(spark, args):
     _follow_topic(filters.alert_on_ranges, spark, args)
 
 
-@COMMANDS.add(*_ON_TOPIC)
+@COMMANDS.add(*_LIVE_TABLE)
 def track_health(spark, args):
     """Keep hourly counts of messages, bytes and unusable payloads per partition."""
-    _follow_topic(live_tables.track_hours, spark, args, figures=INGEST_HEALTH)
+    _keep_table(live_tables.track_hours, spark, args, figures=INGEST_HEALTH)
 
 
-@COMMANDS.add(*_ON_TOPIC)
+@COMMANDS.add(*_LIVE_TABLE)
 def track_hours(spark, args):
     """Keep hourly figures per device, corrected whenever late messages arrive."""
-    _follow_topic(live_tables.track_hours, spark, args, figures=DEVICE_FIGURES)
+    _keep_table(live_tables.track_hours, spark, args, figures=DEVICE_FIGURES)
 
 
-@COMMANDS.add(*_ON_TOPIC)
+@COMMANDS.add(*_LIVE_TABLE)
 def track_latest(spark, args):
     """Keep each device's latest reading."""
-    _follow_topic(live_tables.track_latest_readings, spark, args)
+    _keep_table(live_tables.track_latest_readings, spark, args)
 
 
-@COMMANDS.add(*_ON_TOPIC, "hours", hours={"default": 3, "help": "the silence that ends a session (default: 3)"})
+@COMMANDS.add(*_LIVE_TABLE, "hours", hours={"default": 3, "help": "the silence that ends a session (default: 3)"})
 def track_sessions(spark, args):
     """Keep each device's periods of activity."""
-    _follow_topic(live_tables.track_sessions, spark, args, silence=dt.timedelta(hours=args.hours))
+    _keep_table(live_tables.track_sessions, spark, args, silence=dt.timedelta(hours=args.hours))
 
 
-@COMMANDS.add(*_ON_TOPIC, "hours", hours={"default": 2, "help": "how late a message may be (default: 2)"})
+@COMMANDS.add(*_LIVE_TABLE, "hours", hours={"default": 2, "help": "how late a message may be (default: 2)"})
 def close_hours(spark, args):
     """Keep hourly figures per device that become final, and divert messages that come too late."""
-    _follow_topic(cutoff.close_hours, spark, args, delay=dt.timedelta(hours=args.hours))
+    _keep_table(cutoff.close_hours, spark, args, delay=dt.timedelta(hours=args.hours))
