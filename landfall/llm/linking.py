@@ -2,11 +2,13 @@
 
 A task gets a tile of members, compares those that it has not connected yet, and emits one link per merge. A small
 group is one tile. A large group is cut into blocks, and a few of its members are sent to every block to tie the
-blocks together. That connects a group of near copies in linear time. The members still outside the group's largest
-component are then compared with every block, so that no link is lost, whatever the group looks like.
+blocks together. That connects a group of near copies in linear time. The strays, members still outside the group's
+largest component, are then compared with every block, so that no link is lost. Where there are so many strays that
+this would take quadratic time, the caller says how to go on.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -29,6 +31,8 @@ BLOCK_BYTES = 2**21
 # A member counts as at least this large, which also bounds the members of a block.
 MIN_MEMBER_BYTES = 2**11
 ANCHORS = 8
+# A group with more blocks of strays than this is crowded.
+FEW_STRAY_BLOCKS = 4
 
 
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
@@ -80,17 +84,6 @@ def _spanning_links(rows: pa.RecordBatch, comparison: Comparison) -> pa.RecordBa
     return pa.record_batch({"a": labels[root[joined]], "b": labels[joined]})
 
 
-def _links(members: DataFrame, payloads: DataFrame, tiles: Column, comparison: Comparison) -> DataFrame:
-    """Send each member to its `tiles`, and link the `label`s of those that belong together."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(rows, comparison) for rows in _whole_tiles(batches))
-
-    dealt = members.join(payloads, "node").select("group", F.explode(tiles).alias("tile"), "label", "node", "payload")
-    in_order = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "label", "node")
-    return in_order.mapInArrow(link, "a long, b long").distinct()
-
-
 def _numbers_below(limit: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(limit) - 1)
 
@@ -99,42 +92,84 @@ def _drawn_below(limit: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(limit), "group", "node"), F.col(limit))
 
 
-def components_within_groups(
-    members: DataFrame, payloads: DataFrame, comparison: Comparison, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """For each linked `node`, a `component` label. Two nodes are linked if they share a group and compare so.
-
-    :param members: the integers `group` and `node`, and the `bytes` of the node's payload. It is read twice.
-    :param payloads: each `node` with the string or binary `payload` that is compared.
-    """
-    weight = F.sum(F.greatest("bytes", F.lit(MIN_MEMBER_BYTES))).alias("weight")
-    totals = members.groupBy("group").agg(F.count("*").alias("size"), weight).where("size > 1")
-    blocks = F.least(F.ceil(F.col("weight") / block_bytes), "size").alias("blocks")
-    groups = Lookup(totals.select("group", "size", blocks, F.col("size").alias("rows")), "group", "rows")
-    grouped, _ = settle(groups.attach(members, spread=F.col("node")), "members")
-
-    block = _drawn_below("blocks")
-    tiles = F.when(_drawn_below("size") < ANCHORS, _numbers_below("blocks")).otherwise(F.array(block))
-    components = connected_components(_links(grouped.withColumn("label", F.col("node")), payloads, tiles, comparison))
-    is_cut = (F.col("blocks") > 1) & (F.col("size") > ANCHORS)
-    if groups.table.where(is_cut).isEmpty():
-        return components
-
-    found = grouped.where(is_cut).join(components, "node", "left")
-    labelled, _ = settle(found.withColumn("label", F.coalesce("component", "node")), "labels")
-    parts = labelled.groupBy("group", "label").agg(F.count("*").alias("rows"), weight)
-    leftovers = parts.groupBy("group").agg(
-        F.max_by("label", F.struct("weight", "label")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
-        F.sum("rows").alias("rows"),
-    )
-    unfinished = Lookup(leftovers.where("stray_blocks > 0"), "group", "rows")
-    if not unfinished.size:
-        return components
-
-    # Tile s * blocks + b is where the strays of block s meet all the members of block b.
-    as_member = F.transform(_numbers_below("stray_blocks"), lambda s: s * F.col("blocks") + block)
-    as_stray = F.transform(_numbers_below("blocks"), lambda b: _drawn_below("stray_blocks") * F.col("blocks") + b)
-    tiles = F.when(F.col("label") == F.col("largest"), as_member).otherwise(F.array_union(as_member, as_stray))
-    more, count_more = settle(_links(unfinished.attach(labelled, F.col("node")), payloads, tiles, comparison), "links")
-    return connected_components(more.union(components)) if count_more else components
+def _weight() -> Column:
+    return F.sum(F.greatest("bytes", F.lit(MIN_MEMBER_BYTES))).alias("weight")
+
+
+def link_unseen(crowded: DataFrame) -> DataFrame:
+    """Links that join each crowded group as a whole, for callers to whom a link too many does no harm."""
+    return crowded.where("label != largest").selectExpr("label AS a", "largest AS b")
+
+
+@dataclass(frozen=True)
+class Linker:
+    """Links nodes by a `comparison` of their `payloads`, a stored table of `node` and a string or binary `payload`."""
+
+    payloads: DataFrame
+    comparison: Comparison
+    block_bytes: int = BLOCK_BYTES
+
+    def components(self, members: DataFrame, link_crowded: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """For each `node` that is linked with another of one of its groups, a `component` label.
+
+        :param members: the integers `group` and `node`, and the `bytes` of the node's payload. It is read twice.
+        :param link_crowded: finds the links (`a`, `b`) between the `label`s of the members of crowded groups, which
+            also come with their group's `size` and its `largest` label.
+        """
+        totals = members.groupBy("group").agg(F.count("*").alias("size"), _weight()).where("size > 1")
+        blocks = F.least(F.ceil(F.col("weight") / self.block_bytes), "size").alias("blocks")
+        groups = Lookup(totals.select("group", "size", blocks, F.col("size").alias("rows")), "group", "rows")
+        grouped, _ = settle(groups.attach(members, spread=F.col("node")), "members")
+
+        is_anchor = _drawn_below("size") < ANCHORS
+        tiles = F.when(is_anchor, _numbers_below("blocks")).otherwise(F.array(_drawn_below("blocks")))
+        components = connected_components(self._links(grouped.withColumn("label", F.col("node")), tiles))
+        is_cut = (F.col("blocks") > 1) & (F.col("size") > ANCHORS)
+        if groups.table.where(is_cut).isEmpty():
+            return components
+
+        found = grouped.where(is_cut).join(components, "node", "left")
+        label = F.coalesce("component", "node").alias("label")
+        labelled, _ = settle(found.select("group", "size", "node", "bytes", label), "labels")
+        unfinished = self._groups_with_strays(labelled)
+        if not unfinished.size:
+            return components
+        waiting, is_crowded = unfinished.attach(labelled, F.col("node")), F.col("stray_blocks") > FEW_STRAY_BLOCKS
+        links = self._stray_links(waiting.where(~is_crowded)).union(components)
+        if not unfinished.table.where(is_crowded).isEmpty():
+            links = links.union(link_crowded(waiting.where(is_crowded)))
+        return connected_components(links)
+
+    def links_between_labels(self, labelled: DataFrame) -> DataFrame:
+        """The links between the `label`s within each group of a stored table, however many strays it has."""
+        return self._stray_links(self._groups_with_strays(labelled).attach(labelled, F.col("node")))
+
+    def _groups_with_strays(self, labelled: DataFrame) -> Lookup:
+        parts = labelled.groupBy("group", "label").agg(F.count("*").alias("rows"), _weight())
+        groups = parts.groupBy("group").agg(
+            F.max_by("label", F.struct("weight", "label")).alias("largest"),
+            F.ceil(F.sum("weight") / self.block_bytes).alias("blocks"),
+            F.ceil((F.sum("weight") - F.max("weight")) / self.block_bytes).alias("stray_blocks"),
+            F.sum("rows").alias("rows"),
+        )
+        return Lookup(groups.where("stray_blocks > 0"), "group", "rows")
+
+    def _stray_links(self, members: DataFrame) -> DataFrame:
+        """Tile ``s * blocks + b`` is where the strays of block s meet all the members of block b."""
+        blocks = F.col("blocks")
+        as_member = F.transform(_numbers_below("stray_blocks"), lambda s: s * blocks + _drawn_below("blocks"))
+        as_stray = F.transform(_numbers_below("blocks"), lambda b: _drawn_below("stray_blocks") * blocks + b)
+        is_stray = F.col("label") != F.col("largest")
+        return self._links(members, F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member))
+
+    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
+        """Send each member to its `tiles`, and link the `label`s of those that belong together."""
+        comparison = self.comparison
+
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_spanning_links(rows, comparison) for rows in _whole_tiles(batches))
+
+        loaded = members.join(self.payloads, "node")
+        dealt = loaded.select("group", F.explode(tiles).alias("tile"), "label", "node", "payload")
+        in_order = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "label", "node")
+        return in_order.mapInArrow(link, "a long, b long").distinct()

@@ -5,6 +5,9 @@
    and the candidates that could reach the threshold are gathered into clusters.
 3. Only the clusters' texts are brought together, and every link is confirmed on the full sets of hashed shingles.
 
+A huge bucket that does not hang together, as boilerplate makes them, goes to step 3 whole, and a huge cluster that
+does not is broken up by an exact prefix filter.
+
 So no link is false. A pair exactly at the threshold is missed with a probability of about `MISS_RATE`, and more
 similar pairs far less often.
 """
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from landfall.llm import arrays
 from landfall.llm.corpus import id_of, row_key, settle, whole_row, whole_text
-from landfall.llm.linking import BLOCK_BYTES, PairTest, components_within_groups
+from landfall.llm.linking import BLOCK_BYTES, Linker, PairTest, link_unseen
+from landfall.llm.prefix_filter import prefix_groups
 from landfall.operators.skew import Lookup
 
 MINIMA = 160
@@ -86,6 +90,10 @@ class Similarity:
         shingles = rolling[arrays.ranges(offsets[:-1] + self.words * np.arange(len(counts)), counts)]
         return arrays.sorted_sets(arrays.scramble(shingles), arrays.offsets_of(counts))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        shingles, offsets = self.shingle_sets(texts)
+        return arrays.as_lists(shingles.view(np.int64), offsets)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         shingles, offsets = self.shingle_sets(texts)
         filled = np.flatnonzero(np.diff(offsets))
@@ -142,15 +150,21 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     """The `component` of each node that has a confirmed link."""
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(SIGNATURE_BYTES).alias("bytes"))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    clusters = components_within_groups(buckets, signatures, similarity.compare_signatures, block_bytes)
+    clusters = Linker(signatures, similarity.compare_signatures, block_bytes).components(buckets, link_unseen)
 
     clustered = nodes.select("node", "key", "bytes", "copies").join(clusters, "node")
     wanted = Lookup(clustered.withColumnRenamed("component", "group"), "key", "copies")
     all_texts = docs.select(row_key(docs).alias("key"), "text")
     picked = wanted.attach(all_texts, spread=F.col("key")).select("node", whole_text().alias("payload"))
     texts, _ = settle(picked.dropDuplicates(["node"]), "texts")
-    members = wanted.table.select("group", "node", "bytes")
-    return components_within_groups(members, texts, similarity.compare_texts, block_bytes)
+    exact = Linker(texts, similarity.compare_texts, block_bytes)
+
+    def link_by_prefixes(crowded: DataFrame) -> DataFrame:
+        shingles = arrays.per_text(similarity.shingle_lists, "array<long>", F.col("payload")).alias("shingles")
+        sets = crowded.join(texts, "node").select("group", "size", "node", "label", "bytes", shingles)
+        return exact.links_between_labels(prefix_groups(sets, similarity.percent))
+
+    return exact.components(wanted.table.select("group", "node", "bytes"), link_by_prefixes)
 
 
 def _with_first_copy(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Near duplicates, against comparing all pairs."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -7,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm.linking import MIN_MEMBER_BYTES, components_within_groups
+from landfall.llm.linking import MIN_MEMBER_BYTES, Linker
 from landfall.llm.minhash import Similarity, drop_near_duplicates, estimate_similarity, find_near_duplicates
+from landfall.llm.prefix_filter import prefix_groups
 from tests.building import rows, table
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, words_of
 
@@ -50,7 +52,7 @@ DOCUMENTS = [
 ]
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 12 * MIN_MEMBER_BYTES])
+@pytest.mark.parametrize("block_bytes", [2**21, 20 * MIN_MEMBER_BYTES, 2 * MIN_MEMBER_BYTES])
 def test_components_equal_those_of_all_pairs(spark, block_bytes):
     expected = Counter()
     for (name, text), group in zip(DOCUMENTS, true_groups(DOCUMENTS, 4)):
@@ -75,16 +77,33 @@ def test_an_empty_corpus_has_no_duplicates(spark):
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
 
 
-def test_links_between_the_blocks_of_a_large_group_are_not_lost(spark):
+@pytest.mark.parametrize("block_members", [10, 40])
+def test_links_between_the_blocks_of_a_large_group_are_not_lost(spark, block_members):
     members = table(spark, "group long, node long, bytes int", [(0, n, 1) for n in range(120)])
     payloads = table(spark, "node long, payload string", [(n, f"pair {n % 60}") for n in range(120)])
-    found = components_within_groups(members, payloads, Similarity().compare_texts, 10 * MIN_MEMBER_BYTES)
+    linker = Linker(payloads, Similarity().compare_texts, block_members * MIN_MEMBER_BYTES)
+    found = linker.components(members, lambda crowded: linker.links_between_labels(crowded[[*members.columns, "label"]]))
     components = defaultdict(list)
     for node, component in rows(found, "node", "component"):
         components[component].append(node)
     assert sorted(components.values()) == [[n, n + 60] for n in range(60)]
 
 
+def test_the_prefix_filter_keeps_every_similar_pair_and_drops_shared_boilerplate(spark):
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(22), chance.randint(12, 20))) | {100 + n % 40} for n in range(150)]
+    sets += [{*range(1000, 1070), *range(2000 + 10 * n, 2010 + 10 * n)} for n in range(150)]
+    values = [(0, len(sets), n, n // 2, 1, sorted(shingle_set)) for n, shingle_set in enumerate(sets)]
+    schema = "group long, size long, node long, label long, bytes int, shingles array<long>"
+    groups = defaultdict(set)
+    for node, group in rows(prefix_groups(table(spark, schema, values), 80), "node", "group"):
+        groups[node].add(group)
+    assert max(groups) < 150
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a // 2 != b // 2]
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(similar) > 50 and all(groups[a] & groups[b] for a, b in similar)
+
+
 @pytest.mark.parametrize("common", [0, 100, 200, 270, 300])
 def test_the_estimate_is_corrected_for_chance(common):
     starts = [start for n in range(60) for start in (1000 * n, 1000 * n + 300 - common)]
