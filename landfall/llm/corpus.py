@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
+from landfall.llm.totals import hash_share
 from landfall.runtime.session import overriding
 from landfall.runtime.workspace import materialize
 
@@ -46,7 +47,9 @@ def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     Rows without an id or a `quality` are ignored. An id with several labels is good only if all of them are 1.
     """
     known = labels.select(doc_id(), (F.col("quality") == 1).alias("good")).dropna()
-    verdicts = known.groupBy("doc_id").agg(F.bool_and("good").alias("good"))
+    # A generous cut on the hash comes first, so that only a few times the sample is ever ranked.
+    promising = known.where(hash_share(F.xxhash64("doc_id")) * known.count() <= 4 * max_rows + 100)
+    verdicts = promising.groupBy("doc_id").agg(F.bool_and("good").alias("good"))
     return F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
 
