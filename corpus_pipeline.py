@@ -5,18 +5,21 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the fol
 and empty tables is told by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.corpus import settle
 from landfall.llm.minhash import Similarity, drop_near_duplicates
 from landfall.llm.mixing import FairMix, repeating_weights
-from landfall.llm.packing import cut_pieces, pack_pieces
+from landfall.llm.packing import build_sequences, cut_pieces, pack_pieces
 from landfall.llm.pii.model import starter_model
 from landfall.llm.pii.redaction import redact_personal_data
 from landfall.llm.quality_rules import LikelihoodRatio, keep_good_documents, trusted_documents
 from landfall.llm.tokenizing import ByteTokenizer
 from landfall.queries.exports import read_table
+from landfall.runtime.session import build_session
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs, _ = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("exports", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the padded sequences")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        build_sequences(run(spark, args.exports), SEQUENCE_LENGTH, pad_id=END_ID).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
