@@ -7,6 +7,7 @@ connected component analysis", ICDE 2020. Beyond that method, each task follows
 their ends, which saves the long tail of small passes.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -48,7 +49,9 @@ def _candidates(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "candidate": nodes[_roots(left, right, len(nodes))], "degree": degrees})
 
 
-def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> Lookup:
+def _nominations(edges: DataFrame, count: int, seed: int, edges_at_once: int) -> DataFrame:
+    """The `_candidates` of each chunk of edges. Tasks are filled, since fuller chunks hold longer chains."""
+
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -60,9 +63,13 @@ def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> Lookup:
             yield _candidates(pa.Table.from_batches(held))
 
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    nominations = ranked.mapInArrow(nominate, "node long, candidate long, degree long").groupBy("node")
-    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return Lookup(nominations.agg(leader.alias("leader"), F.sum("degree").alias("degree")), "node", "degree")
+    filled = ranked.coalesce(math.ceil(count / edges_at_once) or 1)
+    return filled.mapInArrow(nominate, "node long, candidate long, degree long")
+
+
+def _leaders(nominations: DataFrame, seed: int) -> Lookup:
+    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader")
+    return Lookup(nominations.groupBy("node").agg(leader, F.sum("degree").alias("degree")), "node", "degree")
 
 
 def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
@@ -74,13 +81,17 @@ def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return between.select(*ends).distinct()
 
 
-def _components(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
-    leaders = _leaders(edges, seed, edges_at_once)
+def _components(edges: DataFrame, count: int, seed: int, edges_at_once: int) -> DataFrame:
+    nominations = _nominations(edges, count, seed, edges_at_once)
+    if count <= edges_at_once:
+        # The last chunk follows every chain to its end.
+        return materialize(nominations.selectExpr("node", "candidate AS component"), "components")[0]
+    leaders = _leaders(nominations, seed)
     followers = leaders.table.select("node", "leader")
     remaining, count = materialize(_contracted(edges, leaders), "edges")
     if count == 0:
         return followers.withColumnRenamed("leader", "component")
-    merged = _components(remaining, seed + 1, edges_at_once).withColumnRenamed("node", "leader")
+    merged = _components(remaining, count, seed + 1, edges_at_once).withColumnRenamed("node", "leader")
     groups = followers.groupBy("leader").count().join(merged, "leader", "left")
     labels = Lookup(groups.withColumn("component", F.coalesce("component", "leader")), "leader", "count")
     return labels.attach(followers, spread=F.col("node")).select("node", "component")
@@ -88,5 +99,5 @@ def _components(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
 
 def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """For each `node` of the edges (`a`, `b`, both integers), a `component` label that is one of its members."""
-    stored, _ = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna(), "edges")
-    return _components(stored, 0, edges_at_once)
+    stored, count = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna(), "edges")
+    return _components(stored, count, 0, edges_at_once)
