@@ -29,7 +29,7 @@ Comparison = Callable[[pa.Array, np.ndarray], PairTest]
 
 BLOCK_BYTES = 2**21
 # A member counts as at least this large, which also bounds the members of a block.
-MIN_MEMBER_BYTES = 2**11
+MIN_MEMBER_BYTES = 2**12
 ANCHORS = 8
 # A group with more blocks of strays than this is crowded.
 FEW_STRAY_BLOCKS = 4
