@@ -46,7 +46,7 @@ ODD_ROWS = [
     (9001, prose(903, 60)),
     (9001, prose(903, 60)),
     (9001, prose(904, 60)),
-    (9002, "İstanbul ÉCOLE 漢字 😀 a\x00b c <|endoftext|> it's  done\r\n\r\n"),
+    (9002, "İstanbul\u00a0ÉCOLE 漢字 😀 a\x00b\u2028c <|endoftext|> it's  done\r\n\r\n"),
     (9003, prose(905, 40_000)),
     (9004, "x" * 30_000),
     (2**62 + 1, "one"),

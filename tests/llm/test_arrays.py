@@ -18,7 +18,7 @@ from tests.llm.corpora import words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbé\x00 \n\x0b\x1c ", max_size=40), min_size=2))
+@given(st.lists(st.text("aAbé\x00 \n\x0b\x1c\u00a0", max_size=40), min_size=2))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     hashes, offsets = arrays.word_hashes(pa.array(texts)[1:])
     words = [word.encode().lower() for text in texts[1:] for word in words_of(text)]
@@ -46,7 +46,7 @@ def test_slices_cover_all_texts_and_cut_none():
 
 def test_bytes_that_are_not_text_are_replaced(spark):
     broken = table(spark, "text binary", [(b"a\xffb",), (None,)])
-    assert rows(broken.select(whole_text())) == [("",), ("a�b",)]
+    assert rows(broken.select(whole_text())) == [("",), ("a\ufffdb",)]
 
 
 def test_running_totals_cross_blocks_without_a_window_per_group(spark):

@@ -25,7 +25,7 @@ def terms_of(text: str | None) -> frozenset[bytes]:
 
 def test_signatures_are_equal_exactly_for_equal_lexicon_terms(spark):
     frequencies = Counter(term for _, text in DOCUMENTS for term in terms_of(text))
-    in_band = {term for term, count in frequencies.items() if count >= 2 and 1.5 <= math.log(len(DOCUMENTS) / count) <= 3}
+    in_band = {term for term, n in frequencies.items() if n >= 2 and 1.5 <= math.log(len(DOCUMENTS) / n) <= 3}
     docs = corpus(spark, DOCUMENTS)
     lexicon = Lexicon(docs, min_idf=1.5, max_idf=3)
     assert lexicon.size == len(in_band)

@@ -82,7 +82,8 @@ def test_links_between_the_blocks_of_a_large_group_are_not_lost(spark, block_mem
     members = table(spark, "group long, node long, bytes int", [(0, n, 1) for n in range(120)])
     payloads = table(spark, "node long, payload string", [(n, f"pair {n % 60}") for n in range(120)])
     linker = Linker(payloads, Similarity().compare_texts, block_members * MIN_MEMBER_BYTES)
-    found = linker.components(members, lambda crowded: linker.links_between_labels(crowded[[*members.columns, "label"]]))
+    columns = [*members.columns, "label"]
+    found = linker.components(members, lambda crowded: linker.links_between_labels(crowded.select(columns)))
     components = defaultdict(list)
     for node, component in rows(found, "node", "component"):
         components[component].append(node)

@@ -61,7 +61,8 @@ def test_every_id_lies_in_one_place_of_one_sequence(spark, tokenizer, library_id
 
 
 def test_equal_short_pieces_share_sequences_and_reruns_agree(spark):
-    pieces = table(spark, "doc_id long, length int, offset string, rank int", [(n // 2, 3, "old", 0) for n in range(31)])
+    values = [(n // 2, 3, "old", 0) for n in range(31)]
+    pieces = table(spark, "doc_id long, length int, offset string, rank int", values)
     packed = rows(pack_pieces(pieces, 10), "sequence_id", "offset", "doc_id")
     assert [row[:2] for row in packed] == [(n // 3, n % 3 * 3) for n in range(31)]
     assert rows(pack_pieces(pieces.repartition(4), 10), "sequence_id", "offset", "doc_id") == packed

@@ -36,12 +36,13 @@ def measured(text: str | None) -> tuple:
 
 def test_measures_equal_plain_counting_and_alone_decide_without_trusted_text(spark):
     chance = random.Random(0)
-    scraps = ["a ", "b ", "A ", "ab ", "\n", "\r\n", "\t", "#", "<é>", "😀 ", " "]
+    scraps = ["a ", "b ", "A ", "ab ", "\n", "\r\n", "\t", "#", "<é>", "😀 ", "\u00a0"]
     distinct = [f"w{n}" for n in range(60)]
+    at_the_limits = distinct[:49], distinct[:50], distinct[:45] + distinct[:15], ["ab c d a bc d"]
     values = [
         *ODD_ROWS,
         *((n, "".join(chance.choices(scraps, k=n))) for n in range(120)),
-        *enumerate(map(" ".join, (distinct[:49], distinct[:50], distinct[:45] + distinct[:15], ["ab c d a bc d"])), 200),
+        *enumerate(map(" ".join, at_the_limits), 200),
     ]
     docs = corpus(spark, values)
     ratio = LikelihoodRatio(docs.limit(0), docs)
@@ -116,7 +117,8 @@ def test_odd_rows_are_scored_with_few_or_no_labels(spark, labels):
     values = [(*row, [None, "", "a"][n % 3], [None, "en"][n % 2]) for n, row in enumerate(ODD_ROWS)]
     scored = score_quality(corpus(spark, values, SITES), table(spark, LABELS, labels), F.col("source"), F.col("lang"))
     found = rows(scored, "doc_id", "host", "path", "quality")
-    assert Counter(row[:3] for row in found) == Counter((name, host or "", path or "") for name, _, host, path in values)
+    expected = [(name, host or "", path or "") for name, _, host, path in values]
+    assert Counter(row[:3] for row in found) == Counter(expected)
     assert all(0.5 < quality < 1 if labels else quality == 0.5 for *_, quality in found)
 
 

@@ -17,7 +17,10 @@ from landfall.llm.tokenizing import ByteTokenizer
 from tests.building import data_files, rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
-TRICKY = [*"'stdm aS1.\n\t\x1c\x85 ᠎ 　é́²😀", "re", "ve", "ll", "<|endof", "text|>", "<|endoftext|>"]
+TRICKY = [
+    *"'stdm aS1.\n\t\x1c\x85\u00a0\u180e\u2003\u3000é\u0301²😀",
+    *("re", "ve", "ll", "<|endof", "text|>", "<|endoftext|>"),
+]
 DOCUMENTS = [*ODD_ROWS, *((n, prose(n, 3 * n)) for n in range(40))]
 
 
