@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landfall.operators.document_schemas import KINDS_COLUMN, typed_field
 from landfall.operators.documents import copied_documents, field_inventory, flatten_documents, sampled_fields
-from landfall.operators.rows import tag_source
 from landfall.operators.union import union_by_name
 from landfall.plans.documents import merge_collections, upsert_catalog, validate_collection
 from landfall.queries.exports import COLLECTIONS, RUN_DATE

@@ -84,7 +84,10 @@ def test_from_snapshots_to_history(spark, run, tmp_path, out):
 
 
 def test_other_table_commands(spark, run, tmp_path):
-    assert "|people|country|2|1|20250308|" in run(f"snapshot-database --database {{here}} --tables people {DATED}")
+    snapshot = f"snapshot-database --database {{here}} --tables people {DATED}"
+    for command in (snapshot, f"{snapshot} --split-columns people=id"):
+        assert "|people|country|2|1|20250308|" in run(command)
+    assert "/_superseded/run_date=20250308-" in run("list-superseded --source {here}/out/people")
     for _ in range(2):
         run(f"load-new-rows {DATABASE} --key id --target {{here}}/new")
     assert len(json_lines(tmp_path / "new")) == 2
@@ -141,6 +144,21 @@ def test_the_lake_commands_understand_what_the_landing_commands_write(spark, run
     assert FileTopic(str(tmp_path), "again").read(spark).count() == 2
 
 
+def test_an_audit_needs_a_landing_with_positions(run, caplog):
+    run(f"backfill-topic {TOPIC} --target {{here}}/bare")
+    run(f"audit-landing {TOPIC} --source {{here}}/bare", expected_status=1)
+    assert "without a position" in caplog.text
+    run(f"""stream-topic {TOPIC} --first-start '{{"0": 1}}' --keep-positions {STREAM}""")
+    assert "|0|missing|0|0|1|" in run(f"audit-landing {TOPIC} --source {{here}}/out")
+
+
+@pytest.mark.parametrize(("choice", "files"), [("", 1), ("--file-per-task", 2)])
+def test_merged_collections_are_one_file_unless_told_otherwise(run, tmp_path, out, choice, files):
+    export_documents(tmp_path, "others", [{"n": 1}])
+    run(f"merge-collections --documents {{here}} --collections things others {DATED} {choice}")
+    assert len(data_files(out)) == files
+
+
 def test_csv_commands(run, tmp_path):
     assert "|Fuse|Parts|2|1.50|" in run("preview-csv --source {here}/csv/march.csv --rows 1")
     run("land-csv --source {here}/csv --target {here}/raw")
@@ -167,7 +185,7 @@ def test_loading_everything(run):
         (f"backfill-then-stream {TOPIC} --until 2025-03-01T00:30", "/stream", 2),
         (f"drop-resends {TOPIC}", "", 1),
         (f"""alert-on-ranges {TOPIC} --first-start '{{"0": 1}}'""", "", 1),
-        ("stream-csv --source {here}/csv", "", 2),
+        ("stream-csv --source {here}/csv --remember-days 30", "", 2),
     ],
 )
 def test_streams_into_files(spark, run, out, command, folder, count):
@@ -180,7 +198,7 @@ def test_streams_into_files(spark, run, out, command, folder, count):
     [
         ("track-health", "", 3),
         ("track-hours", "", 2),
-        ("track-latest", "", 1),
+        ("track-latest --buckets 3 --keep-minutes 5", "", 1),
         ("track-sessions --hours 0.5", "", 2),
         ("close-hours", "/windows", 2),
     ],

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from landfall.operators import regions
 from landfall.operators.device_models import anomaly_scores, fill_humidity
 from landfall.operators.devices import active_devices, daily_summary, lateness
 from landfall.operators.regions import EARTH_RADIUS_KM, latest_positions, service_regions
@@ -183,3 +184,10 @@ def test_regions_are_never_empty_and_always_settled(spark, places, count):
     clustered = _frame(service_regions(table(spark, "lat double, lon double", places)))
     assert len(clustered) == len(places)
     _assert_settled(clustered, count)
+
+
+def test_regions_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(regions, "MAX_SETTLING_PASSES", 2)
+    monkeypatch.setattr(regions, "SETTLED_KM", -1.0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        service_regions(table(spark, "lat double, lon double", _scattered(5)))

@@ -154,7 +154,7 @@ def test_the_inventory_counts_a_document_once_per_path(spark):
 
 
 def test_a_skeleton_has_the_shape_and_the_faults_of_its_document(spark):
-    sound = '{"a1": -1.5e3, "b\\"2": ["x\\u00e9: \\"3", 0, 7E1, NaN], "c" : {"d": "", "e": true}, "f": -Infinity, "g": 2}'
+    sound = '{"a1": -1.5e3, "b\\"2": ["x\\u00e9: \\"3", 0, 7E1, NaN], "c" : {"d": "", "e": true}, "f":-Infinity,"g":2}'
     chance, texts = random.Random(3), [sound]
     for _ in range(1500):
         place = chance.randrange(len(sound))

@@ -92,10 +92,12 @@ def test_a_failed_replay_leaves_the_range_as_it_was(spark, tmp_path, target):
 
 def test_a_landing_is_mended_from_its_topic(spark, tmp_path, target):
     topic = send(tmp_path, [*(message(n, '{"device_id": 1, "humidity": NaN}') for n in range(4)), message(4, None)])
-    schema = "msg_partition int, msg_offset long, landed_at timestamp, device_id long, temperature double, humidity double"
+    schema = """
+        msg_partition int, msg_offset long, landed_at timestamp,
+        device_id long, temperature double, humidity double, day_text string"""
     copies = [(1, 0, 1), (2, 0, 1), (2, 1, 1), (3, 0, None), (3, 1, 1), (4, 0, 1), (9, 1, 8), (9, 0, 7)]
     landed = [(0, offset, at(hour), device, None, float("nan")) for offset, hour, device in copies]
-    StoredTable(spark, target).replace(table(spark, f"{schema}, day_text string", landed))
+    StoredTable(spark, target).replace(table(spark, schema, landed))
     mended = rows(jobs.repair_landing(spark, topic, target).read(), "msg_offset", "device_id", "copies", "action")
     assert mended == [
         (0, 1, 0, "added"),
