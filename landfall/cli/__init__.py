@@ -12,6 +12,7 @@ from landfall.cli import batch_jobs, reports, stream_jobs
 from landfall.cli.options import OPTIONS, open_systems
 from landfall.runtime.reporting import JobFailed, MissingSetting, log, reported
 from landfall.runtime.session import build_session
+from landfall.runtime.workspace import temporary_workspaces
 from landfall.sinks.object_store import ObjectStore
 
 COMMANDS = [*batch_jobs.COMMANDS, *stream_jobs.COMMANDS, *reports.COMMANDS]
@@ -56,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         store = _object_store(args.store_endpoint)
         open_systems(args)
-        with reported(name), _session(name, store) as spark:
+        with reported(name), _session(name, store) as spark, temporary_workspaces():
             args.command.run(spark, args)
     except (JobFailed, MissingSetting) as error:
         log.error("%s", error)

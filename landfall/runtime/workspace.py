@@ -1,6 +1,9 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from landfall.runtime import storage
 from landfall.runtime.frames import counted
 from landfall.runtime.reporting import MissingSetting
 
+_temporary: ContextVar[list[storage.OwnFolder] | None] = ContextVar("temporary workspaces", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -23,7 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return storage.OwnFolder(spark, shared_folder(spark), label).path
+    folder = storage.OwnFolder(spark, shared_folder(spark), label)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """Remove afterwards the workspaces that this thread makes in the block. Results must be written within it."""
+    folders: list[storage.OwnFolder] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

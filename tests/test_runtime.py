@@ -8,7 +8,7 @@ import pytest
 from landfall.plans.tables import snapshot_table
 from landfall.runtime import frames, storage
 from landfall.runtime.reporting import JobFailed, MissingSetting, job, mask
-from landfall.runtime.workspace import materialize, shared_folder
+from landfall.runtime.workspace import materialize, new_workspace, shared_folder, temporary_workspaces
 from landfall.sources.documents import open_document_store
 from landfall.sources.tables import open_database
 from landfall.sources.topics import open_topic
@@ -76,3 +76,12 @@ def test_control_data_is_refused_when_it_is_not_small(spark, monkeypatch):
 def test_a_name_cannot_lead_out_of_its_folder():
     names = ["crm.people", "../up", "_hidden"]
     assert list(map(storage.folder_name, names)) == ["crm.people", "%2E.%2Fup", "%5Fhidden"]
+
+
+def test_only_the_workspaces_made_in_a_temporary_block_are_removed(spark):
+    lasting, _ = materialize(spark.range(2), "lasting")
+    with temporary_workspaces():
+        passing = new_workspace(spark, "passing")
+        spark.range(1).write.parquet(passing)
+    assert not storage.exists(spark, passing)
+    assert lasting.count() == 2
