@@ -10,7 +10,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import settle
 from landfall.llm.minhash import Similarity, drop_near_duplicates
 from landfall.llm.mixing import FairMix, repeating_weights
 from landfall.llm.packing import build_sequences, cut_pieces, pack_pieces
@@ -20,6 +19,8 @@ from landfall.llm.quality_rules import LikelihoodRatio, keep_good_documents, tru
 from landfall.llm.tokenizing import ByteTokenizer
 from landfall.queries.exports import read_table
 from landfall.runtime.session import build_session
+from landfall.runtime.storage import OwnFolder
+from landfall.runtime.workspace import shared_folder, temporary_workspaces
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -64,10 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Once it is written, the stage's working tables and the result before it are removed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs, _ = settle(stage(spark, docs, sf_dir), name)
+        output = OwnFolder(spark, shared_folder(spark), name)
+        with temporary_workspaces():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(output.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(output.path), output
     return docs
 
 
