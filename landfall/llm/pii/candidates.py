@@ -26,7 +26,7 @@ CUES = {
     "card": "card visa mastercard amex credit debit karte carte tarjeta",
     "phone": "phone tel telephone call mobile cell fax telefon téléphone teléfono",
     "account": "iban account bank transfer konto compte cuenta",
-    "national_id": "ssn social security taxpayer national insurance",
+    "ssn": "ssn social security taxpayer",
     "secret": "token secret password passwd pwd key apikey bearer credential",
     "harmless": "version release build order invoice isbn serial part sku commit sha checksum hash total section page",
 }
@@ -45,7 +45,7 @@ def _is_ipv6(value: str) -> bool:
         return False
 
 
-def _is_national_id(value: str) -> bool:
+def _is_ssn(value: str) -> bool:
     """Whether a number could be a US social security number."""
     digits = digits_of(value)
     return "000" < digits[:3] < "900" and digits[:3] != "666" and digits[3:5] != "00" and digits[5:] != "0000"
@@ -82,7 +82,7 @@ GENERATORS = tuple(
         ("phone", r"(?<![0-9])(?=((?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4})(?![0-9]))", is_phone),
         ("phone", r"(?<![0-9])(\(?0[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,5})(?![0-9])", is_phone),
         ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _is_iban),
-        ("national_id", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])", _is_national_id),
+        ("ssn", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])", _is_ssn),
         ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([\w+/-]{20,}+=*)", _mixes_letters_and_others),
         ("secret", rf"(?a)\b((?:{KEY_PREFIXES})[\w-]{{16,}}+)", _mixes_letters_and_others),
         (

@@ -28,13 +28,13 @@ EVIDENT = {
     "card": ("################", "4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "3" + "#" * 14),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (N##) N##-####", "0N ## ## ## ##", "0N# ########"),
     "account": ("DE## #### #### #### #### ##", "FR#########################", "GB## UUUU #### #### #### ##"),
-    "national_id": ("N##-N#-N###",),
+    "ssn": ("N##-N#-N###",),
     "secret": ("AKIA" + "U" * 16, "AKIA" + "L" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
 }
 # Forms that are personal only if the words before say so.
 AMBIGUOUS = {
     "phone": ("N##N######", "N## N## ####"),
-    "national_id": ("N##N#N###", "N## N# N###"),
+    "ssn": ("N##N#N###", "N## N# N###"),
     "secret": ("#" + "x" * 39, "#" + "x" * 31, "#" + "x" * 63, "W##!", "**#*****"),
 }
 HARMLESS = (

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "national_id", "secret")
+KINDS = (*BASE_KINDS, "account", "ssn", "secret")
 
 _MAILBOX = r"[A-Za-z0-9._%+-]"
 _EMAIL = rf"{_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"

@@ -58,7 +58,7 @@ def test_base_spans_equal_the_plain_patterns_and_always_stay(model, text):
         ("write to jo [at] example [dot] com soon", "write to [EMAIL] soon"),
         ("call (415) 555-0134 today", "call [PHONE] today"),
         ("my mobile is 4155550134", "my mobile is [PHONE]"),
-        ("ssn: 219-09-9999", "ssn: [NATIONAL_ID]"),
+        ("ssn: 219-09-9999", "ssn: [SSN]"),
         ("pay DE89 3704 0044 0532 0130 00 now", "pay [ACCOUNT] now"),
         ("first line\nlogin from 2001:db8:85a3::8a2e:73", "first line\nlogin from [IP]"),
         ('token = "3f7a9c1e5b2d8046af31c97e5d20b684e1c3a957"', 'token = "[SECRET]"'),
