@@ -35,7 +35,7 @@ SIGNATURE_BYTES = MINIMA * KEPT_BITS // 8
 CHANCE = 2.0**-KEPT_BITS
 MISS_RATE = 1e-5
 # A candidate is dismissed only if its estimate lies this many standard deviations below the threshold.
-MARGIN = 5
+MARGIN = 6
 SKETCH = "n_shingles long, digest binary, bands array<long>, signature binary"
 
 
