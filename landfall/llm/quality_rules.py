@@ -7,6 +7,7 @@ well below if it is made of what only the raw corpus has. A fixed threshold take
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,27 +82,39 @@ class LikelihoodRatio:
         return bind(_ngram_hashes(text), mean)
 
 
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key equals that of a neighbour."""
+
+    def among(items: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1)))
+
+        return F.filter(items, has_twin)
+
+    return bind(ordered, among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of three that occurs more than once. Sorting brings equal windows together."""
-    windows = F.transform(
-        _after(words, 2),
-        lambda third, at: F.struct(F.xxhash64(words[at], words[at + 1], third).alias("hash"), at.alias("start")),
-    )
+    """How many words lie in a window of three that occurs more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def among(hashes: Column) -> Column:
-            def has_twin(_: Column, at: Column) -> Column:
-                return (F.get(hashes, at - 1) == hashes[at]) | (F.get(hashes, at + 1) == hashes[at])
+    Sorting numbers is far cheaper than sorting words. So each window is first packed into one number, its hash above
+    its position, and only the few that share a hash are compared word by word.
+    """
 
-            return F.sort_array(F.filter(ordered["start"], has_twin))
+    def packed(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], third).cast("long"), 32) + at
 
-        return bind(ordered["hash"], among)
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *(words[start + step] for step in range(3))).alias("text"), start.alias("at"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    return bind(bind(F.sort_array(windows), repeated_starts), covered)
+    suspects = _with_twin(F.sort_array(F.transform(_after(words, 2), packed)), lambda window: F.shiftright(window, 32))
+    repeated = _with_twin(F.sort_array(F.transform(suspects, spelled_out)), lambda window: window["text"])
+    return bind(F.sort_array(repeated["at"]), covered)
 
 
 def text_measures(text: Column) -> Column:
