@@ -41,7 +41,7 @@ def merge_by_key(
         touched = dict(collect_control_rows(fresh.groupBy(table.division.part()).count(), "parts"))
         stored, keys = table.read(touched), _broadcast_if_few(fresh.select(*key), sum(touched.values()))
         met, carried = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
-        table.replace(condense(fresh.unionByName(met)), mark, touched, carried)
+        table.replace(condense(met.unionByName(fresh)), mark, touched, carried)
 
 
 class HourlyTable:
@@ -146,7 +146,7 @@ def track_sessions(
             spans = _broadcast_if_few(spans, sum(count for *_, count in touched))
             within_reach = table.read(parts_since({bucket: day for bucket, day, _ in touched}))
             with cached(within_reach.join(spans, comes_near, "left_semi")) as reopened:
-                merged = merge_sessions(fresh.unionByName(reopened), "device_id", silence)
+                merged = merge_sessions(reopened.unionByName(fresh), "device_id", silence)
                 merged = merged.withColumn("open_until", open_until)
                 parts = distinct_values(merged.unionByName(reopened).select(division.part().alias("part")), "part")
                 table.replace(merged, mark, parts, carried=table.read(parts).join(spans, comes_near, "left_anti"))
