@@ -54,6 +54,9 @@ def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def settle(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize`, after which the shuffle files that led to the table are freed: nothing will read them again."""
+    """`materialize`, after which the shuffle files that led to the table are freed: nothing will read them again.
+
+    Another job that ends on the session meanwhile has its shuffle files freed too, which changes no result.
+    """
     with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows, label)
