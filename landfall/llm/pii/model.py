@@ -33,16 +33,17 @@ class SpanModel:
     def find(self, text: str) -> dict[Span, float | None]:
         """The personal data of a text in order, each span with its probability, or None if it is a base span.
 
-        Base spans always stay. Accepted candidates are added, the likeliest and longest first, where they overlap
-        nothing that was taken before.
+        Base spans always stay. Accepted candidates are added, the likeliest and longest first, unless they overlap one
+        that was added before or hide nothing that the base spans do not.
         """
         found: dict[Span, float | None] = dict.fromkeys(base_spans(text))
-        taken = np.zeros(len(text), bool)
+        in_base, added = np.zeros((2, len(text)), bool)
         for span in found:
-            taken[span.start : span.end] = True
+            in_base[span.start : span.end] = True
         for probability, _, span in sorted(self._accepted(propose(text)), reverse=True):
-            if not taken[span.start : span.end].any():
-                found[span], taken[span.start : span.end] = probability, True
+            place = slice(span.start, span.end)
+            if not (added[place].any() or in_base[place].all()):
+                found[span], added[place] = probability, True
         return {span: found[span] for span in in_text_order(found)}
 
     def _accepted(self, candidates: Sequence[Candidate]) -> Iterable[tuple[float, int, Span]]:

@@ -62,6 +62,7 @@ def test_base_spans_equal_the_plain_patterns_and_always_stay(model, text):
         ("pay DE89 3704 0044 0532 0130 00 now", "pay [ACCOUNT] now"),
         ("first line\nlogin from 2001:db8:85a3::8a2e:73", "first line\nlogin from [IP]"),
         ('token = "3f7a9c1e5b2d8046af31c97e5d20b684e1c3a957"', 'token = "[SECRET]"'),
+        ('token = "3f7a9c4111111111111111e5d20b684e1c3a957f"', 'token = "[SECRET]"'),
         ("see +1 (415) 555-0134 4111111111111111 too", "see [PHONE] [CARD] too"),
         ("😀 1.2.3.4@example.com", "😀 [EMAIL]"),
     ],
