@@ -9,6 +9,7 @@ and the old layout stays readable whether or not the job succeeds.
 from collections import Counter, defaultdict, deque
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -143,7 +144,8 @@ def _write_blocks(rows: DataFrame, path: str, kept: Sequence[Block]) -> ShardedC
     rows.write.partitionBy("shard").option("maxRecordsPerFile", ROWS_PER_BLOCK).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     files = stored.select("shard", _file_of(stored), "size").groupBy("shard", "file").agg(F.count("*"), F.sum("size"))
-    written = sorted(Block(*measured, root=path) for measured in collect_control_rows(files, "blocks"))
+    root = unquote(storage.uri(spark, path))
+    written = sorted(Block(*measured, root) for measured in collect_control_rows(files, "blocks"))
     listed = {"schema": schema.jsonValue(), "blocks": [*kept, *written]}
     storage.create_json(spark, storage.join(path, BLOCK_LIST), listed)
     return ShardedCorpus(spark, path)
