@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from landfall.llm.arrays import offsets_of
+from landfall.llm.arrays import offsets_of, scramble
 
 # A rule is stored as three numbers and saves one at each use, so it pays from its fourth use on.
 MIN_USES = 4
@@ -55,7 +55,9 @@ def _pair_ranks(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    by_rank = np.append(np.uint64(2**64 - 1), distinct[frequent[np.argsort(counts[frequent], kind="stable")]])
+    # Ties are broken at random. Along a phrase whose ranks only rise, just one pair could win in each pass.
+    order = np.lexsort([scramble(distinct[frequent].astype(np.uint64)), counts[frequent]])
+    by_rank = np.append(np.uint64(2**64 - 1), distinct[frequent[order]])
     bits = len(by_rank).bit_length() + 3
 
     def slot(values: np.ndarray) -> np.ndarray:

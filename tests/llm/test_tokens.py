@@ -77,10 +77,18 @@ def test_a_grammar_shrinks_repeats_and_seeks_by_its_marks():
     grammar = compress(ids)
     assert 2 * MARK_EVERY < len(grammar.symbols) + 3 * len(grammar.lefts) < len(ids) / 8
     assert len(compress(np.full(4096, 7)).symbols) <= 8
+    assert len(compress(np.tile(np.arange(500), 50)).symbols) <= 8
     for start in (*grammar.marks.tolist(), *(grammar.marks[1:] - 1).tolist()):
         assert grammar.expand(start, start + 3).tolist() == ids[start : start + 3].tolist()
 
 
+def test_a_grammar_over_more_symbols_than_fit_sixteen_bits():
+    ids = np.tile(np.random.default_rng(0).permutation(70_000), 5)
+    grammar = compress(ids)
+    assert len(grammar.symbols) < len(ids)
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 def test_shards_hold_the_documents_in_id_order(spark, tokenizer, library_ids, target):
     write_token_shards(corpus(spark, DOCUMENTS), target, tokenizer, end_id=2, shard_tokens=900)
     shards = TokenShards(spark, target)
