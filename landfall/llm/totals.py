@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 100_000
-MIN_BLOCKS = 1024
+MIN_BLOCKS = 256
 
 
 def block_of(share: Column, rows: int) -> Column:
