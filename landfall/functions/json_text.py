@@ -50,8 +50,8 @@ def _frame(text: Column, shape: DataType) -> Column:
 def _value_in(frame: Column) -> Column:
     """Inside a nested struct Spark takes a syntax error for a bad value, so troubled text is checked again."""
     sealed = F.map_keys(frame[_SEAL]) == F.lit(["text", _SEAL])
-    well_formed = frame["trouble"].isNull() | F.json_object_keys(frame["trouble"]).isNotNull()
-    return F.when(sealed & well_formed, frame[_SEAL]["text"])
+    skimmed = F.from_json(frame["trouble"], "unused int, trouble string", _PARSE_OPTIONS)
+    return F.when(sealed & skimmed["trouble"].isNull(), frame[_SEAL]["text"])
 
 
 def parse_object(text: Column, shape: DataType) -> Column:

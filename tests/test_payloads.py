@@ -42,6 +42,7 @@ CASES = [
     ('{"location": "1;2", "device_id": 1}', {"device_id": 1}, "wrong_type"),
     ('{"location": [{"lat": 1}], "device_id": 1}', {"device_id": 1}, "wrong_type"),
     ('{"location": {"lat": "no fix", "lon": 2}}', {"location": {"lon": 2.0}}, "wrong_type"),
+    ('{"temperature": NaN, "location": NaN}', {"temperature": "NaN"}, "wrong_type"),
     ('{"temperature": ""}', {}, "wrong_type"),
     ("{}", {}, "no_fields"),
     ('{"location": {"alt": 3}, "device_id": null}', {"location": {}}, "no_fields"),
