@@ -27,9 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_AT_ONCE = 1_000_000
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` numbered nodes, the lowest number that these edges connect it to."""
-    root = np.arange(size)
+def merged_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each numbered node, the lowest number that its `root` so far and these edges connect it to."""
     while not np.array_equal(root[left], root[right]):
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while not np.array_equal(root, root[root]):
@@ -46,7 +45,8 @@ def _candidates(edges: pa.Table) -> pa.RecordBatch:
     number_by_rank = np.argsort(by_rank)
     left, right = number_by_rank[node_of_end].reshape(2, -1)
     nodes, degrees = nodes[by_rank], degrees[by_rank]
-    return pa.record_batch({"node": nodes, "candidate": nodes[_roots(left, right, len(nodes))], "degree": degrees})
+    roots = merged_roots(np.arange(len(nodes)), left, right)
+    return pa.record_batch({"node": nodes, "candidate": nodes[roots], "degree": degrees})
 
 
 def _nominations(edges: DataFrame, count: int, seed: int, edges_at_once: int) -> DataFrame:
