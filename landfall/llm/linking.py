@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, owners, slices
 from landfall.llm.corpus import settle
-from landfall.operators.components import connected_components
+from landfall.operators.components import connected_components, merged_roots
 from landfall.operators.skew import Lookup
 
 # Tells for pairs of row numbers whether the rows are linked.
@@ -56,14 +56,6 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _merged(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    return root
-
-
 def _spanning_links(rows: pa.RecordBatch, comparison: Comparison) -> pa.RecordBatch:
     """Compare each row with the next one in its tile, then the one after, until the tile is connected or exhausted."""
     offsets, labels = _tile_offsets(rows), rows["label"].to_numpy()
@@ -77,7 +69,7 @@ def _spanning_links(rows: pa.RecordBatch, comparison: Comparison) -> pa.RecordBa
         apart = active[root[active] != root[active + distance]]
         linked = apart[are_linked(apart, apart + distance)]
         if len(linked):
-            root = _merged(root, linked, linked + distance)
+            root = merged_roots(root, linked, linked + distance)
             unconnected = np.logical_or.reduceat(root != offsets[tile], offsets[:-1])
             active = active[unconnected[tile[active]]]
     joined = firsts[root[firsts] != firsts]
@@ -146,10 +138,14 @@ class Linker:
 
     def _groups_with_strays(self, labelled: DataFrame) -> Lookup:
         parts = labelled.groupBy("group", "label").agg(F.count("*").alias("rows"), _weight())
+
+        def blocks_for(weight: Column) -> Column:
+            return F.least(F.ceil(weight / self.block_bytes), F.sum("rows"))
+
         groups = parts.groupBy("group").agg(
             F.max_by("label", F.struct("weight", "label")).alias("largest"),
-            F.ceil(F.sum("weight") / self.block_bytes).alias("blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.block_bytes).alias("stray_blocks"),
+            blocks_for(F.sum("weight")).alias("blocks"),
+            blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
             F.sum("rows").alias("rows"),
         )
         return Lookup(groups.where("stray_blocks > 0"), "group", "rows")
