@@ -69,11 +69,10 @@ def write_files(rows: DataFrame, path: str, layout: Layout = JSON_LINES) -> int:
     return row_count()
 
 
-def folder_writer(rows: DataFrame, layout: Layout, *folder_columns: str, mode: str = "append") -> DataFrameWriter:
-    """A writer into a subfolder per value of the given columns. An overwrite replaces all subfolders."""
+def folder_writer(rows: DataFrame, layout: Layout, *folder_columns: str) -> DataFrameWriter:
+    """A writer that adds to a subfolder per value of the given columns."""
     layout.require_plain()
-    writer = rows.write.partitionBy(*folder_columns).format(layout.format).options(**layout.options)
-    return writer.mode(mode).option("partitionOverwriteMode", "static")
+    return rows.write.mode("append").partitionBy(*folder_columns).format(layout.format).options(**layout.options)
 
 
 def read_files(

@@ -42,7 +42,8 @@ class IncrementalDataset:
         run_no = self._journal.length + 1
         folder = storage.join(self.path, f"{_RUN_NO.name}={run_no}")
         dated = rows.withColumn(RUN_DATE.name, F.lit(run_date_text(run_date)))
-        folder_writer(dated, self._layout, RUN_DATE.name, mode="overwrite").save(folder)
+        with storage.replacing(self.spark, folder) as new_folder:
+            folder_writer(dated, self._layout, RUN_DATE.name).save(new_folder)
         mark = next_mark(read_files(self.spark, [folder], file_format, rows.schema, [RUN_DATE]))
         schema = unite_schemas([StructType.fromJson(latest["schema"]), rows.schema]) if latest else rows.schema
         self._journal.append({"mark": mark, "format": file_format, "schema": schema.jsonValue()})

@@ -75,7 +75,8 @@ class FileTopic(Topic):
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             segment = storage.join(self.path, f"{query_id(spark, checkpoint)}-{batch_id}")
             if not storage.exists(spark, storage.join(segment, "_SUCCESS")):
-                self._positioned(batch, ends).write.mode("overwrite").parquet(segment)
+                with storage.replacing(spark, segment) as folder:
+                    self._positioned(batch, ends).write.parquet(folder)
                 ends.update(_offsets_at(spark.read.schema(MESSAGE).parquet(segment)))
 
         return stream_writer(payloads, checkpoint, trigger).foreachBatch(publish_batch).start()

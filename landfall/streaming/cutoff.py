@@ -54,7 +54,8 @@ def close_hours(
         with cached(batch), cached(hours.per_message(batch.where(reason.isNull()))) as counted:
             refused = batch.withColumn("reason", reason).where("reason IS NOT NULL")
             diverted = device_readings(refused, keep=refused.columns).select(*MESSAGE.names, "device_id", "reason")
-            diverted.write.mode("overwrite").parquet(storage.join(target, "diverted", f"batch={mark['batch']}"))
+            with storage.replacing(spark, storage.join(target, "diverted", f"batch={mark['batch']}")) as folder:
+                diverted.write.parquet(folder)
             last_sent = counted.agg(F.unix_millis(F.max("msg_ts"))).first()[0] or 0
             reached = last_sent - delay // dt.timedelta(milliseconds=1)
             hours.merge(counted, mark | {"watermark": max(watermark, reached)})
