@@ -57,11 +57,11 @@ def _pair_ranks(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     frequent = np.flatnonzero(counts >= MIN_USES)
     # Ties are broken at random. Along a phrase whose ranks only rise, just one pair could win in each pass.
     order = np.lexsort([scramble(distinct[frequent].astype(np.uint64)), counts[frequent]])
-    by_rank = np.append(np.uint64(2**64 - 1), distinct[frequent[order]])
-    bits = len(by_rank).bit_length() + 3
+    by_rank = np.pad(distinct[frequent[order]], (1, 0))
+    width, bits = 8 * pairs.itemsize, len(by_rank).bit_length() + 3
 
     def slot(values: np.ndarray) -> np.ndarray:
-        return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+        return values * (0x9E3779B97F4A7C15 >> 64 - width) >> width - bits
 
     table = np.zeros(2**bits, np.int32)
     np.maximum.at(table, slot(by_rank), np.arange(len(by_rank), dtype=np.int32))
@@ -80,21 +80,22 @@ def _winners(ranks: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray) -> Grammar:
     """A grammar that expands to `ids`, of which there must be at least one."""
-    symbols = ids.astype(np.uint32)
-    first_rule = int(symbols.max()) + 1
-    rules, length_of = np.empty(0, np.uint64), np.ones(first_rule, np.int64)
-    gain = 1.0
+    # Meanwhile the ids that occur are numbered without gaps, so that a pair nearly always fits 32 bits.
+    occurs = np.bincount(ids) > 0
+    symbols, length_of = (np.cumsum(occurs, dtype=np.uint32) - 1).take(ids), np.ones(occurs.sum(), np.int64)
+    rules, gain = np.empty((2, 0), np.int64), 1.0
     while gain >= MIN_GAIN and len(symbols) >= 2 * MIN_USES:
-        ranks, by_rank = _pair_ranks(symbols[:-1].astype(np.uint64) << 32 | symbols[1:])
+        known = len(length_of)
+        pairs = symbols[:-1] * (np.uint32(known) if known <= 2**16 else np.uint64(known)) + symbols[1:]
+        ranks, by_rank = _pair_ranks(pairs)
         at = _winners(ranks)
         pays = np.bincount(ranks[at], minlength=len(by_rank)) >= MIN_USES
-        at = at[pays[ranks[at]]]
-        symbols[at] = (len(length_of) + np.cumsum(pays) - 1)[ranks[at]]
+        at = at[pays.take(ranks[at])]
+        symbols[at] = (known + np.cumsum(pays) - 1).take(ranks[at])
         gain, kept = len(at) / len(symbols), np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols, new = symbols.compress(kept), by_rank[pays]
-        rules = np.append(rules, new)
-        length_of = np.append(length_of, length_of[new >> 32] + length_of[new & 0xFFFFFFFF])
-    marks = offsets_of(length_of[symbols])[:-1:MARK_EVERY]
-    lefts, rights = (rules >> 32).astype(np.uint32), rules.astype(np.uint32)
-    return Grammar(first_rule, lefts, rights, length_of[first_rule:], symbols, marks)
+        symbols, new = symbols.compress(kept), np.array(np.divmod(by_rank[pays], known), np.int64)
+        rules, length_of = np.hstack([rules, new]), np.append(length_of, length_of[new].sum(axis=0))
+    marks = offsets_of(length_of.take(symbols))[:-1:MARK_EVERY]
+    names = np.append(np.flatnonzero(occurs), len(occurs) + np.arange(rules.shape[1])).astype(np.uint32)
+    return Grammar(len(occurs), *names[rules], length_of[occurs.sum() :], names.take(symbols), marks)
