@@ -41,7 +41,8 @@ _NEXT_NUMBER = r'\G((?:[^"\d+IN-]++|"(?:[^"\\]++|\\.)*+")*+)([\w.+-]++)'
 _RESPELLED_NUMBER = r'\A(-?\d++\.\d++(E-?\d++)?|"-?Infinity"|"NaN")\z'
 
 
-def _frame(text: Column, shape: DataType) -> Column:
+def frame_json(text: Column, shape: DataType) -> Column:
+    """Parse text inside the sealed frame. Read the outcome with `payload_in`."""
     frame = StructType().add(_SEAL, MapType(StringType(), shape)).add("trouble", StringType())
     framed = F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), F.try_validate_utf8(text), F.lit(f',"{_SEAL}":null}}}}'))
     return F.from_json(framed, frame, _PARSE_OPTIONS)
@@ -59,7 +60,7 @@ def parse_object(text: Column, shape: DataType) -> Column:
 
     Keys match by exact case, unknown ones are ignored, a mistyped field is null, and bare ``NaN`` is allowed.
     """
-    return bind(_frame(text, shape), _value_in)
+    return bind(frame_json(text, shape), _value_in)
 
 
 def only_objects(items: Column) -> Column:
@@ -114,10 +115,10 @@ def _is_infinite(number: Column) -> Column:
     return F.abs(number) == float("inf")
 
 
-def parse_payload(text: Column, shape: DataType) -> Column:
-    """Like `parse_object`, as a struct of the `value` and whether a `mistyped` field became null.
+def payload_in(frame: Column, text: Column, shape: DataType) -> Column:
+    """From a text and its `frame_json`, a struct of the `value` and whether a `mistyped` field became null.
 
-    It also mends two habits of Spark's parser: it takes the string ``"Infinity"`` for a number, and respells a
+    This mends two habits of Spark's parser: it takes the string ``"Infinity"`` for a number, and respells a
     fractional number that stands in a text field. Only a text with such a value is parsed again.
     """
 
@@ -127,17 +128,17 @@ def parse_payload(text: Column, shape: DataType) -> Column:
     def outcome(value: Column, mistyped: Column) -> Column:
         return F.struct(value.alias("value"), mistyped.alias("mistyped"))
 
-    def review(frame: Column) -> Column:
-        found, troubled = frame[_SEAL]["text"], frame["trouble"].isNotNull()
-        respelled = _count_leaves(found, shape, (StringType,), lambda string: string.rlike(_RESPELLED_NUMBER))
-        marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
-        corrected = bind(
-            _as_written(_value_in(frame), marked, shape),
-            lambda value: outcome(value, troubled | (infinities(value) < infinities(found))),
-        )
-        return F.when(infinities(found) + respelled > 0, corrected).otherwise(outcome(_value_in(frame), troubled))
-
-    return bind(_frame(text, shape), review)
+    found, whole, troubled = frame[_SEAL]["text"], _value_in(frame), frame["trouble"].isNotNull()
+    infinite = infinities(found)
+    respelled = _count_leaves(found, shape, (StringType,), lambda string: string.rlike(_RESPELLED_NUMBER))
+    as_written = _as_written(whole, F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"'), shape)
+    corrected = bind(as_written, lambda value: outcome(value, troubled | (infinities(value) < infinite)))
+    return F.when(infinite + respelled > 0, corrected).otherwise(outcome(whole, troubled))
+
+
+def parse_payload(text: Column, shape: DataType) -> Column:
+    """`frame_json` and `payload_in` as one expression. Kept apart they are compiled, and so faster."""
+    return bind(frame_json(text, shape), lambda frame: payload_in(frame, text, shape))
 
 
 def parse_document(text: Column) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import all_null, leaves
-from landfall.functions.json_text import parse_payload
-from landfall.operators.rows import decode_value, expand_struct, flatten_structs, parse_json, with_column_once
+from landfall.operators.rows import decode_value, expand_struct, flatten_structs, parse_json, with_payload
 from landfall.schemas import READING
 
 
@@ -40,7 +39,7 @@ def check_messages(messages: DataFrame, schema: StructType = READING) -> DataFra
     * ``ok``
     """
     record = F.col("payload.value")
-    parsed = with_column_once(messages, "payload", parse_payload(F.col("msg_value").cast("string"), schema))
+    parsed = with_payload(messages, "payload", F.col("msg_value").cast("string"), schema)
     status = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "no_value")
         .when(record.isNull(), "not_object")

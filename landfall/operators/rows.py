@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions import columns
-from landfall.functions.json_text import EXACT_WRITE_OPTIONS, parse_payload
+from landfall.functions.json_text import EXACT_WRITE_OPTIONS, frame_json, payload_in
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,9 +24,15 @@ def decode_value(messages: DataFrame, column: str = "msg_value", alias: str = "v
     return messages.withColumn(alias, F.col(column).cast("string"))
 
 
+def with_payload(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add JSON text, parsed once, as a struct of its `value` and whether a field was `mistyped`."""
+    framed = with_column_once(rows, "_frame", frame_json(text, schema))
+    return framed.withColumn(name, payload_in(F.col("_frame"), text, schema)).drop("_frame")
+
+
 def parse_json(rows: DataFrame, schema: StructType, column: str = "value", alias: str = "data") -> DataFrame:
     """Add the JSON text of `column` as a struct. Bad input gives nulls; no row is dropped."""
-    return with_column_once(rows, alias, parse_payload(F.col(column), schema)["value"])
+    return with_payload(rows, alias, F.col(column), schema).withColumn(alias, F.col(alias)["value"])
 
 
 def expand_struct(rows: DataFrame, column: str = "data") -> DataFrame:
