@@ -29,11 +29,6 @@ _LEAVES = pa.list_(
     pa.struct({"path": pa.string(), "kind": pa.string(), "text_value": pa.string(), "number_value": pa.float64()})
 )
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-# Each skips to the next well-formed value of its kind. At anything ill-formed they stop, and leave the rest as it is.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)-?(?:0|[1-9]\d*+)(?:(\.)\d++)?(?:([eE])[+-]?\d++)?(?![\d.eE+-])'
-
 
 def _load(text: str | None, decoder: json.JSONDecoder) -> dict:
     try:
@@ -77,27 +72,18 @@ def _leaf(path: str, value: object) -> tuple:
     return _utf8(path), _KINDS[type(value)], text, None
 
 
-def skeleton_of(text: Column) -> Column:
-    """JSON text with one fixed value in place of all strings, of all whole and of all fractional numbers.
-
-    It has the same shape, and is as valid or broken as it was. Millions of documents share a few skeletons, so group
-    by this first, and only those few have to cross into Python for `shape_of`.
-    """
-    without_strings = F.regexp_replace(F.try_validate_utf8(text), _NEXT_STRING_VALUE, '$1""')
-    return F.regexp_replace(without_strings, _NEXT_NUMBER, r"$1\1$2\0$3\0")
-
-
 def shape_of(text: Column, enter_arrays: bool) -> Column:
     """An object's paths and their kinds, without the values, as canonical text.
 
-    Open it with `shape_fields`. If arrays are entered, their elements share the path ``name[]``.
+    Millions of documents share a few shapes, so group by this before opening it with `shape_fields`.
+    If arrays are entered, their elements share the path ``name[]``.
     """
     position = "[]" if enter_arrays else None
 
     @F.arrow_udf("string")
     def json_shape(texts: pa.Array) -> pa.Array:
         decoder, shapes, codes = json.JSONDecoder(), {}, []
-        for item in texts.to_pylist():
+        for item in texts.to_numpy(zero_copy_only=False):
             typed_paths = tuple([(path, type(value)) for path, value in _nodes(_load(item, decoder), position)])
             codes.append(shapes.setdefault(typed_paths, len(shapes)))
         return pa.array(map(_shape_text, shapes), pa.string()).take(pa.array(codes, pa.int32()))
@@ -116,7 +102,7 @@ def leaves_of(text: Column) -> Column:
     @F.arrow_udf(_LEAVES_DDL)
     def json_leaves(texts: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(parse_int=float)
-        documents = (_nodes(_load(item, decoder), "[{}]") for item in texts.to_pylist())
+        documents = (_nodes(_load(item, decoder), "[{}]") for item in texts.to_numpy(zero_copy_only=False))
         return pa.array(
             [
                 [_leaf(path, value) for path, value in nodes if not (value and type(value) in (dict, list))]
