@@ -41,6 +41,14 @@ def id_of(key: Column) -> Column:
     return F.when(~key["anonymous"], key["id"])
 
 
+def spread_of(*names: str) -> Column:
+    """A salt from some columns and the input partition, so that even identical rows do not all meet in one task.
+
+    Unlike a random salt, it is the same when a lost task is run again.
+    """
+    return F.xxhash64(*names, F.spark_partition_id())
+
+
 def label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` labelled ids, picked by hash, as `doc_id` and `good`. Being bounded, they are broadcast.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import digest
 from landfall.llm import arrays
-from landfall.llm.corpus import settle, whole_row, whole_text
+from landfall.llm.corpus import settle, spread_of, whole_row, whole_text
 from landfall.operators.skew import Lookup
 
 # The share of the lexicon that each signature looks at.
@@ -129,7 +129,7 @@ class Lexicon:
         chosen = F.when(F.size("known") >= MIN_TERMS, F.col("known")).otherwise(F.col("terms"))
         signed = texts.join(known, "key", "left").select("key", "copies", sign(chosen).alias("signatures"))
         rows = docs.select(key, whole_row(docs.drop(name)).alias("doc"))
-        joined = Lookup(signed, "key", "copies").attach(rows, spread=F.col("doc.doc_id"))
+        joined = Lookup(signed, "key", "copies").attach(rows, spread_of("key"))
         return joined.select("doc.*", F.col("signatures").alias(name))
 
 

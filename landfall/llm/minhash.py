@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import arrays
-from landfall.llm.corpus import id_of, row_key, settle, whole_row, whole_text
+from landfall.llm.corpus import id_of, row_key, settle, spread_of, whole_row, whole_text
 from landfall.llm.linking import BLOCK_BYTES, Linker, PairTest, link_unseen
 from landfall.llm.prefix_filter import prefix_groups
 from landfall.operators.skew import Lookup
@@ -155,7 +155,7 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     clustered = nodes.select("node", "key", "bytes", "copies").join(clusters, "node")
     wanted = Lookup(clustered.withColumnRenamed("component", "group"), "key", "copies")
     all_texts = docs.select(row_key(docs).alias("key"), "text")
-    picked = wanted.attach(all_texts, spread=F.col("key")).select("node", whole_text().alias("payload"))
+    picked = wanted.attach(all_texts, spread_of("key")).select("node", whole_text().alias("payload"))
     texts, _ = settle(picked.dropDuplicates(["node"]), "texts")
     exact = Linker(texts, similarity.compare_texts, block_bytes)
 
@@ -184,7 +184,7 @@ def _with_first_copy(docs: DataFrame, similarity: Similarity, block_bytes: int)
     firsts = grouped.groupBy("group").agg(F.min("key").alias("first"), F.count("*").alias("sets"))
     led = Lookup(firsts, "group", "sets").attach(grouped, spread=F.col("digest"))
     by_set = Lookup(led.select("digest", "first", "copies"), "digest", "copies")
-    return by_set.attach(sketches.select("key", "digest", "n_shingles"), spread=F.col("key"), how="left")
+    return by_set.attach(sketches.select("key", "digest", "n_shingles"), spread_of("key"), "left")
 
 
 def find_near_duplicates(
@@ -214,9 +214,9 @@ def drop_near_duplicates(
     verdicts = copies.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     affected = Lookup(verdicts.where("NOT stays OR count > 1"), "key", "count")
     rows = docs.select(row_key(docs).alias("key"), whole_row(docs).alias("doc"))
-    kept = affected.attach(rows, spread=F.col("key"), how="left_anti")
+    kept = affected.attach(rows, spread_of("key"), "left_anti")
     repeated = affected.table.where("stays")
     if not repeated.isEmpty():
-        once = Lookup(repeated, "key", "count").attach(rows, F.col("key"), "left_semi").dropDuplicates(["key"])
+        once = Lookup(repeated, "key", "count").attach(rows, spread_of("key"), "left_semi").dropDuplicates(["key"])
         kept = kept.unionByName(once)
     return kept.select("doc.*")

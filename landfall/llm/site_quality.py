@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import arrays
 from landfall.llm.boosting import BoostedTrees, base_log_odds, fit_trees
-from landfall.llm.corpus import doc_id, label_sample, settle, whole_text
+from landfall.llm.corpus import doc_id, label_sample, settle, spread_of, whole_text
 from landfall.operators.skew import Lookup
 
 MAX_LABELLED = 30_000
@@ -152,7 +152,7 @@ def score_quality(
     keys = {"host_key": F.xxhash64("host"), "site": F.xxhash64("host", "path")}
     classified = measured.withColumns({**keys, "log_odds": log_odds("features")}).drop("features")
     scored, _ = settle(classified.withColumn("good", 1 / (1 + F.exp(-F.col("log_odds")))), "scores")
-    pooled = Lookup(_site_posteriors(scored), "site", "documents").attach(scored, F.struct("doc_id", "log_odds"))
+    pooled = Lookup(_site_posteriors(scored), "site", "documents").attach(scored, spread_of("doc_id", "log_odds"))
 
     pool, evidence = F.col("pool"), F.col("log_odds") - sample_log_odds
     prior = _shrunk(pool["good"] - F.col("good"), pool["documents"] - 1, pool["prior"], pool["strength"])

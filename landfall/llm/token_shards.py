@@ -137,7 +137,9 @@ def write_token_shards(
             start += len(ids)
 
     texts = docs.select(doc_id(), whole_text().alias("text"), F.xxhash64("text").alias("tie"))
-    ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    # Identical rows may come in any order. Where they were read lets a range end among them, however many they are.
+    dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange("doc_id", "tie", "origin")
+    ordered = dealt.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     shards = ordered.mapInArrow(encode, from_arrow_schema(SHARD))
     shards.write.options(**WRITE_OPTIONS).parquet(path)
 
