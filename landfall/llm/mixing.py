@@ -15,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import WORD, doc_id, id_of, row_key, settle, whole_row, whole_text
-from landfall.llm.totals import block_of, hash_share, with_total_before
+from landfall.llm.corpus import WORD, doc_id, id_of, row_key, settle, spread_of, whole_row, whole_text
+from landfall.llm.totals import block_of, hash_share, scatter_ties, with_total_before
+from landfall.operators.skew import Lookup
 from landfall.runtime.frames import collect_control_rows, control_table
 
 Source = str | None
 Weights = Mapping[Source, float]
 
+# The draws of a row that is repeated more often than this are shared among several tasks.
+COPIES_PER_LOT = 10_000
+
 
 def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
     """Weights that follow `pattern` over and over along the sources."""
@@ -46,9 +50,9 @@ class FairMix:
     """The mix of a corpus by its `source` column. Sizes are numbers of words, and documents are drawn whole.
 
     A null source is a source of its own. A text without words, null included, has size 0 and is never drawn. Rows
-    with null or repeated ids are separate documents. Equal finish times are settled by the order of the sources,
-    and the same `seed` gives the same mix. Only one total per source is collected; more than `MAX_CONTROL_ROWS`
-    sources are refused.
+    with null or repeated ids are separate documents, and repeated rows are shuffled apart. Equal finish times are
+    settled by the order of the sources, and the same `seed` gives the same mix. Other columns pass through, and no
+    rows give no rows. Only one total per source is collected; more than `MAX_CONTROL_ROWS` sources are refused.
 
     :param weights: by source, or a function of the sources in code point order with null last. Unnamed ones weigh 0.
     :param budget: the words of the mix, which it never exceeds; by default as many as the corpus has.
@@ -84,7 +88,8 @@ class FairMix:
             quota=pa.array([math.ceil(self.targets[source]) for source in sources], pa.int64()),
         )
         self._docs = docs
-        self._queued = stored.join(F.broadcast(queues), F.col("source").eqNullSafe(F.col("name")))
+        shuffled = scatter_ties(stored, "shuffle", identity=["key"])
+        self._queued = shuffled.join(F.broadcast(queues), F.col("source").eqNullSafe(F.col("name")))
         self._draws = self._schedule(count, max_epochs)
 
     def _schedule(self, count: int, max_epochs: int) -> DataFrame:
@@ -111,6 +116,14 @@ class FairMix:
 
     def documents(self) -> DataFrame:
         """The mix itself, in order: the rows of the corpus, once for each time that they are drawn."""
-        rows = self._docs.select(row_key(self._docs).alias("key"), whole_row(self._docs).alias("doc"))
-        drawn = rows.dropDuplicates(["key"]).join(self._draws.select("key", "position"), "key")
-        return drawn.orderBy("position").select("doc.*")
+        keyed = self._docs.select(row_key(self._docs).alias("key"), whole_row(self._docs).alias("doc"))
+        draws, position, lots = self._draws.select("key", "position"), F.col("position"), F.col("lots")
+        copies = self._queued.groupBy("key").count().withColumn("lots", F.ceil(F.col("count") / COPIES_PER_LOT))
+        crowds = Lookup(copies.where(lots > 1), "key", "count")
+        drawn = keyed.dropDuplicates(["key"]).join(crowds.attach(draws, position, "left_anti"), "key")
+        if crowds.size:
+            once = crowds.attach(keyed, spread_of("key")).dropDuplicates(["key"])
+            per_lot = once.select("key", "doc", F.explode(F.sequence(F.lit(0), lots - 1)).alias("lot"))
+            dealt = crowds.attach(draws, position).withColumn("lot", F.pmod(F.xxhash64(position), lots))
+            drawn = drawn.unionByName(per_lot.join(dealt, ["key", "lot"]).select(drawn.columns))
+        return drawn.orderBy(position).select("doc.*")

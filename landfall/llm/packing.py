@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import offsets_of, owners, ranges
 from landfall.llm.corpus import doc_id, settle, whole_row, whole_text
 from landfall.llm.tokenizing import ByteTokenizer, id_bytes
-from landfall.llm.totals import block_of, hash_share, with_total_before
+from landfall.llm.totals import block_of, hash_share, scatter_ties, with_total_before
 from landfall.runtime.frames import collect_control_rows, join_control_table
 
+# This many equal pieces may be ranked next to each other. More are scattered, at the cost of shuffling them again.
+MAX_ADJACENT_COPIES = 100
 PLACE_COLUMNS = ("length", "first_rank", "places", "repeats", "first_sequence", "first_offset")
 
 
@@ -100,20 +102,21 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     """Add to each piece its `sequence_id`, gapless from 0, and its `offset` in that sequence.
 
     Pieces of one `length` are ranked by a hash of all their columns, which mixes the documents and makes reruns
-    agree. Repeated pieces each get a place. The other columns are shuffled once, so drop `ids` if only the layout is
-    wanted. An earlier `sequence_id` or `offset` is replaced, and no pieces give no rows.
+    agree. Repeated pieces each get a place, however many they are. The other columns are shuffled along, so drop `ids`
+    if only the layout is wanted. An earlier `sequence_id` or `offset` is replaced, and no pieces give no rows.
 
     :raises ValueError: if a length is null or not between 1 and `max_length`.
     """
     piece = whole_row(pieces.drop("sequence_id", "offset"))
     drawn = pieces.select(piece.alias("piece"), F.col("length").cast("long"), F.xxhash64(piece).alias("draw"))
-    stored, count = settle(drawn, "pieces")
+    stored, count = settle(drawn.withColumn("row", F.monotonically_increasing_id()), "pieces")
     histogram = dict(collect_control_rows(stored.groupBy("length").count(), "piece lengths"))
     if not all(length in range(1, max_length + 1) for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {max_length}")
 
+    shuffled = scatter_ties(stored, "draw", tolerated=MAX_ADJACENT_COPIES)
     block = block_of(hash_share(F.col("draw")), count)
-    ranked = with_total_before(stored, "rank", F.lit(1), ["length"], block, ["draw"])
+    ranked = with_total_before(shuffled, "rank", F.lit(1), ["length"], block, ["draw"])
     matched = join_control_table(ranked, "length", "inner", **_places(shortest_pack_first(histogram, max_length)))
     placed = matched.withColumn("place", F.expr("rank - first_rank")).where("place >= 0 AND place < places")
     return placed.selectExpr(

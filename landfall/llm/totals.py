@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.skew import Lookup
+from landfall.runtime.workspace import materialize
+
 ROWS_PER_BLOCK = 100_000
 MIN_BLOCKS = 256
 
@@ -39,3 +42,21 @@ def with_total_before(
     bases = totals.select(*keys, before(F.col("_total"), Window.partitionBy(*within).orderBy("_block")).alias("_base"))
     total = F.col("_base") + before(amount, Window.partitionBy(*keys).orderBy(*order))
     return blocked.join(bases, keys).withColumn(name, total).drop("_block", "_base")
+
+
+def scatter_ties(rows: DataFrame, draw: str, identity: Sequence[str] = (), tolerated: int = 1) -> DataFrame:
+    """Where more than `tolerated` rows share the hash `draw`, give each of them a hash of its own.
+
+    Repeated rows would otherwise stand together in a shuffled order, and all fall into one block. They are numbered
+    and hashed again. Which copy gets which number makes no difference, so reruns still agree.
+
+    :param rows: a stored table with a unique `row` number.
+    :param identity: the columns, never null, that tell apart rows which share a draw without being copies.
+    """
+    ties = Lookup(rows.groupBy(draw).count().where(F.col("count") > tolerated), draw, "count")
+    if not ties.size:
+        return rows
+    tied, stretch = ties.attach(rows, F.col("row"), "left_semi"), F.expr(f"row DIV {ROWS_PER_BLOCK}")
+    numbered = with_total_before(tied, "_copy", F.lit(1), [draw, *identity], stretch, ["row"])
+    redrawn, _ = materialize(numbered.withColumn(draw, F.xxhash64(draw, *identity, "_copy")).drop("_copy"), "ties")
+    return ties.attach(rows, F.col("row"), "left_anti").unionByName(redrawn)

@@ -12,9 +12,9 @@ from tests.building import table
 SYLLABLES = "ka lo mi ren tu sa vel no pri da é ßo".split()
 # The names of result and working columns of all operators.
 CLASHING_NAMES = """
-_base _block _metadata _salt _salts bytes component component_id count destination doc draw features file fingerprint
-first good group host ids kept key label length log_ratio n_tokens n_words name node offset part path payload position
-quality rank row row_index sequence_id shard site size slot spans start target term tie
+_base _block _copy _metadata _salt _salts bytes component component_id count destination doc draw features file
+fingerprint first good group host ids kept key label length log_ratio lot lots n_tokens n_words name node offset origin
+part path payload position quality rank row row_index sequence_id shard site size slot spans start target term tie
 """.split()
 
 
