@@ -29,6 +29,8 @@ from landfall.operators.union import rewrite_type, with_distinct_names
 # The session setting under which a document that repeats a key is not skipped by `infer_schemas`.
 REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 KINDS_COLUMN = "_json_kinds"
+# Enough to describe some 100,000 fields, far more than Spark can plan a table for.
+MAX_SCHEMA_CHARS = 2_000_000
 _ID = StructField("_id", StringType())
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
 _FROM_TEXT = {
@@ -46,14 +48,21 @@ def _plain_type(data_type: DataType) -> DataType:
     return DoubleType() if isinstance(data_type, DecimalType) else data_type
 
 
-def infer_schemas(documents: DataFrame) -> dict[str, StructType]:
+def infer_schemas(documents: DataFrame, max_chars: int = MAX_SCHEMA_CHARS) -> dict[str, StructType]:
     """For each `collection`, the schema that holds `_id` and every field of every `doc`, found in one aggregation.
 
     Whole and fractional numbers unite as double and other clashes as text. A field that is always null keeps
     the null type, so that another collection can still decide it.
+
+    :raises ValueError: if a schema takes over `max_chars` to describe, as when documents use ids as keys. Such a
+        schema grows with the collection, so it is neither collected nor cut short.
     """
-    found = documents.groupBy("collection").agg(F.schema_of_variant_agg(parse_document(F.col("doc"))))
-    return {collection: _from_description(described) for collection, described in found.collect()}
+    schema = F.schema_of_variant_agg(parse_document(F.col("doc")))
+    found = dict(documents.groupBy("collection").agg(F.when(F.length(schema) <= max_chars, schema)).collect())
+    too_wide = sorted(collection for collection, described in found.items() if described is None)
+    if too_wide:
+        raise ValueError(f"too many distinct keys for a table in {', '.join(too_wide)}; flatten the documents instead")
+    return {collection: _from_description(described) for collection, described in found.items()}
 
 
 def _from_description(described: str) -> StructType:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.document_schemas import typed_field
+from landfall.operators.document_schemas import infer_schemas, typed_field
 from landfall.operators.documents import (
     catalog_rows,
     copied_documents,
@@ -36,6 +36,14 @@ def _documents(spark, documents):
     return table(spark, "collection string, object_id string, doc string", numbered)
 
 
+def test_a_collection_keyed_by_ids_is_refused_a_schema_but_can_be_flattened(spark):
+    documents = _documents(spark, [{"visits": {f"user{number}": 1}} for number in range(50)])
+    assert len(infer_schemas(documents)["things"]["visits"].dataType) == 50
+    with pytest.raises(ValueError, match="too many distinct keys for a table in things"):
+        infer_schemas(documents, max_chars=200)
+    assert flatten_documents(documents).count() == 50
+
+
 def test_merged_collections_land_as_one_file_with_every_field_and_their_origin(spark, tmp_path, target):
     rare = {"permit": {"office": {"code": "Q7"}}, "a.b": 1, "we`ird OBJECT<": [{"x": True}], "": "no name"}
     store = _store(
