Keep a topic's offset filter cheap with many partitions

Symptom: topic_stream_from_latest cost more per message as the topic gained partitions.
Evidence: The offset filter listed every partition. At 160 its generated method had over 10,000 bytes, and the JVM only interprets one above 8,000. Skipping a backlog of 10 million messages took 84 task CPU seconds.
Fix: The filter names runs of neighbouring partitions, and stays under 6,100 bytes up to 3,200 of them. The join after it still applies the exact offsets. Beyond 32 partitions, very uneven neighbours can mean fewer skipped row groups.
Effect: at 1 GB of input CPU 974 -> 519 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 5.00 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4392 -> 1812 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.21 -> 30.29 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 865 -> 540 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 5.00 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from landfall.sinks.streams import Trigger, query_id, stream_writer
 from landfall.sources.files import watch
 from landfall.sources.topics.base import Offsets, Place, StreamStart, Topic
 
-# The predicate that Parquet skips row groups with has this many terms. Partitions with similar offsets share one.
+# The predicate that Parquet skips row groups with has this many terms. Neighbouring partitions share one.
 PUSHED_TERMS = 32
 _LOWEST_OFFSET, _HIGHEST_OFFSET = -(2**63), 2**63 - 1
 
@@ -103,15 +104,34 @@ def _offsets_at(messages: DataFrame, instant: dt.datetime | None = None) -> dict
     return dict(collect_control_rows(messages.groupBy("msg_partition").agg(offset), "topic partitions"))
 
 
-def _covering(ranges: list[tuple[int, int, int]]) -> str:
-    """A condition of at most `PUSHED_TERMS` terms that holds for every (partition, lowest, highest offset)."""
-    ranges = sorted((bounds for bounds in ranges if bounds[1] <= bounds[2]), key=lambda bounds: bounds[1:])
-    step, terms = math.ceil(len(ranges) / PUSHED_TERMS) or 1, []
-    for first in range(0, len(ranges), step):
-        parts, lows, highs = zip(*ranges[first : first + step])
-        listed = ", ".join(f"{part:d}" for part in parts)
-        terms.append(f"msg_partition IN ({listed}) AND msg_offset BETWEEN {min(lows):d} AND {max(highs):d}")
-    return " OR ".join(terms) or "false"
+def _between(column: str, low: int, high: int) -> str:
+    """A condition for a range with both ends included, in as few comparisons as it takes."""
+    from_low = "true" if low == _LOWEST_OFFSET else f"{column} >= {low:d}"
+    to_high = "true" if high == _HIGHEST_OFFSET else f"{column} <= {high:d}"
+    return f"{column} = {low:d}" if low == high else f"{from_low} AND {to_high}"
+
+
+def _covering(ranges: list[tuple[int, int, int]], and_unlisted: bool) -> str:
+    """A condition that holds for each (partition, lowest, highest offset), and if asked for all other partitions.
+
+    Spark tests it on every scanned row, within one generated method that the JVM only interprets once it is longer
+    than 8,000 bytes. So it names runs of partitions instead of listing them, and does not grow with their number.
+    """
+    listed = sorted(part for part, _, _ in ranges)
+    runs, terms = [(part, part, low, high) for part, low, high in ranges if low <= high], []
+    if and_unlisted:
+        gaps = [(before + 1, after - 1) for before, after in pairwise(listed) if after - before > 1]
+        runs += [(*gap, _LOWEST_OFFSET, _HIGHEST_OFFSET) for gap in gaps]
+        terms.append(f"msg_partition NOT BETWEEN {listed[0]:d} AND {listed[-1]:d}")
+    runs.sort()
+    step = math.ceil(len(runs) / PUSHED_TERMS) or 1
+    for first in range(0, len(runs), step):
+        firsts, lasts, lows, highs = zip(*runs[first : first + step])
+        partitions = _between("msg_partition", min(firsts), max(lasts))
+        terms.append(f"{partitions} AND {_between('msg_offset', min(lows), max(highs))}")
+    # Such nulls pass no term. Ruling them out once spares every term its own tests for null.
+    present = "msg_partition IS NOT NULL" + ("" if and_unlisted else " AND msg_offset IS NOT NULL")
+    return f"({' OR '.join(terms) or 'false'}) AND {present}"
 
 
 def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) -> DataFrame:
@@ -122,8 +142,7 @@ def _within(messages: DataFrame, start: Offsets, end: Offsets | None = None) ->
         (part, start.get(part, _LOWEST_OFFSET), _HIGHEST_OFFSET if end is None else end[part] - 1)
         for part in sorted(start if end is None else end)
     ]
-    unlisted = ~F.expr(f"msg_partition IN ({', '.join(map(str, start))})") if end is None else F.lit(False)
-    scanned = messages.where(F.expr(_covering(ranges)) | unlisted)
+    scanned = messages.where(_covering(ranges, and_unlisted=end is None))
     parts, lows, highs = zip(*ranges)
     bounds = {"msg_partition": pa.array(parts, pa.int32()), "low": lows, "high": highs}
     bounded = join_control_table(scanned, "msg_partition", "left" if end is None else "inner", **bounds)

@@ -45,6 +45,14 @@ def test_only_a_first_start_skips_the_backlog(spark, tmp_path, target, checkpoin
     ]
 
 
+def test_each_of_many_uneven_partitions_skips_just_its_own_backlog(spark, tmp_path, target, checkpoint):
+    ends = {part: part * 37 % 101 for part in range(160)}
+    backlog = [reading(end - 1, partition=part) for part, end in ends.items() if end]
+    for wave in (backlog, [reading(end, partition=part) for part, end in ends.items()]):
+        catch_up(ingest.ingest_topic, spark, send(tmp_path, wave), target, checkpoint, keep=POSITION)
+    assert rows(read_stream_output(spark, target), *POSITION) == list(ends.items())
+
+
 def test_the_stream_lands_what_a_backfill_does(spark, data_dir, target, checkpoint):
     catch_up(ingest.ingest_topic, spark, recorded_topic(data_dir), target, checkpoint, "20250308", start="earliest")
     landed = flatten_structs(read_stream_output(spark, target)).select(*READING_VALUES, "run_date")

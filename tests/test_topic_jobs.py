@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -79,6 +81,30 @@ def test_offsets_reach_the_scan_with_200_partitions(spark, tmp_path, end):
     assert rows(topic.read(spark, start, end), *POSITION) == list(start.items())
 
 
+@pytest.mark.parametrize("partitions", [range(160), range(0, 3000, 3)], ids=["160", "1000 with gaps"])
+@pytest.mark.parametrize("bounded", [False, True])
+def test_the_offset_filter_stays_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, partitions, bounded):
+    start = {part: 1000 + part for part in partitions}
+    end = {part: 9000 + part for part in partitions} if bounded else None
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        send(tmp_path, SPREAD).read(spark, start, end).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("pushed_terms", [32, 2, 1])
+def test_a_stretch_is_exact_with_unlisted_partitions_nulls_and_repeats(spark, tmp_path, monkeypatch, pushed_terms):
+    monkeypatch.setattr(topics.files, "PUSHED_TERMS", pushed_terms)
+    positions = [(part, offset) for part in (None, *range(8)) for offset in (None, 3, 5, 5, 7)]
+    topic = send(tmp_path, [message(offset, None, partition=part) for part, offset in positions])
+    start, end = {1: 5, 2: 8, 5: 7, 6: 4}, {0: 4, 1: 6, 2: 8, 5: 9}
+
+    unlisted = Counter(position for position in positions if position[0] in (0, 3, 4, 7))
+    reached = Counter([(1, 5), (1, 5), (1, 7), (5, 7), (6, 5), (6, 5), (6, 7)])
+    assert Counter(rows(topic.read(spark, start), *POSITION)) == unlisted + reached
+    assert rows(topic.read(spark, start, end), *POSITION) == [(0, 3), (1, 5), (1, 5), (5, 7)]
+    assert rows(topic.read(spark, start, start)) == []
+
+
 def test_a_failed_replay_leaves_the_range_as_it_was(spark, tmp_path, target):
     topic = send(tmp_path, SPREAD)
     jobs.replay_range(spark, topic, None, None, target)
