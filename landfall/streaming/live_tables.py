Stop repeating work when a batch is merged into a live table

Symptom: stream_device_hourly scanned and shuffled its stored rows twice for a large batch, and totalled the whole batch a second time.
Evidence: On 2 million messages, two stages each read the same 193,952 stored rows and shuffled 6.1 MB, since only the semi join got a null filter. Another 335,037 rows were shuffled to be totalled again, though 1,186 needed it.
Fix: EXISTS and NOT EXISTS share one scan and shuffle of the stored rows, and rows of parts new to the table skip the second totalling. A batch small enough to broadcast still scans its parts twice, without shuffling them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 945 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.57 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3506 -> 2429 s, shuffle 4.09 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 20.72 -> 21.37 GB, longest task 34 -> 44 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 984 -> 728 s, shuffle 0.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.56 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -33,6 +33,18 @@ def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
 
 
+def _met_and_others(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key is among `keys`, and the rest. A null key meets nothing.
+
+    EXISTS and NOT EXISTS share one shuffle of `stored`, and the scan below it. A semi and an anti join do not,
+    because Spark adds a filter for null keys to only one of them.
+    """
+    stored, matching = stored.alias("stored"), keys.alias("keys")
+    for name in keys.columns:
+        matching = matching.where(F.col(f"keys.{name}") == F.col(f"stored.{name}").outer())
+    return stored.where(matching.exists()), stored.where(~matching.exists())
+
+
 def merge_by_key(
     table: StoredTable, batch: DataFrame, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], mark: dict
 ) -> None:
@@ -40,8 +52,11 @@ def merge_by_key(
     with cached(condense(batch)) as fresh:
         touched = dict(collect_control_rows(fresh.groupBy(table.division.part()).count(), "parts"))
         stored, keys = table.read(touched), _broadcast_if_few(fresh.select(*key), sum(touched.values()))
-        met, carried = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
-        table.replace(condense(met.unionByName(fresh)), mark, touched, carried)
+        met, carried = _met_and_others(stored, keys)
+        # The rows of a part that is new to the table have nothing to meet, so they are not condensed again.
+        in_stored_part = table.division.part().isin(sorted(touched.keys() & table.parts.keys()))
+        merged = condense(met.unionByName(fresh.where(in_stored_part)))
+        table.replace(merged.unionByName(fresh.where(~in_stored_part)), mark, touched, carried)
 
 
 class HourlyTable:

@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from landfall.operators.hourly import DEVICE_FIGURES, INGEST_HEALTH, with_means
 from landfall.queries import streams
+from landfall.runtime.session import overriding
 from landfall.sinks.stored_table import StoredTable
+from landfall.streaming import live_tables
 from landfall.streaming.cutoff import close_hours, read_cutoff_report, read_diverted, read_windows
 from landfall.streaming.live_tables import track_hours, track_latest_readings, track_sessions
-from tests.building import at, message, rows, send
+from tests.building import at, message, plan, rows, send
 from tests.comparing import assert_matches_sql, run_sql
 from tests.streaming import catch_up, forget_last_commit
 
@@ -56,6 +58,36 @@ def test_one_late_message_rewrites_only_its_own_part(spark, tmp_path, target, ch
     assert StoredTable(spark, target).read().count() == count
 
 
+def test_a_batch_too_large_to_broadcast_scans_the_stored_rows_once(spark, tmp_path, target, checkpoint, monkeypatch):
+    scans, replace = [], StoredTable.replace
+
+    def counting_scans(table, merged, mark, parts, carried):
+        written = merged.unionByName(carried)
+        written.collect()
+        scans.append(plan(written).split("\n+- == Initial Plan ==")[0].count("FileScan"))
+        replace(table, merged, mark, parts, carried)
+
+    monkeypatch.setattr(StoredTable, "replace", counting_scans)
+    monkeypatch.setattr(live_tables, "MAX_BROADCAST_KEYS", 0)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for wave in (readings(1, 2), readings(1, 25)):
+            catch_up(track_hours, spark, send(tmp_path, wave), target, checkpoint, DEVICE_FIGURES)
+    assert scans == [0, 1]
+    assert rows(StoredTable(spark, target).read(), "hour_start", "messages") == [(at(1), 2), (at(2), 1), (at(25), 1)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["shuffled", "broadcast"])
+def test_a_merge_counts_repeats_and_keeps_null_keys(spark, tmp_path, target, checkpoint, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(live_tables, "MAX_BROADCAST_KEYS", broadcast_keys)
+    undated = (*message(7, {"device_id": 1})[:5], None, 0)
+    waves = [[*readings(1, 2), undated], [message(8, None), message(9, "")], [*readings(1, 3, 25) * 2, undated]]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for wave in waves:
+            catch_up(track_hours, spark, send(tmp_path, wave), target, checkpoint, DEVICE_FIGURES)
+    counted = [(None, 1), (None, 1), (at(1), 3), (at(2), 1), (at(3), 2), (at(25), 2)]
+    assert rows(StoredTable(spark, target).read(), "hour_start", "messages") == counted
+
+
 def test_a_table_refuses_a_new_checkpoint_that_would_count_everything_again(spark, tmp_path, target, checkpoint):
     topic = send(tmp_path, readings(1))
     catch_up(track_latest_readings, spark, topic, target, checkpoint)
